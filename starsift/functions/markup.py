@@ -9,7 +9,7 @@ TAG = r"<[^>]++>"
 ENTITIES = {"&nbsp;": " ", "&amp;": "&", "&quot;": '"', "&lt;": "<", "&gt;": ">"}
 
 # Every run of ASCII white space except a lone space, which needs no rewriting.
-LOOSE_WHITE_SPACE = r"\s{2,}|[\t-\r]"
+LOOSE_WHITE_SPACE = r"\s(?:\s+|(?<! ))"
 
 # The form that product ids take in comparison tables.
 PRODUCT_ID = r"B0[0-9A-Z]{8}"

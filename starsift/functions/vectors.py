@@ -12,10 +12,14 @@ def is_usable(vector: Column, dimensions: int) -> Column:
     return (F.size(vector) == dimensions) & all_finite & F.exists(vector, lambda value: value != 0)
 
 
+def total(vector: Column) -> Column:
+    """The sum of the elements, in double precision."""
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def dot(left: Column, right: Column) -> Column:
     """The dot product, in double precision."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
 
 
 def unit(vector: Column) -> Column:

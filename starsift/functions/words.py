@@ -5,6 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Alpha means the ASCII letters. Java 17 matches it many times faster than the ranges A-Za-z.
+NEITHER_LETTER_NOR_SPACE = r"[^\p{Alpha} ]+"
+
 
 def spaced_words(text: Column, min_letters: int = 1) -> Column:
     """The runs of a-z in the lower-cased text: "Don't" gives ``don`` and ``t``."""
@@ -13,7 +16,7 @@ def spaced_words(text: Column, min_letters: int = 1) -> Column:
 
 def joined_words(text: Column, min_letters: int = 1) -> Column:
     """The words left when all but ASCII letters and spaces is deleted: "Don't" gives ``dont``."""
-    return spaced_words(F.regexp_replace(text, "[^A-Za-z ]+", ""), min_letters)
+    return spaced_words(F.regexp_replace(text, NEITHER_LETTER_NOR_SPACE, ""), min_letters)
 
 
 def without_words(words: Column, unwanted: Collection[str]) -> Column:

@@ -1,25 +1,27 @@
 """The sentiment classifier: logistic regression on the TF-IDF weights of a review's words."""
 
-from collections.abc import Collection
-from dataclasses import dataclass
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
-from pyspark.ml import PipelineModel
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import stars
 from starsift.functions.numbers import rounded_ratio
+from starsift.functions.vectors import total
 from starsift.functions.words import spaced_words
 from starsift.operators import terms
 from starsift.operators.balance import balanced_join, spread
 from starsift.operators.catalogue import has_brand
 from starsift.operators.kpis import FEW_BRAND_REVIEWS
 from starsift.operators.ranking import top
+from starsift.sources import files
 
 ITERATIONS = 10
 L2_PENALTY = 0.01
@@ -29,10 +31,14 @@ L2_PENALTY = 0.01
 class SentimentClassifier:
     """Tells from its text whether a review gives more than three stars.
 
-    The model holds one IDF and one weight per vocabulary word, whatever it was trained on.
+    The model is one IDF and one weight per vocabulary word, whatever it was trained on. Spark ML's
+    fitted model is not kept: it refers to its session, which cannot always be sent to tasks.
     """
 
-    pipeline: PipelineModel
+    vocabulary: Sequence[str]
+    idf: Sequence[float]
+    weights: Sequence[float]
+    intercept: float
 
     @classmethod
     def train(
@@ -44,7 +50,10 @@ class SentimentClassifier:
         iterations: int = ITERATIONS,
         l2_penalty: float = L2_PENALTY,
     ) -> "SentimentClassifier":
-        """Learn vocabulary, IDF and weights from reviews with ``review_text`` and ``overall``."""
+        """Learn vocabulary, IDF and weights from reviews with ``review_text`` and ``overall``.
+
+        Without any review the model is undecided: it gives every text the probability 0.5.
+        """
         documents = spread(reviews.select("overall", "review_text")).select(
             stars.is_positive(F.col("overall")).cast("double").alias("label"),
             spaced_words(F.col("review_text")).alias("words"),
@@ -52,41 +61,40 @@ class SentimentClassifier:
         vocabulary = terms.vocabulary(documents, stop_words, vocabulary_size, min_reviews)
         known = sorted(vocabulary.collect())
         if not known and documents.isEmpty():
-            raise ValueError("There are no reviews to train the sentiment classifier on")
-        counter = terms.term_counter([term.word for term in known])
-        idf = Vectors.dense([term.idf for term in known] or [0.0])
-        weigher = ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="features")
-        learner = LogisticRegression(family="binomial", maxIter=iterations, regParam=l2_penalty)
-        examples = weigher.transform(counter.transform(documents)).select("label", "features")
-        return cls(PipelineModel([counter, weigher, learner.fit(examples)]))
+            return cls([], [], [], 0.0)
+        words, idf = [term.word for term in known], [term.idf for term in known]
+
+        # The learner reads its input twice, and splitting the texts is the dearest part of that.
+        examples = _weighed(documents, words, idf).select("label", "features")
+        examples.persist(StorageLevel.DISK_ONLY)
+        try:
+            learner = LogisticRegression(family="binomial", maxIter=iterations, regParam=l2_penalty)
+            fitted = learner.fit(examples)
+        finally:
+            examples.unpersist()
+        weights = fitted.coefficients.toArray()[: len(words)].tolist()
+        return cls(words, idf, weights, fitted.intercept)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SentimentClassifier":
-        return cls(PipelineModel.read().session(spark).load(folder))
-
-    def save(self, folder: str) -> None:
-        self.pipeline.write().overwrite().save(folder)
+        return cls(**json.loads(files.read_text(spark, f"{folder}/classifier.json")))
 
-    @property
-    def vocabulary(self) -> list[str]:
-        return [word for word in self.pipeline.stages[0].vocabulary if word]
+    def save(self, spark: SparkSession, folder: str) -> None:
+        files.write_text(spark, f"{folder}/classifier.json", json.dumps(asdict(self)))
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """Add the ``probability`` that ``review_text`` is positive, and a 0 or 1 ``prediction``."""
         words = spaced_words(F.coalesce("review_text", F.lit("")))
-        scored = self.pipeline.transform(reviews.withColumn("words", words))
-        probability = vector_to_array(F.col("probability"))[1].alias("probability")
-        return scored.select(*reviews.columns, probability).withColumn(
-            "prediction", (F.col("probability") > 0.5).cast("int")
-        )
+        per_occurrence = [idf * weight for idf, weight in zip(self.idf, self.weights)]
+        weighed = _weighed(reviews.withColumn("words", words), self.vocabulary, per_occurrence)
+        log_odds = self.intercept + total(F.unwrap_udt("features")["values"])
+        scored = weighed.select(*reviews.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
+        return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
     def word_weights(self, spark: SparkSession) -> DataFrame:
         """Each vocabulary word with its coefficient."""
-        words = self.vocabulary
-        weights = self.pipeline.stages[-1].coefficients.toArray()[: len(words)]
-        return spark.createDataFrame(
-            pa.table({"word": pa.array(words, pa.string()), "weight": weights})
-        )
+        schema = pa.schema({"word": pa.string(), "weight": pa.float64()})
+        return spark.createDataFrame(pa.table([self.vocabulary, self.weights], schema=schema))
 
 
 def strongest_words(word_weights: DataFrame, count: int = 10) -> DataFrame:
@@ -119,3 +127,10 @@ def brand_sentiment(
         percentage.alias("sentiment_score"),
     )
     return top(report, count, [F.desc("rating"), "brand"])
+
+
+def _weighed(documents: DataFrame, words: Sequence[str], factors: Sequence[float]) -> DataFrame:
+    """Add ``features``: a sparse vector of how often each of the words occurs, times its factor."""
+    scale = Vectors.dense(factors or [0.0])
+    weigher = ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="features")
+    return weigher.transform(terms.term_counter(words).transform(documents))

@@ -92,11 +92,11 @@ class WordVectors:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "WordVectors":
         table = spark.read.schema(VECTOR_TABLE).parquet(f"{folder}/vectors")
-        return cls(table, int(files.read_marker(spark, f"{folder}/dimensions")))
+        return cls(table, int(files.read_text(spark, f"{folder}/dimensions")))
 
-    def save(self, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         self.table.write.parquet(f"{folder}/vectors", mode="overwrite")
-        files.write_marker(self.table.sparkSession, f"{folder}/dimensions", str(self.dimensions))
+        files.write_text(spark, f"{folder}/dimensions", str(self.dimensions))
 
     def thesaurus(self, count: int = 10, terms: Sequence[str] | None = None) -> DataFrame:
         """The closest other words, by cosine, to these vocabulary words or else to every one."""

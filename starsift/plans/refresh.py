@@ -49,14 +49,14 @@ class Progress:
     def ensure(self, stage: str, built_from: str, work: Callable[[], object]) -> str:
         """Do the work unless it is done already. Returns a token for later stages to build from."""
         marker = f"{self.output}/_progress/{stage}"
-        source, _, token = (files.read_marker(self.spark, marker) or "").partition(" gave ")
+        source, _, token = files.read_marker(self.spark, marker).partition(" gave ")
         if source == built_from and token:
             log.info("Stage %s has already finished", stage)
             return token
-        files.write_marker(self.spark, marker, "")
+        files.write_text(self.spark, marker, "")
         work()
         token = uuid.uuid4().hex
-        files.write_marker(self.spark, marker, f"{built_from} gave {token}")
+        files.write_text(self.spark, marker, f"{built_from} gave {token}")
         return token
 
 

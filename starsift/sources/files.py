@@ -1,4 +1,4 @@
-"""Listings and small marker files, through the same Hadoop file systems that Spark reads from."""
+"""Listings and small text files, through the same Hadoop file systems that Spark reads from."""
 
 import hashlib
 
@@ -27,11 +27,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
-def read_marker(spark: SparkSession, location: str) -> str | None:
-    """The text of a small file; None if there is no such file."""
+def read_marker(spark: SparkSession, location: str) -> str:
+    """The text of a small file; empty if there is no such file."""
+    return read_text(spark, location) if exists(spark, location) else ""
+
+
+def read_text(spark: SparkSession, location: str) -> str:
     file_system, path = resolve(spark, location)
-    if not file_system.exists(path):
-        return None
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -39,7 +41,7 @@ def read_marker(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
-def write_marker(spark: SparkSession, location: str, text: str) -> None:
+def write_text(spark: SparkSession, location: str, text: str) -> None:
     file_system, path = resolve(spark, location)
     stream = file_system.create(path, True)
     try:

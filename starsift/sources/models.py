@@ -15,7 +15,7 @@ SAVED = "saved"
 
 
 class Saveable(Protocol):
-    def save(self, folder: str) -> None: ...
+    def save(self, spark: SparkSession, folder: str) -> None: ...
 
 
 Model = TypeVar("Model", bound=Saveable)
@@ -24,9 +24,9 @@ Loader = Callable[[SparkSession, str], Model]
 
 def save_model(spark: SparkSession, model: Saveable, folder: str) -> None:
     """Save a model over an earlier one. It counts as saved only once all its parts are written."""
-    files.write_marker(spark, f"{folder}/_STATE", SAVING)
-    model.save(f"{folder}/parts")
-    files.write_marker(spark, f"{folder}/_STATE", SAVED)
+    files.write_text(spark, f"{folder}/_STATE", SAVING)
+    model.save(spark, folder)
+    files.write_text(spark, f"{folder}/_STATE", SAVED)
 
 
 def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -36,7 +36,7 @@ def is_saved(spark: SparkSession, folder: str) -> bool:
 def load_model(spark: SparkSession, folder: str, load: Loader[Model]) -> Model:
     if not is_saved(spark, folder):
         raise FileNotFoundError(f"{folder} holds no completely saved model")
-    return load(spark, f"{folder}/parts")
+    return load(spark, folder)
 
 
 def load_or_train(
