@@ -17,13 +17,11 @@ from starsift.sources.tables import Tables, read_table
 LINE_TABLES = {"reviews": "review_lines", "products": "product_lines"}
 
 
-def dump_lines(spark: SparkSession, tables: Tables, name: str, dump: str | None) -> DataFrame:
-    """The lines of the text files ``dump``, or else those stored for the dump of this name."""
-    return dumps.read_lines(spark, dump) if dump else read_table(spark, tables, LINE_TABLES[name])
-
-
-def convert_dump(lines: DataFrame, output: str) -> dumps.LineCounts:
-    """Write a dump's good records as JSON lines and its bad lines to quarantine."""
+def convert_dump(
+    spark: SparkSession, tables: Tables, name: str, output: str, dump: str | None = None
+) -> dumps.LineCounts:
+    """Write the good records of the named dump as JSON lines, and its bad lines to quarantine."""
+    lines = dumps.read_lines(spark, dump) if dump else read_table(spark, tables, LINE_TABLES[name])
     return dumps.write_converted(conversion.convert(spread(lines)), output)
 
 
@@ -32,7 +30,7 @@ def convert_review_dump(
 ) -> DataFrame:
     """Convert the review dump to JSON lines, and return the main fields of what was written."""
     output = output_folder(spark, output, "convert_review_dump")
-    convert_dump(dump_lines(spark, tables, "reviews", dump), output)
+    convert_dump(spark, tables, "reviews", output, dump)
     return _main_fields(
         dumps.read_records(spark, output),
         reviewer_id=("reviewerID", records.as_string),
@@ -50,7 +48,7 @@ def convert_product_dump(
 ) -> DataFrame:
     """Convert the catalogue dump to JSON lines, and return the main fields of what was written."""
     output = output_folder(spark, output, "convert_product_dump")
-    convert_dump(dump_lines(spark, tables, "products", dump), output)
+    convert_dump(spark, tables, "products", output, dump)
     return _main_fields(
         dumps.read_records(spark, output),
         asin=("asin", records.as_string),

@@ -16,8 +16,8 @@ from starsift.sources.tables import Tables, as_store, read_table, write_table
 log = logging.getLogger(__name__)
 
 
-def load_json_lines(
-    spark: SparkSession, reviews: str, products: str, tables: Tables, fraction: float = 1.0
+def load_star_schema(
+    spark: SparkSession, tables: Tables, reviews: str, products: str, fraction: float = 1.0
 ) -> DataFrame:
     """Clean two deliveries in JSON lines and store them as the tables reviews, products and users."""
     raw_reviews = spark.read.json(reviews, schemas.RAW_REVIEWS)

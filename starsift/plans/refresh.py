@@ -132,9 +132,7 @@ def _convert_and_load(
         return progress.ensure(
             f"convert_{name}",
             _state_of(spark, tables, ingest.LINE_TABLES[name], dump),
-            lambda: ingest.convert_dump(
-                ingest.dump_lines(spark, tables, name, dump), f"{converted}/{name}"
-            ),
+            lambda: ingest.convert_dump(spark, tables, name, f"{converted}/{name}", dump),
         )
 
     def load() -> None:

@@ -67,22 +67,26 @@ def review_vectors(spark: SparkSession, tables: Tables) -> DataFrame:
     return WordVectors.train(sentences).embed(sentences, "review_id")
 
 
-def nearest_vectors(spark: SparkSession, tables: Tables) -> DataFrame:
+def nearest_vectors(
+    spark: SparkSession, tables: Tables, dimensions: int = GIVEN_DIMENSIONS
+) -> DataFrame:
     """Find the exact ten nearest neighbours, by cosine, of every vector in the table embeddings."""
-    return _named(neighbours.nearest(given_vectors(spark, tables), NEIGHBOURS))
+    vectors = usable_vectors(read_table(spark, tables, "embeddings"), dimensions)
+    return _named(neighbours.nearest(vectors, NEIGHBOURS))
 
 
-def approx_nearest_vectors(spark: SparkSession, tables: Tables) -> DataFrame:
+def approx_nearest_vectors(
+    spark: SparkSession, tables: Tables, dimensions: int = GIVEN_DIMENSIONS
+) -> DataFrame:
     """Find about nine of the ten nearest neighbours of every given vector, comparing few pairs."""
-    return _named(neighbours.approximate_nearest(given_vectors(spark, tables), NEIGHBOURS))
+    vectors = usable_vectors(read_table(spark, tables, "embeddings"), dimensions)
+    return _named(neighbours.approximate_nearest(vectors, NEIGHBOURS))
 
 
-def given_vectors(
-    spark: SparkSession, tables: Tables, dimensions: int = GIVEN_DIMENSIONS
-) -> DataFrame:
+def usable_vectors(embeddings: DataFrame, dimensions: int = GIVEN_DIMENSIONS) -> DataFrame:
     """The rows of the table embeddings that have a direction, as ``id`` and ``vector``."""
-    vectors = read_table(spark, tables, "embeddings").select("vec_id", "embedding")
-    return vectors.where(is_usable(F.col("embedding"), dimensions)).toDF("id", "vector")
+    usable = embeddings.where(is_usable(F.col("embedding"), dimensions))
+    return usable.select("vec_id", "embedding").toDF("id", "vector")
 
 
 def _named(matches: DataFrame) -> DataFrame:
