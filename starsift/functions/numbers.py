@@ -1,5 +1,7 @@
 """Numbers read from dirty strings, and sums and means that are the same in any row order."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,6 +65,17 @@ def exact(number: Column) -> Column:
     return number.try_cast(AMOUNT)
 
 
+def exact_sum(number: Column) -> Column:
+    """An aggregate: the sum of the finite values as a decimal, without making one of every row.
+
+    Units and billionths are added up apart. Both are whole numbers, which doubles add exactly.
+    """
+    units = F.rint(finite(number))
+    billionths = F.rint((number - units) * 1e9)
+    whole, parts = (F.sum(part).try_cast("decimal(24,0)") for part in (units, billionths))
+    return whole + parts * F.lit(Decimal("0.000000001"))
+
+
 def exact_times(number: Column, count: Column) -> Column:
     """What ``count`` rows holding ``number`` add up to."""
     return exact(number) * count.cast(ROW_COUNT)

@@ -40,25 +40,21 @@ def as_strings(value: Column) -> Column:
     return F.when(is_strings, value.try_cast("array<string>"))
 
 
-def value_kinds(record_json: Column) -> Column:
-    """A map from each top-level key of a JSON object to the kind of its value.
+def value_kind(value: Column, spelling: Column) -> Column:
+    """One of string, integer, float, boolean, null, list and object.
 
-    The kinds are string, integer, float, boolean, null, list and object. A variant keeps neither
-    5.0 nor a 30-digit number as an integer, so there the spelling decides.
+    A variant does not tell an integer beyond 64 bits from a float. Only for such a number is its
+    ``spelling`` looked at.
     """
-    types = F.transform_values(
-        fields(F.from_json(record_json, "variant")), lambda _, value: F.schema_of_variant(value)
+    type_name = F.schema_of_variant(value)
+    return (
+        F.when(type_name == "STRING", "string")
+        .when(type_name == "BIGINT", "integer")
+        .when(type_name == "BOOLEAN", "boolean")
+        .when(type_name == "VOID", "null")
+        .when(type_name.startswith("ARRAY"), "list")
+        .when(type_name.startswith("OBJECT"), "object")
+        .when(F.abs(value.try_cast("double")) < 2.0**63, "float")
+        .when(spelling.rlike(r"\A-?[0-9]+\z"), "integer")
+        .otherwise("float")
     )
-
-    def kind(_: Column, type_name: Column, spelling: Column) -> Column:
-        return (
-            F.when(type_name == "STRING", "string")
-            .when(type_name == "BOOLEAN", "boolean")
-            .when(type_name == "VOID", "null")
-            .when(type_name.startswith("ARRAY"), "list")
-            .when(type_name.startswith("OBJECT"), "object")
-            .when(spelling.rlike(r"\A-?[0-9]+\z"), "integer")
-            .otherwise("float")
-        )
-
-    return F.map_zip_with(types, F.from_json(record_json, "map<string, string>"), kind)

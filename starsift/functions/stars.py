@@ -7,7 +7,7 @@ bestseller travels as one row, and then merge tallies per brand, category or com
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.numbers import exact, finite, ratio, rounded_ratio
+from starsift.functions.numbers import exact_sum, finite, ratio, rounded_ratio
 
 LOWEST = 1.0
 NEUTRAL = 3.0
@@ -32,7 +32,7 @@ def tally() -> list[Column]:
     return [
         F.count("*").alias("review_count"),
         F.count(stars).alias("rating_count"),
-        F.sum(exact(stars)).alias("rating_sum"),
+        exact_sum(F.col("overall")).alias("rating_sum"),
         F.count_if(is_positive(stars)).alias("positive_count"),
         F.count_if(stars < NEUTRAL).alias("negative_count"),
     ]
@@ -53,6 +53,11 @@ def negative_ratio(digits: int | None = None) -> Column:
     return _per_rating(F.col("negative_count"), digits)
 
 
+def positive_percent(digits: int | None = None) -> Column:
+    """A tally's percentage of ratings above three stars; null without ratings."""
+    return _per_rating(100 * F.col("positive_count"), digits)
+
+
 def _per_rating(total: Column, digits: int | None) -> Column:
     ratings = F.col("rating_count")
     return ratio(total, ratings) if digits is None else rounded_ratio(total, ratings, digits)

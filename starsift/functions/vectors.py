@@ -1,15 +1,17 @@
 """Vectors held as arrays of numbers."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.numbers import is_finite
-
 
 def is_usable(vector: Column, dimensions: int) -> Column:
     """Whether the vector has this many elements, all of them finite and not all zero."""
-    all_finite = F.forall(vector, is_finite)
-    return (F.size(vector) == dimensions) & all_finite & F.exists(vector, lambda value: value != 0)
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    # Where an element is null, so is the answer to whether one is NaN.
+    only_numbers = F.array_contains(vector, F.lit(math.nan).cast("float")).eqNullSafe(False)
+    return (F.size(vector) == dimensions) & only_numbers & (largest > 0) & (largest < math.inf)
 
 
 def total(vector: Column) -> Column:
@@ -22,15 +24,17 @@ def dot(left: Column, right: Column) -> Column:
     return total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
 
 
-def unit(vector: Column) -> Column:
-    """The vector at length 1, in double precision. A zero vector stays as it is."""
-    length = F.coalesce(F.nullif(F.sqrt(dot(vector, vector)), F.lit(0.0)), F.lit(1.0))
-    # Inside the lambda, the length would be computed again for every element.
-    return F.zip_with(vector, F.array_repeat(length, F.size(vector)), lambda a, b: a / b)
+def length(vector: Column) -> Column:
+    return F.sqrt(dot(vector, vector))
+
+
+def vector_sum(vector: Column, weight: Column, dimensions: int) -> Column:
+    """An aggregate: the element-wise weighted sum. Tasks combine their rows first."""
+    return F.array(*[F.sum(vector[index] * weight.cast("double")) for index in range(dimensions)])
 
 
 def weighted_mean(vector: Column, weight: Column, dimensions: int) -> Column:
-    """An aggregate: the element-wise weighted mean, as floats. Tasks combine their rows first."""
-    sums = [F.sum(vector[index].cast("double") * weight) for index in range(dimensions)]
-    totals = F.array_repeat(F.sum(weight), dimensions)
-    return F.zip_with(F.array(*sums), totals, lambda a, b: (a / b).cast("float"))
+    """An aggregate: the element-wise weighted mean, as floats."""
+    weights = F.array_repeat(F.sum(weight), dimensions)
+    sums = vector_sum(vector, weight, dimensions)
+    return F.zip_with(sums, weights, lambda a, b: (a / b).cast("float"))

@@ -13,6 +13,7 @@ SALT = "_salt"
 
 # Between these sizes an input is worth sharing out, yet may lie in too few row groups to be.
 MIN_SPREAD_BYTES = 128 << 10
+MIN_SPREAD_BYTES_PER_CORE = 32 << 10
 MAX_SPREAD_BYTES_PER_CORE = 16 << 20
 
 # Hot keys are looked for in a sample. It decides only where rows go, never which rows are kept.
@@ -32,17 +33,24 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def parallelism(spark: SparkSession) -> int:
+    """The most tasks worth dividing work among: the cores, or the shuffle partitions if more."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among all cores ahead of costly per-row work. A large one is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming:
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Share a small input among all cores ahead of costly per-row work. A large one is left alone.
+
+    A stream has no size, so it is left alone unless its batches are ``like`` some table.
+    """
+    like = rows if like is None else like
+    if like.isStreaming:
         return rows
-    if MIN_SPREAD_BYTES < estimated_bytes(rows) < cores * MAX_SPREAD_BYTES_PER_CORE:
-        return rows.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(like)
+    if MIN_SPREAD_BYTES < size < cores * MAX_SPREAD_BYTES_PER_CORE:
+        return rows.repartition(min(cores, size // MIN_SPREAD_BYTES_PER_CORE))
     return rows
 
 
@@ -67,7 +75,7 @@ class HotKeys:
         if not frequent:
             return cls(keys)
         wanted = math.ceil(frequent[0].rows / ROWS_PER_SALT)
-        salts = min(wanted, 4 * shuffle_partitions(rows.sparkSession))
+        salts = min(wanted, 4 * parallelism(rows.sparkSession))
         return cls(keys, [row.hash for row in frequent], salts)
 
     @property

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.numbers import exact, ratio
+from starsift.functions.numbers import exact_sum, ratio
 from starsift.functions.sampling import is_held_out
 from starsift.functions.stars import is_positive
 
@@ -23,24 +23,40 @@ def product_mean_scores(ratings: DataFrame) -> DataFrame:
     )
 
 
-def mean_predictor_error(ratings: DataFrame, *keys: str) -> DataFrame:
-    """The hold-out error of predicting the mean training rating of the same key, or of everything.
+def mean_predictor_errors(ratings: DataFrame) -> DataFrame:
+    """The hold-out error of predicting the overall, the user's or the product's training mean.
 
-    A key's squared error is the variance of its held-out ratings plus the squared gap between the
-    two means, so means never have to be joined back to the ratings.
+    A group's squared error is the variance of its held-out ratings plus the squared gap between the
+    two means. So one scan serves all three, and means are never joined back to the ratings.
     """
+    predictor = (
+        F.when(F.grouping("user_id") == 0, "user_mean")
+        .when(F.grouping("product_id") == 0, "product_mean")
+        .otherwise("global_mean")
+    )
     gap = F.avg("held_out") - _training_mean()
-    per_key = (
+    groups = (
         _by_side(ratings)
-        .groupBy(*keys)
-        .agg(F.count("held_out").alias("rows"), (F.var_pop("held_out") + gap * gap).alias("error"))
-    )
-    rows = F.sum("rows")
-    return per_key.where(F.col("error").isNotNull()).agg(
-        F.coalesce(rows, F.lit(0)).alias("scored_rows"),
-        F.sqrt(F.sum(F.col("error") * F.col("rows")) / rows).alias("rmse"),
+        .groupingSets([[], ["user_id"], ["product_id"]], "user_id", "product_id")
+        .agg(
+            predictor.alias("predictor"),
+            F.count("held_out").alias("rows"),
+            (F.var_pop("held_out") + gap * gap).alias("error"),
+        )
+        .where(F.col("error").isNotNull())
     )
 
+    def result(name: str) -> Column:
+        rows = F.when(F.col("predictor") == name, F.col("rows"))
+        return F.struct(
+            F.lit(name).alias("predictor"),
+            F.coalesce(F.sum(rows), F.lit(0)).alias("scored_rows"),
+            F.sqrt(F.sum(F.col("error") * rows) / F.sum(rows)).alias("rmse"),
+        )
+
+    results = F.array(*map(result, ("global_mean", "user_mean", "product_mean")))
+    return groups.agg(results.alias("results")).select(F.inline("results"))
+
 
 def _by_side(ratings: DataFrame) -> DataFrame:
     """Move each rating's stars into the column ``training`` or ``held_out``."""
@@ -54,4 +70,4 @@ def _by_side(ratings: DataFrame) -> DataFrame:
 
 
 def _training_mean() -> Column:
-    return ratio(F.sum(exact(F.col("training"))), F.count("training"))
+    return ratio(exact_sum(F.col("training")), F.count("training"))

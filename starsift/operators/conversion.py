@@ -12,7 +12,7 @@ from starsift.functions.records import (
     as_strings,
     field,
     fields,
-    value_kinds,
+    value_kind,
 )
 
 # The keys of each dump that have a column of their own.
@@ -37,10 +37,11 @@ def convert(lines: DataFrame) -> DataFrame:
 
 def field_profile(converted: DataFrame, *groups: str) -> DataFrame:
     """How many good lines hold each top-level key with each kind of value, and the first of them."""
-    kinds = F.explode(value_kinds(F.col("record"))).alias("field_name", "value_kind")
+    entries = F.explode(fields(F.from_json("record", "variant"))).alias("field_name", "value")
+    spelling = F.from_json("record", "map<string, string>")[F.col("field_name")]
     return (
-        converted.select(*groups, "line_no", kinds)
-        .groupBy(*groups, "field_name", "value_kind")
+        converted.select(*groups, "line_no", "record", entries)
+        .groupBy(*groups, "field_name", value_kind(F.col("value"), spelling).alias("value_kind"))
         .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
     )
 

@@ -3,22 +3,28 @@
 Sentences are rows with a key and a column ``words``, a list of strings.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.vectors import weighted_mean
+from starsift.functions.vectors import vector_sum, weighted_mean
 from starsift.operators import neighbours
-from starsift.operators.balance import balanced_join, shuffle_partitions
+from starsift.operators.balance import balanced_join, parallelism
 from starsift.sources import files
 from starsift.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 DIMENSIONS = 100
 MIN_OCCURRENCES = 50
 WINDOW = 5
@@ -27,6 +33,9 @@ SEED = 42
 # Spark ML sends every task the whole model, which at 100 dimensions takes 800 bytes per word.
 MAX_MODEL_WORDS = 1_000_000
 
+# Tasks that embed texts hold the vectors of this many of the most frequent words: 40 MB.
+MAX_BROADCAST_WORDS = 100_000
+
 # Partitions are trained apart and then averaged, so each needs enough text to learn from alone.
 MIN_WORDS_PER_PARTITION = 200_000
 
@@ -53,7 +62,7 @@ class WordVectors:
         seed: int = SEED,
         max_model_words: int = MAX_MODEL_WORDS,
     ) -> "WordVectors":
-        """Learn a vector for every word that occurs often enough, in several passes over the text.
+        """Learn a vector for every word that occurs often enough.
 
         Should there be more such words than fit a task, the skip-gram model takes the most
         frequent, and each rarer word gets the mean vector of the words around it.
@@ -71,14 +80,13 @@ class WordVectors:
         if size > max_model_words:
             left_out = vocabulary.orderBy(F.desc("occurrences")).offset(max_model_words).first()
             model_occurrences = left_out.occurrences + 1
-        most_partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         model = Word2Vec(
             inputCol="words",
             vectorSize=dimensions,
             minCount=model_occurrences,
             windowSize=window,
             maxSentenceLength=LONGEST_SENTENCE,
-            numPartitions=min(math.ceil(occurrences / MIN_WORDS_PER_PARTITION), most_partitions),
+            numPartitions=min(math.ceil(occurrences / MIN_WORDS_PER_PARTITION), parallelism(spark)),
             seed=seed,
         ).fit(sentences)
         embedding = vector_to_array(F.col("vector"), "float32").alias("embedding")
@@ -106,32 +114,77 @@ class WordVectors:
         return closest.toDF("term", "place", "word", "similarity")
 
     def synonyms(self, terms: Sequence[str], count: int = 10) -> DataFrame:
-        """``thesaurus`` for any search terms. An unknown one gets a row of place 0 and no word."""
-        unknown = pa.table({"term": pa.array(self.unknown(terms), pa.string())})
-        misses = self.table.sparkSession.createDataFrame(unknown).withColumn("place", F.lit(0))
-        return self.thesaurus(count, terms).unionByName(misses, allowMissingColumns=True)
-
-    def unknown(self, terms: Sequence[str]) -> list[str]:
-        """Those of the terms that are not in the vocabulary."""
+        """``thesaurus`` for any search terms. An unknown one gets a warning and a row of place 0."""
         known = self.table.where(F.col("word").isin(*terms)).select("word").collect()
-        return sorted(set(terms) - {row.word for row in known})
-
-    def embed(self, sentences: DataFrame, key: str) -> DataFrame:
-        """Each sentence's mean word vector; a word outside the vocabulary counts as zero."""
-        words = sentences.select(key, F.explode_outer("words").alias("word"))
-        joined = balanced_join(words, self.table.select("word", "embedding"), "word", "left")
-        vector = F.coalesce("embedding", F.array_repeat(F.lit(0).cast("float"), self.dimensions))
-        return (
-            joined.withColumn("vector", vector)
+        unknown = sorted(set(terms) - {row.word for row in known})
+        for term in unknown:
+            log.warning("The search term %r is not in the vocabulary", term)
+        misses = pa.table({"term": pa.array(unknown, pa.string())})
+        missed = self.table.sparkSession.createDataFrame(misses).withColumn("place", F.lit(0))
+        return self.thesaurus(count, terms).unionByName(missed, allowMissingColumns=True)
+
+    def embed(
+        self, sentences: DataFrame, key: str, max_broadcast_words: int = MAX_BROADCAST_WORDS
+    ) -> DataFrame:
+        """Each sentence's mean word vector; a word outside the vocabulary counts as zero.
+
+        The most frequent words are looked up where the sentence lies. Only the occurrences of
+        rarer ones, if the vocabulary has any, are shuffled to meet their vectors.
+        """
+        vectors = self.table.select("word", "embedding")
+        commonest = vectors.orderBy(F.desc("occurrences"), "word").limit(max_broadcast_words)
+        at_hand = sentences.sparkSession.sparkContext.broadcast(commonest.toArrow())
+        means = _mean_vector(F.col("words"), at_hand, self.dimensions).alias("mean")
+        embedded = sentences.select(key, means).select(key, "mean.*")
+        if len(at_hand.value) < max_broadcast_words:
+            return embedded.drop("other_words")
+
+        others = embedded.select(key, "word_count", F.explode("other_words").alias("word"))
+        share = vector_sum(F.col("embedding"), 1 / F.col("word_count"), self.dimensions)
+        rare = (
+            balanced_join(materialize(others, "rare-words"), vectors, "word")
             .groupBy(key)
-            .agg(
-                F.count("word").cast("int").alias("word_count"),
-                F.count("embedding").cast("int").alias("known_count"),
-                weighted_mean(F.col("vector"), F.lit(1), self.dimensions).alias("embedding"),
-            )
+            .agg(F.count("*").cast("int").alias("rare_count"), share.alias("rare_share"))
+        )
+        whole = F.zip_with("embedding", "rare_share", lambda a, b: (a + b).cast("float"))
+        return embedded.join(rare, key, "left").select(
+            key,
+            "word_count",
+            (F.col("known_count") + F.coalesce("rare_count", F.lit(0))).alias("known_count"),
+            F.coalesce(whole, "embedding").alias("embedding"),
         )
 
 
+def _mean_vector(words: Column, vectors: Broadcast, dimensions: int) -> Column:
+    """The mean of the words' broadcast vectors, counting the ``other_words`` as zero."""
+
+    def mean_vector(sentences: pa.Array) -> pa.Array:
+        table, rows = vectors.value, len(sentences)
+        every_word = pc.list_flatten(sentences)
+        sentence = pc.list_parent_indices(sentences).to_numpy()
+        index = pc.index_in(every_word, table["word"]).fill_null(-1).to_numpy()
+        sentence_of_known, known = sentence[index >= 0], index[index >= 0]
+        word_count = pc.list_value_length(sentences).to_numpy()
+        known_count = np.bincount(sentence_of_known, minlength=rows)
+
+        axes = pc.list_flatten(table["embedding"]).to_numpy().reshape(-1, dimensions).T
+        sums = [np.bincount(sentence_of_known, axis.copy()[known], rows) for axis in axes]
+        means = (sums / np.maximum(word_count, 1)).T.astype(np.float32)
+        other_offsets = np.r_[0, word_count - known_count].cumsum()
+        return pa.StructArray.from_arrays(
+            [
+                word_count.astype(np.int32),
+                known_count.astype(np.int32),
+                pa.ListArray.from_arrays(np.arange(rows + 1) * dimensions, means.ravel()),
+                pa.ListArray.from_arrays(other_offsets, every_word.filter(index < 0)),
+            ],
+            ["word_count", "known_count", "embedding", "other_words"],
+        )
+
+    columns = "word_count int, known_count int, embedding array<float>, other_words array<string>"
+    return F.arrow_udf(mean_vector, columns)(words)
+
+
 def _from_context(
     rare: DataFrame, sentences: DataFrame, vectors: DataFrame, window: int, dimensions: int
 ) -> DataFrame:

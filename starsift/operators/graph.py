@@ -4,14 +4,13 @@ Vertices keep their product ids, so two products can never be merged by a hash c
 """
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starsift.operators.balance import HotKeys, balanced_join, is_broadcastable, shuffle_partitions
+from starsift.operators.balance import balanced_join
+from starsift.operators.messages import sending_along
 from starsift.sources.scratch import LoopState, materialize
 
 log = logging.getLogger(__name__)
@@ -88,7 +87,7 @@ def pagerank(graph: Graph, tolerance: float = TOLERANCE, reset: float = RESET) -
         raise ValueError("PageRank needs a positive tolerance and a reset probability in (0, 1]")
     out_degrees = graph.links.groupBy("source").agg(F.sum("edges").alias("out_degree"))
     share = (1 - reset) * F.col("edges") / F.greatest("out_degree", F.lit(1))
-    shares = balanced_join(graph.links, out_degrees, "source")
+    shares = balanced_join(graph.links, out_degrees, "source").withColumn("share", share)
 
     rank = F.col("rank")
     new_rank = (reset + F.sum(rank * F.col("share"))).alias("rank")
@@ -97,7 +96,7 @@ def pagerank(graph: Graph, tolerance: float = TOLERANCE, reset: float = RESET) -
 
     ranks = graph.vertices().withColumn("rank", F.lit(reset))
     state = LoopState(ranks.sparkSession, "pagerank")
-    with _sender(shares.select("source", "target", share.alias("share")), graph.links) as send:
+    with sending_along(shares.drop("edges", "out_degree"), like=graph.links) as send:
         while True:
             for _ in range(ITERATIONS_PER_QUERY - 1):
                 ranks = send(ranks).groupBy("id").agg(new_rank)
@@ -120,32 +119,10 @@ def propagate_labels(graph: Graph, iterations: int = LABEL_ITERATIONS) -> DataFr
     labels = graph.vertices().withColumn("label", F.col("id"))
     winner = F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")
     state = LoopState(labels.sparkSession, "labels")
-    with _sender(both_ways, both_ways) as send:
+    with sending_along(both_ways) as send:
         for done in range(1, iterations + 1):
             votes = send(labels).groupBy("id", "label").agg(F.sum("edges").alias("votes"))
             labels = votes.groupBy("id").agg(winner)
             if done == iterations or done % ITERATIONS_PER_QUERY == 0:
                 labels = state.advance(labels)
     return labels
-
-
-@contextmanager
-def _sender(links: DataFrame, like: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that sends each vertex's row along its links, to arrive under the target's ``id``.
-
-    The links are shuffled and sorted by source once and then stay where they are, so an iteration
-    moves only messages. A source with too many links for one task is split by a salt.
-    """
-    hot = HotKeys(["source"]) if is_broadcastable(like) else HotKeys.of(like, ["source"])
-    by_source = (
-        hot.scatter(links.withColumnRenamed("target", "id"))
-        .repartition(shuffle_partitions(links.sparkSession), *hot.join_keys)
-        .sortWithinPartitions(*hot.join_keys)
-        .persist()
-    )
-    try:
-        yield lambda vertices: by_source.join(
-            hot.replicate(vertices.withColumnRenamed("id", "source")), hot.join_keys
-        )
-    finally:
-        by_source.unpersist()

@@ -19,8 +19,8 @@ from starsift.operators.reviews import rated
 FEW_CATEGORY_REVIEWS = 100
 FEW_BRAND_REVIEWS = 20
 
-# Relative standard error of distinct counts: an error of 5% lies four of these away.
-REACH_ERROR = 0.0125
+# A sketch counts up to 2^13 people exactly, and any more with a standard error of 1.1%.
+SKETCH_BITS = 13
 
 
 def listing_sales(reviews: DataFrame, products: DataFrame, *periods: Column) -> DataFrame:
@@ -57,6 +57,20 @@ def top_brands(sales: DataFrame, count: int = 50) -> DataFrame:
     return top(brands, count, [F.desc_nulls_last("estimated_revenue"), "brand"])
 
 
+def best_rated_brands(
+    sales: DataFrame, count: int = 5, few_reviews: int = FEW_BRAND_REVIEWS
+) -> DataFrame:
+    """The brands with enough ratings and the highest mean stars, from ``listing_sales``."""
+    totals = sales.where(has_brand()).groupBy("brand").agg(*stars.merged_tally())
+    brands = totals.where(F.col("rating_count") > few_reviews).select(
+        "brand",
+        F.col("rating_count").alias("review_count"),
+        stars.mean_rating(2).alias("rating"),
+        stars.positive_percent(1).alias("positive_percent"),
+    )
+    return top(brands, count, [F.desc("rating"), "brand"])
+
+
 def category_tallies(sales: DataFrame) -> DataFrame:
     """Tallies merged per category; null and the empty string are categories of their own."""
     return sales.groupBy("main_cat").agg(*stars.merged_tally())
@@ -189,16 +203,24 @@ def product_scorecard(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return placed.select("place", *cards.columns)
 
 
-def brand_reach(reviews: DataFrame, products: DataFrame, error: float = REACH_ERROR) -> DataFrame:
-    """Each brand's exact sales and a HyperLogLog++ estimate of how many people reviewed it."""
+def brand_reach(reviews: DataFrame, products: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
+    """Each brand's exact sales and an estimate of how many people reviewed it.
+
+    Authors are sketched per product, and sketches merged per brand. A theta sketch keeps the
+    smallest hashes that it has seen, so neither order nor repeats change its estimate.
+    """
+    # The sketch would ignore an empty id, but not its hash.
+    author = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
+    sketches = reviews.groupBy("product_id").agg(
+        F.count("*").alias("review_count"), F.theta_sketch_agg(author, bits).alias("authors")
+    )
     listings = products.where(has_brand()).groupBy("product_id", "brand").count()
-    authors = reviews.select("review_id", "product_id", "user_id")
     return (
-        balanced_join(authors, listings, "product_id")
+        balanced_join(listings, sketches, "product_id")
         .groupBy("brand")
         .agg(
-            F.sum("count").alias("sales_volume"),
-            F.approx_count_distinct("user_id", error).alias("reviewer_estimate"),
+            F.sum(F.col("count") * F.col("review_count")).alias("sales_volume"),
+            F.theta_sketch_estimate(F.theta_union_agg("authors", bits)).alias("reviewer_estimate"),
         )
     )
 

@@ -53,10 +53,13 @@ def binned_auc(
     lowest, highest = score_range
     bin_of_score = F.width_bucket("score", F.lit(lowest), F.lit(highest), bins).alias("bin")
     is_mixed = (F.min("score") != F.max("score")).alias("is_mixed")
-    histogram = scores.groupBy(*groups, bin_of_score).agg(*_class_totals(), is_mixed)
+    pairs = _times(F.col("positives"), F.col("negatives"))
+    histogram = scores.groupBy(*groups, bin_of_score).agg(
+        *_class_totals(), is_mixed, F.sum(pairs).alias("known_ties")
+    )
     so_far = F.sum("negatives").over(Window.partitionBy(*groups).orderBy("bin"))
-    in_doubt = F.when(F.col("is_mixed"), F.col("negatives")).otherwise(0)
-    error_bound = ratio(F.sum(_times(F.col("positives"), in_doubt)), _half_points())
+    in_doubt = F.when(F.col("is_mixed"), pairs - F.col("known_ties")).otherwise(0)
+    error_bound = ratio(F.sum(in_doubt), _half_points())
     estimates = materialize(
         histogram.withColumn("negatives_before", so_far - F.col("negatives"))
         .groupBy(*groups)

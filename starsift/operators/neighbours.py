@@ -1,8 +1,8 @@
 """Nearest-neighbour search between tables of ``id`` and ``vector``.
 
-Candidates are divided into cells, and queries are sent to cells by an equi-join. A cell with many
-of either is cut into tiles of bounded size. A task scores one tile as a matrix product and passes
-on only each query's best matches, so pairs never exist as rows.
+Candidates are divided into cells, and queries are sent to cells by key. A cell with many of either
+is cut into tiles of bounded size. A task scores one tile as a matrix product and passes on only each
+query's best matches, so pairs never exist as rows.
 
 The exact searches first look in each query's most promising cell. What they find there is a floor,
 and the query then visits only those other cells whose geometry lets them reach it. The approximate
@@ -17,31 +17,35 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark import cloudpickle
+import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.vectors import unit
+from starsift.functions.vectors import length
 from starsift.operators import tiles
-from starsift.operators.balance import balanced_join, shuffle_partitions
+from starsift.operators.balance import balanced_join, parallelism
 from starsift.operators.ranking import top_per_group
 from starsift.sources.scratch import materialize
 
-TILE = ["cell", "query_block", "candidate_block"]
+# About how many queries, and how many candidates, one task holds at a time.
+TILE_SIZE = 32_768
 
-# Cells are laid out from a sample of at most this many vectors, and there are no more cells.
-MAX_SAMPLE = 32_768
+# Pruning has a fixed cost, which it does not earn back on less work than this many full tiles.
+FEW_TILES = 2
 
-# The approximate search is tuned on the true neighbours of this many vectors.
-TUNING_QUERIES = 256
+# To occupy more cores, tiles are made smaller, but not below this many pairs.
+MIN_PAIRS_PER_TASK = 5_000_000
 
+# Candidates for dot products are halved by length at most this often.
+MAX_SHELLS = 13
 
-@dataclass(frozen=True)
-class TileSize:
-    """About how many queries and candidates one task holds at a time."""
+# The centres of cells are sampled vectors. Only they, and each cell's size, are broadcast.
+MAX_CELLS = 32_768
 
-    queries: int = 8_192
-    candidates: int = 8_192
+# The approximate search is tuned on the true neighbours of this many vectors.
+TUNING_QUERIES = 256
 
 
 def best_dot_products(
@@ -49,179 +53,194 @@ def best_dot_products(
     candidates: DataFrame,
     count: int,
     barred: DataFrame | None = None,
-    tile: TileSize = TileSize(),
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Each query's candidates of highest dot product, exactly.
 
     ``barred`` lists pairs of ``id`` and ``match_id`` to leave out, any number of them per query.
+
+    The cells are shells of ever shorter candidates. No dot product exceeds the product of the two
+    lengths, so most queries never reach the crowded inner shells (Teflioudi, Gemulla and Mykytiuk,
+    "LEMP: fast retrieval of large entries in a matrix product", 2015).
     """
-    as_doubles = {"vector": F.col("vector").cast("array<double>")}
-    queries, candidates = queries.withColumns(as_doubles), candidates.withColumns(as_doubles)
-    search = _Search(count, tile, barred=barred)
-    total = candidates.count()
-    if total <= 2 * tile.candidates:
-        return search.ranked(search.in_one_cell(queries, candidates))
-    shells = tiles.Shells(_sample(candidates, MAX_SAMPLE), tile.candidates / 2 / total)
-    return search.ranked(search.with_pruning(queries, candidates, shells))
+    search = _Search(count, tile_size, barred=barred)
+    queries, candidates = _in_one_cell(queries), _in_one_cell(candidates)
+    sizes = _cell_sizes(queries, candidates)
+    halvings = min(int(16 * sizes.candidates.sum() // tile_size).bit_length() - 1, MAX_SHELLS)
+    if search.is_small(sizes) or halvings < 1:
+        return search.ranked(search.matches(queries, candidates, sizes))
+
+    own_length = {"length": length(F.col("vector"))}
+    queries, candidates = queries.withColumns(own_length), candidates.withColumns(own_length)
+    shares = [1 - 0.5**halving for halving in range(halvings, 0, -1)]
+    radii = F.lit(candidates.approxQuantile("length", shares, 0.5 ** (halvings + 2)))
+
+    def shells_beyond(test: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter(radii, test))
+
+    own = shells_beyond(lambda radius: radius > F.col("length"))
+    reach = F.col("length") * (1 + tiles.SLACK)
+    innermost = shells_beyond(lambda radius: radius * reach >= F.col("floor"))
+    placed = materialize(candidates.withColumn("cells", F.array(own)), "placed-candidates")
+    return search.with_pruning(queries, placed, F.sequence(F.lit(0), innermost))
 
 
 def nearest(
-    candidates: DataFrame,
-    count: int,
-    queries: DataFrame | None = None,
-    tile: TileSize = TileSize(),
+    candidates: DataFrame, count: int, queries: DataFrame | None = None, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """The candidates of highest cosine similarity to each query, or else to each other, exactly.
 
     An id never matches itself. A zero vector has similarity 0 to every other.
     """
-    candidates = _at_unit_length(candidates)
-    queries = candidates if queries is None else _at_unit_length(queries)
-    search = _Search(count, tile, is_cosine=True)
-    total = candidates.count()
-    if total <= 2 * tile.candidates:
-        return search.ranked(search.in_one_cell(queries, candidates))
-    centres = _sample(candidates, min(math.ceil(4 * total / tile.candidates), MAX_SAMPLE))
+    search = _Search(count, tile_size, by_cosine=True)
+    candidates = _in_one_cell(candidates)
+    queries = candidates if queries is None else _in_one_cell(queries)
+    sizes = _cell_sizes(queries, candidates)
+    cell_count = min(math.ceil(32 * sizes.candidates.sum() / tile_size), MAX_CELLS)
+    if search.is_small(sizes) or sizes.queries.sum() <= cell_count:
+        return search.ranked(search.matches(queries, candidates, sizes))
+
+    centres = _broadcast_centres(candidates, cell_count)
+    own_cell = {"cells": _cells(tiles.closest_cells, centres, "vector")}
     contenders = _without_surplus_copies(candidates, count)
-    return search.ranked(search.with_pruning(queries, contenders, tiles.Directions(centres)))
+    return search.with_pruning(
+        materialize(queries.withColumns(own_cell), "placed-queries"),
+        materialize(contenders.withColumns(own_cell), "placed-candidates"),
+        _cells(tiles.promising_cells, centres, "vector", "floor"),
+    )
 
 
 def approximate_nearest(
-    vectors: DataFrame, count: int, recall: float = 0.9, tile: TileSize = TileSize()
+    vectors: DataFrame, count: int, recall: float = 0.9, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """About the share ``recall`` of what ``nearest`` finds, with true similarities.
 
     Vectors are compared only if they share a cell. How many cells each has to join is measured on
     the data at hand, so the recall holds for clustered and for evenly spread vectors alike.
     """
-    spark = vectors.sparkSession
-    vectors = materialize(_at_unit_length(vectors), "unit-vectors")
-    search = _Search(count, tile, is_cosine=True)
     total = vectors.count()
     if total <= TUNING_QUERIES:
-        return search.ranked(search.in_one_cell(vectors, vectors))
+        return nearest(vectors, count, tile_size=tile_size)
+    search = _Search(count, tile_size, by_cosine=True)
+    centres = _broadcast_centres(vectors, min(4 * math.isqrt(total), MAX_CELLS))
 
-    cells = tiles.Directions(_sample(vectors, min(4 * math.isqrt(total), MAX_SAMPLE)))
     # The other end of the order from which the centres were drawn.
     probes = vectors.orderBy(F.xxhash64("id").desc(), "id").limit(TUNING_QUERIES)
-    true_pairs = (
-        search.ranked(search.in_one_cell(probes, vectors))
-        .join(vectors.toDF("match_id", "match_vector"), "match_id")
-        .join(probes, "id")
-        .toArrow()
-    )
-    pairs = zip(tiles.matrix(true_pairs["vector"]), tiles.matrix(true_pairs["match_vector"]))
-    needed = [cells.overlap_needed(*pair) for pair in pairs]
+    sizes = pd.DataFrame({"cell": [0], "queries": [TUNING_QUERIES], "candidates": [total]})
+    true_pairs = search.ranked(search.matches(_in_one_cell(probes), _in_one_cell(vectors), sizes))
+    wanted = F.broadcast(true_pairs.join(probes, "id"))
+    pairs = vectors.toDF("match_id", "match_vector").join(wanted, "match_id").toArrow()
+    ends = tiles.matrix(pairs["vector"]), tiles.matrix(pairs["match_vector"])
+    needed = list(map(partial(tiles.overlap_needed, centres.value), *ends))
     overlap = int(np.quantile(needed, recall, method="higher"))
 
-    route = _router(spark, cells)
-    closest = route(partial(tiles.closest_cells, count=overlap), "vector")
+    closest = _cells(partial(tiles.closest_cells, count=overlap), centres, "vector")
     placed = materialize(vectors.withColumn("cells", closest), "placed-vectors")
-    return search.ranked(search.in_cells(placed, _without_surplus_copies(placed, count)))
+    return search.ranked(search.matches(placed, _without_surplus_copies(placed, count))).distinct()
 
 
 @dataclass(frozen=True)
 class _Search:
     count: int
-    tile: TileSize
-    is_cosine: bool = False
+    tile_size: int
+    by_cosine: bool = False
     barred: DataFrame | None = None
 
+    def is_small(self, sizes: pd.DataFrame) -> bool:
+        return _pair_counts(sizes).sum() <= FEW_TILES * self.tile_size**2
+
     def ranked(self, matches: DataFrame) -> DataFrame:
-        """Merge what the tiles found. A pair found by several has one place and is kept once."""
-        if self.is_cosine:
-            in_range = F.least(F.greatest("score", F.lit(-1.0)), F.lit(1.0))
-            matches = matches.withColumn("score", in_range)
+        """Merge what the tiles found. A pair found by several of them takes one place."""
         place = F.dense_rank().over(Window.partitionBy("id").orderBy(F.desc("score"), "match_id"))
         placed = matches.select("id", place.alias("place"), "match_id", "score")
-        return placed.where(F.col("place") <= self.count).distinct()
-
-    def in_one_cell(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-        cell = {"cells": F.array(F.lit(0))}
-        return self.in_cells(queries.withColumns(cell), candidates.withColumns(cell))
-
-    def with_pruning(
-        self, queries: DataFrame, candidates: DataFrame, cells: tiles.Cells
-    ) -> DataFrame:
-        route = _router(queries.sparkSession, cells)
-        placed = candidates.withColumn("cells", route(tiles.own_cell, "vector"))
-        candidates = materialize(placed, "placed-candidates")
-        routed = queries.withColumn("cells", route(tiles.first_cell, "vector"))
-        queries = materialize(routed, "routed-queries")
-        found = materialize(self.ranked(self.in_cells(queries, candidates)), "first-matches")
+        return placed.where(F.col("place") <= self.count)
 
+    def with_pruning(self, queries: DataFrame, candidates: DataFrame, reached: Column) -> DataFrame:
+        """Search each query's ``cells``, and then those that are ``reached`` given its ``floor``."""
+        found = materialize(self.ranked(self.matches(queries, candidates)), "first-matches")
         last_wanted = found.where(F.col("place") == self.count).select("id", "score")
-        others = F.array_except(route(tiles.promising_cells, "vector", "floor"), "cells")
         rerouted = (
             queries.join(last_wanted, "id", "left")
             .withColumn("floor", F.coalesce("score", F.lit(-math.inf)))
-            .select("id", "vector", "floor", others.alias("cells"))
+            .select("id", "vector", "floor", F.array_except(reached, "cells").alias("cells"))
         )
-        more = self.in_cells(materialize(rerouted, "rerouted-queries"), candidates)
-        return found.drop("place").unionByName(more)
+        more = self.matches(materialize(rerouted, "rerouted-queries"), candidates)
+        return self.ranked(found.drop("place").unionByName(more))
 
-    def in_cells(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    def matches(
+        self, queries: DataFrame, candidates: DataFrame, sizes: pd.DataFrame | None = None
+    ) -> DataFrame:
         """Each query's best matches in every tile of the ``cells`` that both sides list."""
+        sizes = _cell_sizes(queries, candidates) if sizes is None else sizes
+        grid, tasks = self._grid(queries.sparkSession, sizes)
         floor = F.col("floor") if "floor" in queries.columns else F.lit(-math.inf)
         cell = F.explode("cells").alias("cell")
-        queries = queries.select(cell, "id", "vector", floor.alias("floor"))
-        candidates = candidates.select(cell, "id", "vector")
-        grid = self._grid(queries, candidates)
+        visits = queries.select(cell, "id", "vector", floor.alias("floor")).join(grid, "cell")
+        candidates = candidates.select(cell, "id", "vector").join(grid, "cell")
 
-        requests = queries.join(grid, "cell").select(
-            *queries.columns, _own_block("query", "id"), _every_block("candidate")
-        )
-        offers = candidates.join(grid, "cell").select(
-            *candidates.columns, _every_block("query"), _own_block("candidate", "id")
-        )
-        match_type = candidates.schema["id"].dataType
+        id_type, match_type = queries.schema["id"].dataType, candidates.schema["id"].dataType
+        offers = candidates.select("*", _every_block("query"), _own_block("candidate", "id"))
+        requests = visits.select("*", _own_block("query", "id"), _every_block("candidate"))
         requests = requests.withColumn("barred", F.lit(None).cast(match_type))
         if self.barred is not None:
-            bars = self._bars(candidates, grid)
+            bars = self._bars(queries, candidates)
             requests = requests.unionByName(bars, allowMissingColumns=True)
 
-        # A tile is few bytes but much work, so Spark must not merge partitions by their size.
-        tasks = shuffle_partitions(queries.sparkSession)
-        left, right = (
-            side.toDF(*side.columns).repartition(tasks, *TILE).groupBy(*TILE)
-            for side in (requests, offers)
-        )
-        best = partial(tiles.best_in_tile, count=self.count, skip_self=self.is_cosine)
-        id_type = queries.schema["id"].dataType
-        return left.cogroup(right).applyInArrow(
+        best = partial(tiles.best_in_tile, count=self.count, by_cosine=self.by_cosine)
+        requests = _by_tile(requests, tasks, "id", "vector", "floor", "barred")
+        return requests.cogroup(_by_tile(offers, tasks, "id", "vector")).applyInArrow(
             lambda requests, offers: best(requests, offers),
             f"id {id_type.simpleString()}, match_id {match_type.simpleString()}, score double",
         )
 
-    def _grid(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Into how many blocks each side of a cell is cut: at most ``MAX_SAMPLE`` short rows."""
-        is_query = F.col("is_query")
-        blocks = (
-            queries.select("cell", F.lit(True).alias("is_query"))
-            .union(candidates.select("cell", F.lit(False)))
-            .groupBy("cell")
-            .agg(
-                F.ceil(F.count_if(is_query) / self.tile.queries).alias("query_blocks"),
-                F.ceil(F.count_if(~is_query) / self.tile.candidates).alias("candidate_blocks"),
-            )
-            .where((F.col("query_blocks") > 0) & (F.col("candidate_blocks") > 0))
+    def _grid(self, spark: SparkSession, sizes: pd.DataFrame) -> tuple[DataFrame, int]:
+        """Into how many blocks each side of a cell is cut, and how many tasks share the tiles."""
+        pairs = _pair_counts(sizes)
+        tasks = min(math.ceil(pairs.sum() / MIN_PAIRS_PER_TASK) or 1, parallelism(spark))
+        candidate_blocks = np.ceil(sizes.candidates / self.tile_size)
+        fair_share = tasks * pairs / pairs.sum() / candidate_blocks
+        query_blocks = np.ceil(np.maximum(sizes.queries / self.tile_size, fair_share))
+        tile_counts = query_blocks * candidate_blocks
+        grid = sizes[["cell"]].assign(
+            query_blocks=query_blocks,
+            candidate_blocks=candidate_blocks,
+            first_tile=tile_counts.cumsum() - tile_counts,
         )
-        return F.broadcast(queries.sparkSession.createDataFrame(blocks.toArrow()))
-
-    def _bars(self, candidates: DataFrame, grid: DataFrame) -> DataFrame:
-        """Each barred pair, addressed to the one tile in which it could come up."""
-        cells = candidates.select(F.col("id").alias("match_id"), "cell")
-        pairs = self.barred.select("id", "match_id").dropna()
-        located = balanced_join(pairs.distinct(), cells, "match_id", like=pairs)
-        return located.join(grid, "cell").select(
-            "cell",
-            "id",
-            F.col("match_id").alias("barred"),
-            _own_block("query", "id"),
-            _own_block("candidate", "match_id"),
+        table = pa.Table.from_pandas(grid.astype("int64"), preserve_index=False)
+        return F.broadcast(spark.createDataFrame(table)), tasks
+
+    def _bars(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The barred pairs that could come up, each addressed to the one tile where it could."""
+        pairs = self.barred.select("id", F.col("match_id").alias("barred")).dropna()
+        cells = candidates.drop("vector").withColumnRenamed("id", "barred")
+        located = balanced_join(pairs.distinct(), cells, "barred", like=pairs)
+        return (
+            balanced_join(located, queries.select("id", "cells"), "id", like=pairs)
+            .where(F.array_contains("cells", F.col("cell")))
+            .select(*located.columns, _own_block("query", "id"), _own_block("candidate", "barred"))
         )
 
 
+def _in_one_cell(vectors: DataFrame) -> DataFrame:
+    return vectors.select("id", "vector", F.array(F.lit(0)).alias("cells"))
+
+
+def _cell_sizes(queries: DataFrame, candidates: DataFrame) -> pd.DataFrame:
+    """The numbers of ``queries`` and ``candidates`` in each ``cell`` that has both."""
+    cell, is_query = F.explode("cells").alias("cell"), F.col("is_query")
+    sizes = (
+        queries.select(cell, F.lit(True).alias("is_query"))
+        .union(candidates.select(cell, F.lit(False)))
+        .groupBy("cell")
+        .agg(F.count_if(is_query).alias("queries"), F.count_if(~is_query).alias("candidates"))
+    )
+    return sizes.where("queries > 0 AND candidates > 0").toArrow().to_pandas()
+
+
+def _pair_counts(sizes: pd.DataFrame) -> pd.Series:
+    return sizes.queries.astype(float) * sizes.candidates
+
+
 def _own_block(side: str, key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.col(f"{side}_blocks")).alias(f"{side}_block")
 
@@ -230,29 +249,27 @@ def _every_block(side: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1)).alias(f"{side}_block")
 
 
-def _at_unit_length(vectors: DataFrame) -> DataFrame:
-    return vectors.select("id", unit(F.col("vector")).alias("vector"))
+def _by_tile(rows: DataFrame, tasks: int, *columns: str):
+    """A tile is few bytes but much work, so tiles are dealt out in turn, not merged by size."""
+    within_cell = F.col("query_block") * F.col("candidate_blocks") + F.col("candidate_block")
+    tile = F.col("first_tile") + within_cell
+    addressed = rows.select((tile % tasks).cast("int").alias("task"), tile.alias("tile"), *columns)
+    return addressed.toDF(*addressed.columns).repartitionById(tasks, "task").groupBy("task", "tile")
 
 
 def _without_surplus_copies(vectors: DataFrame, count: int) -> DataFrame:
     """Of equal vectors only the lowest ids can win: ``count`` of them, and the query's own."""
-    return top_per_group(vectors, ["vector"], count + 1, ["id"]).drop("place")
-
-
-def _sample(vectors: DataFrame, size: int) -> np.ndarray:
-    """Vectors chosen by a hash of their ids, and so the same in every run."""
-    chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(size)
-    return tiles.matrix(chosen.select("vector").toArrow()["vector"])
-
+    hashed = vectors.withColumn("hash", F.xxhash64("vector"))
+    return top_per_group(hashed, ["hash", "vector"], count + 1, ["id"]).drop("hash", "place")
 
-def _router(spark: SparkSession, cells: tiles.Cells) -> Callable[..., Column]:
-    """Turns a function of ``tiles`` that chooses among these cells into a column of cell lists."""
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps(cells))
 
-    def route(choose: Callable, *columns: str) -> Column:
-        def chosen(*values):
-            return choose(cloudpickle.loads(shared.value), *values)
+def _broadcast_centres(vectors: DataFrame, size: int) -> Broadcast:
+    """The directions of vectors chosen by a hash of their ids, and so the same in every run."""
+    chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(size).select("vector").toArrow()
+    centres = tiles.centres_of(tiles.directions(chosen["vector"]))
+    return vectors.sparkSession.sparkContext.broadcast(centres)
 
-        return F.arrow_udf(chosen, "array<int>")(*columns)
 
-    return route
+def _cells(choose: Callable, centres: Broadcast, *columns: str) -> Column:
+    """The list of cells that a function of ``tiles`` chooses for each row."""
+    return F.arrow_udf(lambda *values: choose(centres.value, *values), "array<int>")(*columns)

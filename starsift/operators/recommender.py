@@ -108,13 +108,10 @@ class RatingModel:
         learned = model.userFactors.withColumn("id_kind", F.lit(USER)).union(
             model.itemFactors.withColumn("id_kind", F.lit(PRODUCT))
         )
-        factors = (
-            ids.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-            .withColumn("id", _stand_in(F.col("share"), most_shares))
-            .join(learned, ["id_kind", "id"])
-            .groupBy("id_kind", "entity_id", "rating_count")
-            .agg(weighted_mean(F.col("features"), F.lit(1), rank).alias("factors"))
+        averaged = learned.groupBy("id_kind", _index_of(F.col("id"), most_shares)).agg(
+            weighted_mean(F.col("features"), F.lit(1), rank).alias("factors")
         )
+        factors = ids.join(averaged, ["id_kind", "id_index"]).drop("id_index", "shares")
         return cls(materialize(factors, "factors"))
 
     def factors(self, kind: str) -> DataFrame:
@@ -215,3 +212,8 @@ def _stand_in(share: Column, most_shares: int) -> Column:
     """
     index = F.col("id_index")
     return F.when(share == 0, index).otherwise(-(index * (most_shares + 1) + share))
+
+
+def _index_of(stand_in: Column, most_shares: int) -> Column:
+    index = F.when(stand_in >= 0, stand_in).otherwise(F.floor(-stand_in / (most_shares + 1)))
+    return index.alias("id_index")

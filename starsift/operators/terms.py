@@ -4,14 +4,12 @@ Documents are rows with a column ``words``, a list of non-empty strings.
 """
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.sources.scratch import materialize
-
 VOCABULARY_SIZE = 10_000
 MIN_DOCUMENTS = 10
 
@@ -56,20 +54,25 @@ def vocabulary(
     )
 
 
-def term_counter(words: list[str]) -> CountVectorizerModel:
+def term_counter(words: Sequence[str]) -> CountVectorizerModel:
     """A stage that turns ``words`` into sparse ``counts`` of these words, within each row."""
-    return CountVectorizerModel.from_vocabulary(words or [DOCUMENT_MARK], "words", "counts")
+    return CountVectorizerModel.from_vocabulary(list(words) or [DOCUMENT_MARK], "words", "counts")
+
 
+def tf_idf(
+    documents: DataFrame, key: str, stop_words: Collection[str] = (), size: int = VOCABULARY_SIZE
+) -> DataFrame:
+    """Each document's ``vocabulary`` words with ``tf`` and ``weight``.
 
-def tf_idf(documents: DataFrame, key: str, terms: DataFrame) -> DataFrame:
-    """Each document's ``vocabulary`` words with ``tf`` and ``weight``; no document is shuffled."""
-    terms = materialize(terms.select("word_index", "word", "idf"), "vocabulary")
-    counter = term_counter([term.word for term in sorted(terms.collect())])
+    The vocabulary, of at most ``size`` words, is sent to the documents, which stay where they are.
+    """
+    terms = vocabulary(documents, stop_words, size).toArrow().sort_by("word_index")
+    counter = term_counter(terms["word"].to_pylist())
     counts = counter.transform(documents).select(key, F.unwrap_udt("counts").alias("sparse"))
     entries = F.inline(F.arrays_zip("sparse.indices", "sparse.values")).alias("word_index", "tf")
     return (
         counts.select(key, entries)
-        .join(terms, "word_index", "left")
+        .join(F.broadcast(documents.sparkSession.createDataFrame(terms)), "word_index", "left")
         .select(key, "word", F.col("tf").cast("int"), (F.col("tf") * F.col("idf")).alias("weight"))
     )
 

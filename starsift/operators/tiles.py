@@ -1,6 +1,7 @@
 """The arithmetic that each task of a neighbour search does on its own bounded share of vectors."""
 
 import sys
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -10,169 +11,134 @@ from pyspark import cloudpickle
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Scores are computed this many at a time, few enough to stay in the processor's cache.
+# Scores are computed about this many at a time, few enough to stay in the processor's cache.
 SCORES_PER_STRIP = 1 << 17
 
+# The best scores of a row are looked for only in its best runs of this length.
+RUN_LENGTH = 64
+
 # Allowance for rounding wherever a bound decides that a cell need not be searched.
 SLACK = 1e-6
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
-
+    return pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)
 
-class Directions:
-    """Cells for unit vectors: each vector belongs to the centre that it is most similar to."""
 
-    def __init__(self, centres: np.ndarray):
-        centres = centres[centres.any(axis=1)] if centres.any() else centres
-        self.centres = np.unique(centres, axis=0)
-        self.cell_count = len(self.centres)
+def directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The vectors at length 1. A zero vector stays as it is."""
+    values = matrix(vectors)
+    lengths = np.linalg.norm(values, axis=1, keepdims=True)
+    return values / np.where(lengths > 0, lengths, 1)
 
-    def cell_of(self, vectors: np.ndarray) -> np.ndarray:
-        return (vectors @ self.centres.T).argmax(axis=1)
 
-    first_cell = cell_of
+def centres_of(sample: np.ndarray) -> np.ndarray:
+    """The distinct directions of a sample. Each stands for the cell of the vectors nearest to it."""
+    return np.unique(sample[sample.any(axis=1)] if sample.any() else sample, axis=0)
 
-    def ceilings(self, queries: np.ndarray) -> np.ndarray:
-        """Any other cell lies beyond the plane halfway between its centre and the query's own."""
-        affinity = queries @ self.centres.T
-        own = self.centres[affinity.argmax(axis=1)]
-        apart = np.sqrt(np.maximum(2 - 2 * own @ self.centres.T, 0))
-        to_plane = (affinity.max(axis=1, keepdims=True) - affinity) / (apart + SLACK)
-        return np.sqrt(np.maximum(1 - to_plane**2, 0)) + SLACK
 
-    def overlap_needed(self, left: np.ndarray, right: np.ndarray) -> int:
-        """How many of their closest cells two vectors must each join in order to share one."""
-        places = np.argsort(np.argsort(-np.stack([left, right]) @ self.centres.T))
-        return int(places.max(axis=0).min()) + 1
+def closest_cells(centres: np.ndarray, vectors: pa.Array, count: int = 1) -> pa.Array:
+    values = directions(vectors)
+    return _lists(
+        closest
+        for rows in _strips(len(values), len(centres))
+        for closest in np.argpartition(values[rows] @ centres.T, -count)[:, -count:].copy()
+    )
 
 
-class Shells:
-    """Cells for dot products: shells around the mean vector, outermost first, doubling in size.
+def promising_cells(centres: np.ndarray, queries: pa.Array, floors: pa.Array) -> pa.Array:
+    """The cells that could hold a cosine at or above each query's floor.
 
-    Only a vector far from the mean can score far above it, so most queries never reach the crowded
-    inner shells. Distance is measured in standard deviations along the sample's principal axes.
+    Any other cell lies beyond the plane halfway between its centre and the query's own, and no
+    vector there is closer to the query than that plane is.
     """
+    values, least = directions(queries), floors.to_numpy()[:, None]
+    chosen = []
+    for rows in _strips(len(values), len(centres)):
+        affinity = values[rows] @ centres.T
+        apart = np.sqrt(np.maximum(2 - 2 * centres[affinity.argmax(axis=1)] @ centres.T, 0))
+        to_plane = (affinity.max(axis=1, keepdims=True) - affinity) / (apart + SLACK)
+        ceilings = np.sqrt(np.maximum(1 - to_plane**2, 0)) + SLACK
+        chosen += map(np.flatnonzero, ceilings >= least[rows])
+    return _lists(chosen)
 
-    def __init__(self, sample: np.ndarray, outer_share: float):
-        self.mean = sample.mean(axis=0)
-        variances, axes = np.linalg.eigh(np.atleast_2d(np.cov(sample, rowvar=False, bias=True)))
-        deviations = np.sqrt(np.maximum(variances, SLACK * variances.max() or 1.0))
-        self.shrink, self.stretch = axes / deviations, axes * deviations
-        shares = outer_share * 2.0 ** np.arange(np.ceil(-np.log2(outer_share)))
-        self.radii = np.r_[np.inf, np.quantile(self._distance(sample), 1 - shares)]
-        self.cell_count = len(self.radii)
-
-    def cell_of(self, vectors: np.ndarray) -> np.ndarray:
-        return (self._distance(vectors)[:, None] <= self.radii[1:]).sum(axis=1)
-
-    def first_cell(self, queries: np.ndarray) -> np.ndarray:
-        return np.zeros(len(queries), dtype=int)
-
-    def ceilings(self, queries: np.ndarray) -> np.ndarray:
-        """Cauchy-Schwarz, applied to the part of a vector that differs from the mean."""
-        reach = np.linalg.norm(queries @ self.stretch, axis=1) + np.finfo(float).tiny
-        at_mean = queries @ self.mean + SLACK * np.abs(queries) @ np.abs(self.mean)
-        return at_mean[:, None] + reach[:, None] * (self.radii * (1 + SLACK) + SLACK)
-
-    def _distance(self, vectors: np.ndarray) -> np.ndarray:
-        return np.linalg.norm((vectors - self.mean) @ self.shrink, axis=1)
-
-
-Cells = Directions | Shells
-
-
-def own_cell(cells: Cells, vectors: pa.Array) -> pa.Array:
-    return _cell_lists(cells, vectors, lambda strip, _: _only(cells, cells.cell_of(strip)))
-
-
-def first_cell(cells: Cells, queries: pa.Array) -> pa.Array:
-    return _cell_lists(cells, queries, lambda strip, _: _only(cells, cells.first_cell(strip)))
-
-
-def promising_cells(cells: Cells, queries: pa.Array, floors: pa.Array) -> pa.Array:
-    """The cells that could hold a score at or above each query's floor."""
-    least = floors.to_numpy()[:, None]
-    return _cell_lists(cells, queries, lambda strip, rows: cells.ceilings(strip) >= least[rows])
-
-
-def closest_cells(cells: Directions, vectors: pa.Array, count: int) -> pa.Array:
-    def choose(strip: np.ndarray, _: slice) -> np.ndarray:
-        return _only(cells, np.argpartition(strip @ cells.centres.T, -count)[:, -count:])
 
-    return _cell_lists(cells, vectors, choose)
+def overlap_needed(centres: np.ndarray, left: np.ndarray, right: np.ndarray) -> int:
+    """How many of their closest cells two vectors must each join in order to share one."""
+    places = np.argsort(np.argsort(-np.stack([left, right]) @ centres.T))
+    return int(places.max(axis=0).min()) + 1
 
 
-def best_in_tile(requests: pa.Table, candidates: pa.Table, count: int, skip_self: bool) -> pa.Table:
-    """Each query's best candidates by dot product, ties by lower id, down to the query's floor.
+def best_in_tile(requests: pa.Table, candidates: pa.Table, count: int, by_cosine: bool) -> pa.Table:
+    """Each query's best candidates, ties by lower id, down to the query's floor.
 
     ``requests`` holds the queries, and one more row for every candidate ``barred`` from a query.
+    By cosine, every query is also barred from itself.
     """
     queries = requests.filter(requests["barred"].is_null())
     barred = requests.filter(requests["barred"].is_valid()).select(["id", "barred"])
-    if skip_self:
+    if by_cosine:
         selves = pa.table([queries["id"], queries["id"]], schema=barred.schema)
         barred = pa.concat_tables([barred, selves])
     candidates = candidates.sort_by("id")
     rows = columns = np.empty(0, dtype=int)
     scores = np.empty(0)
     if len(queries) and len(candidates):
-        left, right = matrix(queries["vector"]), matrix(candidates["vector"])
+        as_numbers = directions if by_cosine else matrix
+        left, right = as_numbers(queries["vector"]), as_numbers(candidates["vector"])
         barred_row = pc.index_in(barred["id"], queries["id"]).cast(pa.int64())
         barred_column = pc.index_in(barred["barred"], candidates["id"])
         barred_at = pc.add(pc.multiply(barred_row, len(right)), barred_column).drop_null()
-        rows, columns = _best_positions(left, right, np.sort(barred_at.to_numpy()), count)
-        # A matrix product's last digit varies from place to place; this sum is the same in any tile.
-        scores = (left[rows] * right[columns]).sum(axis=1)
+        rows, columns, scores = _best_entries(left, right, np.sort(barred_at.to_numpy()), count)
+        scores = scores.clip(-1, 1) if by_cosine else scores
         wanted = scores >= queries["floor"].to_numpy()[rows]
         rows, columns, scores = rows[wanted], columns[wanted], scores[wanted]
     matches = [queries["id"].take(rows), candidates["id"].take(columns), scores]
     return pa.table(matches, names=["id", "match_id", "score"])
 
 
-def _best_positions(left: np.ndarray, right: np.ndarray, barred_at: np.ndarray, count: int):
-    """Where each row of ``left @ right.T`` has its largest entries, leftmost among equals."""
-    _, first, copy_of = np.unique(_as_bytes(right), return_index=True, return_inverse=True)
-    original = first[copy_of]
-    copies = np.flatnonzero(original != np.arange(len(right)))
-    best = np.empty((len(left), min(count, len(right))), dtype=int)
-    for rows in _strips(len(left), len(right)):
-        scores = left[rows] @ right.T
-        scores[:, copies] = scores[:, original[copies]]
-        start = rows.start * len(right)
-        low, high = np.searchsorted(barred_at, [start, start + scores.size])
-        scores.flat[barred_at[low:high] - start] = -np.inf
-        every_row = np.arange(len(scores))
-        for place in range(best.shape[1]):
-            column = scores.argmax(axis=1)
-            best[rows, place] = np.where(scores[every_row, column] > -np.inf, column, -1)
-            scores[every_row, column] = -np.inf
-    return np.nonzero(best >= 0)[0], best[best >= 0]
-
-
-def _as_bytes(vectors: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+def _best_entries(left: np.ndarray, right: np.ndarray, barred_at: np.ndarray, count: int):
+    """Rows, columns and values of each row's largest entries in ``left @ right.T``."""
+    width = len(right)
+    # A matrix product's last digit varies from place to place, yet equal vectors must tie.
+    as_bytes = np.ascontiguousarray(right).view(f"V{right[0].nbytes}").ravel()
+    _, first, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
+    copies = np.flatnonzero(first[copy_of] != np.arange(width))
+    in_whole_runs = np.pad(right, [(0, -width % RUN_LENGTH), (0, 0)]).T
+
+    found = []
+    for strip in _strips(len(left), width):
+        scores = left[strip] @ in_whole_runs
+        scores[:, copies] = scores[:, first[copy_of[copies]]]
+        scores[:, width:] = -np.inf
+        low, high = np.searchsorted(barred_at, [strip.start * width, strip.stop * width])
+        scores[np.divmod(barred_at[low:high] - strip.start * width, width)] = -np.inf
+        rows, columns = _largest(scores, count)
+        rows += strip.start
+        # Unlike the matrix product, this sum gives a pair the same score in any tile.
+        found.append((rows, columns, (left[rows] * right[columns]).sum(axis=1)))
+    return map(np.concatenate, zip(*found))
+
+
+def _largest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row has its largest finite entries, leftmost among equals."""
+    row = np.arange(len(scores))[:, None]
+    runs = scores.reshape(len(scores), -1, RUN_LENGTH)
+    best_runs = np.sort(np.argsort(-runs.max(axis=2), kind="stable")[:, :count])
+    contenders = runs[row, best_runs].reshape(len(scores), -1)
+    columns = np.empty((len(scores), count), dtype=int)
+    for place in range(count):
+        best = contenders.argmax(axis=1, keepdims=True)
+        column = best_runs[row, best // RUN_LENGTH] * RUN_LENGTH + best % RUN_LENGTH
+        columns[:, [place]] = np.where(contenders[row, best] > -np.inf, column, -1)
+        contenders[row, best] = -np.inf
+    return np.nonzero(columns >= 0)[0], columns[columns >= 0]
 
 
 def _strips(row_count: int, width: int) -> list[slice]:
-    height = max(SCORES_PER_STRIP // width, 32)
+    height = max(SCORES_PER_STRIP // width, 64)
     return [slice(start, start + height) for start in range(0, row_count, height)]
 
 
-def _only(cells: Cells, chosen: np.ndarray) -> np.ndarray:
-    mask = np.zeros((len(chosen), cells.cell_count), dtype=bool)
-    np.put_along_axis(mask, chosen.reshape(len(chosen), -1), True, axis=1)
-    return mask
-
-
-def _cell_lists(cells: Cells, vectors: pa.Array, choose) -> pa.Array:
-    """For each vector, the list of cells that ``choose`` marks in a vectors-by-cells mask."""
-    values = matrix(vectors)
-    sizes, chosen = [[0]], []
-    for rows in _strips(len(values), cells.cell_count):
-        mask = choose(values[rows], rows)
-        sizes.append(mask.sum(axis=1))
-        chosen.append(np.nonzero(mask)[1])
-    offsets = np.concatenate(sizes).cumsum().astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(chosen).astype(np.int32))
+def _lists(cells: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array([chosen.astype(np.int32) for chosen in cells], pa.list_(pa.int32()))

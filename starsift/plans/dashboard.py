@@ -5,15 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.numbers import AMOUNT
 from starsift.operators import kpis
 from starsift.operators.balance import side_by_side
 from starsift.operators.catalogue import has_brand
-from starsift.operators.ranking import top
 from starsift.operators.reviews import rated
 from starsift.sources.feeds import write_feed
 from starsift.sources.scratch import materialize, output_folder
-from starsift.sources.tables import Tables, read_table, write_table
+from starsift.sources.tables import Tables, read_table, read_users, write_table
 
 # The columns of each feed that stand for its subject, volume, measure and mean rating.
 FEED_SUMMARIES = {
@@ -24,17 +22,6 @@ FEED_SUMMARIES = {
 
 BRAND_REVIEWS_VIEW = "brand_reviews"
 
-# Integer division keeps one spare digit, so that both means are rounded from their exact values.
-BRAND_RATINGS_SQL = f"""
-    SELECT brand,
-           count(*) AS review_count,
-           round(1000 * sum(try_cast(overall AS {AMOUNT})) DIV count(*), -1) / 1000 AS rating,
-           round(10000 * count_if(overall > 3) DIV count(*), -1) / 100 AS positive_percent
-    FROM {BRAND_REVIEWS_VIEW}
-    GROUP BY brand
-    HAVING review_count > {kpis.FEW_BRAND_REVIEWS}
-"""
-
 
 def dashboard_export(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Write the feeds top_brands, category_issues and top_users, and return their rows together."""
@@ -76,11 +63,14 @@ def enriched_reviews(spark: SparkSession, tables: Tables, output: str | None = N
 
 
 def best_rated_brands(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Offer rated reviews to SQL as the view brand_reviews, and ask it for the five best brands."""
+    """Offer rated reviews with brands to SQL as the view brand_reviews; name the five best brands.
+
+    The five are what grouping the view by brand gives, but are found without forming its rows.
+    """
     reviews, products = _reviews_and_products(spark, tables)
     branded = kpis.enrich(rated(reviews), products.where(has_brand()))
     branded.createOrReplaceTempView(BRAND_REVIEWS_VIEW)
-    return top(spark.sql(BRAND_RATINGS_SQL), 5, [F.desc("rating"), "brand"])
+    return kpis.best_rated_brands(kpis.listing_sales(reviews, products))
 
 
 def brand_revenue_deduplicated(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -105,8 +95,7 @@ def product_scorecard(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def reviewer_profiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Profile every author: names used, reviews, products, votes, mean stars and active period."""
-    reviews = read_table(spark, tables, "reviews")
-    return kpis.user_profiles(reviews, read_table(spark, tables, "reviewers"))
+    return kpis.user_profiles(read_table(spark, tables, "reviews"), read_users(spark, tables))
 
 
 def approx_brand_reach(spark: SparkSession, tables: Tables) -> DataFrame:

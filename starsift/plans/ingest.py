@@ -19,10 +19,12 @@ LINE_TABLES = {"reviews": "review_lines", "products": "product_lines"}
 
 def convert_dump(
     spark: SparkSession, tables: Tables, name: str, output: str, dump: str | None = None
-) -> dumps.LineCounts:
-    """Write the good records of the named dump as JSON lines, and its bad lines to quarantine."""
+) -> str:
+    """Write the named dump's records as JSON lines and its bad lines to quarantine; say where."""
     lines = dumps.read_lines(spark, dump) if dump else read_table(spark, tables, LINE_TABLES[name])
-    return dumps.write_converted(conversion.convert(spread(lines)), output)
+    folder = dumps.converted_folder(output, name)
+    dumps.write_converted(conversion.convert(spread(lines)), folder)
+    return folder
 
 
 def convert_review_dump(
@@ -30,9 +32,8 @@ def convert_review_dump(
 ) -> DataFrame:
     """Convert the review dump to JSON lines, and return the main fields of what was written."""
     output = output_folder(spark, output, "convert_review_dump")
-    convert_dump(spark, tables, "reviews", output, dump)
     return _main_fields(
-        dumps.read_records(spark, output),
+        dumps.read_records(spark, convert_dump(spark, tables, "reviews", output, dump)),
         reviewer_id=("reviewerID", records.as_string),
         asin=("asin", records.as_string),
         review_text=("reviewText", records.as_string),
@@ -48,9 +49,8 @@ def convert_product_dump(
 ) -> DataFrame:
     """Convert the catalogue dump to JSON lines, and return the main fields of what was written."""
     output = output_folder(spark, output, "convert_product_dump")
-    convert_dump(spark, tables, "products", output, dump)
     return _main_fields(
-        dumps.read_records(spark, output),
+        dumps.read_records(spark, convert_dump(spark, tables, "products", output, dump)),
         asin=("asin", records.as_string),
         title=("title", records.as_string),
         brand=("brand", records.as_string),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import sampling
-from starsift.functions.numbers import exact
+from starsift.functions.numbers import exact_sum
 from starsift.operators import cleaning
 from starsift.operators.balance import side_by_side, spread
 from starsift.sources import schemas
@@ -67,7 +67,7 @@ def star_schema_summary(spark: SparkSession, tables: Tables) -> DataFrame:
 
     users, products = F.count_distinct("user_id"), F.count_distinct("product_id")
     votes = F.coalesce(F.sum("helpful_votes"), F.lit(0))
-    prices = F.coalesce(F.sum(exact(F.col("price"))), F.lit(0))
+    prices = F.coalesce(exact_sum(F.col("price")), F.lit(0))
     absent = F.lit(None)
     return (
         totals("reviews", users, products, votes)
@@ -83,7 +83,8 @@ def clean_reviews(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def clean_products(spark: SparkSession, tables: Tables) -> DataFrame:
     """Give raw catalogue records numeric prices, plain texts and lists of similar products."""
-    return cleaning.product_records(read_table(spark, tables, "raw_products").drop("also_view"))
+    delivery = read_table(spark, tables, "raw_products").drop("also_view")
+    return cleaning.product_records(spread(delivery))
 
 
 def reviewer_dimension(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.operators import catalogue, merging, quality
 from starsift.operators.balance import side_by_side, spread
 from starsift.sources.scratch import materialize, output_folder
-from starsift.sources.tables import Tables, read_table, write_table
+from starsift.sources.tables import Tables, read_table, read_users, write_table
 from starsift.sources.versions import Snapshots
 
 
@@ -44,7 +44,7 @@ def upsert_reviews(spark: SparkSession, tables: Tables, output: str | None = Non
 def merge_reviewers(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Add the users and names of a review delivery to the stored ones without repeating any."""
     output = output_folder(spark, output, "merge_reviewers")
-    users = read_table(spark, tables, "reviewers")
+    users = read_users(spark, tables)
     merged = merging.merge_users(users, read_table(spark, tables, "raw_reviews"))
     return Snapshots(spark, f"{output}/reviewers").publish(merged)
 
@@ -62,5 +62,5 @@ def parse_loss_audit(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def store_integrity_check(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count missing keys, bad ratings, orphans, repeats and join inflation in the stored tables."""
-    stored = [read_table(spark, tables, name) for name in ("reviews", "products", "reviewers")]
-    return quality.integrity_violations(*stored)
+    reviews, products = (read_table(spark, tables, name) for name in ("reviews", "products"))
+    return quality.integrity_violations(reviews, products, read_users(spark, tables))

@@ -1,7 +1,6 @@
 """Jobs that predict ratings and recommend products."""
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +17,6 @@ from starsift.sources.tables import Tables, read_table, write_table
 
 log = logging.getLogger(__name__)
 
-# Each simple predictor, and the columns whose mean training rating it predicts.
-MEAN_PREDICTORS = {"global_mean": (), "user_mean": ("user_id",), "product_mean": ("product_id",)}
-
 
 def recommend_products(spark: SparkSession, tables: Tables) -> DataFrame:
     """Train the rating model, log its error, and give each hold-out user five listed products.
@@ -100,12 +96,7 @@ def index_ids(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def baseline_rating_rmse(spark: SparkSession, tables: Tables) -> DataFrame:
     """Give the hold-out error of predicting the overall, the user's or the product's mean."""
-    ratings = _ratings(spark, tables)
-    errors = [
-        baselines.mean_predictor_error(ratings, *keys).select(F.lit(name).alias("predictor"), "*")
-        for name, keys in MEAN_PREDICTORS.items()
-    ]
-    return reduce(DataFrame.unionByName, errors)
+    return baselines.mean_predictor_errors(_ratings(spark, tables))
 
 
 def also_buy_recommendations(spark: SparkSession, tables: Tables) -> DataFrame:

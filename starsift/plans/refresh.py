@@ -126,19 +126,21 @@ def full_analytics_refresh(
 def _convert_and_load(
     progress: Progress, tables: Tables, review_dump: str | None, product_dump: str | None
 ) -> str:
-    spark, converted = progress.spark, f"{progress.output}/converted"
+    spark, output = progress.spark, progress.output
 
     def convert(name: str, dump: str | None) -> str:
         return progress.ensure(
             f"convert_{name}",
             _state_of(spark, tables, ingest.LINE_TABLES[name], dump),
-            lambda: ingest.convert_dump(spark, tables, name, f"{converted}/{name}", dump),
+            lambda: ingest.convert_dump(spark, tables, name, output, dump),
         )
 
+    def records(name: str) -> DataFrame:
+        return dumps.read_records(spark, dumps.converted_folder(output, name))
+
     def load() -> None:
-        reviews = conversion.raw_reviews(dumps.read_records(spark, f"{converted}/reviews"))
-        products = conversion.raw_products(dumps.read_records(spark, f"{converted}/products"))
-        store_star_schema(reviews, products, f"{progress.output}/tables")
+        reviews = conversion.raw_reviews(records("reviews"))
+        store_star_schema(reviews, conversion.raw_products(records("products")), f"{output}/tables")
 
     tokens = side_by_side(
         spark, lambda: convert("reviews", review_dump), lambda: convert("products", product_dump)

@@ -1,6 +1,5 @@
 """Jobs that learn word vectors from review text and search among vectors."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,6 @@ from starsift.sources.scratch import materialize, output_folder, shared_folder
 from starsift.sources.stop_words import read_stop_words
 from starsift.sources.tables import Tables, as_store, read_table, write_table
 
-log = logging.getLogger(__name__)
-
 # The terms whose synonyms are looked up by default; one is the shop's own name.
 SEARCH_TERMS = tuple("battery screen price broken sound zorvamart quality expensive".split())
 
@@ -51,8 +48,6 @@ def synonym_search(
         WordVectors.load,
         lambda: WordVectors.train(_sentences(spark, tables)),
     )
-    for term in vectors.unknown(terms):
-        log.warning("The search term %r is not in the vocabulary", term)
     return vectors.synonyms(terms, NEIGHBOURS)
 
 

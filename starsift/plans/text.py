@@ -40,8 +40,9 @@ def review_vocabulary(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def review_tfidf(spark: SparkSession, tables: Tables) -> DataFrame:
     """Turn every review into TF-IDF weights, one row per vocabulary word that it holds."""
+    stop_words = read_stop_words(spark, tables, "english", "sentiment")
     documents = _documents(opinions(read_table(spark, tables, "reviews")))
-    return terms.tf_idf(documents, "review_id", review_vocabulary(spark, tables))
+    return terms.tf_idf(documents, "review_id", stop_words)
 
 
 def approx_frequent_words(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -29,6 +29,10 @@ class LineCounts(NamedTuple):
     bad: int
 
 
+def converted_folder(output: str, dump_name: str) -> str:
+    return f"{output}/converted/{dump_name}"
+
+
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of plain or gzip text files, numbered from 1 through the files in name order.
 

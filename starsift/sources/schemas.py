@@ -32,6 +32,8 @@ USERS = "user_id string, reviewer_name string"
 
 STOP_WORDS = "word string, list_name string"
 
+EMBEDDINGS = "vec_id bigint, embedding array<float>"
+
 BY_TABLE = {
     "review_lines": DUMP_LINES,
     "product_lines": DUMP_LINES,
@@ -42,4 +44,5 @@ BY_TABLE = {
     "reviewers": USERS,
     "users": USERS,
     "stop_words": STOP_WORDS,
+    "embeddings": EMBEDDINGS,
 }

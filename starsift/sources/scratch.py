@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="starsift-")
     if not context.getCheckpointDir():
@@ -57,16 +57,16 @@ class LoopState:
     """The table that an iteration carries forward. Only its newest version takes up space."""
 
     def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
         self._folder = scratch_folder(spark, label)
         self._version = 0
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next version and return it. The version before can no longer be read."""
-        spark = rows.sparkSession
-        location = f"{self._folder}/{self._version + 1}"
+        superseded, location = (f"{self._folder}/{self._version + step}" for step in (0, 1))
         rows.write.parquet(location)
         if self._version:
-            file_system, superseded = files.resolve(spark, f"{self._folder}/{self._version}")
-            file_system.delete(superseded, True)
+            file_system, path = files.resolve(self._spark, superseded)
+            file_system.delete(path, True)
         self._version += 1
-        return spark.read.schema(rows.schema).parquet(location)
+        return self._spark.read.schema(rows.schema).parquet(location)

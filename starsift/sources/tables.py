@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starsift.sources import schemas
+from starsift.sources import files, schemas
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,13 @@ def read_table(
     )
 
 
+def read_users(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The user names: the table reviewers if the folder has one, else the load's table users."""
+    store = as_store(tables)
+    has_reviewers = not store.table_option and files.exists(spark, store.path("reviewers"))
+    return read_table(spark, store, "reviewers" if has_reviewers else "users")
+
+
 def write_table(rows: DataFrame, tables: Tables, name: str) -> DataFrame:
     """Replace a table and return it as stored."""
     store = as_store(tables)

@@ -41,11 +41,16 @@ class Snapshots:
         return self.spark.range(0).select(*nulls).limit(0)
 
     def publish(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Write the given version, or else the next, and return it. A finished one stays as it is."""
+        """Write the given version, or else the next, and return it. A finished one stays as it is.
+
+        The rows are computed even then, because a replayed micro-batch must update its state.
+        """
         finished = self.versions()
         if version is None:
             version = max(finished, default=-1) + 1
-        if version not in finished:
+        if version in finished:
+            rows.write.save(format="noop", mode="append")
+        else:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(self.path(version), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(version))

@@ -16,9 +16,10 @@ def stream_dump_ingest(
 ) -> DataFrame:
     """Convert arriving review dump lines; one commit covers the good records and the quarantine."""
     output = output_folder(spark, output, "stream_dump_ingest")
-    lines = dumps.output_lines(conversion.convert(arriving(spark, tables, "review_lines", pace)))
-    folder = f"{output}/converted"
-    run(output, pace, converted=appending(lines, folder, "text").partitionBy("part"))
+    dump = arriving(spark, tables, "review_lines", pace, share_out=True)
+    lines = dumps.output_lines(conversion.convert(dump))
+    folder = dumps.converted_folder(output, "reviews")
+    run(spark, output, pace, converted=appending(lines, folder, "text").partitionBy("part"))
     record = F.col("record")
     return dumps.read_converted(spark, folder).select(
         "line_no",
@@ -34,10 +35,10 @@ def stream_clean_reviews(
 ) -> DataFrame:
     """Append arriving reviews, cleaned, to the table reviews, and new names to the table users."""
     store = Store(output_folder(spark, output, "stream_clean_reviews"))
-    delivery = arriving(spark, tables, "raw_reviews", pace)
-    facts = cleaning.review_facts(delivery)
-    names = cleaning.user_names(delivery)
+    facts = cleaning.review_facts(arriving(spark, tables, "raw_reviews", pace, share_out=True))
+    names = cleaning.user_names(arriving(spark, tables, "raw_reviews", pace))
     run(
+        spark,
         store.location,
         pace,
         reviews=appending(facts, store.path("reviews")),
@@ -55,7 +56,7 @@ def stream_dedupe_reviews(
     store = Store(output_folder(spark, output, "stream_dedupe_reviews"))
     identified = arriving(spark, tables, "raw_reviews", pace).where(merging.has_review_key())
     new = first_arrivals(identified, merging.RAW_REVIEW_KEY)
-    run(store.location, pace, raw_reviews=appending(new, store.path("raw_reviews")))
+    run(spark, store.location, pace, raw_reviews=appending(new, store.path("raw_reviews")))
     written = read_table(spark, store, "raw_reviews")
     return written.select(*merging.RAW_REVIEW_KEY, "overall", "review_text")
 

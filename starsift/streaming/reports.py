@@ -36,7 +36,7 @@ def stream_category_issues(
         totals = kpis.category_tallies(sales.select(*so_far.columns).union(so_far))
         reports.publish(_category_report(tallies.publish(totals, batch_id)), batch_id)
 
-    run(output, pace, category_issues=reviews.writeStream.foreachBatch(add))
+    run(spark, output, pace, category_issues=reviews.writeStream.foreachBatch(add))
     return reports.read()
 
 
@@ -55,7 +55,8 @@ def stream_top_users(
     def publish(batch: DataFrame, batch_id: int) -> None:
         boards.publish(kpis.top_users(batch), batch_id)
 
-    run(output, pace, top_users=totals.writeStream.outputMode("complete").foreachBatch(publish))
+    every_total = totals.writeStream.outputMode("complete")
+    run(spark, output, pace, top_users=every_total.foreachBatch(publish))
     return boards.read()
 
 
@@ -85,9 +86,9 @@ def stream_product_sentiment(
     classifier = load_or_train(
         spark, f"{output}/model", SentimentClassifier.load, lambda: train_classifier(spark, tables)
     )
-    delivery = arriving(spark, tables, "raw_reviews", pace).where(F.col("asin").isNotNull())
+    delivery = arriving(spark, tables, "raw_reviews", pace, share_out=True)
     products = (
-        score_delivery(classifier, delivery)
+        score_delivery(classifier, delivery.where(F.col("asin").isNotNull()))
         .groupBy(F.col("asin").alias("product_id"))
         .agg(
             F.count("*").alias("review_count"),

@@ -1,14 +1,27 @@
 """What all streaming jobs share: reading arriving files, running queries and upserting results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from starsift.operators.balance import spread
 from starsift.sources import files, schemas
-from starsift.sources.tables import Tables, as_store
+from starsift.sources.tables import Tables, as_store, read_table
 from starsift.sources.versions import KeyedTable
 
+STATE_STORE = "spark.sql.streaming.stateStore"
+
+# Spark's own default keeps all state on the heap, and these jobs never forget a key.
+STATE_ON_DISK = {
+    f"{STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -23,8 +36,14 @@ class Pace:
     interval: str | None = None
 
 
-def arriving(spark: SparkSession, tables: Tables, name: str, pace: Pace) -> DataFrame:
-    """The rows of a table's files, present and future, with the table's declared columns."""
+def arriving(
+    spark: SparkSession, tables: Tables, name: str, pace: Pace, share_out: bool = False
+) -> DataFrame:
+    """The rows of a table's files, present and future, with the table's declared columns.
+
+    Ahead of costly per-row work, ``share_out`` spreads the batches of a table that is small at the
+    start over all cores.
+    """
     store = as_store(tables)
     location = store.path(name)
     if files.is_file(spark, location):
@@ -36,7 +55,8 @@ def arriving(spark: SparkSession, tables: Tables, name: str, pace: Pace) -> Data
     else:
         limit = {"maxBytesPerTrigger": pace.bytes_per_batch}
     reader = spark.readStream.options(**store.options, **limit)
-    return reader.load(location, store.format, schemas.BY_TABLE[name])
+    rows = reader.load(location, store.format, schemas.BY_TABLE[name])
+    return spread(rows, like=read_table(spark, store, name)) if share_out else rows
 
 
 def appending(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataStreamWriter:
@@ -44,14 +64,15 @@ def appending(rows: DataFrame, folder: str, file_format: str = "parquet") -> Dat
     return rows.writeStream.format(file_format).option("path", folder)
 
 
-def run(output: str, pace: Pace, **writers: DataStreamWriter) -> None:
+def run(spark: SparkSession, output: str, pace: Pace, **writers: DataStreamWriter) -> None:
     """Run the named queries together until all have ended or one has failed."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     queries = []
     try:
-        for name, writer in writers.items():
-            checkpoint = f"{output}/_checkpoints/{name}"
-            queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+        with _unless_set(spark, STATE_ON_DISK):
+            for name, writer in writers.items():
+                checkpoint = f"{output}/_checkpoints/{name}"
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
@@ -64,6 +85,21 @@ def keep_current(
     totals: DataFrame, keys: list[str], output: str, name: str, pace: Pace
 ) -> DataFrame:
     """Upsert the rows of a streaming aggregation that each batch changes; return the table."""
-    table = KeyedTable(totals.sparkSession, f"{output}/{name}", totals.schema, keys)
-    run(output, pace, **{name: totals.writeStream.outputMode("update").foreachBatch(table.upsert)})
+    spark = totals.sparkSession
+    table = KeyedTable(spark, f"{output}/{name}", totals.schema, keys)
+    upserts = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
+    run(spark, output, pace, **{name: upserts})
     return table.read()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session lacks, for as long as queries are being started."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

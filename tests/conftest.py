@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,9 @@ from pyspark.sql import SparkSession
 
 pytest.register_assert_rewrite("tests.support")
 
+# On small tables the JVM's optimising compiler costs more time than it saves.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +20,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.driver.memory", "6g")
         .config("spark.buffer.pageSize", "1m")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
@@ -53,3 +60,27 @@ def empty_shop(tmp_path_factory):
     from tests import support
 
     return support.write_tables(tmp_path_factory.mktemp("empty-shop"))
+
+
+@pytest.fixture(scope="module")
+def workers():
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def in_parallel(request, workers):
+    """Calls a function with this test's parameters, and meanwhile with those of its other cases.
+
+    Jobs on small tables would otherwise leave most cores idle.
+    """
+    pool, started = workers
+
+    def result(work):
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(work, **case.callspec.params)
+        return started[request.node].result()
+
+    return result

@@ -7,11 +7,11 @@ import random
 from tests.support import lines, numbered
 
 HOT_PRODUCT = "B0HOT00000"
-PRODUCTS = [HOT_PRODUCT, "b0hot00000", "", " ", "0000000001", "￿", "😀"] + [
+PRODUCTS = [HOT_PRODUCT, "b0hot00000", "", " ", "0000000001", "\uffff", "😀"] + [
     f"B0ITEM{number:04}" for number in range(40)
 ]
-USERS = [None, "", " ", "ann", "Ann", 'a,"b"\n', "￿", "😀"] + [f"u{n}" for n in range(120)]
-NAMES = [None, "", "Kim", "kim", "Kim ", "Zoë", "Zoë", "A &amp; B", "😀", "￿"]
+USERS = [None, "", " ", "ann", "Ann", 'a,"b"\n', "\uffff", "😀"] + [f"u{n}" for n in range(120)]
+NAMES = [None, "", "Kim", "kim", "Kim ", "Zoë", "Zoe\u0308", "A &amp; B", "😀", "\uffff"]
 BRANDS = [None, "", " ", "Acme", "ACME", " Acme ", 'A "B", C', "Two\nLines", "CR\r\nLF", "\\", '""']
 CATEGORIES = [None, "", "Audio", "audio", "Cables &amp; More", "&amp;amp;"]
 STARS = [1.0, 2.0, 3.0, 4.0, 5.0] * 4 + [None, math.nan, math.inf, -math.inf, 0.0, 3.5, 1.005, 7.0]
@@ -24,10 +24,10 @@ TIMES = [None, 0, -1, 1388534399, 1388534400, 1556496000, -62135596800, -6213559
 TIMES += [253402300799, 253402300800, 2**63 - 1, -(2**63)]
 DATES = [None, datetime.date(1969, 12, 31), datetime.date(2016, 2, 29), datetime.date(2016, 3, 1)]
 MARKUP = [None, "", " ", "<br/>", "<b>Good</b>&nbsp;&nbsp;phone &amp; case", "a &amp;lt;b&amp;gt; c"]
-MARKUP += ["5 < 6 and 7 > 3", "<> <a\nb> <", "x\v\f\ry  \t", "&amp;nbsp; &AMP; &#39; &quot;"]
+MARKUP += ["5 < 6 and 7 > 3", "<> <a\nb> <", "x\v\f\ry\u00a0 \t", "&amp;nbsp; &AMP; &#39; &quot;"]
 MARKUP += ['[">#1,234 in Audio"]', "<a id=B0ITEM0001>B0ITEM0001B0ELSEWHERE b0item0002", "😀" * 70]
 ODD_TEXTS = [None, "", "tiny", "sixsix", "😀😀😀😀😀", "12345678", "Don't buy well-made 4K", "CAFÉ naïve"]
-ODD_TEXTS += ["tab\tseparated\nlines here", "long " * 3000 + "ending"]
+ODD_TEXTS += ["tab\tseparated\nlines\u00a0here", "long " * 3000 + "ending"]
 PRAISE = ["superb", "crisp", "sturdy", "LOVELY"]
 COMPLAINTS = ["awful", "broken", "flimsy", "didn't"]
 FILLERS = ["the", "with", "product", "price", "works"] + [
@@ -44,7 +44,7 @@ STOP_WORDS = {
 BAD_LINES = {
     "": "blank",
     " \t\v": "blank",
-    " ": "malformed",
+    "\u00a0": "malformed",
     "null": "not_object",
     "nan": "not_object",
     "17": "not_object",

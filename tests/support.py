@@ -1,5 +1,6 @@
 """Writing small tables, querying them with DuckDB, and comparing results."""
 
+import hashlib
 import math
 import uuid
 from pathlib import Path
@@ -7,6 +8,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 TEXT, TEXTS, LONG = pa.string(), pa.list_(pa.string()), pa.int64()
 STYLE = pa.struct({"color": TEXT, "size": TEXT})
@@ -67,6 +70,21 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def frame(spark, tuples, columns):
+    """A DataFrame of these rows that, unlike one made from a list, needs no Python worker."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    named = [dict(zip(schema.names, row)) for row in tuples]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
+def is_held_out(review_id):
+    return int(hashlib.md5(f"{review_id}:1234".encode()).hexdigest()[:8], 16) % 10_000 >= 8_000
+
+
+def is_finite(number):
+    return number is not None and math.isfinite(number)
+
+
 def numbered(key, records):
     return [{key: number, **record} for number, record in enumerate(records, 1)]
 
@@ -84,6 +102,14 @@ def sql(folder, query):
         return connection.sql(query).to_arrow_table()
 
 
+def stored(folder, table):
+    return records(sql(folder, f"FROM {table}"))
+
+
+def stop_words(folder, *lists):
+    return {row["word"] for row in stored(folder, "stop_words") if row["list_name"] in lists}
+
+
 def as_arrow(result):
     return result if isinstance(result, pa.Table) else result.toArrow()
 
@@ -94,7 +120,9 @@ def records(result):
 
 def rows(result):
     """A DataFrame, an Arrow table or a list of tuples as a list of tuples."""
-    return result if isinstance(result, list) else [tuple(r.values()) for r in records(result)]
+    if isinstance(result, list):
+        return result
+    return list(zip(*[column.to_pylist() for column in as_arrow(result).columns]))
 
 
 def assert_same_rows(actual, expected, tolerance=1e-9):

@@ -1,5 +1,6 @@
 """Every job that SQL can express returns what DuckDB computes from the SQL beside its code."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,11 +12,20 @@ from tests.support import assert_matches_sql
 SQL = {file.stem: file for file in sorted(Path(starsift.__file__).parent.rglob("*.sql"))}
 
 
+def check(spark, tables, job):
+    assert_matches_sql(JOBS[job](spark, tables), tables, SQL[job].read_text())
+
+
+@pytest.mark.parametrize("job", SQL)
+def test_sample_tables(spark, shop, in_parallel, job):
+    in_parallel(partial(check, spark, shop))
+
+
 @pytest.mark.parametrize("job", SQL)
-def test_sample_tables(spark, shop, job):
-    assert_matches_sql(JOBS[job](spark, shop), shop, SQL[job].read_text())
+def test_odd_rows_without_broadcasts(unbroadcast, odd_shop, in_parallel, job):
+    in_parallel(partial(check, unbroadcast, odd_shop))
 
 
 @pytest.mark.parametrize("job", SQL)
-def test_odd_rows_without_broadcasts(unbroadcast, odd_shop, job):
-    assert_matches_sql(JOBS[job](unbroadcast, odd_shop), odd_shop, SQL[job].read_text())
+def test_empty_tables(spark, empty_shop, in_parallel, job):
+    in_parallel(partial(check, spark, empty_shop))
