@@ -91,22 +91,19 @@ def frequent_words(
     counters = F.lit(math.ceil(4 / max_error))
     reportable = F.lit(math.ceil(1 / (min_share - max_error)))
     words = documents.select(F.explode_outer("words").alias("word"))
-    # The last merge fails without any sketch. A null word gives it one, and counts for nothing.
-    no_word = documents.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string"))
     sketches = (
-        words.where(~F.col("word").isin(*stop_words))
-        .union(no_word)
+        words.where(F.col("word").isNotNull() & ~F.col("word").isin(*stop_words))
         .groupBy(F.spark_partition_id() % SKETCH_GROUPS)
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("word"), counters).alias("sketch"),
-            F.count("word").alias("words"),
+            F.count("*").alias("words"),
         )
     )
-    merged = sketches.agg(
+    # Without a group, tasks that receive no sketch would merge too, and Spark fails on those.
+    merged = sketches.groupBy(F.lit("corpus")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("words").alias("total_words"),
     )
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), reportable)
-    return merged.select(F.inline(estimates).alias("word", "count_estimate"), "total_words").where(
-        F.col("word").isNotNull() & (F.col("count_estimate") >= min_share * F.col("total_words"))
-    )
+    counts = merged.select(F.inline(estimates).alias("word", "count_estimate"), "total_words")
+    return counts.where(F.col("count_estimate") >= min_share * F.col("total_words"))

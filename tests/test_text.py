@@ -60,6 +60,11 @@ def test_frequent_words(spark, request, tables):
     assert_within_error_bounds(rows(text.approx_frequent_words(spark, tables)), counts)
 
 
+def test_frequent_words_when_most_tasks_receive_no_sketch(unbroadcast):
+    documents = unbroadcast.range(0, 5, 1, 2).select(F.array(F.lit("word")).alias("words"))
+    assert rows(terms.frequent_words(documents)) == [("word", 5, 5)]
+
+
 def test_frequent_words_among_more_rare_ones_than_the_sketch_holds(spark):
     number = F.col("id")
     word = F.when(number % 2 == 0, number).otherwise(-F.floor(F.sqrt(number % 150_001)))
