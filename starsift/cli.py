@@ -5,13 +5,20 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from starsift.jobs import JOBS
 from starsift.sources.tables import Store, write_table
 from starsift.streaming.runner import Pace
 
+# Jobs build many expressions and plans. Noting the call site of each, or compiling one twice, is
+# most of their time on small tables.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": False,
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.sql.codegen.cache.maxEntries": 2000,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     chosen = _parser().parse_args(arguments)
@@ -30,8 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _session(job: str, settings: Sequence[tuple[str, str]]) -> SparkSession:
-    conf = SparkConf().setAppName(f"starsift {job}").set("spark.ui.enabled", "false")
-    return SparkSession.builder.config(conf=conf.setAll(settings)).getOrCreate()
+    builder = SparkSession.builder.appName(f"starsift {job}")
+    return builder.config(map=SESSION_SETTINGS | dict(settings)).getOrCreate()
 
 
 def _parser() -> argparse.ArgumentParser:

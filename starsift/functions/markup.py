@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TAG = r"<[^>]++>"
+# A tag, or else the rest of a text in which no tag closes, so that it is not searched again.
+TAG_OR_REST = r"<[^>]++>|(<[^>]++)"
 
 # The entities that are decoded, in decoding order: "&amp;lt;" therefore ends as "<".
 ENTITIES = {"&nbsp;": " ", "&amp;": "&", "&quot;": '"', "&lt;": "<", "&gt;": ">"}
@@ -18,8 +19,8 @@ PRODUCT_ID = r"B0[0-9A-Z]{8}"
 SALES_RANK_PUNCTUATION = '[]">'
 
 
-def strip_tags(text: Column, replacement: str = " ") -> Column:
-    return F.regexp_replace(text, TAG, replacement)
+def without_tags(text: Column) -> Column:
+    return F.regexp_replace(text, TAG_OR_REST, "$1")
 
 
 def decode_entities(text: Column, *entities: str) -> Column:
@@ -36,7 +37,7 @@ def squeeze(text: Column) -> Column:
 
 def plain_text(text: Column, *entities: str) -> Column:
     """Replace tags by spaces, then decode the named entities, then squeeze."""
-    return squeeze(decode_entities(strip_tags(text), *entities))
+    return squeeze(decode_entities(F.regexp_replace(text, TAG_OR_REST, "$1 "), *entities))
 
 
 def plain_review(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Typed values from dump records, which are held as variants because their types drift.
 
-Keys are case-sensitive. Each ``as_`` function gives null for a missing value or one of another type.
+Keys are case-sensitive. Each ``as_`` function gives null for a missing or mistyped value.
 """
 
 from pyspark.sql import Column

@@ -17,7 +17,7 @@ TALLY = ("review_count", "rating_count", "rating_sum", "positive_count", "negati
 
 
 def is_positive(stars: Column) -> Column:
-    """The text jobs know two sides only, so for them everything else, three stars too, is negative."""
+    """The text jobs know two sides only: for them all else, three stars too, is negative."""
     return stars > NEUTRAL
 
 

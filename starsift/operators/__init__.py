@@ -1 +1 @@
-"""Transformations and models that take DataFrames and know nothing of where they are stored."""
+"""Transformations and models that take DataFrames, wherever those come from."""

@@ -1,14 +1,14 @@
-"""Keeping all cores busy: on small inputs, on hot keys and across independent outputs."""
+"""Keeping all cores busy, on small inputs and on hot keys."""
 
 import math
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.sessions import estimated_bytes, is_broadcastable, parallelism
+
 SALT = "_salt"
 
 # Between these sizes an input is worth sharing out, yet may lie in too few row groups to be.
@@ -23,22 +23,6 @@ ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 500
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that the optimiser assumes, from file sizes; no job is run."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def parallelism(spark: SparkSession) -> int:
-    """The most tasks worth dividing work among: the cores, or the shuffle partitions if more."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
-
-
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Share a small input among all cores ahead of costly per-row work. A large one is left alone.
 
@@ -56,7 +40,7 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a join key that are too frequent for one task, and how many ways to split them."""
+    """The values of a join key too frequent for one task, and how many ways to split them."""
 
     keys: Sequence[str]
     hashes: Sequence[int] = ()
@@ -120,10 +104,3 @@ def balanced_join(
         return rows.join(partners, keys, how)
     hot = HotKeys.of(rows if like is None else like, keys)
     return hot.scatter(rows).join(hot.replicate(partners), hot.join_keys, how).drop(SALT)
-
-
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]

@@ -26,7 +26,7 @@ def first_listings(products: DataFrame, *columns: str) -> DataFrame:
 
 
 def deduplicate(products: DataFrame) -> DataFrame:
-    """Each product's first listing, how many ``copies`` it has, and whether they are ``conflicting``."""
+    """Each product's first listing, its number of ``copies``, and if they are ``conflicting``."""
     values = F.struct(*DESCRIPTIVE_COLUMNS)
     return (
         products.groupBy("product_id")
@@ -40,4 +40,5 @@ def deduplicate(products: DataFrame) -> DataFrame:
 
 
 def _first(*columns: str) -> Column:
-    return F.min_by(F.struct(*columns), "listing_id").alias("first")
+    """A product that a merge has inserted has a single listing, which has no id."""
+    return F.min_by(F.struct(*columns), F.zeroifnull("listing_id")).alias("first")

@@ -31,15 +31,15 @@ def user_names(raw_reviews: DataFrame) -> DataFrame:
 
 
 def product_records(raw_products: DataFrame) -> DataFrame:
-    """One clean record per raw one: a numeric price, plain texts and the ids of similar products."""
+    """One clean record per raw one: a numeric price, plain texts and similar products' ids."""
     return raw_products.withColumns(
         {
             "title": markup.plain_title(F.col("title")),
             "main_cat": markup.plain_category(F.col("main_cat")),
             "price": parse_price(F.col("price")),
             "sales_rank": markup.plain_sales_rank(F.col("sales_rank")),
-            "tech1": markup.strip_tags(F.col("tech1"), ""),
-            "tech2": markup.strip_tags(F.col("tech2"), ""),
+            "tech1": markup.without_tags(F.col("tech1")),
+            "tech2": markup.without_tags(F.col("tech2")),
             "description": markup.plain_paragraphs(F.col("description")),
             "similar_item": markup.product_ids_in(F.col("similar_item")),
         }
@@ -53,7 +53,7 @@ def reviewed_only(raw_products: DataFrame, reviewed_ids: DataFrame) -> DataFrame
 
 
 def similar_item_links(raw_products: DataFrame) -> DataFrame:
-    """How often each product's comparison markup mentions another, and whether that one is listed."""
+    """How often each product's markup mentions another, and whether that one is listed."""
     records = raw_products.where(F.col("asin").isNotNull())
     links = (
         records.select(

@@ -26,7 +26,7 @@ PRODUCT_KEYS = """
 
 
 def convert(lines: DataFrame) -> DataFrame:
-    """Add to each ``line_text`` its ``record`` as one line of JSON, or the ``reason`` it has none."""
+    """Add to each ``line_text`` its ``record`` as JSON, or the ``reason`` it has none."""
     line = F.col("line_text")
     judged = lines.withColumn("other", respelled(F.when(~is_json_object(line), line)))
     # In valid JSON a line break can only stand between tokens, where a space does as well.
@@ -36,7 +36,7 @@ def convert(lines: DataFrame) -> DataFrame:
 
 
 def field_profile(converted: DataFrame, *groups: str) -> DataFrame:
-    """How many good lines hold each top-level key with each kind of value, and the first of them."""
+    """How many good lines hold each top-level key with each kind of value, and which first."""
     entries = F.explode(fields(F.from_json("record", "variant"))).alias("field_name", "value")
     spelling = F.from_json("record", "map<string, string>")[F.col("field_name")]
     return (

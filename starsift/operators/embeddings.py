@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.vectors import vector_sum, weighted_mean
 from starsift.operators import neighbours
-from starsift.operators.balance import balanced_join, parallelism
+from starsift.operators.balance import balanced_join
+from starsift.sessions import parallelism
 from starsift.sources import files
 from starsift.sources.scratch import materialize
 
@@ -114,7 +115,7 @@ class WordVectors:
         return closest.toDF("term", "place", "word", "similarity")
 
     def synonyms(self, terms: Sequence[str], count: int = 10) -> DataFrame:
-        """``thesaurus`` for any search terms. An unknown one gets a warning and a row of place 0."""
+        """``thesaurus`` for any search terms. An unknown one gets a warning and place 0."""
         known = self.table.where(F.col("word").isin(*terms)).select("word").collect()
         unknown = sorted(set(terms) - {row.word for row in known})
         for term in unknown:

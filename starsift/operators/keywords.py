@@ -3,6 +3,8 @@
 The most frequent words of a subject's positive reviews form one pool, those of its other reviews a
 second. Words in both pools name the topic; the rest are its pros and cons. One plan does this for
 any number of subjects, and no task holds more of a subject than its two pools.
+
+Pools are drawn from word uses: rows of a subject, ``positive``, ``word`` and ``occurrences``.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -12,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.stars import is_positive
-from starsift.operators.balance import spread
+from starsift.operators.balance import balanced_join, spread
+from starsift.operators.catalogue import has_brand
 from starsift.operators.ranking import top_per_group
 
 POOL_SIZE = 50
@@ -30,15 +33,35 @@ class WordRules:
     min_letters: int = 4
 
 
-def word_pools(
-    reviews: DataFrame, subject: Sequence[str], rules: WordRules, size: int = POOL_SIZE
-) -> DataFrame:
+def product_word_uses(reviews: DataFrame, rules: WordRules) -> DataFrame:
+    """The meaningful words of the reviews, with ``product_id`` as their subject."""
+    return _word_uses(spread(reviews), "product_id", rules)
+
+
+def brand_word_uses(reviews: DataFrame, products: DataFrame, rules: WordRules) -> DataFrame:
+    """The meaningful words of the reviews, once for each ``brand`` their product is listed under.
+
+    Where there are several, the product's words are counted first and only the counts are copied.
+    """
+    texts = spread(reviews)
+    brands = products.where(has_brand()).select("product_id", "brand").distinct()
+    spans = brands.groupBy("product_id").agg(
+        F.min("brand").alias("brand"), (F.count("*") > 1).alias("is_shared")
+    )
+    sole = balanced_join(texts, spans.where(~F.col("is_shared")), "product_id", like=reviews)
+    shared = balanced_join(texts, spans.where("is_shared"), "product_id", "left_semi", reviews)
+    counts = _added_up(_word_uses(shared, "product_id", rules), ["product_id"])
+    copies = balanced_join(counts, brands, "product_id", like=reviews).drop("product_id")
+    return _word_uses(sole, "brand", rules).unionByName(copies)
+
+
+def word_pools(uses: DataFrame, subject: Sequence[str], size: int = POOL_SIZE) -> DataFrame:
     """The most frequent words per subject and side (``positive``), ties in alphabetical order."""
-    return _marked_pools(reviews, subject, rules, size).where(F.col("place") > 0)
+    return _marked_pools(uses, subject, size).where(F.col("place") > 0)
 
 
 def pros_and_cons(
-    reviews: DataFrame, subject: str, rules: WordRules, keep: int, pool_size: int = POOL_SIZE
+    uses: DataFrame, subject: str, keep: int, pool_size: int = POOL_SIZE
 ) -> DataFrame:
     """Per subject: its reviews on each side, and each pool's first words that the other lacks."""
     positive, is_mark = F.col("positive"), F.col("place") == 0
@@ -54,7 +77,7 @@ def pros_and_cons(
         return F.slice(F.array_except(pool(side), pool(~side)), 1, keep)
 
     return (
-        _marked_pools(reviews, [subject], rules, pool_size)
+        _marked_pools(uses, [subject], pool_size)
         .groupBy(subject)
         .agg(
             review_count(positive).alias("positive_reviews"),
@@ -65,13 +88,11 @@ def pros_and_cons(
     )
 
 
-def context_words(
-    reviews: DataFrame, subject: str, rules: WordRules, pool_size: int = POOL_SIZE
-) -> DataFrame:
+def context_words(uses: DataFrame, subject: str, pool_size: int = POOL_SIZE) -> DataFrame:
     """The words in both pools of a subject, with their count and place on each side."""
     positive = F.col("positive")
     return (
-        word_pools(reviews, [subject], rules, pool_size)
+        word_pools(uses, [subject], pool_size)
         .groupBy(subject, "word")
         .agg(
             F.max(F.when(positive, F.col("occurrences"))).alias("positive_count"),
@@ -89,24 +110,24 @@ def most_reviewed(reviews: DataFrame, count: int) -> list[str]:
     return [row.product_id for row in counts.orderBy(F.desc("count"), "product_id").take(count)]
 
 
-def _marked_pools(
-    reviews: DataFrame, subject: Sequence[str], rules: WordRules, size: int
-) -> DataFrame:
-    """The pools, each headed at place 0 by ``REVIEW_MARK`` with the number of its reviews."""
-    word = F.col("word")
+def _word_uses(reviews: DataFrame, subject: str, rules: WordRules) -> DataFrame:
     words = rules.split(F.col("review_text"), rules.min_letters)
-    ignored = [stop_word for stop_word in rules.stop_words if len(stop_word) >= rules.min_letters]
-    counts = (
-        spread(reviews.select(*subject, "overall", "review_text"))
-        .select(
-            *subject,
-            is_positive(F.col("overall")).alias("positive"),
-            F.explode(F.concat(F.array(F.lit(REVIEW_MARK)), words)).alias("word"),
-        )
-        .where(~word.isin(*ignored))
-        .groupBy(*subject, "positive", "word")
-        .agg(F.count("*").alias("occurrences"))
+    ignored = [word for word in rules.stop_words if len(word) >= rules.min_letters]
+    uses = reviews.select(
+        subject,
+        is_positive(F.col("overall")).alias("positive"),
+        F.explode(F.concat(F.array(F.lit(REVIEW_MARK)), words)).alias("word"),
+        F.lit(1).alias("occurrences"),
     )
-    order = [word != REVIEW_MARK, F.desc("occurrences"), word]
-    pools = top_per_group(counts, [*subject, "positive"], size + 1, order)
+    return uses.where(~F.col("word").isin(*ignored))
+
+
+def _added_up(uses: DataFrame, subject: Sequence[str]) -> DataFrame:
+    return uses.groupBy(*subject, "positive", "word").agg(F.sum("occurrences").alias("occurrences"))
+
+
+def _marked_pools(uses: DataFrame, subject: Sequence[str], size: int) -> DataFrame:
+    """The pools, each headed at place 0 by ``REVIEW_MARK`` with the number of its reviews."""
+    order = [F.col("word") != REVIEW_MARK, F.desc("occurrences"), "word"]
+    pools = top_per_group(_added_up(uses, subject), [*subject, "positive"], size + 1, order)
     return pools.withColumn("place", F.col("place") - 1)

@@ -171,7 +171,7 @@ def category_top_brands(sales: DataFrame, count: int = 5) -> DataFrame:
 
 
 def monthly_category_ratings(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Each category's ratings by the month in which they were written, not in which they arrived."""
+    """Each category's ratings by the month of writing, not of arrival."""
     dated = rated(reviews).where(F.col("review_date").isNotNull())
     sales = listing_sales(dated, products, F.trunc("review_date", "month").alias("review_month"))
     months = sales.groupBy("main_cat", "review_month").agg(*stars.merged_tally())
@@ -231,7 +231,7 @@ def sampled_category_ratings(
     fraction: float = SAMPLE_FRACTION,
     seed: int = SAMPLE_SEED,
 ) -> DataFrame:
-    """Category figures estimated from a repeatable sample; a review counts for its first listing."""
+    """Category figures from a repeatable sample; a review counts for its first listing."""
     sample = rated(reviews).where(is_drawn(F.col("review_id"), fraction, seed))
     tallies = sample.groupBy("product_id").agg(*stars.tally())
     sales = tallies.join(first_listings(products, "main_cat"), "product_id")

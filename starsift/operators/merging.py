@@ -60,7 +60,7 @@ def winning_reviews(raw_reviews: DataFrame) -> DataFrame:
 def merge_reviews(reviews: DataFrame, winners: DataFrame) -> DataFrame:
     """Apply ``winning_reviews`` to all stored rows of their keys, and add those that match none.
 
-    An inserted review has no ``review_id``. A small delivery is applied without shuffling the store.
+    An inserted review has no ``review_id``. A small delivery does not shuffle the store.
     """
     values = winners.drop(*REVIEW_KEY).columns
     changes = winners.select(*REVIEW_KEY, F.struct(*values).alias("change"))

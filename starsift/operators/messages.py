@@ -1,13 +1,13 @@
 """The join that graph iterations repeat, arranged so that the links are shuffled only once."""
 
 import math
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from starsift.operators.balance import HotKeys, estimated_bytes, is_broadcastable
+from starsift.operators.balance import HotKeys
+from starsift.sessions import Settings, estimated_bytes, is_broadcastable, with_settings
 
 # A task gets this many stored bytes of links: the fewer while cores are idle, and never more.
 MIN_BYTES_PER_TASK = 256 << 10
@@ -27,7 +27,7 @@ def sending_along(
     like = links if like is None else like
     hot = HotKeys(["source"]) if is_broadcastable(like) else HotKeys.of(like, ["source"])
     by_source = (
-        _with_fixed_partitions(hot.scatter(links.withColumnRenamed("target", "id")), _tasks(like))
+        with_settings(hot.scatter(links.withColumnRenamed("target", "id")), _fixed_partitions(like))
         .repartition(*hot.join_keys)
         .sortWithinPartitions(*hot.join_keys)
         .persist()
@@ -40,25 +40,18 @@ def sending_along(
         by_source.unpersist()
 
 
-def _tasks(links: DataFrame) -> int:
-    size, cores = estimated_bytes(links), links.sparkSession.sparkContext.defaultParallelism
-    return max(min(size // MIN_BYTES_PER_TASK, cores), math.ceil(size / MAX_BYTES_PER_TASK), 2)
-
-
-def _with_fixed_partitions(rows: DataFrame, partitions: int) -> DataFrame:
-    """The rows in a copy of their session, in which everything built on them is shuffled alike.
+def _fixed_partitions(links: DataFrame) -> Settings:
+    """Settings under which links, vertices and messages are all shuffled alike.
 
     Messages added up by target then lie where that vertex's own links lie, ready for the next
     iteration. Adaptive execution would lose that match, and would plan every iteration anew.
     """
-    spark = rows.sparkSession
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    view = f"links_{uuid.uuid4().hex}"
-    rows.createGlobalTempView(view)
-    try:
-        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    size, cores = estimated_bytes(links), links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(size // MIN_BYTES_PER_TASK, cores), math.ceil(size / MAX_BYTES_PER_TASK), 2)
+    return {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        # All iterations then share one compiled class.
+        "spark.sql.codegen.useIdInClassName": False,
+    }

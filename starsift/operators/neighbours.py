@@ -1,8 +1,8 @@
 """Nearest-neighbour search between tables of ``id`` and ``vector``.
 
 Candidates are divided into cells, and queries are sent to cells by key. A cell with many of either
-is cut into tiles of bounded size. A task scores one tile as a matrix product and passes on only each
-query's best matches, so pairs never exist as rows.
+is cut into tiles of bounded size. A task scores one tile as a matrix product and passes on only
+each query's best matches, so pairs never exist as rows.
 
 The exact searches first look in each query's most promising cell. What they find there is a floor,
 and the query then visits only those other cells whose geometry lets them reach it. The approximate
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.vectors import length
 from starsift.operators import tiles
-from starsift.operators.balance import balanced_join, parallelism
+from starsift.operators.balance import balanced_join
 from starsift.operators.ranking import top_per_group
+from starsift.sessions import parallelism
 from starsift.sources.scratch import materialize
 
 # About how many queries, and how many candidates, one task holds at a time.
@@ -156,7 +157,7 @@ class _Search:
         return placed.where(F.col("place") <= self.count)
 
     def with_pruning(self, queries: DataFrame, candidates: DataFrame, reached: Column) -> DataFrame:
-        """Search each query's ``cells``, and then those that are ``reached`` given its ``floor``."""
+        """Search each query's ``cells``, and then those ``reached`` given its ``floor``."""
         found = materialize(self.ranked(self.matches(queries, candidates)), "first-matches")
         last_wanted = found.where(F.col("place") == self.count).select("id", "score")
         rerouted = (

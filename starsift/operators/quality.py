@@ -11,7 +11,7 @@ from starsift.operators.merging import REVIEW_KEY
 
 
 def parse_losses(raw_reviews: DataFrame, raw_products: DataFrame) -> DataFrame:
-    """How many prices and votes are missing, parsed, lost to commas or unreadable, with an example."""
+    """How many prices and votes are missing, parsed, lost to commas or unreadable."""
     value = F.col("value")
     missing = F.when(value.isNull() | (F.trim(value) == ""), "missing")
     vote_outcome = missing.when(try_parse_votes(value).isNotNull(), "parsed")

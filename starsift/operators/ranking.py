@@ -36,8 +36,8 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], count: int, order: Ord
 def numbered(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Number all rows in this order, without gaps.
 
-    The sort leaves one range of rows in each task. Tasks count their own rows, and only the sizes of
-    the ranges are gathered to shift those counts into place.
+    The sort leaves one range of rows in each task. Tasks count their own rows, and only the sizes
+    of the ranges are gathered to shift those counts into place.
     """
     positions = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     ranged = materialize(rows.orderBy(*order).withColumns(positions), "numbered")

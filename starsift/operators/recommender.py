@@ -1,6 +1,6 @@
-"""Recommendations, from a factorisation of the ratings or from the catalogue's co-purchase lists.
+"""Recommendations from a factorisation of the ratings.
 
-Ratings are rows of ``review_id``, ``user_id``, ``product_id`` and ``overall``, none of them null.
+Ratings are rows of ``review_id``, ``user_id``, ``product_id`` and ``overall``.
 """
 
 import math
@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import stars
-from starsift.functions.numbers import finite
 from starsift.functions.vectors import dot, weighted_mean
 from starsift.operators import neighbours
 from starsift.operators.balance import balanced_join
-from starsift.operators.ranking import numbered, top_per_group
+from starsift.operators.ranking import numbered
 from starsift.sources.scratch import materialize
 
 USER = "user"
@@ -83,10 +82,10 @@ class RatingModel:
         share_size = max(min_ratings_per_share, math.ceil(total / most_shares))
         ids = ids.withColumn("shares", F.ceil(F.col("rating_count") / share_size))
 
-        encoded = ratings
+        encoded = ratings.withColumn("ticket", F.xxhash64("review_id", "user_id", "product_id"))
         for kind in (USER, PRODUCT):
             index = _of_kind(ids, kind, "id_index", "shares")
-            share = F.pmod(F.xxhash64("review_id", F.lit(kind)), "shares")
+            share = F.pmod(F.xxhash64("ticket", F.lit(kind)), "shares")
             encoded = (
                 balanced_join(encoded, index, f"{kind}_id", like=ratings)
                 .withColumn(kind, _stand_in(share, most_shares))
@@ -179,22 +178,6 @@ def best_products(
     )
 
 
-def bought_together(reviews: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
-    """Per user, the unreviewed products that accompany most of those they liked (``support``)."""
-    liked = F.coalesce(stars.is_positive(finite(F.col("overall"))), F.lit(False))
-    known = reviews.dropna(subset=["user_id", "product_id"])
-    reviewed = known.groupBy("user_id", "product_id").agg(F.max(liked).alias("liked"))
-    companions = products.select("product_id", F.explode("also_buy").alias("companion")).dropna()
-    candidates = (
-        balanced_join(reviewed.where("liked"), companions.distinct(), "product_id", like=known)
-        .groupBy("user_id", F.col("companion").alias("product_id"))
-        .agg(F.count("*").alias("support"))
-        .join(reviewed, ["user_id", "product_id"], "left_anti")
-    )
-    best = top_per_group(candidates, ["user_id"], count, [F.desc("support"), "product_id"])
-    return best.select("user_id", "place", "product_id", "support")
-
-
 def _of_kind(table: DataFrame, kind: str, *columns: str) -> DataFrame:
     rows = table.where(F.col("id_kind") == kind)
     return rows.select(F.col("entity_id").alias(f"{kind}_id"), *columns)

@@ -33,7 +33,7 @@ def directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def centres_of(sample: np.ndarray) -> np.ndarray:
-    """The distinct directions of a sample. Each stands for the cell of the vectors nearest to it."""
+    """The distinct directions of a sample. The vectors nearest to each form its cell."""
     return np.unique(sample[sample.any(axis=1)] if sample.any() else sample, axis=0)
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators import kpis
-from starsift.operators.balance import side_by_side
 from starsift.operators.catalogue import has_brand
 from starsift.operators.reviews import rated
+from starsift.sessions import side_by_side
 from starsift.sources.feeds import write_feed
 from starsift.sources.scratch import materialize, output_folder
-from starsift.sources.tables import Tables, read_table, read_users, write_table
+from starsift.sources.tables import Tables, read_table, users_table, write_table
 
 # The columns of each feed that stand for its subject, volume, measure and mean rating.
 FEED_SUMMARIES = {
@@ -74,7 +74,7 @@ def best_rated_brands(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def brand_revenue_deduplicated(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Show each brand's revenue with products counted once, and what repeated listings make of it."""
+    """Show each brand's revenue with products counted once, and with repeated listings."""
     return kpis.brand_revenue_deduplicated(*_reviews_and_products(spark, tables))
 
 
@@ -95,7 +95,8 @@ def product_scorecard(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def reviewer_profiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Profile every author: names used, reviews, products, votes, mean stars and active period."""
-    return kpis.user_profiles(read_table(spark, tables, "reviews"), read_users(spark, tables))
+    users = read_table(spark, tables, users_table(spark, tables))
+    return kpis.user_profiles(read_table(spark, tables, "reviews"), users)
 
 
 def approx_brand_reach(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from starsift.functions import stars
 from starsift.functions.numbers import finite
 from starsift.operators import components
-from starsift.operators.balance import balanced_join, side_by_side
+from starsift.operators.balance import balanced_join
 from starsift.operators.catalogue import first_listings
 from starsift.operators.graph import Graph, degrees, edge_list, pagerank, propagate_labels
 from starsift.operators.ranking import top, top_per_group
+from starsift.sessions import side_by_side
 from starsift.sources.scratch import materialize, output_folder
 from starsift.sources.tables import Tables, read_table, write_table
 

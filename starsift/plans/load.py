@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starsift.functions import sampling
 from starsift.functions.numbers import exact_sum
 from starsift.operators import cleaning
-from starsift.operators.balance import side_by_side, spread
+from starsift.operators.balance import spread
+from starsift.sessions import side_by_side
 from starsift.sources import schemas
 from starsift.sources.scratch import materialize, output_folder
 from starsift.sources.tables import Tables, as_store, read_table, write_table
@@ -19,7 +20,7 @@ log = logging.getLogger(__name__)
 def load_star_schema(
     spark: SparkSession, tables: Tables, reviews: str, products: str, fraction: float = 1.0
 ) -> DataFrame:
-    """Clean two deliveries in JSON lines and store them as the tables reviews, products and users."""
+    """Clean two deliveries in JSON lines into the tables reviews, products and users."""
     raw_reviews = spark.read.json(reviews, schemas.RAW_REVIEWS)
     raw_products = spark.read.json(products, schemas.RAW_PRODUCTS)
     store_star_schema(raw_reviews, raw_products, tables, fraction)
@@ -31,8 +32,8 @@ def store_star_schema(
 ) -> None:
     """Replace the three tables. Only products with a review are kept.
 
-    With a ``fraction`` below 1, reviews are sampled first, and users and products follow the sample.
-    A record's ``line_no`` becomes its ``review_id`` or ``listing_id``; without one it gets a new id.
+    With a ``fraction`` below 1, reviews are sampled first, and users and products follow.
+    A record's ``line_no`` becomes its ``review_id`` or ``listing_id``; otherwise it gets a new id.
     """
     raw_reviews = _with_record_id(raw_reviews, "review_id")
     raw_products = _with_record_id(raw_products, "listing_id")

@@ -1,17 +1,18 @@
 """Upkeep of the stored tables: merging new deliveries into them, and checking them.
 
-Merges leave their inputs untouched. They publish a new version of ``<output>/<table>``, to be read
-with ``sources.versions.Snapshots``, so a stopped merge leaves the version before in force.
+A merge changes no stored file. It publishes a new version of the table in ``output``, so a stopped
+merge leaves the version before in force. If ``output`` is the folder of the tables themselves, all
+later jobs and merges read that new version.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators import catalogue, merging, quality
-from starsift.operators.balance import side_by_side, spread
+from starsift.operators.balance import spread
+from starsift.sessions import side_by_side
 from starsift.sources.scratch import materialize, output_folder
-from starsift.sources.tables import Tables, read_table, read_users, write_table
-from starsift.sources.versions import Snapshots
+from starsift.sources.tables import Tables, publish_table, read_table, users_table, write_table
 
 
 def upsert_products(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
@@ -21,7 +22,7 @@ def upsert_products(spark: SparkSession, tables: Tables, output: str | None = No
     merged = merging.merge_products(read_table(spark, tables, "products"), delivery)
     published, _ = side_by_side(
         spark,
-        lambda: Snapshots(spark, f"{output}/products").publish(merged),
+        lambda: publish_table(merged, output, "products"),
         lambda: write_table(delivery.where(F.col("asin").isNull()), output, "rejected_products"),
     )
     return published.select("product_id", "brand", "main_cat", "price", "also_buy", "origin")
@@ -37,16 +38,16 @@ def upsert_reviews(spark: SparkSession, tables: Tables, output: str | None = Non
         lambda: write_table(delivery.where(~merging.has_review_key()), output, "rejected_reviews"),
     )
     merged = merging.merge_reviews(read_table(spark, tables, "reviews"), winners)
-    published = Snapshots(spark, f"{output}/reviews").publish(merged)
+    published = publish_table(merged, output, "reviews")
     return published.select("review_id", *merging.REVIEW_KEY, "overall", "helpful_votes", "origin")
 
 
 def merge_reviewers(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Add the users and names of a review delivery to the stored ones without repeating any."""
     output = output_folder(spark, output, "merge_reviewers")
-    users = read_users(spark, tables)
-    merged = merging.merge_users(users, read_table(spark, tables, "raw_reviews"))
-    return Snapshots(spark, f"{output}/reviewers").publish(merged)
+    name, delivery = users_table(spark, tables), read_table(spark, tables, "raw_reviews")
+    merged = merging.merge_users(read_table(spark, tables, name), delivery)
+    return publish_table(merged, output, name)
 
 
 def dedupe_products(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -62,5 +63,5 @@ def parse_loss_audit(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def store_integrity_check(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count missing keys, bad ratings, orphans, repeats and join inflation in the stored tables."""
-    reviews, products = (read_table(spark, tables, name) for name in ("reviews", "products"))
-    return quality.integrity_violations(reviews, products, read_users(spark, tables))
+    names = ("reviews", "products", users_table(spark, tables))
+    return quality.integrity_violations(*[read_table(spark, tables, name) for name in names])

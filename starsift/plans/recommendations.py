@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import stars
-from starsift.operators import baselines, recommender
-from starsift.operators.balance import balanced_join, side_by_side
+from starsift.operators import baselines, companions, recommender
+from starsift.operators.balance import balanced_join
 from starsift.operators.catalogue import first_listings
 from starsift.operators.metrics import rmse
 from starsift.operators.recommender import PRODUCT, USER, RatingModel
 from starsift.operators.reviews import rated_by_users, split
+from starsift.sessions import side_by_side
 from starsift.sources.scratch import materialize, output_folder
 from starsift.sources.tables import Tables, read_table, write_table
 
@@ -102,7 +103,7 @@ def baseline_rating_rmse(spark: SparkSession, tables: Tables) -> DataFrame:
 def also_buy_recommendations(spark: SparkSession, tables: Tables) -> DataFrame:
     """Recommend without a model: what is most often bought with the products that a user liked."""
     reviews = read_table(spark, tables, "reviews")
-    return recommender.bought_together(reviews, read_table(spark, tables, "products"))
+    return companions.bought_together(reviews, read_table(spark, tables, "products"))
 
 
 def _ratings(spark: SparkSession, tables: Tables) -> DataFrame:

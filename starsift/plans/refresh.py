@@ -2,6 +2,9 @@
 
 Run a job again with the same ``output`` and it skips the stages that had finished on the same input
 files. An unfinished stage is redone from its start, and so is every stage that builds on it.
+
+Lines come from the tables review_lines and product_lines, or from the text files ``review_dump``
+and ``product_dump``. A ``fraction`` below 1 loads a repeatable sample of the reviews.
 """
 
 import logging
@@ -13,18 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators import conversion
-from starsift.operators.balance import side_by_side
 from starsift.plans import ingest
 from starsift.plans.dashboard import dashboard_export
 from starsift.plans.graph import graph_report
-from starsift.plans.load import store_star_schema
+from starsift.plans.load import star_schema_summary, store_star_schema
 from starsift.plans.recommendations import recommend_products
 from starsift.plans.semantics import synonym_search, word_vectors
 from starsift.plans.sentiment import sentiment_analysis
 from starsift.plans.text import product_pros_cons
+from starsift.sessions import side_by_side
 from starsift.sources import dumps, files
 from starsift.sources.feeds import read_feed
 from starsift.sources.scratch import output_folder
+from starsift.sources.stop_words import word_lists
 from starsift.sources.tables import Tables, as_store, read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -60,17 +64,32 @@ class Progress:
         return token
 
 
+def load_dumps(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    review_dump: str | None = None,
+    product_dump: str | None = None,
+    fraction: float = 1.0,
+) -> DataFrame:
+    """Convert both dumps and load them into <output>/tables; return the tables' control totals."""
+    output = output_folder(spark, output, "load_dumps")
+    _convert_and_load(Progress(spark, output), tables, review_dump, product_dump, fraction)
+    return star_schema_summary(spark, f"{output}/tables")
+
+
 def dumps_to_dashboard(
     spark: SparkSession,
     tables: Tables,
     output: str | None = None,
     review_dump: str | None = None,
     product_dump: str | None = None,
+    fraction: float = 1.0,
 ) -> DataFrame:
     """Convert both dumps, load them and export the dashboard; return the top-brands feed."""
     output = output_folder(spark, output, "dumps_to_dashboard")
     progress = Progress(spark, output)
-    loaded = _convert_and_load(progress, tables, review_dump, product_dump)
+    loaded = _convert_and_load(progress, tables, review_dump, product_dump, fraction)
     feeds = f"{output}/dashboard"
     progress.ensure("feeds", loaded, lambda: dashboard_export(spark, f"{output}/tables", feeds))
     return read_feed(spark, f"{feeds}/top_brands", TOP_BRANDS_FEED).drop("avg_price")
@@ -82,6 +101,7 @@ def full_analytics_refresh(
     output: str | None = None,
     review_dump: str | None = None,
     product_dump: str | None = None,
+    fraction: float = 1.0,
 ) -> DataFrame:
     """Convert and load both dumps, then run every analysis on them; return each one's row count.
 
@@ -91,13 +111,13 @@ def full_analytics_refresh(
     output = output_folder(spark, output, "full_analytics_refresh")
     store, results = f"{output}/tables", f"{output}/results"
     progress = Progress(spark, output)
-    loaded = _convert_and_load(progress, tables, review_dump, product_dump)
-    word_lists = progress.ensure(
+    loaded = _convert_and_load(progress, tables, review_dump, product_dump, fraction)
+    listed = progress.ensure(
         "stop_words",
         _state_of(spark, tables, "stop_words"),
-        lambda: write_table(read_table(spark, tables, "stop_words"), store, "stop_words"),
+        lambda: write_table(word_lists(spark, tables), store, "stop_words"),
     )
-    texts = f"{loaded}+{word_lists}"
+    texts = f"{loaded}+{listed}"
 
     def synonyms(folder: str) -> DataFrame:
         word_vectors(spark, store, folder)
@@ -124,7 +144,11 @@ def full_analytics_refresh(
 
 
 def _convert_and_load(
-    progress: Progress, tables: Tables, review_dump: str | None, product_dump: str | None
+    progress: Progress,
+    tables: Tables,
+    review_dump: str | None,
+    product_dump: str | None,
+    fraction: float,
 ) -> str:
     spark, output = progress.spark, progress.output
 
@@ -140,12 +164,13 @@ def _convert_and_load(
 
     def load() -> None:
         reviews = conversion.raw_reviews(records("reviews"))
-        store_star_schema(reviews, conversion.raw_products(records("products")), f"{output}/tables")
+        products = conversion.raw_products(records("products"))
+        store_star_schema(reviews, products, f"{output}/tables", fraction)
 
     tokens = side_by_side(
         spark, lambda: convert("reviews", review_dump), lambda: convert("products", product_dump)
     )
-    return progress.ensure("load", "+".join(tokens), load)
+    return progress.ensure("load", "+".join([*tokens, str(fraction)]), load)
 
 
 def _state_of(spark: SparkSession, tables: Tables, table: str, dump: str | None = None) -> str:

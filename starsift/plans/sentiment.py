@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from starsift.functions import stars
 from starsift.functions.markup import plain_review
 from starsift.operators import baselines, metrics
-from starsift.operators.balance import side_by_side, spread
+from starsift.operators.balance import spread
 from starsift.operators.catalogue import first_listings
 from starsift.operators.classifier import SentimentClassifier, brand_sentiment, strongest_words
 from starsift.operators.reviews import opinions, rated, split
 from starsift.plans.text import product_deep_dive
+from starsift.sessions import side_by_side
 from starsift.sources.models import load_model, save_model
 from starsift.sources.scratch import materialize, output_folder
 from starsift.sources.stop_words import read_stop_words

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.words import joined_words, spaced_words, without_words
 from starsift.operators import keywords, terms
-from starsift.operators.balance import balanced_join, spread
-from starsift.operators.catalogue import first_listings, has_brand, title_or_unknown
+from starsift.operators.balance import spread
+from starsift.operators.catalogue import first_listings, title_or_unknown
 from starsift.operators.keywords import WordRules
 from starsift.operators.kpis import FEW_BRAND_REVIEWS
 from starsift.operators.reviews import opinions, rated_with_text
@@ -53,22 +53,19 @@ def approx_frequent_words(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def top_words_by_polarity(spark: SparkSession, tables: Tables) -> DataFrame:
     """List the 50 most frequent meaningful words of positive and of negative reviews."""
-    reviews = rated_with_text(read_table(spark, tables, "reviews"))
     polarity = F.when(F.col("positive"), "positive").otherwise("negative")
-    pools = keywords.word_pools(reviews, [], _keyword_rules(spark, tables))
+    pools = keywords.word_pools(_keyword_uses(spark, tables), [])
     return pools.select(polarity.alias("polarity"), "place", "word", "occurrences")
 
 
 def all_products_pros_cons(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mine the words of praise and of complaint that are distinctive for each reviewed product."""
-    reviews = rated_with_text(read_table(spark, tables, "reviews"))
-    return keywords.pros_and_cons(reviews, "product_id", _keyword_rules(spark, tables), KEYWORDS)
+    return keywords.pros_and_cons(_keyword_uses(spark, tables), "product_id", KEYWORDS)
 
 
 def product_context_words(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find each product's topic words, which its happy and unhappy buyers both use most."""
-    reviews = rated_with_text(read_table(spark, tables, "reviews"))
-    return keywords.context_words(reviews, "product_id", _keyword_rules(spark, tables))
+    return keywords.context_words(_keyword_uses(spark, tables), "product_id")
 
 
 def product_pros_cons(spark: SparkSession, tables: Tables, products: int = 3) -> DataFrame:
@@ -96,11 +93,10 @@ def product_deep_dive(spark: SparkSession, tables: Tables, products: int = 3) ->
 def brand_pros_cons(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mine what buyers praise and criticise about each brand with more than 20 reviews."""
     reviews = opinions(read_table(spark, tables, "reviews"))
-    brands = read_table(spark, tables, "products").where(has_brand()).select("product_id", "brand")
-    branded = balanced_join(spread(reviews), brands.distinct(), "product_id", like=reviews)
-    rules = _deep_dive_rules(spark, tables)
+    products = read_table(spark, tables, "products")
+    uses = keywords.brand_word_uses(reviews, products, _deep_dive_rules(spark, tables))
     return (
-        keywords.pros_and_cons(branded, "brand", rules, PRINTED_KEYWORDS)
+        keywords.pros_and_cons(uses, "brand", PRINTED_KEYWORDS)
         .select("brand", _review_count(), "pros", "cons")
         .where(F.col("review_count") > FEW_BRAND_REVIEWS)
     )
@@ -115,6 +111,11 @@ def _keyword_rules(spark: SparkSession, tables: Tables) -> WordRules:
     return WordRules(joined_words, read_stop_words(spark, tables, "english", "keywords"))
 
 
+def _keyword_uses(spark: SparkSession, tables: Tables) -> DataFrame:
+    reviews = rated_with_text(read_table(spark, tables, "reviews"))
+    return keywords.product_word_uses(reviews, _keyword_rules(spark, tables))
+
+
 def _deep_dive_rules(spark: SparkSession, tables: Tables) -> WordRules:
     return WordRules(spaced_words, read_stop_words(spark, tables, "english", "deep_dive"))
 
@@ -127,8 +128,9 @@ def _bestsellers(
     reviews: DataFrame, catalogue: DataFrame, count: int, rules: WordRules, keep: int
 ) -> DataFrame:
     chosen = F.col("product_id").isin(keywords.most_reviewed(reviews, count))
+    uses = keywords.product_word_uses(reviews.where(chosen), rules)
     return (
-        keywords.pros_and_cons(reviews.where(chosen), "product_id", rules, keep)
+        keywords.pros_and_cons(uses, "product_id", keep)
         .join(first_listings(catalogue.where(chosen), "title"), "product_id", "left")
         .select("product_id", "title", _review_count(), "pros", "cons")
     )

@@ -49,7 +49,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, now, and return them as a table that lasts as long as the application."""
+    """Compute the rows once, now, into a table that lasts as long as the application."""
     return LoopState(rows.sparkSession, label).advance(rows)
 
 

@@ -1,17 +1,41 @@
-"""The word lists that the text jobs ignore, kept in the table ``stop_words``."""
+"""The word lists that the text jobs ignore: the table ``stop_words``, or else standard lists."""
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.sources.tables import Tables, read_table
+from starsift.sources.tables import Tables, has_table, read_table
 
 # The lists are written by hand and become a set inside the query plan.
 MAX_STOP_WORDS = 100_000
 
+# Words so common in any shop's reviews that they tell the classifier, or a reader, nothing.
+SENTIMENT_FILLERS = "product bought item review purchased one".split()
+KEYWORD_FILLERS = """
+    product one great good bad use get like just bought will time work works don't does didn't thing
+    purchase review really much well even back make
+""".split()
+DEEP_DIVE_FILLERS = [*KEYWORD_FILLERS, "price", "would"]
+
+
+def word_lists(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Rows of ``word`` and ``list_name``, which is english, sentiment, keywords or deep_dive."""
+    if has_table(spark, tables, "stop_words"):
+        return read_table(spark, tables, "stop_words")
+    standard = {
+        "english": StopWordsRemover.loadDefaultStopWords("english"),
+        "sentiment": SENTIMENT_FILLERS,
+        "keywords": KEYWORD_FILLERS,
+        "deep_dive": DEEP_DIVE_FILLERS,
+    }
+    listed = [{"word": word, "list_name": name} for name in standard for word in standard[name]]
+    return spark.createDataFrame(pa.Table.from_pylist(listed))
+
 
 def read_stop_words(spark: SparkSession, tables: Tables, *lists: str) -> list[str]:
     """The words on any of the named lists."""
-    listed = read_table(spark, tables, "stop_words").where(F.col("list_name").isin(*lists))
+    listed = word_lists(spark, tables).where(F.col("list_name").isin(*lists))
     rows = listed.select("word").dropna().take(MAX_STOP_WORDS + 1)
     if len(rows) > MAX_STOP_WORDS:
         raise ValueError(f"The lists {lists} hold more than {MAX_STOP_WORDS} stop words")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starsift.sources import files, schemas
+from starsift.sources.versions import Snapshots
 
 
 @dataclass(frozen=True)
@@ -14,8 +15,8 @@ class Store:
     """Where tables are kept, and how.
 
     By default the table ``reviews`` is the file or folder ``<location>/reviews.<format>``. A
-    connector that addresses tables by an option, such as ``collection`` or ``dbtable``, names that
-    option in ``table_option``. ``options`` go to every read and write.
+    connector that addresses tables by an option, such as a document store's ``collection``, names
+    that option in ``table_option``. ``options`` go to every read and write.
     """
 
     location: str = ""
@@ -26,6 +27,9 @@ class Store:
     def path(self, table: str) -> str:
         return f"{self.location.rstrip('/')}/{table}.{self.format}"
 
+    def versions_path(self, table: str) -> str:
+        return f"{self.location.rstrip('/')}/{table}.versions"
+
     def options_for(self, table: str) -> dict[str, str]:
         address = {self.table_option: table} if self.table_option else {"path": self.path(table)}
         return {**self.options, **address}
@@ -39,25 +43,45 @@ def as_store(tables: Tables) -> Store:
     return tables if isinstance(tables, Store) else Store(str(tables))
 
 
+def has_table(spark: SparkSession, tables: Tables, name: str) -> bool:
+    """Whether the table is there. Behind a connector, one without rows counts as missing."""
+    store = as_store(tables)
+    if store.table_option:
+        return not read_table(spark, store, name).isEmpty()
+    return files.exists(spark, store.path(name)) or _is_versioned(spark, store, name)
+
+
 def read_table(
     spark: SparkSession, tables: Tables, name: str, schema: StructType | None = None
 ) -> DataFrame:
-    """A table with the given columns, or else its declared ones, or else those it was stored with."""
-    store = as_store(tables)
-    return spark.read.load(
-        format=store.format, schema=schema or schemas.BY_TABLE.get(name), **store.options_for(name)
-    )
+    """A table with the given columns, or else its declared ones, or else its stored ones."""
+    store, schema = as_store(tables), schema or schemas.BY_TABLE.get(name)
+    if _is_versioned(spark, store, name):
+        return Snapshots(spark, store.versions_path(name), schema).read()
+    return spark.read.load(format=store.format, schema=schema, **store.options_for(name))
 
 
-def read_users(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The user names: the table reviewers if the folder has one, else the load's table users."""
-    store = as_store(tables)
-    has_reviewers = not store.table_option and files.exists(spark, store.path("reviewers"))
-    return read_table(spark, store, "reviewers" if has_reviewers else "users")
+def users_table(spark: SparkSession, tables: Tables) -> str:
+    """The table of user names: reviewers where there is one, else users, which the load writes."""
+    return "reviewers" if has_table(spark, tables, "reviewers") else "users"
 
 
 def write_table(rows: DataFrame, tables: Tables, name: str) -> DataFrame:
     """Replace a table and return it as stored."""
-    store = as_store(tables)
+    spark, store = rows.sparkSession, as_store(tables)
+    if _is_versioned(spark, store, name):
+        return publish_table(rows, store.location, name)
     rows.write.save(format=store.format, mode="overwrite", **store.options_for(name))
-    return read_table(rows.sparkSession, store, name, rows.schema)
+    return spark.read.load(format=store.format, schema=rows.schema, **store.options_for(name))
+
+
+def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace a table at one stroke, by a new version, and return it as stored.
+
+    The rows may be computed from the table itself. Its earlier files stay, but are no longer read.
+    """
+    return Snapshots(rows.sparkSession, Store(folder).versions_path(name)).publish(rows)
+
+
+def _is_versioned(spark: SparkSession, store: Store, name: str) -> bool:
+    return not store.table_option and bool(Snapshots(spark, store.versions_path(name)).versions())

@@ -1,8 +1,8 @@
 """Parquet tables that change without ever being seen half-written.
 
 Each write goes to a new numbered folder, which counts only once Spark has put its ``_SUCCESS`` file
-there. Nothing is deleted here: folders numbered below the newest snapshot are no longer read and can
-be left to a retention rule.
+there. Nothing is deleted here: folders numbered below the newest snapshot are no longer read and
+can be left to a retention rule.
 """
 
 import re
@@ -17,7 +17,7 @@ from starsift.sources import files
 class Snapshots:
     """A table that is replaced as a whole. A stopped write leaves the version before in force."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | None = None):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str | None = None):
         self.spark = spark
         self.folder = folder
         self.schema = schema
@@ -37,8 +37,7 @@ class Snapshots:
             return self.spark.read.load(self.path(versions[-1]), "parquet", self.schema)
         if self.schema is None:
             raise FileNotFoundError(f"{self.folder} holds no finished version")
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        return self.spark.range(0).select(*nulls).limit(0)
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
     def publish(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Write the given version, or else the next, and return it. A finished one stays as it is.

@@ -1,13 +1,12 @@
 """What all streaming jobs share: reading arriving files, running queries and upserting results."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.operators.balance import spread
+from starsift.sessions import unless_set
 from starsift.sources import files, schemas
 from starsift.sources.tables import Tables, as_store, read_table
 from starsift.sources.versions import KeyedTable
@@ -69,7 +68,7 @@ def run(spark: SparkSession, output: str, pace: Pace, **writers: DataStreamWrite
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     queries = []
     try:
-        with _unless_set(spark, STATE_ON_DISK):
+        with unless_set(spark, STATE_ON_DISK):
             for name, writer in writers.items():
                 checkpoint = f"{output}/_checkpoints/{name}"
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -90,16 +89,3 @@ def keep_current(
     upserts = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
     run(spark, output, pace, **{name: upserts})
     return table.read()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session lacks, for as long as queries are being started."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from starsift.cli import SESSION_SETTINGS
+
 pytest.register_assert_rewrite("tests.support")
 
 # On small tables the JVM's optimising compiler costs more time than it saves.
@@ -15,14 +17,13 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.driver.memory", "6g")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.driver.extraJavaOptions", QUICK_START)
-        .config("spark.sql.codegen.cache.maxEntries", 2000)
-        .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()

@@ -23,11 +23,12 @@ VOTES += ["2147483647", "2147483647.9", "2147483648", "-2147483648", "9" * 45, "
 TIMES = [None, 0, -1, 1388534399, 1388534400, 1556496000, -62135596800, -62135596801]
 TIMES += [253402300799, 253402300800, 2**63 - 1, -(2**63)]
 DATES = [None, datetime.date(1969, 12, 31), datetime.date(2016, 2, 29), datetime.date(2016, 3, 1)]
-MARKUP = [None, "", " ", "<br/>", "<b>Good</b>&nbsp;&nbsp;phone &amp; case", "a &amp;lt;b&amp;gt; c"]
-MARKUP += ["5 < 6 and 7 > 3", "<> <a\nb> <", "x\v\f\ry\u00a0 \t", "&amp;nbsp; &AMP; &#39; &quot;"]
+MARKUP = [None, "", " ", "<br/>", "<b>Good</b>&nbsp;&nbsp;phone &amp; case"]
+MARKUP += ["a &amp;lt;b&amp;gt; c", "5 < 6 and 7 > 3"]
+MARKUP += ["<> <a\nb> <", "x\v\f\ry\u00a0 \t", "&amp;nbsp; &AMP; &#39; &quot;"]
 MARKUP += ['[">#1,234 in Audio"]', "<a id=B0ITEM0001>B0ITEM0001B0ELSEWHERE b0item0002", "😀" * 70]
-ODD_TEXTS = [None, "", "tiny", "sixsix", "😀😀😀😀😀", "12345678", "Don't buy well-made 4K", "CAFÉ naïve"]
-ODD_TEXTS += ["tab\tseparated\nlines\u00a0here", "long " * 3000 + "ending"]
+ODD_TEXTS = [None, "", "tiny", "sixsix", "😀😀😀😀😀", "12345678", "Don't buy well-made 4K"]
+ODD_TEXTS += ["CAFÉ naïve", "tab\tseparated\nlines\u00a0here", "long " * 3000 + "ending"]
 PRAISE = ["superb", "crisp", "sturdy", "LOVELY"]
 COMPLAINTS = ["awful", "broken", "flimsy", "didn't"]
 FILLERS = ["the", "with", "product", "price", "works"] + [

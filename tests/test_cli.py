@@ -2,7 +2,6 @@ import pytest
 
 from starsift import cli
 from starsift.jobs import JOBS
-from starsift.sources.tables import Store
 from tests.support import stored
 
 
@@ -23,7 +22,8 @@ def test_a_job_takes_its_own_options_and_saves_its_result(odd_shop, tmp_path, ca
     options = ["--fraction", "1", "--output", str(tmp_path), "--save", str(tmp_path), "--show", "2"]
     cli.main(["sample_reviews", odd_shop, *options])
     delivered = len(stored(odd_shop, "raw_reviews"))
-    assert len(stored(tmp_path, "raw_reviews")) == len(stored(tmp_path, "sample_reviews")) == delivered
+    assert len(stored(tmp_path, "raw_reviews")) == delivered
+    assert len(stored(tmp_path, "sample_reviews")) == delivered
     assert "reviewer_id" in capsys.readouterr().out
 
 
@@ -33,8 +33,3 @@ def test_a_stream_of_another_format(tmp_path, capsys):
     options = ["--format", "json", "--option", "allowUnquotedFieldNames=true"]
     cli.main(["stream_top_users", str(tmp_path), *options, "--files-per-batch", "1"])
     assert "1234" in capsys.readouterr().out
-
-
-def test_a_connector_is_given_the_table_by_option_instead_of_by_path():
-    store = Store(format="documents", options={"database": "shop"}, table_option="collection")
-    assert store.options_for("reviews") == {"database": "shop", "collection": "reviews"}

@@ -25,8 +25,9 @@ def test_each_feed_is_one_ordered_csv_file_that_a_rerun_replaces(spark, shop, od
     dashboard.dashboard_export(spark, shop, str(tmp_path))
     exported = records(dashboard.dashboard_export(spark, odd_shop, str(tmp_path)))
     for name, (subject, *_) in dashboard.FEED_SUMMARIES.items():
-        expected = [(row["place"], row["subject"] or "") for row in exported if row["report"] == name]
-        assert [(int(row["place"]), row[subject]) for row in feed(tmp_path / name)] == sorted(expected)
+        report = [row for row in exported if row["report"] == name]
+        written = [(int(row["place"]), row[subject]) for row in feed(tmp_path / name)]
+        assert written == sorted((row["place"], row["subject"] or "") for row in report)
 
 
 def test_repeated_listings_multiply_sales_and_halves_round_up(spark, tmp_path):

@@ -34,6 +34,12 @@ def test_review_text_loses_tags_before_entities_are_decoded_in_order(spark):
     check(spark, markup.plain_review, cases)
 
 
+def test_a_million_unclosed_brackets_are_kept_and_searched_once(spark):
+    rest = "<" * 1_000_000
+    check(spark, markup.without_tags, {f"<b>a</b><> {rest}": f"a<> {rest}"})
+    check(spark, markup.plain_review, {f"<b>a</b>{rest}": f"a {rest}"})
+
+
 def test_titles_and_paragraphs_decode_fewer_entities(spark):
     text = "<p>A&nbsp;&amp; &quot;B&quot; &lt;</p>"
     check(spark, markup.plain_title, {text: 'A & "B" &lt;'})

@@ -45,7 +45,8 @@ def test_a_small_graph_with_a_repeated_edge_and_a_sink(spark):
     assert graph.size() == (8, 10)
     assert dict(rows(pagerank(graph))) == pytest.approx(dict(zip(ids, ranks)), rel=0.007)
     assert dict(rows(propagate_labels(graph))) == dict(zip(ids, "21126552"))
-    assert_same_rows(connected_components(graph), list(zip(ids, "11115551", [5] * 4 + [3] * 3 + [5])))
+    components = [(id_, "1", 5) for id_ in "12349"] + [(id_, "5", 3) for id_ in "567"]
+    assert_same_rows(connected_components(graph), components)
 
 
 def test_pagerank_of_odd_rows(unbroadcast, odd_shop):
@@ -85,7 +86,8 @@ def test_centrality_by_category_and_price(spark, odd_shop):
         segments[row["main_cat"], band].append(ranks[product])
     total = sum(map(sum, segments.values()))
 
-    found = {row[:2]: row[2:] for row in rows(jobs.centrality_by_category_and_price(spark, odd_shop))}
+    report = jobs.centrality_by_category_and_price(spark, odd_shop)
+    found = {row[:2]: row[2:] for row in rows(report)}
     assert found.keys() == segments.keys()
     for segment, own in segments.items():
         expected = (len(own), np.mean(own), max(own), sum(own) / total)

@@ -1,7 +1,16 @@
 import json
+import pickle
+import uuid
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from starsift.plans import dashboard, load
 from starsift.sources.tables import Store, read_table
@@ -17,7 +26,9 @@ def deliveries(odd_shop, tmp_path_factory):
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
-def test_the_load_stores_what_the_single_steps_return(spark, odd_shop, deliveries, tmp_path, file_format):
+def test_the_load_stores_what_the_single_steps_return(
+    spark, odd_shop, deliveries, tmp_path, file_format
+):
     store = Store(str(tmp_path), file_format)
     summary = rows(load.load_star_schema(spark, store, *deliveries))
 
@@ -34,6 +45,40 @@ def test_the_load_stores_what_the_single_steps_return(spark, odd_shop, deliverie
         assert row_count == len(found)
 
 
+def test_tables_behind_a_connector(spark, deliveries, tmp_path):
+    class Collection(DataSourceReader, DataSourceWriter):
+        def __init__(self, options, columns):
+            self.folder, self.columns = Path(options["database"], options["collection"]), columns
+
+        def read(self, partition):
+            for file in self.folder.glob("*"):
+                for document in pickle.loads(file.read_bytes()):
+                    yield tuple(map(document.get, self.columns))
+
+        def write(self, iterator):
+            self.folder.mkdir(exist_ok=True)
+            documents = [row.asDict(recursive=True) for row in iterator]
+            (self.folder / uuid.uuid4().hex).write_bytes(pickle.dumps(documents))
+            return WriterCommitMessage()
+
+    class Documents(DataSource):
+        """Stands in for a document store that addresses its tables by collection."""
+
+        def reader(self, schema):
+            return Collection(self.options, schema.names)
+
+        def writer(self, schema, overwrite):
+            return Collection(self.options, schema.names)
+
+    spark.dataSource.register(Documents)
+    connected = Store("", "Documents", {"database": str(tmp_path)}, table_option="collection")
+    reports = []
+    for store in (connected, Store(str(tmp_path))):
+        load.load_star_schema(spark, store, *deliveries)
+        reports.append(dashboard.reviewer_profiles(spark, store))
+    assert_same_rows(*reports)
+
+
 def test_a_second_load_leaves_the_same_tables(spark, deliveries, tmp_path):
     def loaded():
         load.load_star_schema(spark, str(tmp_path), *deliveries)

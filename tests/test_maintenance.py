@@ -3,16 +3,16 @@ from pyspark.sql import functions as F
 
 from starsift.operators import merging
 from starsift.plans import maintenance
-from starsift.sources.tables import read_table
+from starsift.sources.tables import read_table, write_table
 from starsift.sources.versions import KeyedTable, Snapshots
 from tests.support import assert_same_rows, frame, rows, sql, write_tables
 
 
 def test_a_catalogue_delivery_applied_again_changes_no_value(spark, odd_shop, tmp_path):
     maintenance.upsert_products(spark, odd_shop, str(tmp_path))
-    merged = Snapshots(spark, f"{tmp_path}/products").read()
+    merged = read_table(spark, str(tmp_path), "products")
     again = merging.merge_products(merged, read_table(spark, odd_shop, "raw_products"))
-    assert_same_rows(again.drop("origin"), merged.drop("origin"))
+    assert_same_rows(again.drop("origin"), merged)
     assert_same_rows(
         sql(tmp_path, "SELECT line_no FROM rejected_products"),
         sql(odd_shop, "SELECT line_no FROM raw_products WHERE asin IS NULL"),
@@ -21,9 +21,9 @@ def test_a_catalogue_delivery_applied_again_changes_no_value(spark, odd_shop, tm
 
 def test_a_review_delivery_applied_again_changes_no_value(spark, odd_shop, tmp_path):
     maintenance.upsert_reviews(spark, odd_shop, str(tmp_path))
-    merged = Snapshots(spark, f"{tmp_path}/reviews").read()
+    merged = read_table(spark, str(tmp_path), "reviews")
     winners = merging.winning_reviews(read_table(spark, odd_shop, "raw_reviews"))
-    assert_same_rows(merging.merge_reviews(merged, winners).drop("origin"), merged.drop("origin"))
+    assert_same_rows(merging.merge_reviews(merged, winners).drop("origin"), merged)
     incomplete = "reviewer_id IS NULL OR asin IS NULL OR unix_review_time IS NULL"
     assert_same_rows(
         sql(tmp_path, "SELECT reviewer_id, asin, vote FROM rejected_reviews"),
@@ -48,10 +48,31 @@ def test_an_edit_brings_its_cleaned_text_along(spark, tmp_path):
         ],
     )
     maintenance.upsert_reviews(spark, tables, str(tmp_path))
-    merged = Snapshots(spark, f"{tmp_path}/reviews").read()
+    merged = read_table(spark, str(tmp_path), "reviews")
     assert rows(merged.select("review_id", "overall", "review_text")) == [(9, 1.0, "most votes")]
 
 
+def test_merges_in_place_build_on_each_other_until_a_table_is_replaced(spark, tmp_path):
+    tables = write_tables(
+        tmp_path / "shop",
+        products=[{"listing_id": 1, "product_id": "old", "brand": "stored"}],
+        raw_products=[{"line_no": 1, "asin": "monday", "brand": "first"}],
+    )
+    later = write_tables(tmp_path / "later", raw_products=[{"line_no": 1, "asin": "tuesday"}])
+
+    def brands():
+        return dict(rows(maintenance.dedupe_products(spark, tables).select("product_id", "brand")))
+
+    maintenance.upsert_products(spark, tables, tables)
+    write_table(read_table(spark, later, "raw_products"), tables, "raw_products")
+    maintenance.upsert_products(spark, tables, tables)
+    assert brands() == {"old": "stored", "monday": "first", "tuesday": None}
+    assert rows(sql(tables, "SELECT product_id FROM products")) == [("old",)]
+
+    write_table(read_table(spark, later, "products"), tables, "products")
+    assert brands() == {}
+
+
 def test_a_failed_write_leaves_the_version_before_in_force(spark, tmp_path):
     table = Snapshots(spark, str(tmp_path))
     table.publish(spark.range(3))

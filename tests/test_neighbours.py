@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starsift.operators import neighbours, tiles
@@ -29,7 +30,8 @@ def odd_vectors(count, dimensions, seed):
     """Clustered vectors of many lengths. A third are copies of one, and a few are zero."""
     chance = np.random.default_rng(seed)
     clusters = chance.normal(size=(8, dimensions))[chance.integers(8, size=count)]
-    vectors = (clusters + 0.3 * chance.normal(size=clusters.shape)) * chance.lognormal(size=(count, 1))
+    vectors = clusters + 0.3 * chance.normal(size=clusters.shape)
+    vectors *= chance.lognormal(size=(count, 1))
     vectors[::3] = vectors[0]
     vectors[1::100] = 0
     return vectors
@@ -57,21 +59,24 @@ def test_dot_product_search_is_exact_despite_barred_pairs(unbroadcast, tile_size
 def test_a_query_without_a_positive_product_reaches_the_innermost_shell(spark):
     chance = np.random.default_rng(4)
     queries, candidates = -chance.random((60, 3)), chance.random((300, 3))
-    found = neighbours.best_dot_products(table(spark, queries), table(spark, candidates), 3, None, 50)
+    found = neighbours.best_dot_products(
+        table(spark, queries), table(spark, candidates), 3, tile_size=50
+    )
     assert_same_rows(found, by_brute_force(queries, candidates, 3))
 
 
 def test_fewer_candidates_than_wanted(spark):
     vectors = np.array([[1.0, 0.0], [0.0, 2.0], [-3.0, 0.0]])
-    assert_same_rows(neighbours.nearest(table(spark, vectors), 10), nearest_by_brute_force(vectors, 10))
+    found = neighbours.nearest(table(spark, vectors), 10)
+    assert_same_rows(found, nearest_by_brute_force(vectors, 10))
 
 
-def test_clustered_queries_visit_few_cells(spark):
+def test_clustered_queries_visit_few_cells():
     vectors = np.unique(odd_vectors(3000, 6, seed=5), axis=0)
     floors = [row[3] for row in nearest_by_brute_force(vectors, 5) if row[1] == 5]
-    given = frame(spark, zip(vectors.tolist(), floors), "vector array<double>, floor double").toArrow()
-    centres = tiles.centres_of(tiles.directions(given["vector"])[::30])
-    visited = tiles.promising_cells(centres, given["vector"], given["floor"]).to_pylist()
+    given = pa.array(vectors.tolist())
+    centres = tiles.centres_of(tiles.directions(given)[::30])
+    visited = tiles.promising_cells(centres, given, pa.array(floors)).to_pylist()
     assert np.mean(list(map(len, visited))) < 0.2 * len(centres)
 
 

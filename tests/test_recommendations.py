@@ -1,8 +1,10 @@
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from starsift.operators.companions import bought_together
 from starsift.operators.recommender import RatingModel
 from starsift.plans import recommendations
 from tests.support import assert_same_rows, frame, is_held_out, rows, sql
@@ -16,7 +18,7 @@ def rmse(errors):
 
 def factors_of(table):
     return {
-        kind: {entity: np.array(factors) for own, entity, _, factors in sorted(table) if own == kind}
+        kind: {id_: np.array(factors) for own, id_, _, factors in sorted(table) if own == kind}
         for kind in ("user", "product")
     }
 
@@ -33,7 +35,8 @@ def best_five(factors, users, seen=()):
 @pytest.fixture(scope="module")
 def ratings(shop):
     usable = "user_id IS NOT NULL AND product_id IS NOT NULL AND isfinite(overall)"
-    return rows(sql(shop, f"SELECT review_id, user_id, product_id, overall FROM reviews WHERE {usable}"))
+    columns = "review_id, user_id, product_id, overall"
+    return rows(sql(shop, f"SELECT {columns} FROM reviews WHERE {usable}"))
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +47,8 @@ def training(ratings):
 @pytest.fixture(scope="module")
 def listings(shop):
     found = defaultdict(list)
-    for product, *listing in sorted(rows(sql(shop, "SELECT product_id, listing_id, title, price FROM products"))):
+    catalogue = sql(shop, "SELECT product_id, listing_id, title, price FROM products")
+    for product, *listing in sorted(rows(catalogue)):
         found[product].append(listing)
     return found
 
@@ -145,3 +149,27 @@ def test_planted_tastes_are_recovered_when_a_bestseller_is_trained_in_shares(spa
     assert model.table.count() == 460
     assert rmse([stars - guess for *_, stars, guess in predicted]) < 0.4 * truth.std()
     assert rmse([row[3] - row[4] for row in predicted if row[2] == "p0"]) < 0.4 * truth.std()
+
+
+@pytest.mark.parametrize("long_list", [3, 1000])
+def test_companions_are_exact_whether_or_not_lists_count_as_long(spark, long_list):
+    chance = random.Random(5)
+    ids = [f"p{number:02}" for number in range(60)]
+    lists = {id_: chance.sample(ids, chance.choice([0, 2, 3, 8, 40])) for id_ in ids}
+    stars = {
+        f"u{user}": {id_: chance.choice([1.0, 5.0]) for id_ in chance.sample(ids, 1 + user % 9)}
+        for user in range(150)
+    }
+    longest = max(ids, key=lambda id_: len(lists[id_]))
+    stars["has the first thirty"] = dict.fromkeys(sorted(lists[longest])[:30], 1.0) | {longest: 5.0}
+
+    expected = []
+    for user, own in stars.items():
+        support = Counter(c for id_ in own if own[id_] > 3 for c in lists[id_] if c not in own)
+        best = sorted(support.items(), key=lambda entry: (-entry[1], entry[0]))[:5]
+        expected += [(user, place, *entry) for place, entry in enumerate(best, 1)]
+
+    reviews = [(0, user, *rating) for user, own in stars.items() for rating in own.items()]
+    products = frame(spark, lists.items(), "product_id string, also_buy array<string>")
+    found = bought_together(frame(spark, reviews, RATINGS), products, long_list=long_list)
+    assert_same_rows(found, expected)

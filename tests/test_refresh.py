@@ -1,7 +1,10 @@
+import gzip
+
 import pytest
 
 from starsift.plans import ingest, refresh
-from tests.support import add_file, rows, sql
+from tests.odd_rows import PRODUCT_LINES, REVIEW_LINES
+from tests.support import add_file, assert_same_rows, rows, sql
 
 ODD_TOP_BRANDS = [(1, "Acme", 8, 12.02, 4.0), (2, "Bolt", 1, None, 4.5)]
 
@@ -21,14 +24,29 @@ def test_loosely_typed_records_reach_the_tables_and_feeds(spark, odd_shop, tmp_p
     ]
 
 
+def test_gzip_dumps_are_loaded_anew_for_another_fraction(spark, tmp_path):
+    dumps = {tmp_path / "reviews.gz": REVIEW_LINES, tmp_path / "products.gz": PRODUCT_LINES}
+    for file, texts in dumps.items():
+        file.write_bytes(gzip.compress("\n".join(texts).encode()))
+    arguments = (spark, str(tmp_path), str(tmp_path / "out"), *map(str, dumps))
+
+    totals = [
+        ("reviews", 6, 3, 2, 3.0),
+        ("products", 3, None, 2, 3.005),
+        ("users", 4, 3, None, None),
+    ]
+    assert_same_rows(refresh.load_dumps(*arguments), totals)
+    assert rows(refresh.load_dumps(*arguments, fraction=0).select("row_count")) == [(0,)] * 3
+
+
 def test_a_stopped_run_resumes_and_new_input_is_noticed(spark, odd_shop, tmp_path, monkeypatch):
     tables, output = str(tmp_path / "in"), str(tmp_path / "out")
     for table in ingest.LINE_TABLES.values():
         add_file(tables, table, sql(odd_shop, f"FROM {table}").to_pylist())
     store = refresh.store_star_schema
 
-    def store_a_part_and_stop(reviews, products, folder):
-        store(reviews.limit(1), products, folder)
+    def store_a_part_and_stop(reviews, *others):
+        store(reviews.limit(1), *others)
         stop()
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
@@ -46,8 +64,8 @@ def test_the_full_refresh_redoes_only_the_analysis_that_failed(spark, shop, tmp_
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(refresh, "product_pros_cons", stop)
         refresh.full_analytics_refresh(spark, shop, str(tmp_path))
-    for finished in ("store_star_schema", "sentiment_analysis", "recommend_products", "graph_report"):
-        monkeypatch.setattr(refresh, finished, stop)
+    for done in ("store_star_schema", "sentiment_analysis", "recommend_products", "graph_report"):
+        monkeypatch.setattr(refresh, done, stop)
 
     row_counts = dict(rows(refresh.full_analytics_refresh(spark, shop, str(tmp_path))))
     assert row_counts.keys() == {file.stem for file in (tmp_path / "results").iterdir()}

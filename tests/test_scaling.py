@@ -73,11 +73,16 @@ def test_reviews_are_tallied_from_two_columns_before_they_meet_the_catalogue(unb
 
 
 @pytest.mark.parametrize(
-    "job",
-    ["all_products_pros_cons", "also_buy_recommendations", "category_top_brands", "nearest_vectors"],
+    "job", ["all_products_pros_cons", "also_buy_recommendations", "category_top_brands"]
 )
 def test_groups_are_cut_down_before_their_shuffle(unbroadcast, shop, job):
     plan = plan_of(JOBS[job](unbroadcast, shop))
+    assert re.search("WindowGroupLimit .* Partial", plan)
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
+
+
+def test_the_neighbour_search_forms_no_pairs(unbroadcast, shop):
+    plan = plan_of(JOBS["nearest_vectors"](unbroadcast, shop))
     assert "WindowGroupLimit" in plan
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
 

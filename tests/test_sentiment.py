@@ -129,7 +129,8 @@ def test_a_delivery_is_scored_by_the_saved_model(spark, shop, tmp_path):
     assert auc_of_all_pairs([(row["probability"], row["overall"] > 3) for row in rated]) >= 0.78
 
     saved = load_model(spark, f"{tmp_path}/model", SentimentClassifier.load)
-    assert_same_rows(sentiment.score_delivery(saved, read_table(spark, shop, "raw_reviews")), scored)
+    delivery = read_table(spark, shop, "raw_reviews")
+    assert_same_rows(sentiment.score_delivery(saved, delivery), scored)
 
 
 def test_the_model_is_that_of_a_plain_spark_ml_pipeline(spark, odd_shop):
@@ -194,12 +195,14 @@ def test_category_auc(spark, request, tables):
     tables = request.getfixturevalue(tables)
     held_out_examples = """
         WITH ratings AS (
-            SELECT *, ('0x' || left(md5(review_id || ':1234'), 8))::BIGINT % 10000 >= 8000 AS held_out
+            SELECT *,
+                   ('0x' || left(md5(review_id || ':1234'), 8))::BIGINT % 10000 >= 8000 AS held_out
             FROM reviews WHERE product_id IS NOT NULL AND isfinite(overall)
         )
         SELECT (SELECT first(main_cat ORDER BY listing_id) FROM products
                 WHERE products.product_id = ratings.product_id),
-               avg(overall) FILTER (NOT held_out) OVER (PARTITION BY product_id) AS score, overall > 3
+               avg(overall) FILTER (NOT held_out) OVER (PARTITION BY product_id) AS score,
+               overall > 3
         FROM ratings QUALIFY held_out AND score IS NOT NULL
     """
     examples = defaultdict(list)

@@ -16,7 +16,15 @@ from starsift.sources.tables import read_table
 from starsift.sources.versions import Snapshots
 from starsift.streaming import deliveries, reports
 from starsift.streaming.runner import STATE_ON_DISK, Pace
-from tests.support import add_file, assert_matches_sql, assert_same_rows, is_finite, rows, sql, stored
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    is_finite,
+    rows,
+    sql,
+    stored,
+)
 
 SOURCES = {
     "stream_category_issues": "raw_reviews",

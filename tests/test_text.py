@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from starsift.functions.words import joined_words
 from starsift.operators import keywords, terms
 from starsift.plans import text
+from starsift.sources.stop_words import read_stop_words
 from tests.support import assert_same_rows, frame, rows, stop_words, stored
 
 
@@ -31,16 +32,16 @@ def test_only_words_inside_the_other_pool_cancel_out(spark):
         ],
         "product_id string, overall double, review_text string",
     )
-    rules = keywords.WordRules(joined_words, ["this"])
+    uses = keywords.product_word_uses(reviews, keywords.WordRules(joined_words, ["this"]))
     assert_same_rows(
-        keywords.pros_and_cons(reviews, "product_id", rules, keep=10, pool_size=3),
+        keywords.pros_and_cons(uses, "product_id", keep=10, pool_size=3),
         [
             ("radio", 1, 1, ["crisp", "knob"], ["awful", "hiss"]),
             ("cable", 1, 0, ["wellmade"], []),
             ("mute", 0, 1, [], []),
         ],
     )
-    topics = keywords.context_words(reviews, "product_id", rules, pool_size=3)
+    topics = keywords.context_words(uses, "product_id", pool_size=3)
     assert rows(topics) == [("radio", "sound", 2, 2, 2, 2)]
 
 
@@ -73,3 +74,9 @@ def test_frequent_words_among_more_rare_ones_than_the_sketch_holds(spark):
     reported = rows(terms.frequent_words(documents))
     assert reported
     assert_within_error_bounds(reported, counts)
+
+
+def test_without_a_table_the_standard_stop_words_apply(spark, shop, tmp_path):
+    for name in ("english", "sentiment", "keywords", "deep_dive"):
+        standard = read_stop_words(spark, str(tmp_path), name)
+        assert set(standard) == stop_words(shop, name) - {"zorvamart"}
