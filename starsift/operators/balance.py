@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,49 +38,61 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The values of a join key too frequent for one task, and how many ways to split them."""
+    """The values of a join key too frequent in these rows for one task, and how to split them.
 
-    keys: Sequence[str]
-    hashes: Sequence[int] = ()
-    salts: int = 1
+    They are looked for once, and only when a join first needs them.
+    """
 
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(KEY_SAMPLE_FRACTION, seed=0)
-        frequent = (
-            sample.groupBy("hash")
-            .agg((F.count("*") / KEY_SAMPLE_FRACTION).alias("rows"))
-            .where(F.col("rows") > ROWS_PER_SALT)
-            .orderBy(F.desc("rows"))
-            .take(MAX_HOT_KEYS)
-        )
-        if not frequent:
-            return cls(keys)
-        wanted = math.ceil(frequent[0].rows / ROWS_PER_SALT)
-        salts = min(wanted, 4 * parallelism(rows.sparkSession))
-        return cls(keys, [row.hash for row in frequent], salts)
+    def __init__(self, rows: DataFrame, keys: str | Sequence[str]):
+        self._rows = rows
+        self._keys = [keys] if isinstance(keys, str) else list(keys)
+
+    def join(self, rows: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
+        """An equi-join on the keys, with the hot ones salted unless a side can be broadcast."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"A {how} join would return replicated rows more than once")
+        if is_broadcastable(partners) or is_broadcastable(rows):
+            return rows.join(partners, self._keys, how)
+        return self.scatter(rows).join(self.replicate(partners), self.join_keys, how).drop(SALT)
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which scattered rows meet their replicated partners."""
-        return [*self.keys, SALT] if self.hashes else list(self.keys)
+        return [*self._keys, SALT] if self._row_counts else self._keys
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one salt, by its content, so that a retried task agrees."""
-        if not self.hashes:
+        if not self._row_counts:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._salt_count()))
+        return rows.withColumn(SALT, self._if_hot(F.pmod(F.hash(*rows.columns), self._salts())))
 
     def replicate(self, partners: DataFrame) -> DataFrame:
         """Repeat each row of a hot key under every salt."""
-        if not self.hashes:
+        if not self._row_counts:
             return partners
-        return partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+        salts = F.sequence(F.lit(0), self._if_hot(self._salts() - 1))
+        return partners.withColumn(SALT, F.explode(salts))
+
+    @cached_property
+    def _row_counts(self) -> dict[int, float]:
+        """The estimated number of rows of each hot key, by its hash."""
+        if is_broadcastable(self._rows):
+            return {}
+        frequent = (
+            self._rows.sample(KEY_SAMPLE_FRACTION, seed=0)
+            .groupBy(F.xxhash64(*self._keys))
+            .agg((F.count("*") / KEY_SAMPLE_FRACTION).alias("rows"))
+            .where(F.col("rows") > ROWS_PER_SALT)
+        )
+        return dict(frequent.orderBy(F.desc("rows")).take(MAX_HOT_KEYS))
+
+    def _salts(self) -> Column:
+        wanted = math.ceil(max(self._row_counts.values()) / ROWS_PER_SALT)
+        return F.lit(min(wanted, 4 * parallelism(self._rows.sparkSession)))
 
-    def _salt_count(self) -> Column:
-        return F.when(F.xxhash64(*self.keys).isin(*self.hashes), self.salts).otherwise(1)
+    def _if_hot(self, value: Column) -> Column:
+        return F.when(F.xxhash64(*self._keys).isin(*self._row_counts), value).otherwise(0)
 
 
 def balanced_join(
@@ -95,12 +107,6 @@ def balanced_join(
     Adaptive execution cannot split a skewed partition when the other side comes straight out of an
     aggregation, as most lookups here do, so hot keys are salted. ``rows`` should include a column
     that tells its rows apart. Hot keys are looked for in ``like``, if there is a cheaper table with
-    the same keys as ``rows``, and not at all if either side is small enough to broadcast.
+    the same keys as ``rows``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would return replicated rows more than once")
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    if is_broadcastable(partners) or is_broadcastable(rows):
-        return rows.join(partners, keys, how)
-    hot = HotKeys.of(rows if like is None else like, keys)
-    return hot.scatter(rows).join(hot.replicate(partners), hot.join_keys, how).drop(SALT)
+    return HotKeys(rows if like is None else like, keys).join(rows, partners, how)

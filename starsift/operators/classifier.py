@@ -39,6 +39,7 @@ class SentimentClassifier:
     idf: Sequence[float]
     weights: Sequence[float]
     intercept: float
+    review_count: int
 
     @classmethod
     def train(
@@ -60,20 +61,21 @@ class SentimentClassifier:
         )
         vocabulary = terms.vocabulary(documents, stop_words, vocabulary_size, min_reviews)
         known = sorted(vocabulary.collect())
-        if not known and documents.isEmpty():
-            return cls([], [], [], 0.0)
         words, idf = [term.word for term in known], [term.idf for term in known]
 
         # The learner reads its input twice, and splitting the texts is the dearest part of that.
         examples = _weighed(documents, words, idf).select("label", "features")
         examples.persist(StorageLevel.DISK_ONLY)
         try:
+            review_count = examples.count()
+            if not review_count:
+                return cls([], [], [], 0.0, 0)
             learner = LogisticRegression(family="binomial", maxIter=iterations, regParam=l2_penalty)
             fitted = learner.fit(examples)
         finally:
             examples.unpersist()
         weights = fitted.coefficients.toArray()[: len(words)].tolist()
-        return cls(words, idf, weights, fitted.intercept)
+        return cls(words, idf, weights, fitted.intercept, review_count)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SentimentClassifier":

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.stars import is_positive
-from starsift.operators.balance import balanced_join, spread
+from starsift.operators.balance import HotKeys, spread
 from starsift.operators.catalogue import has_brand
 from starsift.operators.ranking import top_per_group
 
@@ -48,10 +48,11 @@ def brand_word_uses(reviews: DataFrame, products: DataFrame, rules: WordRules) -
     spans = brands.groupBy("product_id").agg(
         F.min("brand").alias("brand"), (F.count("*") > 1).alias("is_shared")
     )
-    sole = balanced_join(texts, spans.where(~F.col("is_shared")), "product_id", like=reviews)
-    shared = balanced_join(texts, spans.where("is_shared"), "product_id", "left_semi", reviews)
+    by_product = HotKeys(reviews, "product_id")
+    sole = by_product.join(texts, spans.where(~F.col("is_shared")))
+    shared = by_product.join(texts, spans.where("is_shared"), "left_semi")
     counts = _added_up(_word_uses(shared, "product_id", rules), ["product_id"])
-    copies = balanced_join(counts, brands, "product_id", like=reviews).drop("product_id")
+    copies = by_product.join(counts, brands).drop("product_id")
     return _word_uses(sole, "brand", rules).unionByName(copies)
 
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from starsift.operators.balance import HotKeys
-from starsift.sessions import Settings, estimated_bytes, is_broadcastable, with_settings
+from starsift.sessions import Settings, estimated_bytes, with_settings
 
 # A task gets this many stored bytes of links: the fewer while cores are idle, and never more.
 MIN_BYTES_PER_TASK = 256 << 10
@@ -25,7 +25,7 @@ def sending_along(
     a salt. Size and hot sources are taken from ``like``, if a stored table has the same links.
     """
     like = links if like is None else like
-    hot = HotKeys(["source"]) if is_broadcastable(like) else HotKeys.of(like, ["source"])
+    hot = HotKeys(like, "source")
     by_source = (
         with_settings(hot.scatter(links.withColumnRenamed("target", "id")), _fixed_partitions(like))
         .repartition(*hot.join_keys)

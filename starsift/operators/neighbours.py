@@ -34,7 +34,10 @@ from starsift.sources.scratch import materialize
 TILE_SIZE = 32_768
 
 # Pruning has a fixed cost, which it does not earn back on less work than this many full tiles.
-FEW_TILES = 2
+FEW_TILES = 16
+
+# Smaller cells prune more, but sending a query to one costs as much as scoring thousands of pairs.
+CELLS_PER_TILE = 8
 
 # To occupy more cores, tiles are made smaller, but not below this many pairs.
 MIN_PAIRS_PER_TASK = 5_000_000
@@ -67,12 +70,12 @@ def best_dot_products(
     search = _Search(count, tile_size, barred=barred)
     queries, candidates = _in_one_cell(queries), _in_one_cell(candidates)
     sizes = _cell_sizes(queries, candidates)
-    halvings = min(int(16 * sizes.candidates.sum() // tile_size).bit_length() - 1, MAX_SHELLS)
-    if search.is_small(sizes) or halvings < 1:
+    if not search.gains_by_pruning(sizes):
         return search.ranked(search.matches(queries, candidates, sizes))
 
     own_length = {"length": length(F.col("vector"))}
     queries, candidates = queries.withColumns(own_length), candidates.withColumns(own_length)
+    halvings = min(math.ceil(math.log2(search.cell_count(sizes))), MAX_SHELLS)
     shares = [1 - 0.5**halving for halving in range(halvings, 0, -1)]
     radii = F.lit(candidates.approxQuantile("length", shares, 0.5 ** (halvings + 2)))
 
@@ -97,11 +100,10 @@ def nearest(
     candidates = _in_one_cell(candidates)
     queries = candidates if queries is None else _in_one_cell(queries)
     sizes = _cell_sizes(queries, candidates)
-    cell_count = min(math.ceil(32 * sizes.candidates.sum() / tile_size), MAX_CELLS)
-    if search.is_small(sizes) or sizes.queries.sum() <= cell_count:
+    if not search.gains_by_pruning(sizes):
         return search.ranked(search.matches(queries, candidates, sizes))
 
-    centres = _broadcast_centres(candidates, cell_count)
+    centres = _broadcast_centres(candidates, search.cell_count(sizes))
     own_cell = {"cells": _cells(tiles.closest_cells, centres, "vector")}
     contenders = _without_surplus_copies(candidates, count)
     return search.with_pruning(
@@ -147,8 +149,12 @@ class _Search:
     by_cosine: bool = False
     barred: DataFrame | None = None
 
-    def is_small(self, sizes: pd.DataFrame) -> bool:
-        return _pair_counts(sizes).sum() <= FEW_TILES * self.tile_size**2
+    def cell_count(self, sizes: pd.DataFrame) -> int:
+        return min(math.ceil(CELLS_PER_TILE * sizes.candidates.sum() / self.tile_size), MAX_CELLS)
+
+    def gains_by_pruning(self, sizes: pd.DataFrame) -> bool:
+        is_large = _pair_counts(sizes).sum() > FEW_TILES * self.tile_size**2
+        return is_large and 1 < self.cell_count(sizes) < sizes.queries.sum()
 
     def ranked(self, matches: DataFrame) -> DataFrame:
         """Merge what the tiles found. A pair found by several of them takes one place."""

@@ -5,9 +5,10 @@ Ratings are rows of ``review_id``, ``user_id``, ``product_id`` and ``overall``.
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import stars
@@ -15,7 +16,9 @@ from starsift.functions.vectors import dot, weighted_mean
 from starsift.operators import neighbours
 from starsift.operators.balance import balanced_join
 from starsift.operators.ranking import numbered
+from starsift.sessions import side_by_side
 from starsift.sources.scratch import materialize
+from starsift.sources.tables import read_table, write_table
 
 USER = "user"
 PRODUCT = "product"
@@ -113,6 +116,19 @@ class RatingModel:
         factors = ids.join(averaged, ["id_kind", "id_index"]).drop("id_index", "shares")
         return cls(materialize(factors, "factors"))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "RatingModel":
+        users, products = (read_table(spark, folder, f"{kind}_factors") for kind in (USER, PRODUCT))
+        return cls(users.unionByName(products))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the tables user_factors and product_factors."""
+
+        def write(kind: str) -> None:
+            write_table(self.table.where(F.col("id_kind") == kind), folder, f"{kind}_factors")
+
+        side_by_side(spark, partial(write, USER), partial(write, PRODUCT))
+
     def factors(self, kind: str) -> DataFrame:
         """``user_id`` or ``product_id``, with ``rating_count`` and ``factors``."""
         return _of_kind(self.table, kind, "rating_count", "factors")

@@ -15,7 +15,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SCORES_PER_STRIP = 1 << 17
 
 # The best scores of a row are looked for only in its best runs of this length.
-RUN_LENGTH = 64
+RUN_LENGTH = 256
 
 # Allowance for rounding wherever a bound decides that a cell need not be searched.
 SLACK = 1e-6
@@ -104,7 +104,7 @@ def _best_entries(left: np.ndarray, right: np.ndarray, barred_at: np.ndarray, co
     as_bytes = np.ascontiguousarray(right).view(f"V{right[0].nbytes}").ravel()
     _, first, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
     copies = np.flatnonzero(first[copy_of] != np.arange(width))
-    in_whole_runs = np.pad(right, [(0, -width % RUN_LENGTH), (0, 0)]).T
+    in_whole_runs = np.pad(right, [(0, -width % RUN_LENGTH), (0, 0)]).T.copy()
 
     found = []
     for strip in _strips(len(left), width):

@@ -1,4 +1,7 @@
-"""Jobs that predict ratings and recommend products."""
+"""Jobs that predict ratings and recommend products.
+
+Given a ``model`` folder, a job uses the factors saved there, or saves those that it learns.
+"""
 
 import logging
 
@@ -13,6 +16,7 @@ from starsift.operators.metrics import rmse
 from starsift.operators.recommender import PRODUCT, USER, RatingModel
 from starsift.operators.reviews import rated_by_users, split
 from starsift.sessions import side_by_side
+from starsift.sources.models import load_model, load_or_train, save_model
 from starsift.sources.scratch import materialize, output_folder
 from starsift.sources.tables import Tables, read_table, write_table
 
@@ -29,7 +33,7 @@ def recommend_products(spark: SparkSession, tables: Tables) -> DataFrame:
     quality, picks = side_by_side(
         spark,
         lambda: _quality(model, training, held_out).first(),
-        lambda: materialize(model.recommend(users=held_out), "recommendations"),
+        lambda: materialize(model.recommend(users=held_out), "picks"),
     )
     log.info(
         "Used %d ratings; learned factors of %d products; hold-out RMSE %s",
@@ -37,6 +41,8 @@ def recommend_products(spark: SparkSession, tables: Tables) -> DataFrame:
         quality.product_count,
         quality.rmse,
     )
+    if quality.scored_rows and quality.rmse >= quality.baseline_rmse:
+        log.warning("The model is no better than guessing the mean; ratings may be too sparse")
     listing = ["listing_id", "title", "price"]
     listings = read_table(spark, tables, "products").select("product_id", *listing)
     return (
@@ -47,12 +53,12 @@ def recommend_products(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def recommend_unseen_products(
-    spark: SparkSession, tables: Tables, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Train on all ratings and write every user's five best products among those not yet rated."""
     output = output_folder(spark, output, "recommend_unseen_products")
     ratings = _ratings(spark, tables)
-    picks = materialize(RatingModel.train(ratings).recommend(seen=ratings), "recommendations")
+    picks = materialize(_saved_or_learned(ratings, model).recommend(seen=ratings), "picks")
     listings = first_listings(read_table(spark, tables, "products"), "title", "price")
     described = balanced_join(picks, listings, "product_id", "left").select(
         *picks.columns, "title", "price"
@@ -73,21 +79,18 @@ def rating_model_quality(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def latent_factors(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Write the tables user_factors and product_factors, for scoring without training again."""
+    """Save the tables user_factors and product_factors in <output>/model, for scoring later."""
     output = output_folder(spark, output, "latent_factors")
     training, _ = split(_ratings(spark, tables))
-    factors = RatingModel.train(training).table
-    users, products = side_by_side(
-        spark,
-        lambda: write_table(factors.where(F.col("id_kind") == USER), output, "user_factors"),
-        lambda: write_table(factors.where(F.col("id_kind") == PRODUCT), output, "product_factors"),
-    )
-    return users.unionByName(products)
+    save_model(spark, RatingModel.train(training), f"{output}/model")
+    return load_model(spark, f"{output}/model", RatingModel.load).table
 
 
-def similar_products_by_taste(spark: SparkSession, tables: Tables) -> DataFrame:
+def similar_products_by_taste(
+    spark: SparkSession, tables: Tables, model: str | None = None
+) -> DataFrame:
     """List for every product the ten others that the same kinds of users like."""
-    return RatingModel.train(_ratings(spark, tables)).similar_products()
+    return _saved_or_learned(_ratings(spark, tables), model).similar_products()
 
 
 def index_ids(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -110,6 +113,11 @@ def _ratings(spark: SparkSession, tables: Tables) -> DataFrame:
     return rated_by_users(read_table(spark, tables, "reviews"))
 
 
+def _saved_or_learned(ratings: DataFrame, model: str | None) -> RatingModel:
+    spark = ratings.sparkSession
+    return load_or_train(spark, model, RatingModel.load, lambda: RatingModel.train(ratings))
+
+
 def _quality(model: RatingModel, training: DataFrame, held_out: DataFrame) -> DataFrame:
     trained, held_out_rows, id_counts = side_by_side(
         training.sparkSession,

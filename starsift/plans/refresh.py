@@ -29,7 +29,7 @@ from starsift.sources import dumps, files
 from starsift.sources.feeds import read_feed
 from starsift.sources.scratch import output_folder
 from starsift.sources.stop_words import word_lists
-from starsift.sources.tables import Tables, as_store, read_table, write_table
+from starsift.sources.tables import Tables, read_table, state_of, write_table
 
 log = logging.getLogger(__name__)
 
@@ -114,7 +114,7 @@ def full_analytics_refresh(
     loaded = _convert_and_load(progress, tables, review_dump, product_dump, fraction)
     listed = progress.ensure(
         "stop_words",
-        _state_of(spark, tables, "stop_words"),
+        state_of(spark, tables, "stop_words"),
         lambda: write_table(word_lists(spark, tables), store, "stop_words"),
     )
     texts = f"{loaded}+{listed}"
@@ -153,9 +153,10 @@ def _convert_and_load(
     spark, output = progress.spark, progress.output
 
     def convert(name: str, dump: str | None) -> str:
+        table = ingest.LINE_TABLES[name]
         return progress.ensure(
             f"convert_{name}",
-            _state_of(spark, tables, ingest.LINE_TABLES[name], dump),
+            files.fingerprint(spark, dump) if dump else state_of(spark, tables, table),
             lambda: ingest.convert_dump(spark, tables, name, output, dump),
         )
 
@@ -171,11 +172,3 @@ def _convert_and_load(
         spark, lambda: convert("reviews", review_dump), lambda: convert("products", product_dump)
     )
     return progress.ensure("load", "+".join([*tokens, str(fraction)]), load)
-
-
-def _state_of(spark: SparkSession, tables: Tables, table: str, dump: str | None = None) -> str:
-    """A value that changes with an input. A table behind a connector may always have changed."""
-    store = as_store(tables)
-    if store.table_option and not dump:
-        return uuid.uuid4().hex
-    return files.fingerprint(spark, dump or store.path(table))

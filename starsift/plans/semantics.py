@@ -1,4 +1,7 @@
-"""Jobs that learn word vectors from review text and search among vectors."""
+"""Jobs that learn word vectors from review text and search among vectors.
+
+Given a ``model`` folder, a job uses the word vectors saved there, or saves those that it learns.
+"""
 
 from collections.abc import Sequence
 
@@ -11,11 +14,10 @@ from starsift.operators import neighbours
 from starsift.operators.balance import spread
 from starsift.operators.embeddings import WordVectors
 from starsift.operators.reviews import passages
-from starsift.sources import files
 from starsift.sources.models import load_or_train, save_model
 from starsift.sources.scratch import materialize, output_folder, shared_folder
 from starsift.sources.stop_words import read_stop_words
-from starsift.sources.tables import Tables, as_store, read_table, write_table
+from starsift.sources.tables import Tables, read_table, state_of, write_table
 
 # The terms whose synonyms are looked up by default; one is the shop's own name.
 SEARCH_TERMS = tuple("battery screen price broken sound zorvamart quality expensive".split())
@@ -42,24 +44,22 @@ def synonym_search(
 
     Without a ``model`` folder, the model is kept for this application and these input files.
     """
-    vectors = load_or_train(
-        spark,
-        model or _default_model_folder(spark, tables),
-        WordVectors.load,
-        lambda: WordVectors.train(_sentences(spark, tables)),
-    )
+    vectors = _saved_or_learned(spark, tables, model or _default_model_folder(spark, tables))
     return vectors.synonyms(terms, NEIGHBOURS)
 
 
-def vocabulary_thesaurus(spark: SparkSession, tables: Tables) -> DataFrame:
+def vocabulary_thesaurus(
+    spark: SparkSession, tables: Tables, model: str | None = None
+) -> DataFrame:
     """Build a thesaurus for search: the ten closest words to every word of the vocabulary."""
-    return WordVectors.train(_sentences(spark, tables)).thesaurus(NEIGHBOURS)
+    return _saved_or_learned(spark, tables, model).thesaurus(NEIGHBOURS)
 
 
-def review_vectors(spark: SparkSession, tables: Tables) -> DataFrame:
+def review_vectors(spark: SparkSession, tables: Tables, model: str | None = None) -> DataFrame:
     """Represent every review by the mean of its word vectors, for search and clustering."""
     sentences = _sentences(spark, tables)
-    return WordVectors.train(sentences).embed(sentences, "review_id")
+    vectors = load_or_train(spark, model, WordVectors.load, lambda: WordVectors.train(sentences))
+    return vectors.embed(sentences, "review_id")
 
 
 def nearest_vectors(
@@ -95,9 +95,11 @@ def _sentences(spark: SparkSession, tables: Tables) -> DataFrame:
     return materialize(texts.select("review_id", words.alias("words")), "sentences")
 
 
+def _saved_or_learned(spark: SparkSession, tables: Tables, model: str | None) -> WordVectors:
+    return load_or_train(
+        spark, model, WordVectors.load, lambda: WordVectors.train(_sentences(spark, tables))
+    )
+
+
 def _default_model_folder(spark: SparkSession, tables: Tables) -> str:
-    store = as_store(tables)
-    if store.table_option:
-        return output_folder(spark, None, "synonym_search")
-    inputs = files.fingerprint(spark, store.path("reviews"), store.path("stop_words"))
-    return f"{shared_folder(spark)}/synonym_search-{inputs}"
+    return f"{shared_folder(spark)}/words-{state_of(spark, tables, 'reviews', 'stop_words')}"

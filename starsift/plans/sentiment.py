@@ -40,7 +40,7 @@ def sentiment_analysis(spark: SparkSession, tables: Tables, output: str | None =
     weights = classifier.word_weights(spark)
     quality, *_ = side_by_side(
         spark,
-        lambda: write_table(_quality(classifier, training, scored), output, "quality").first(),
+        lambda: write_table(_quality(classifier, scored), output, "quality").first(),
         lambda: write_table(strongest_words(weights), output, "sentiment_drivers"),
         lambda: write_table(brand_sentiment(scored, products), output, "brand_intelligence"),
     )
@@ -53,7 +53,7 @@ def sentiment_model_quality(spark: SparkSession, tables: Tables) -> DataFrame:
     training, held_out = _split_opinions(spark, tables)
     classifier = train_classifier(spark, tables, training)
     scored = materialize(_predictions(classifier, held_out), "predictions")
-    return _quality(classifier, training, scored)
+    return _quality(classifier, scored)
 
 
 def sentiment_drivers(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -126,19 +126,18 @@ def _predictions(classifier: SentimentClassifier, held_out: DataFrame) -> DataFr
     return scored.select("review_id", "product_id", "overall", label, "probability", "prediction")
 
 
-def _quality(classifier: SentimentClassifier, training: DataFrame, scored: DataFrame) -> DataFrame:
+def _quality(classifier: SentimentClassifier, scored: DataFrame) -> DataFrame:
     is_right = (F.col("label") == F.col("prediction")).cast("int")
     scores = scored.select(
         F.col("probability").alias("score"), *metrics.class_counts(F.col("label") == 1)
     )
-    area, train_rows, accuracy = side_by_side(
+    area, accuracy = side_by_side(
         scored.sparkSession,
         lambda: metrics.exact_auc(scores),
-        training.count,
         lambda: scored.agg(F.avg(is_right)).first()[0],
     )
     return area.select(
-        F.lit(train_rows).cast("bigint").alias("train_rows"),
+        F.lit(classifier.review_count).cast("bigint").alias("train_rows"),
         (F.col("positives") + F.col("negatives")).alias("test_rows"),
         F.col("positives").alias("test_positives"),
         F.lit(len(classifier.vocabulary)).alias("vocabulary_size"),

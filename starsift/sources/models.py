@@ -40,12 +40,15 @@ def load_model(spark: SparkSession, folder: str, load: Loader[Model]) -> Model:
 
 
 def load_or_train(
-    spark: SparkSession, folder: str, load: Loader[Model], train: Callable[[], Model]
+    spark: SparkSession, folder: str | None, load: Loader[Model], train: Callable[[], Model]
 ) -> Model:
     """The model in this folder, trained and saved first if there is none.
 
     A saved model that cannot be read raises an error rather than being silently replaced.
+    Without a folder, the model is only trained.
     """
+    if folder is None:
+        return train()
     if is_saved(spark, folder):
         log.info("Using the model saved in %s", folder)
     else:

@@ -34,6 +34,8 @@ STOP_WORDS = "word string, list_name string"
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
 
+FACTORS = "id_kind string, entity_id string, rating_count bigint, factors array<float>"
+
 BY_TABLE = {
     "review_lines": DUMP_LINES,
     "product_lines": DUMP_LINES,
@@ -45,4 +47,6 @@ BY_TABLE = {
     "users": USERS,
     "stop_words": STOP_WORDS,
     "embeddings": EMBEDDINGS,
+    "user_factors": FACTORS,
+    "product_factors": FACTORS,
 }

@@ -1,5 +1,6 @@
 """Named tables in a folder or behind a Spark connector."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -51,6 +52,14 @@ def has_table(spark: SparkSession, tables: Tables, name: str) -> bool:
     return files.exists(spark, store.path(name)) or _is_versioned(spark, store, name)
 
 
+def state_of(spark: SparkSession, tables: Tables, *names: str) -> str:
+    """A value that changes with these tables. Behind a connector they may always have changed."""
+    store = as_store(tables)
+    if store.table_option:
+        return uuid.uuid4().hex
+    return files.fingerprint(spark, *map(store.path, names), *map(store.versions_path, names))
+
+
 def read_table(
     spark: SparkSession, tables: Tables, name: str, schema: StructType | None = None
 ) -> DataFrame:

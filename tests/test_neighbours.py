@@ -1,3 +1,5 @@
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -37,15 +39,24 @@ def odd_vectors(count, dimensions, seed):
     return vectors
 
 
-@pytest.mark.parametrize("tile_size", [neighbours.TILE_SIZE, 150])
-def test_cosine_search_is_exact_in_one_tile_and_with_pruning(spark, tile_size):
+@pytest.fixture
+def pruning():
+    original = neighbours._Search.with_pruning
+    with mock.patch.object(neighbours._Search, "with_pruning", autospec=True) as spy:
+        spy.side_effect = original
+        yield spy
+
+
+@pytest.mark.parametrize("tile_size, prunes", [(1000, False), (200, False), (140, True)])
+def test_cosine_search_is_exact(spark, pruning, tile_size, prunes):
     vectors = odd_vectors(600, 6, seed=1)
     found = neighbours.nearest(table(spark, vectors), 5, tile_size=tile_size)
     assert_same_rows(found, nearest_by_brute_force(vectors, 5))
+    assert pruning.called == prunes
 
 
-@pytest.mark.parametrize("tile_size", [neighbours.TILE_SIZE, 100])
-def test_dot_product_search_is_exact_despite_barred_pairs(unbroadcast, tile_size):
+@pytest.mark.parametrize("tile_size, prunes", [(1000, False), (100, False), (80, True)])
+def test_dot_product_search_is_exact_despite_barred_pairs(unbroadcast, pruning, tile_size, prunes):
     queries, candidates = odd_vectors(250, 4, seed=2), odd_vectors(500, 4, seed=3)
     favourites = {(row[0], row[2]) for row in by_brute_force(queries[:100], candidates, 40)}
     barred = favourites | {(7, m) for m in range(498)} | {(8, m) for m in range(500)}
@@ -54,15 +65,17 @@ def test_dot_product_search_is_exact_despite_barred_pairs(unbroadcast, tile_size
         table(unbroadcast, queries), table(unbroadcast, candidates), 5, pairs, tile_size
     )
     assert_same_rows(found, by_brute_force(queries, candidates, 5, barred))
+    assert pruning.called == prunes
 
 
-def test_a_query_without_a_positive_product_reaches_the_innermost_shell(spark):
+def test_a_query_without_a_positive_product_reaches_the_innermost_shell(spark, pruning):
     chance = np.random.default_rng(4)
-    queries, candidates = -chance.random((60, 3)), chance.random((300, 3))
+    queries, candidates = -chance.random((160, 3)), chance.random((300, 3))
     found = neighbours.best_dot_products(
         table(spark, queries), table(spark, candidates), 3, tile_size=50
     )
     assert_same_rows(found, by_brute_force(queries, candidates, 3))
+    assert pruning.called
 
 
 def test_fewer_candidates_than_wanted(spark):

@@ -54,8 +54,13 @@ def listings(shop):
 
 
 @pytest.fixture(scope="module")
-def published(spark, shop):
-    return rows(recommendations.latent_factors(spark, shop))
+def output(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("factors"))
+
+
+@pytest.fixture(scope="module")
+def published(spark, shop, output):
+    return rows(recommendations.latent_factors(spark, shop, output))
 
 
 @pytest.fixture(scope="module")
@@ -124,6 +129,12 @@ def test_every_user_gets_their_best_five_unrated(spark, shop, ratings, listings)
     assert np.mean([np.mean(stars[row[2]]) for row in expected]) > np.mean([r[3] for r in ratings])
 
 
+def test_saved_factors_recommend_without_training(spark, empty_shop, published, output):
+    factors = factors_of(published)
+    found = recommendations.recommend_unseen_products(spark, empty_shop, model=f"{output}/model")
+    assert_same_rows(found.drop("title", "price"), list(best_five(factors, factors["user"])))
+
+
 def test_similar_products_have_the_closest_factors(spark, shop, ratings):
     found = sorted(rows(recommendations.similar_products_by_taste(spark, shop)))
     products, counts, factors, _, _ = zip(*found)
