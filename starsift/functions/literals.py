@@ -12,7 +12,7 @@ import string
 import sys
 import warnings
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -86,15 +86,15 @@ def respell(line: str) -> tuple[str | None, str | None]:
         return None, MALFORMED
 
 
-def _respell_batch(lines: pd.Series) -> pd.DataFrame:
+def _respell_batch(lines: pa.Array) -> pa.Array:
     with warnings.catch_warnings(action="ignore", category=SyntaxWarning):
-        results = [(None, None) if line is None else respell(line) for line in lines]
-    return pd.DataFrame(results, columns=["record", "reason"])
+        results = [(None, None) if line is None else respell(line) for line in lines.to_pylist()]
+    return pa.array(results, pa.struct({"record": pa.string(), "reason": pa.string()}))
 
 
 def respelled(line: Column) -> Column:
     """``respell`` as a struct of ``record`` and ``reason``, both null for a null line."""
-    udf = F.pandas_udf(_respell_batch, "record string, reason string")
+    udf = F.arrow_udf(_respell_batch, "record string, reason string")
     # Otherwise the optimiser copies the call into every filter on its result.
     return udf.asNondeterministic()(line)
 

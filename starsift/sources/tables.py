@@ -93,4 +93,4 @@ def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def _is_versioned(spark: SparkSession, store: Store, name: str) -> bool:
-    return not store.table_option and bool(Snapshots(spark, store.versions_path(name)).versions())
+    return not store.table_option and bool(Snapshots(spark, store.versions_path(name)).versions)

@@ -15,26 +15,26 @@ from starsift.sources import files
 
 
 class Snapshots:
-    """A table that is replaced as a whole. A stopped write leaves the version before in force."""
+    """A table that is replaced as a whole. A stopped write leaves the version before in force.
+
+    The folder is listed once, on opening, so it must have no other writer meanwhile.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str | None = None):
         self.spark = spark
         self.folder = folder
         self.schema = schema
-
-    def versions(self) -> list[int]:
-        """The finished versions, oldest first."""
-        markers = files.matching(self.spark, f"{self.folder}/version=*/_SUCCESS")
-        return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker).group(1)) for marker in markers)
+        markers = files.matching(spark, f"{folder}/version=*/_SUCCESS")
+        self.versions = {int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers}
 
     def path(self, version: int) -> str:
         return f"{self.folder}/version={version}"
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest below ``before``. Empty if only the schema is known."""
-        versions = [version for version in self.versions() if before is None or version < before]
+        versions = [version for version in self.versions if before is None or version < before]
         if versions:
-            return self.spark.read.load(self.path(versions[-1]), "parquet", self.schema)
+            return self.spark.read.load(self.path(max(versions)), "parquet", self.schema)
         if self.schema is None:
             raise FileNotFoundError(f"{self.folder} holds no finished version")
         return self.spark.createDataFrame([], self.schema).limit(0)
@@ -44,14 +44,14 @@ class Snapshots:
 
         The rows are computed even then, because a replayed micro-batch must update its state.
         """
-        finished = self.versions()
         if version is None:
-            version = max(finished, default=-1) + 1
-        if version in finished:
+            version = max(self.versions, default=-1) + 1
+        if version in self.versions:
             rows.write.save(format="noop", mode="append")
         else:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(self.path(version), mode="overwrite")
+            self.versions.add(version)
         return self.spark.read.schema(rows.schema).parquet(self.path(version))
 
 
@@ -99,5 +99,5 @@ class KeyedTable:
         return unchanged.unionByName(changes.select(*self.schema.names))
 
     def _pending(self) -> list[int]:
-        folded = max(self._snapshots.versions(), default=-1)
-        return [version for version in self._changes.versions() if version > folded]
+        folded = max(self._snapshots.versions, default=-1)
+        return sorted(version for version in self._changes.versions if version > folded)

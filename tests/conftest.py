@@ -6,12 +6,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starsift.cli import SESSION_SETTINGS
+from starsift.jobs import JOBS
 
 pytest.register_assert_rewrite("tests.support")
 
-# On small tables the JVM's optimising compiler costs more time than it saves.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +21,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.driver.memory", "6g")
         .config("spark.buffer.pageSize", "1m")
-        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
@@ -63,6 +60,20 @@ def empty_shop(tmp_path_factory):
     return support.write_tables(tmp_path_factory.mktemp("empty-shop"))
 
 
+@pytest.fixture(scope="session")
+def sample_results(spark, shop):
+    """What the named jobs return on the sample tables. They run together, and each only once."""
+    results = {}
+
+    def of(*jobs):
+        new = [job for job in jobs if job not in results]
+        with ThreadPoolExecutor() as pool:
+            results.update(zip(new, pool.map(lambda job: JOBS[job](spark, shop).toArrow(), new)))
+        return results
+
+    return of
+
+
 @pytest.fixture(scope="module")
 def workers():
     pool = ThreadPoolExecutor(4)

@@ -1,10 +1,12 @@
 import csv
+import itertools
 import math
 
 from pyspark.sql import functions as F
 
 from starsift.operators import kpis
 from starsift.plans import dashboard
+from starsift.sources.feeds import write_feed
 from tests.support import assert_matches_sql, frame, records, rows, sql, write_tables
 
 EXACT_REACH = """
@@ -30,6 +32,14 @@ def test_each_feed_is_one_ordered_csv_file_that_a_rerun_replaces(spark, shop, od
         assert written == sorted((row["place"], row["subject"] or "") for row in report)
 
 
+def test_any_subject_survives_a_feed(spark, tmp_path):
+    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "null", "😀"]
+    subjects = [None, *sorted(set(map("".join, itertools.product(pieces, repeat=3))))]
+    given = [(place, subject, 0.5) for place, subject in enumerate(subjects)]
+    report = frame(spark, given, "place int, subject string, measure double")
+    assert rows(write_feed(report, str(tmp_path))) == given
+
+
 def test_repeated_listings_multiply_sales_and_halves_round_up(spark, tmp_path):
     tables = write_tables(
         tmp_path,

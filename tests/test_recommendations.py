@@ -32,6 +32,16 @@ def best_five(factors, users, seen=()):
             yield user, place, products[index], float(np.clip(scores[index], 1, 5))
 
 
+@pytest.fixture(scope="module")
+def results(sample_results):
+    return sample_results(
+        "rating_model_quality",
+        "recommend_products",
+        "recommend_unseen_products",
+        "similar_products_by_taste",
+    )
+
+
 @pytest.fixture(scope="module")
 def ratings(shop):
     usable = "user_id IS NOT NULL AND product_id IS NOT NULL AND isfinite(overall)"
@@ -84,7 +94,7 @@ def test_predictions_are_dot_products_on_any_partitioning(unbroadcast, shop, pre
     assert_same_rows(recommendations.rating_predictions(unbroadcast, shop), predictions, 1e-4)
 
 
-def test_the_model_beats_the_mean_on_held_out_ratings(spark, shop, ratings, training, predictions):
+def test_the_model_beats_the_mean_on_held_out_ratings(results, ratings, training, predictions):
     mean = np.mean([row[3] for row in training])
     error = rmse([stars - predicted for *_, stars, predicted in predictions])
     baseline = rmse([stars - mean for *_, stars, _ in predictions])
@@ -98,10 +108,10 @@ def test_the_model_beats_the_mean_on_held_out_ratings(spark, shop, ratings, trai
         error,
         baseline,
     )
-    assert_same_rows(recommendations.rating_model_quality(spark, shop), [expected], 1e-6)
+    assert_same_rows(results["rating_model_quality"], [expected], 1e-6)
 
 
-def test_hold_out_users_get_their_best_five_in_order(spark, shop, published, ratings, listings):
+def test_hold_out_users_get_their_best_five_in_order(results, published, ratings, listings):
     factors = factors_of(published)
     users = {row[1] for row in ratings if is_held_out(row[0])} & factors["user"].keys()
     expected = [
@@ -109,19 +119,19 @@ def test_hold_out_users_get_their_best_five_in_order(spark, shop, published, rat
         for user, place, product, rating in best_five(factors, sorted(users))
         for listing in listings[product]
     ]
-    found = rows(recommendations.recommend_products(spark, shop))
+    found = rows(results["recommend_products"])
     assert [row[:4] for row in found] == [row[:4] for row in expected]
     assert_same_rows(found, expected)
 
 
-def test_every_user_gets_their_best_five_unrated(spark, shop, ratings, listings):
+def test_every_user_gets_their_best_five_unrated(spark, results, ratings, listings):
     factors = factors_of(rows(RatingModel.train(frame(spark, ratings, RATINGS)).table))
     seen = {row[1:3] for row in ratings}
     expected = [
         (*pick, *(listings[pick[2]][0][1:] if listings[pick[2]] else (None, None)))
         for pick in best_five(factors, factors["user"], seen)
     ]
-    assert_same_rows(recommendations.recommend_unseen_products(spark, shop), expected, 1e-4)
+    assert_same_rows(results["recommend_unseen_products"], expected, 1e-4)
 
     stars = defaultdict(list)
     for *_, product, rating in ratings:
@@ -135,8 +145,8 @@ def test_saved_factors_recommend_without_training(spark, empty_shop, published,
     assert_same_rows(found.drop("title", "price"), list(best_five(factors, factors["user"])))
 
 
-def test_similar_products_have_the_closest_factors(spark, shop, ratings):
-    found = sorted(rows(recommendations.similar_products_by_taste(spark, shop)))
+def test_similar_products_have_the_closest_factors(results, ratings):
+    found = sorted(rows(results["similar_products_by_taste"]))
     products, counts, factors, _, _ = zip(*found)
     assert dict(zip(products, counts)) == Counter(row[2] for row in ratings)
     unit = factors / np.linalg.norm(factors, axis=1, keepdims=True)

@@ -10,6 +10,11 @@ from starsift.sources.models import load_model, load_or_train
 from tests.support import assert_same_rows, frame, rows, sql, stop_words
 
 
+@pytest.fixture(scope="module")
+def results(sample_results):
+    return sample_results("vocabulary_thesaurus", "review_vectors")
+
+
 @pytest.fixture(scope="module")
 def sentences(shop):
     english = stop_words(shop, "english")
@@ -53,8 +58,8 @@ def test_words_used_alike_lie_close(closest_words):
     assert alike.items() <= {(term, word) for term, _, word, _ in closest_words}
 
 
-def test_the_thesaurus_is_exact(spark, shop, closest_words):
-    assert_same_rows(semantics.vocabulary_thesaurus(spark, shop), closest_words)
+def test_the_thesaurus_is_exact(results, closest_words):
+    assert_same_rows(results["vocabulary_thesaurus"], closest_words)
 
 
 def test_a_search_uses_the_saved_model_and_warns(spark, empty_shop, output, closest_words, caplog):
@@ -64,9 +69,9 @@ def test_a_search_uses_the_saved_model_and_warns(spark, empty_shop, output, clos
     assert "'qwertz' is not in the vocabulary" in caplog.text
 
 
-def test_a_review_is_the_mean_of_its_words(spark, shop, learned, sentences):
+def test_a_review_is_the_mean_of_its_words(results, learned, sentences):
     vectors = {word: vector for word, _, vector in learned}
-    found = rows(semantics.review_vectors(spark, shop))
+    found = rows(results["review_vectors"])
     assert sorted(row[0] for row in found) == sorted(sentences)
     for review_id, word_count, known_count, embedding in found:
         known = [vectors[word] for word in sentences[review_id] if word in vectors]

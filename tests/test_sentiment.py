@@ -45,6 +45,11 @@ def words_of(review):
     return set(re.findall("[a-z]+", review["review_text"].lower()))
 
 
+@pytest.fixture(scope="module")
+def results(sample_results):
+    return sample_results("sentiment_model_quality", "sentiment_drivers", "brand_intelligence")
+
+
 @pytest.fixture(scope="module")
 def analysis(spark, shop, tmp_path_factory):
     output = tmp_path_factory.mktemp("sentiment")
@@ -71,7 +76,7 @@ def test_every_held_out_review_is_scored_and_scored_well(analysis, training_and_
     assert 0.8 <= auc_of_all_pairs([(row["probability"], row["label"]) for row in scored]) <= 0.97
 
 
-def test_quality_figures(spark, shop, analysis, training_and_hold_out):
+def test_quality_figures(results, shop, analysis, training_and_hold_out):
     (scored, output), (training, _) = analysis, training_and_hold_out
     ignored = stop_words(shop, "english", "sentiment")
     holders = Counter(word for review in training for word in words_of(review) - ignored)
@@ -87,12 +92,12 @@ def test_quality_figures(spark, shop, analysis, training_and_hold_out):
     )
     assert accuracy > max(positives, len(scored) - positives) / len(scored)
     assert_same_rows(sql(output, "FROM quality"), [expected])
-    assert_same_rows(sentiment.sentiment_model_quality(spark, shop), [expected], 1e-5)
+    assert_same_rows(results["sentiment_model_quality"], [expected], 1e-5)
 
 
-def test_the_strongest_words_lean_their_way(spark, shop, analysis, training_and_hold_out):
+def test_the_strongest_words_lean_their_way(results, analysis, training_and_hold_out):
     training, _ = training_and_hold_out
-    strongest = rows(sentiment.sentiment_drivers(spark, shop))
+    strongest = rows(results["sentiment_drivers"])
     assert_same_rows(sql(analysis[1], "FROM sentiment_drivers"), strongest, 1e-6)
     usual = np.mean([review["overall"] > 3 for review in training])
     for direction, sign in {"positive": 1, "negative": -1}.items():
@@ -103,7 +108,7 @@ def test_the_strongest_words_lean_their_way(spark, shop, analysis, training_and_
         assert sum(sign * (share - usual) > 0 for share in shares) >= 8
 
 
-def test_brand_and_product_reports_follow_from_the_predictions(spark, shop, analysis):
+def test_brand_and_product_reports_follow_from_the_predictions(spark, shop, results, analysis):
     output = analysis[1]
     brands = f"""
         SELECT row_number() OVER (ORDER BY rating DESC, brand) AS place, *
@@ -116,7 +121,7 @@ def test_brand_and_product_reports_follow_from_the_predictions(spark, shop, anal
         QUALIFY place <= 5
     """
     assert_same_rows(sql(output, "FROM brand_intelligence"), sql(shop, brands))
-    assert_same_rows(sentiment.brand_intelligence(spark, shop), sql(shop, brands))
+    assert_same_rows(results["brand_intelligence"], sql(shop, brands))
     assert_same_rows(sql(output, "FROM product_deep_dive"), text.product_deep_dive(spark, shop))
 
 
