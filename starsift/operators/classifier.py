@@ -5,7 +5,6 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
@@ -22,6 +21,7 @@ from starsift.operators.catalogue import has_brand
 from starsift.operators.kpis import FEW_BRAND_REVIEWS
 from starsift.operators.ranking import top
 from starsift.sources import files
+from starsift.sources.scratch import materialize
 
 ITERATIONS = 10
 L2_PENALTY = 0.01
@@ -64,16 +64,13 @@ class SentimentClassifier:
         words, idf = [term.word for term in known], [term.idf for term in known]
 
         # The learner reads its input twice, and splitting the texts is the dearest part of that.
-        examples = _weighed(documents, words, idf).select("label", "features")
-        examples.persist(StorageLevel.DISK_ONLY)
-        try:
-            review_count = examples.count()
-            if not review_count:
-                return cls([], [], [], 0.0, 0)
-            learner = LogisticRegression(family="binomial", maxIter=iterations, regParam=l2_penalty)
-            fitted = learner.fit(examples)
-        finally:
-            examples.unpersist()
+        weighed = _weighed(documents, words, idf).select("label", "features")
+        examples = materialize(weighed, "examples")
+        review_count = examples.count()
+        if not review_count:
+            return cls([], [], [], 0.0, 0)
+        learner = LogisticRegression(family="binomial", maxIter=iterations, regParam=l2_penalty)
+        fitted = learner.fit(examples)
         weights = fitted.coefficients.toArray()[: len(words)].tolist()
         return cls(words, idf, weights, fitted.intercept, review_count)
 

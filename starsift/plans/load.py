@@ -12,7 +12,14 @@ from starsift.operators.balance import spread
 from starsift.sessions import side_by_side
 from starsift.sources import schemas
 from starsift.sources.scratch import materialize, output_folder
-from starsift.sources.tables import Tables, as_store, read_table, write_table
+from starsift.sources.tables import (
+    Tables,
+    as_store,
+    read_table,
+    separate_store,
+    users_table,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -55,10 +62,11 @@ def store_star_schema(
 
 
 def star_schema_summary(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Give control totals of the three loaded tables: rows, distinct ids, votes and prices."""
+    """Give control totals of the three stored tables: rows, distinct ids, votes and prices."""
 
     def totals(name: str, users: Column, products: Column, total: Column) -> DataFrame:
-        return read_table(spark, tables, name).agg(
+        stored_as = users_table(spark, tables) if name == "users" else name
+        return read_table(spark, tables, stored_as).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             users.cast("bigint").alias("user_count"),
@@ -117,20 +125,20 @@ def sample_reviews(
     Raw reviews have no key and may be exact copies, so a row is drawn by its place in its Parquet
     file. Other formats offer no such place; there the draw repeats only if the splits do.
     """
-    output = output_folder(spark, output, "sample_reviews")
+    extract = separate_store(spark, output_folder(spark, output, "sample_reviews"), tables)
     delivery = read_table(spark, tables, "raw_reviews")
     if as_store(tables).format == "parquet":
         place = F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
         drawn = delivery.where(sampling.is_drawn(place, fraction, seed))
     else:
         drawn = delivery.sample(fraction, seed)
-    sample = write_table(drawn, output, "raw_reviews")
+    sample = write_table(drawn, extract, "raw_reviews")
     catalogue = read_table(spark, tables, "raw_products")
     reviewed = cleaning.reviewed_only(catalogue, sample.select("asin"))
     side_by_side(
         spark,
-        lambda: write_table(cleaning.user_names(sample).distinct(), output, "reviewers"),
-        lambda: write_table(reviewed, output, "raw_products"),
+        lambda: write_table(cleaning.user_names(sample).distinct(), extract, "reviewers"),
+        lambda: write_table(reviewed, extract, "raw_products"),
     )
     return sample.select("reviewer_id", "asin", "overall", "unix_review_time", "review_text")
 

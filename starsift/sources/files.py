@@ -21,6 +21,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def are_same(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two spellings name the same location."""
+    resolved = (resolve(spark, location) for location in (one, other))
+    return len({file_system.makeQualified(path).toString() for file_system, path in resolved}) == 1
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
     file_system, path = resolve(spark, pattern)

@@ -71,8 +71,16 @@ def read_table(
 
 
 def users_table(spark: SparkSession, tables: Tables) -> str:
-    """The table of user names: reviewers where there is one, else users, which the load writes."""
-    return "reviewers" if has_table(spark, tables, "reviewers") else "users"
+    """The table of user names: users, as the load calls it, or else reviewers."""
+    return "users" if has_table(spark, tables, "users") else "reviewers"
+
+
+def separate_store(spark: SparkSession, folder: str, inputs: Tables) -> Store:
+    """A place for results that bear the names of input tables, and so must not lie among those."""
+    source = as_store(inputs)
+    if not source.table_option and files.are_same(spark, folder, source.location):
+        raise ValueError(f"Writing to {folder} would change the job's own input tables")
+    return Store(folder)
 
 
 def write_table(rows: DataFrame, tables: Tables, name: str) -> DataFrame:

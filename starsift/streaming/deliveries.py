@@ -7,7 +7,7 @@ from starsift.functions.records import as_string, field
 from starsift.operators import cleaning, conversion, merging
 from starsift.sources import dumps
 from starsift.sources.scratch import output_folder
-from starsift.sources.tables import Store, Tables, read_table
+from starsift.sources.tables import Tables, read_table, separate_store
 from starsift.streaming.runner import Pace, appending, arriving, keep_current, run
 
 
@@ -34,7 +34,7 @@ def stream_clean_reviews(
     spark: SparkSession, tables: Tables, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append arriving reviews, cleaned, to the table reviews, and new names to the table users."""
-    store = Store(output_folder(spark, output, "stream_clean_reviews"))
+    store = separate_store(spark, output_folder(spark, output, "stream_clean_reviews"), tables)
     facts = cleaning.review_facts(arriving(spark, tables, "raw_reviews", pace, share_out=True))
     names = cleaning.user_names(arriving(spark, tables, "raw_reviews", pace))
     run(
@@ -53,7 +53,7 @@ def stream_dedupe_reviews(
     spark: SparkSession, tables: Tables, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each review to the table raw_reviews once, however much later it comes again."""
-    store = Store(output_folder(spark, output, "stream_dedupe_reviews"))
+    store = separate_store(spark, output_folder(spark, output, "stream_dedupe_reviews"), tables)
     identified = arriving(spark, tables, "raw_reviews", pace).where(merging.has_review_key())
     new = first_arrivals(identified, merging.RAW_REVIEW_KEY)
     run(spark, store.location, pace, raw_reviews=appending(new, store.path("raw_reviews")))

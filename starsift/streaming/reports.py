@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.functions import stars
 from starsift.operators import cleaning, kpis
@@ -10,7 +11,7 @@ from starsift.operators.reviews import rated
 from starsift.plans.sentiment import score_delivery, train_classifier
 from starsift.sources.models import load_or_train
 from starsift.sources.scratch import output_folder
-from starsift.sources.tables import Tables, read_table
+from starsift.sources.tables import Store, Tables, read_table
 from starsift.sources.versions import Snapshots
 from starsift.streaming.runner import Pace, arriving, keep_current, run
 
@@ -27,8 +28,8 @@ def stream_category_issues(
     reviews = _arriving_reviews(spark, tables, pace).select("product_id", "overall")
     no_category = F.lit(None).cast("string").alias("main_cat")
     layout = reviews.groupBy(no_category).agg(*stars.tally())
-    tallies = Snapshots(spark, f"{output}/tallies", kpis.category_tallies(layout).schema)
-    reports = Snapshots(spark, f"{output}/category_issues", _category_report(layout).schema)
+    tallies = _table(spark, output, "category_tallies", kpis.category_tallies(layout).schema)
+    reports = _table(spark, output, "category_issues", _category_report(layout).schema)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         sales = kpis.listing_sales(batch, read_table(spark, tables, "products"))
@@ -50,7 +51,7 @@ def stream_top_users(
     """
     output = output_folder(spark, output, "stream_top_users")
     totals = kpis.user_totals(_arriving_reviews(spark, tables, pace))
-    boards = Snapshots(spark, f"{output}/top_users", kpis.top_users(totals).schema)
+    boards = _table(spark, output, "top_users", kpis.top_users(totals).schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         boards.publish(kpis.top_users(batch), batch_id)
@@ -98,6 +99,11 @@ def stream_product_sentiment(
     return keep_current(products, ["product_id"], output, "product_sentiment", pace)
 
 
+def _table(spark: SparkSession, output: str, name: str, schema: StructType) -> Snapshots:
+    """A table with one version per batch, of which ``read_table`` gives the newest."""
+    return Snapshots(spark, Store(output).versions_path(name), schema)
+
+
 def _arriving_reviews(spark: SparkSession, tables: Tables, pace: Pace) -> DataFrame:
     return cleaning.review_facts(arriving(spark, tables, "raw_reviews", pace))
 

@@ -12,6 +12,7 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from starsift.jobs import JOBS
 from starsift.plans import dashboard, load
 from starsift.sources.tables import Store, read_table
 from tests.support import assert_same_rows, rows, sql, stored, write_tables
@@ -114,3 +115,11 @@ def test_a_sample_draws_copies_one_by_one_and_repeats_with_its_seed(spark, tmp_p
 
     assert Counter(row[1] for row in rows(load.sample_reviews(spark, tables))) == sample
     assert Counter(row[1] for row in rows(load.sample_reviews(spark, tables, seed=1))) != sample
+
+
+@pytest.mark.parametrize("job", ["sample_reviews", "stream_clean_reviews", "stream_dedupe_reviews"])
+def test_no_job_writes_over_its_own_input(spark, tmp_path, job):
+    tables = write_tables(tmp_path, raw_reviews=[{"asin": "kept"}])
+    with pytest.raises(ValueError, match="own input"):
+        JOBS[job](spark, tables, f"file://{tables}/")
+    assert len(stored(tables, "raw_reviews")) == 1
