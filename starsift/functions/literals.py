@@ -62,6 +62,8 @@ def _read_python(text: str) -> object:
         raise ValueError("Text follows the literal")
     if isinstance(node, ast.Tuple) and not text.startswith("("):
         raise ValueError("Several literals on one line")
+    if isinstance(node, ast.Call | ast.BinOp):
+        raise ValueError("An expression, although Python would take set() or 1+2j for a literal")
     try:
         return ast.literal_eval(node)
     except ValueError:

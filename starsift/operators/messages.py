@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from starsift.operators.balance import HotKeys
 from starsift.sessions import Settings, estimated_bytes, with_settings
 
-# A task gets this many stored bytes of links: the fewer while cores are idle, and never more.
+# Links are shared out among all cores, within these bounds on the stored bytes per task.
 MIN_BYTES_PER_TASK = 256 << 10
 MAX_BYTES_PER_TASK = 64 << 20
 

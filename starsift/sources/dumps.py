@@ -58,7 +58,8 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 def output_lines(converted: DataFrame) -> DataFrame:
     """The text to write for each converted line, and the ``part`` to write it to."""
     is_good = F.col("reason").isNull()
-    record = F.concat(F.lit('{"line_no":'), "line_no", F.lit(',"record":'), "record", F.lit("}"))
+    line_no = F.coalesce(F.col("line_no").cast("string"), F.lit("null"))
+    record = F.concat(F.lit('{"line_no":'), line_no, F.lit(',"record":'), "record", F.lit("}"))
     rejection = F.to_json(F.struct("line_no", "reason", "line_text"))
     return converted.select(
         F.when(is_good, record).otherwise(rejection).alias("value"),

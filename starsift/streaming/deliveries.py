@@ -8,18 +8,28 @@ from starsift.operators import cleaning, conversion, merging
 from starsift.sources import dumps
 from starsift.sources.scratch import output_folder
 from starsift.sources.tables import Tables, read_table, separate_store
-from starsift.streaming.runner import Pace, appending, arriving, keep_current, run
+from starsift.streaming.runner import Pace, appending, arriving, arriving_text, keep_current, run
 
 
 def stream_dump_ingest(
-    spark: SparkSession, tables: Tables, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    dump: str | None = None,
 ) -> DataFrame:
-    """Convert arriving review dump lines; one commit covers the good records and the quarantine."""
+    """Convert arriving review dump lines; one commit covers the good records and the quarantine.
+
+    Lines come from the table review_lines or, unnumbered, from the text files in the folder dump.
+    """
     output = output_folder(spark, output, "stream_dump_ingest")
-    dump = arriving(spark, tables, "review_lines", pace, share_out=True)
-    lines = dumps.output_lines(conversion.convert(dump))
+    if dump:
+        lines = arriving_text(spark, dump, pace)
+    else:
+        lines = arriving(spark, tables, "review_lines", pace, share_out=True)
+    converted = dumps.output_lines(conversion.convert(lines))
     folder = dumps.converted_folder(output, "reviews")
-    run(spark, output, pace, converted=appending(lines, folder, "text").partitionBy("part"))
+    run(spark, output, pace, converted=appending(converted, folder, "text").partitionBy("part"))
     record = F.col("record")
     return dumps.read_converted(spark, folder).select(
         "line_no",

@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.operators.balance import spread
-from starsift.sessions import unless_set
+from starsift.sessions import parallelism, unless_set
 from starsift.sources import files, schemas
 from starsift.sources.tables import Tables, as_store, read_table
 from starsift.sources.versions import KeyedTable
@@ -34,6 +35,11 @@ class Pace:
     files_per_batch: int | None = None
     interval: str | None = None
 
+    def reader_options(self) -> dict[str, int]:
+        if self.files_per_batch:
+            return {"maxFilesPerTrigger": self.files_per_batch}
+        return {"maxBytesPerTrigger": self.bytes_per_batch}
+
 
 def arriving(
     spark: SparkSession, tables: Tables, name: str, pace: Pace, share_out: bool = False
@@ -49,15 +55,21 @@ def arriving(
         # The file source wants a folder or a pattern; this pattern matches just the one file.
         folder, _, file = location.rpartition("/")
         location = f"{folder}/{{{file}}}"
-    if pace.files_per_batch:
-        limit = {"maxFilesPerTrigger": pace.files_per_batch}
-    else:
-        limit = {"maxBytesPerTrigger": pace.bytes_per_batch}
-    reader = spark.readStream.options(**store.options, **limit)
+    reader = spark.readStream.options(**store.options, **pace.reader_options())
     rows = reader.load(location, store.format, schemas.BY_TABLE[name])
     return spread(rows, like=read_table(spark, store, name)) if share_out else rows
 
 
+def arriving_text(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
+    """The lines of a folder's plain or gzip text files, present and future, without ``line_no``.
+
+    One task has to unpack each gzip file, so the lines are then shared out among all.
+    """
+    text = spark.readStream.options(**pace.reader_options()).text(folder)
+    lines = text.select(F.lit(None).cast("bigint"), "value").toDF("line_no", "line_text")
+    return lines.repartition(parallelism(spark))
+
+
 def appending(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataStreamWriter:
     """Spark's file sink, whose log hides the files of a batch until all of them are written."""
     return rows.writeStream.format(file_format).option("path", folder)

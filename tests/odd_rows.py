@@ -60,6 +60,8 @@ BAD_LINES = {
     '{"overall": NaN}': "malformed",
     '{"overall": 2 + 3}': "malformed",
     '{"asin": str(1)}': "malformed",
+    "set()": "malformed",
+    "1 + 2j": "malformed",
     "<html>502</html>": "malformed",
     "[" * 5000: "malformed",
 }

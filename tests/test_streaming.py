@@ -1,5 +1,6 @@
 """Streaming jobs end in the same tables whatever the batches, the order of arrival or the stops."""
 
+import gzip
 from collections import defaultdict
 from pathlib import Path
 
@@ -112,6 +113,16 @@ def test_every_line_ends_in_exactly_one_output(spark, shop, tmp_path):
     assert_same_rows(arrivals.in_two_runs(deliveries.stream_dump_ingest), expected)
 
 
+def test_gzip_dumps_are_picked_up_as_they_arrive(spark, tmp_path):
+    dump = tmp_path / "dump"
+    dump.mkdir()
+    # The second line is cut off for the test.
+    for name, text in {"monday": '{"asin": "A"}\n{"asi', "tuesday": "{'asin': 'B'}"}.items():
+        (dump / f"{name}.gz").write_bytes(gzip.compress(text.encode()))
+        found = deliveries.stream_dump_ingest(spark, "", str(tmp_path / "out"), dump=str(dump))
+    assert_same_rows(found.select("is_good", "asin"), [(True, "A"), (False, None), (True, "B")])
+
+
 def test_product_sentiment_keeps_its_first_model(unbroadcast, shop, tmp_path, monkeypatch):
     arrivals = Arrivals(unbroadcast, tmp_path, shop, "raw_reviews", "reviews", "stop_words")
     arrivals.run(reports.stream_product_sentiment)
