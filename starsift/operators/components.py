@@ -1,41 +1,36 @@
 """Connected components by repeated contraction.
 
 In each pass every vertex merges into the member of its neighbourhood that comes first in a fresh
-random order. That shrinks any component, even a long chain, by a constant factor in expectation, so
-passes are logarithmic in number and ever cheaper. See Bögeholz, Brand and Todor, "In-database
-connected component analysis" (2020), and Łącki, Mirrokni and Włodarczyk, "Connected components at
-scale via local contractions" (2018).
+random order, and from there into that member's own choice. That shrinks any component, even a long
+chain, by a constant factor in expectation, so passes are logarithmic in number and ever cheaper.
+See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020), and Łącki,
+Mirrokni and Włodarczyk, "Connected components at scale via local contractions" (2018).
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.balance import balanced_join
-from starsift.operators.graph import Graph
 from starsift.sources.scratch import LoopState, materialize
 
-# Once contraction has left no more links than this, one task settles them in about a second.
-MAX_LINKS_TO_SETTLE = 1_000_000
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """For each ``id`` at either end of a link, the smallest id and the size of its component.
 
-def connected_components(graph: Graph, max_links_to_settle: int = MAX_LINKS_TO_SETTLE) -> DataFrame:
-    """For each ``id``, the smallest id and the size of its component, with direction ignored."""
-    spark = graph.links.sparkSession
-    links = graph.links.select("source", "target")
+    ``links`` is a stored table of ``source`` and ``target``; their direction is ignored.
+    """
+    spark = links.sparkSession
+    links = links.select("source", "target")
     remaining = LoopState(spark, "contracted-links")
     merges = []
-    while not merges or links.count() > max_links_to_settle:
+    while not merges or not links.isEmpty():
         merges.append(materialize(_choose_leaders(links, seed=len(merges)), "leaders"))
         links = remaining.advance(_contract(links, merges[-1]))
 
-    leaders = materialize(_settle(links), "settled")
+    leaders = merges.pop()
     unfolded = LoopState(spark, "components")
     for earlier in reversed(merges):
-        followed = balanced_join(earlier, leaders.toDF("leader", "successor"), "leader", "left")
-        leader = F.coalesce("successor", "leader").alias("leader")
-        leaders = unfolded.advance(followed.select("id", leader))
+        leaders = unfolded.advance(_follow(earlier, leaders))
 
     components = leaders.groupBy("leader").agg(
         F.min("id").alias("component_id"), F.count("*").alias("component_size")
@@ -50,7 +45,14 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
         for end in ends
     ]
     offers = links.select(F.explode(F.array(*ends)).alias("id"), F.least(*in_order).alias("first"))
-    return offers.groupBy("id").agg(F.min("first")["id"].alias("leader"))
+    chosen = offers.groupBy("id").agg(F.min("first")["id"].alias("leader"))
+    return _follow(chosen, chosen, like=links.select(F.least(*in_order)["id"].alias("leader")))
+
+
+def _follow(leaders: DataFrame, successors: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Replace each leader by its own leader in ``successors``, where it has one."""
+    followed = balanced_join(leaders, successors.toDF("leader", "next"), "leader", "left", like)
+    return followed.select("id", F.coalesce("next", "leader").alias("leader"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -63,24 +65,3 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     ends = ("source_leader", "target_leader")
     ordered = contracted.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
     return ordered.where(is_between).distinct()
-
-
-def _settle(links: DataFrame) -> DataFrame:
-    """A common leader for the vertices of each component, of a graph known to be small."""
-
-    def settle(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        codes, ids = pd.factorize(pd.concat(frames).to_numpy().ravel())
-        ends = codes.reshape(-1, 2)
-        leader = np.arange(len(ids))
-        while len(ends):
-            np.minimum.at(leader, ends.max(axis=1), ends.min(axis=1))
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
-            ends = leader[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pd.DataFrame({"id": ids, "leader": ids[leader]})
-
-    return links.coalesce(1).mapInPandas(settle, links.toDF("id", "leader").schema)

@@ -43,7 +43,7 @@ def graph_report(spark: SparkSession, tables: Tables, output: str | None = None)
         graph.size,
         lambda: write_table(_influential(graph, products), output, "influential_products"),
         lambda: write_table(_communities(graph, products), output, "community_members"),
-        lambda: components.connected_components(graph),
+        lambda: components.connected_components(graph.links),
     )
     log.info("The co-purchase graph has %d vertices and %d edges", vertex_count, edge_count)
 
@@ -89,7 +89,7 @@ def top_influential_products(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def connected_components(spark: SparkSession, tables: Tables) -> DataFrame:
     """Assign every product to its connected cluster, named by its smallest id, and size each."""
-    return _per_product(components.connected_components(_graph(spark, tables)))
+    return _per_product(components.connected_components(_graph(spark, tables).links))
 
 
 def product_communities(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -46,7 +46,7 @@ def test_a_small_graph_with_a_repeated_edge_and_a_sink(spark):
     assert dict(rows(pagerank(graph))) == pytest.approx(dict(zip(ids, ranks)), rel=0.007)
     assert dict(rows(propagate_labels(graph))) == dict(zip(ids, "21126552"))
     components = [(id_, "1", 5) for id_ in "12349"] + [(id_, "5", 3) for id_ in "567"]
-    assert_same_rows(connected_components(graph), components)
+    assert_same_rows(connected_components(graph.links), components)
 
 
 def test_pagerank_of_odd_rows(unbroadcast, odd_shop):
@@ -99,10 +99,17 @@ def test_long_chains_are_contracted_to_the_end(spark):
     shuffled = random.Random(0).sample(ids[300:], 300)
     edges = [*itertools.pairwise(ids[:300]), *itertools.pairwise(shuffled), ("alone", None)]
     expected = [(id_, "0000" if id_ < "0300" else "0300", 300) for id_ in ids]
-    found = connected_components(graph_of(spark, edges), max_links_to_settle=0)
+    found = connected_components(graph_of(spark, edges).links)
     assert_same_rows(found, [*expected, ("alone", "alone", 1)])
 
 
+def test_ids_that_differ_after_a_nul_stay_apart(spark):
+    chains = [[f"{number:02}\0{side}" for number in range(40)] for side in "ab"]
+    edges = [edge for chain in chains for edge in itertools.pairwise(chain)]
+    expected = [(id_, chain[0], 40) for chain in chains for id_ in chain]
+    assert_same_rows(connected_components(graph_of(spark, edges).links), expected)
+
+
 def test_a_hub_with_a_third_of_all_links(unbroadcast):
     spokes = 30_000
     spoke, hub = F.col("id").cast("string"), F.lit("hub")
