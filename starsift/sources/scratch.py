@@ -5,7 +5,6 @@ true size in place of an estimate.
 """
 
 import logging
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +14,15 @@ from starsift.sources import files
 log = logging.getLogger(__name__)
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors reach: ``spark.checkpoint.dir``, or else the warehouse."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/starsift").rstrip("/")
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
-
-    Only a session that runs on one machine may leave that setting unset.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="starsift-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-        return shared_folder(spark)
-    return f"{root.rstrip('/')}/starsift-{context.applicationId}"
+    """This application's own part of the shared folder."""
+    return f"{shared_root(spark)}/starsift-{spark.sparkContext.applicationId}"
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:

@@ -92,7 +92,6 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_checkpoint_folder_the_warehouse_is_used():
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    assert scratch.shared_root(session) == "hdfs:///warehouse/starsift"
