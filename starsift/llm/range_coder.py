@@ -26,7 +26,8 @@ STEPS_PER_REFRESH = 32
 CONFIDENCE_BITS = 4
 MAX_CONFIDENCE = (1 << CONFIDENCE_BITS) - 1
 CONFIDENCE_CHANGE = np.array(
-    [(-1, min(4, MAX_CONFIDENCE - confidence)) for confidence in range(MAX_CONFIDENCE + 1)]
+    [(-1, min(4, MAX_CONFIDENCE - confidence)) for confidence in range(MAX_CONFIDENCE + 1)],
+    np.int32,
 ).ravel()
 SITUATIONS = 2 << 2 * CONFIDENCE_BITS
 
@@ -35,11 +36,11 @@ def encode(symbols: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
     """The 32-bit code words of symbols below ``alphabet``, and how many belong to each lane."""
     lanes = min(max(1, len(symbols) // SYMBOLS_PER_LANE), MAX_LANES)
     steps = -(-len(symbols) // lanes)
-    by_step = np.pad(symbols, (0, lanes * steps - len(symbols))).reshape(lanes, steps).T.copy()
+    padded = np.pad(symbols.astype(np.int32, copy=False), (0, lanes * steps - len(symbols)))
     mixture, coder = _Mixture(alphabet, lanes), _Encoder(lanes, steps)
-    for row in by_step:
+    for row in padded.reshape(lanes, steps).T.copy():
         mixture.predict()
-        coder.narrow(*mixture.observe(row.astype(np.int64)))
+        coder.narrow(*mixture.observe(row))
     return coder.finish()
 
 
@@ -55,23 +56,28 @@ def decode(words: np.ndarray, lane_sizes: np.ndarray, count: int, alphabet: int)
     return by_step.T.ravel()[:count]
 
 
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Entries at places known to be in range. Wrapping is the cheapest of NumPy's checks."""
+    return table.take(places, mode="wrap")
+
+
 class _Guesses:
     """The likeliest next symbol of each context, kept by a running majority vote."""
 
     def __init__(self, contexts: int, lanes: int):
-        self._slots = np.zeros(contexts, np.int64)
+        self._slots = np.zeros(contexts, np.int32)
         self.contexts = np.zeros(lanes, np.int64)
 
     def predict(self) -> None:
-        self._current = self._slots.take(self.contexts)
+        self._current = _at(self._slots, self.contexts)
         self.symbols = self._current >> CONFIDENCE_BITS
         self.confidence = self._current & MAX_CONFIDENCE
 
     def observe(self, symbols: np.ndarray, next_contexts: np.ndarray) -> np.ndarray:
         """Learn the symbols that came, and tell which were guessed."""
-        hits = self.symbols == symbols
-        cases = 2 * self.confidence + hits
-        kept = self._current + CONFIDENCE_CHANGE.take(cases)
+        hits = (self.symbols == symbols).astype(np.int32)
+        cases = self.confidence + self.confidence + hits
+        kept = self._current + _at(CONFIDENCE_CHANGE, cases)
         # Where lanes share a context, the last of them decides.
         self._slots[self.contexts] = kept + (cases == 0) * ((symbols << CONFIDENCE_BITS) - kept)
         self.contexts = next_contexts
@@ -99,38 +105,38 @@ class _Mixture:
         second.predict()
         confidences = (first.confidence << CONFIDENCE_BITS) + second.confidence
         self._situations = 2 * confidences + (first.symbols == second.symbols)
-        self._weights = [table.take(self._situations) for table in self._weight_tables]
+        self._weights = [_at(table, self._situations) for table in self._weight_tables]
 
     def symbols_at(self, positions: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds each position: cut out the guesses, then look it up."""
         scale, first_weight, second_weight = self._weights
         first, second = self._first.symbols, self._second.symbols
-        into_first = positions - scale * self._starts.take(first) - second_weight * (second < first)
-        into_second = positions - scale * self._starts.take(second) - first_weight * (first <= second)
+        into_first = positions - scale * _at(self._starts, first) - second_weight * (second < first)
+        into_second = positions - scale * _at(self._starts, second) - first_weight * (first <= second)
         positions = positions - np.minimum(np.maximum(into_first, 0), first_weight)
         positions -= np.minimum(np.maximum(into_second, 0), second_weight)
-        return self._by_position.take(positions // scale).astype(np.int64)
+        return _at(self._by_position, (positions / scale).astype(np.intp))
 
     def observe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each symbol's interval as predicted. Then learn from them."""
         scale, first_weight, second_weight = self._weights
         first, second = self._first, self._second
-        pairs = (first.contexts * ORDER2_MULTIPLIER + symbols) & (ORDER2_SLOTS - 1)
-        first_hits, second_hits = first.observe(symbols, symbols), second.observe(symbols, pairs)
-        starts = scale * self._starts.take(symbols)
+        places = symbols.astype(np.intp)
+        pairs = (first.contexts * ORDER2_MULTIPLIER + places) & (ORDER2_SLOTS - 1)
+        first_hits, second_hits = first.observe(symbols, places), second.observe(symbols, pairs)
+        starts = scale * _at(self._starts, places)
         starts += first_weight * (first.symbols < symbols)
         starts += second_weight * (second.symbols < symbols)
-        sizes = scale * self._sizes.take(symbols)
+        sizes = scale * _at(self._sizes, places)
         sizes += first_weight * first_hits
         sizes += second_weight * second_hits
 
-        self._recent_symbols.append(symbols)
-        outcomes = first_hits.view(np.uint8) + 2 * second_hits.view(np.uint8)
-        self._recent_outcomes.append(4 * self._situations + outcomes)
+        self._recent_symbols.append(places)
+        self._recent_outcomes.append(4 * self._situations + 2 * second_hits + first_hits)
         self._steps += 1
         if self._steps % STEPS_PER_REFRESH == 0 or self._steps.bit_count() == 1:
             self._refresh()
-        return starts.view(np.uint64), sizes.view(np.uint64)
+        return starts.astype(np.uint64), sizes.astype(np.uint64)
 
     def _refresh(self) -> None:
         """Fold the recent steps into the order-0 table and the mixing weights."""
@@ -142,15 +148,16 @@ class _Mixture:
                 totals += np.bincount(np.concatenate(recent), minlength=len(totals))
                 recent.clear()
         alphabet = len(self._counts)
-        self._sizes = 1 + self._counts * (self._order0_total - alphabet) // self._counts.sum()
-        self._starts = self._sizes.cumsum() - self._sizes
+        sizes = 1 + self._counts * (self._order0_total - alphabet) // self._counts.sum()
+        self._starts, self._sizes = np.array([sizes.cumsum() - sizes, sizes], np.int32)
         self._by_position = np.repeat(np.arange(alphabet, dtype=np.int32), self._sizes)
 
         whole = 1 << PROBABILITY_BITS
         _, first, second, both = self._outcomes.T
         spare, seen = whole - self._order0_total, self._outcomes.sum(axis=1)
         guessed = [first * spare // seen, (second + both) * spare // seen]
-        self._weight_tables = [(whole - sum(guessed)) // len(self._by_position), *guessed]
+        scales = (whole - sum(guessed)) // len(self._by_position)
+        self._weight_tables = list(np.array([scales, *guessed], np.int32))
 
 
 class _Encoder:
@@ -180,7 +187,7 @@ class _Encoder:
         return by_lane[np.arange(by_lane.shape[1]) < sizes[:, None]], sizes
 
     def _emit(self, lanes: np.ndarray) -> None:
-        low, cursors = self._low.take(lanes), self._cursors.take(lanes)
+        low, cursors = _at(self._low, lanes), _at(self._cursors, lanes)
         self._words[cursors] = low >> WORD_BITS
         self._cursors[lanes] = cursors + 1
         self._low[lanes] = low << WORD_BITS
@@ -204,7 +211,7 @@ class _Decoder:
         self._above_low -= unit * starts
         self._range = unit * sizes
         lanes = np.flatnonzero(self._range < 1 << WORD_BITS)
-        cursors = self._cursors.take(lanes)
-        self._above_low[lanes] = self._above_low.take(lanes) << WORD_BITS | self._words.take(cursors)
+        cursors = _at(self._cursors, lanes)
+        self._above_low[lanes] = _at(self._above_low, lanes) << WORD_BITS | _at(self._words, cursors)
         self._cursors[lanes] = cursors + 1
         self._range[lanes] <<= WORD_BITS

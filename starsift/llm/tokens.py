@@ -20,6 +20,9 @@ IDS = pa.list_(pa.int32())
 BYTES_PER_RUN = 8 << 20
 BYTES_PER_LIBRARY_CALL = 32 << 10
 MAX_CACHE_BYTES = 64 << 20
+# New words are encoded many to a text, each followed by this word of a single id.
+DIVIDER = "~"
+BYTES_PER_JOINED_TEXT = 4 << 10
 # Texts on which a tokenizer that looks across white space gives itself away.
 PROBES = ("the cat sat", " Of  THE\tsea,\r\nit's 12 34 ", "a ́b\x0b\x0cΣ Σ. \n\n")
 
@@ -80,6 +83,10 @@ class _TextEncoder:
         lists = self.lists(texts)
         return lists.values.to_numpy(), lists.offsets.to_numpy()
 
+    def ids(self, text: str) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, np.int32)
+
     def lists(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], IDS)]
         for run in runs_within(pc.binary_length(texts).to_numpy(), BYTES_PER_LIBRARY_CALL):
@@ -94,6 +101,7 @@ class _WordEncoder:
 
     def __init__(self, plain: _TextEncoder):
         self._plain = plain
+        self._divider = plain.ids(DIVIDER)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], IDS)
 
@@ -111,12 +119,24 @@ class _WordEncoder:
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._plain.lists(new)])
+        self._ids = pa.concat_arrays([self._ids, *self._encode_new(new)])
         ids = self._ids.take(places)
         if self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
             self._words, self._ids = distinct, ids
         return ids
 
+    def _encode_new(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """The library's cost per text exceeds that per word, so words share a text if they can."""
+        for run in runs_within(pc.binary_length(words).to_numpy(), BYTES_PER_JOINED_TEXT):
+            strings = words[run].to_numpy(zero_copy_only=False).tolist()
+            ids = self._plain.ids(f" {DIVIDER} ".join([*strings, ""]))
+            is_divider = ids == self._divider[0]
+            ends = np.flatnonzero(is_divider)
+            if len(self._divider) == 1 and len(ends) == len(strings):
+                yield id_lists(ids[~is_divider], np.append(0, ends - np.arange(len(ends))))
+            else:
+                yield self._plain.lists(words[run])
+
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str, by_word: bool) -> _TextEncoder | _WordEncoder:

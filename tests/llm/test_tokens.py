@@ -9,7 +9,7 @@ from starsift.llm import tokens
 from starsift.llm.tokens import Encoding
 from tests.llm.corpus import prose, token_ids, tokenizer_file
 
-AWKWARD = st.text(st.sampled_from(" \t\n\x0b\x1c\x85\xa0́'sΣİa1.") | st.characters(codec="utf-8"))
+AWKWARD = st.text(st.sampled_from(" \t\n\x0b\x1c\x85\xa0́'sΣİa1.~") | st.characters(codec="utf-8"))
 
 
 def encoded(encoding, texts):
