@@ -1,14 +1,9 @@
 """Running this package's Arrow kernels in Spark tasks, and the files that those tasks open."""
 
-import io
 import re
-import threading
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from importlib import resources
-from importlib.resources.abc import Traversable
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.operators.balance import spread
 from starsift.sources import files
-from starsift.sources.scratch import scratch_folder
+from starsift.sources.shipping import ship_library
 
-LIBRARY_ARCHIVE = "starsift-library.zip"
 # Rows made one by one are handed back to Spark in batches of about this size.
 BATCH_BYTES = 4 << 20
 ROW_OVERHEAD_BYTES = 256
@@ -29,14 +23,12 @@ ROWS_PER_CONVERSION = 128
 
 Batches = Iterator[pa.RecordBatch]
 
-_shipping = threading.Lock()
-
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
     """Turn each partition's Arrow batches into other batches."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(function, from_arrow_schema(schema))
 
 
@@ -54,7 +46,7 @@ def map_groups(
     schema: pa.Schema,
 ) -> DataFrame:
     """Turn each group, whose size the caller has bounded, into the columns of other rows."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
 
     def apply(group: pa.Table) -> pa.Table:
         return pa.table(function(group), schema)
@@ -66,7 +58,7 @@ def column_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column expression that is computed an Arrow array at a time."""
-    _ship_library(spark)
+    ship_library(spark)
 
     def apply(values: pa.Array) -> pa.Array:
         return function(values)
@@ -134,26 +126,3 @@ def _batched(rows: Iterable[dict], schema: pa.Schema) -> Batches:
             pending, size = [], 0
     if pending:
         yield pa.RecordBatch.from_pylist(pending, schema)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Send the library to the executors, once, so that they need not have it installed."""
-    context = spark.sparkContext
-    with _shipping:
-        if any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            _add_sources(archive, resources.files("starsift"), "starsift")
-        location = f"{scratch_folder(spark, 'library')}/{LIBRARY_ARCHIVE}"
-        files.write_bytes(spark, location, content.getvalue())
-        file_system, path = files.resolve(spark, location)
-        context.addPyFile(file_system.makeQualified(path).toUri().toString())
-
-
-def _add_sources(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            _add_sources(archive, entry, f"{name}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
