@@ -1,16 +1,16 @@
 """Numbers read from dirty strings, and sums and means that are the same in any row order."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign and digits (the whole part), then optionally a point and more digits.
 PLAIN_NUMBER = r"\A([+-]?[0-9]+)(?:\.[0-9]+)?\z"
 
-# Sized so that an amount times a row count still fits Spark's 38 digits without losing decimals.
-AMOUNT = "decimal(24,9)"
-ROW_COUNT = "decimal(13,0)"
+# From here on a double has no fraction, so neither a value nor a result needs decimal arithmetic.
+WHOLE_FROM = 2.0**53
+# Whole parts are added up at this scale, at which no sum of finite doubles overflows.
+UNIT = 2.0**-64
+ROW_COUNT = "decimal(15,0)"
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59, UTC.
 FIRST_SECOND = -62_135_596_800
@@ -60,30 +60,39 @@ def utc_date(epoch_seconds: Column) -> Column:
     return F.when(epoch_seconds.between(FIRST_SECOND, LAST_SECOND), F.date_from_unix_date(day))
 
 
-def exact(number: Column) -> Column:
-    """A price or rating as a decimal, for adding up. Null if not finite or not below 10^15."""
-    return number.try_cast(AMOUNT)
-
-
-def exact_sum(number: Column) -> Column:
-    """An aggregate: the sum of the finite values as a decimal, without making one of every row.
+def exact_sum(number: Column, count: Column | None = None) -> Column:
+    """An aggregate: the total of all finite values, each taken once or ``count`` times.
 
-    Units and billionths are added up apart. Both are whole numbers, which doubles add exactly.
+    A total is a struct. Whole parts are added as doubles, which is exact while the sum is below 2^53
+    and loses only last digits beyond. Fractions are added as decimals, as they are written, to 18
+    places. Whole numbers such as stars need no decimal at all.
     """
     units = F.rint(finite(number))
-    billionths = F.rint((number - units) * 1e9)
-    whole, parts = (F.sum(part).try_cast("decimal(24,0)") for part in (units, billionths))
-    return whole + parts * F.lit(Decimal("0.000000001"))
+    fraction = number.cast("decimal(34,18)") - units.cast("bigint").cast("decimal(16,0)")
+    fraction = F.when(number != units, fraction.cast("decimal(18,18)"))
+    units *= UNIT
+    if count is not None:
+        units, fraction = units * count, fraction * count.cast(ROW_COUNT)
+    return _total(units, fraction)
+
+
+def merged_sum(total: Column) -> Column:
+    """An aggregate: the total of totals."""
+    return _total(total["units"], total["fraction"])
 
 
-def exact_times(number: Column, count: Column) -> Column:
-    """What ``count`` rows holding ``number`` add up to."""
-    return exact(number) * count.cast(ROW_COUNT)
+def amount(total: Column, digits: int | None = None) -> Column:
+    """A total as a double, rounded half up if ``digits`` is given; null without values."""
+    exact = _as_decimal(total) if digits is None else F.round(_as_decimal(total), digits)
+    return F.coalesce(exact.cast("double"), total["units"] / UNIT)
 
 
-def rounded(total: Column, digits: int) -> Column:
-    """A decimal rounded half up, as a double."""
-    return F.round(total, digits).cast("double")
+def mean(total: Column, count: Column, digits: int | None = None) -> Column:
+    """A total divided by a count, rounded half up to at most 2 ``digits``; null without values."""
+    vast = F.try_divide(total["units"], count) / UNIT
+    if digits is None:
+        return F.coalesce(ratio(_as_decimal(total), count), vast)
+    return F.coalesce(rounded_ratio(_as_decimal(total), count, digits), F.round(vast, digits))
 
 
 def ratio(total: Column, count: Column) -> Column:
@@ -100,3 +109,15 @@ def rounded_ratio(total: Column, count: Column, digits: int) -> Column:
     scale = 10 ** (digits + 1)
     truncated = F.call_function("div", total * scale, F.nullif(count, F.lit(0)))
     return F.round(truncated, -1) / scale
+
+
+def _total(units: Column, fraction: Column) -> Column:
+    fractions = F.sum(fraction).cast("decimal(33,18)")
+    return F.struct(F.sum(units).alias("units"), fractions.alias("fraction"))
+
+
+def _as_decimal(total: Column) -> Column:
+    """A total below 2^53 as one exact decimal; null for any other."""
+    units = total["units"] / UNIT
+    whole = F.when(F.abs(units) < WHOLE_FROM, units).cast("bigint").cast("decimal(16,0)")
+    return whole + F.zeroifnull(total["fraction"])

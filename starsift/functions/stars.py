@@ -7,7 +7,7 @@ bestseller travels as one row, and then merge tallies per brand, category or com
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.numbers import exact_sum, finite, ratio, rounded_ratio
+from starsift.functions.numbers import exact_sum, finite, mean, merged_sum, ratio, rounded_ratio
 
 LOWEST = 1.0
 NEUTRAL = 3.0
@@ -40,12 +40,13 @@ def tally() -> list[Column]:
 
 def merged_tally() -> list[Column]:
     """Aggregates that add up tallies."""
-    return [F.sum(name).alias(name) for name in TALLY]
+    adders = dict.fromkeys(TALLY, F.sum) | {"rating_sum": merged_sum}
+    return [add(F.col(name)).alias(name) for name, add in adders.items()]
 
 
 def mean_rating(digits: int | None = None) -> Column:
     """A tally's mean stars, unrounded unless ``digits`` is given; null without ratings."""
-    return _per_rating(F.col("rating_sum"), digits)
+    return mean(F.col("rating_sum"), F.col("rating_count"), digits)
 
 
 def negative_ratio(digits: int | None = None) -> Column:

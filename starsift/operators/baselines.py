@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.numbers import exact_sum, ratio
+from starsift.functions.numbers import exact_sum, mean
 from starsift.functions.sampling import is_held_out
 from starsift.functions.stars import is_positive
 
@@ -70,4 +70,4 @@ def _by_side(ratings: DataFrame) -> DataFrame:
 
 
 def _training_mean() -> Column:
-    return ratio(exact_sum(F.col("training")), F.count("training"))
+    return mean(exact_sum(F.col("training")), F.count("training"))

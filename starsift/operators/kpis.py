@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import stars
-from starsift.functions.numbers import exact, exact_times, ratio, rounded, rounded_ratio
+from starsift.functions.numbers import amount, exact_sum, is_finite, mean, ratio
 from starsift.functions.sampling import SAMPLE_FRACTION, SAMPLE_SEED, is_drawn
 from starsift.operators.balance import balanced_join
 from starsift.operators.catalogue import first_listings, has_brand, title_or_unknown
@@ -41,7 +41,7 @@ def enrich(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 def top_brands(sales: DataFrame, count: int = 50) -> DataFrame:
     """The brands of highest estimated revenue, from ``listing_sales``."""
-    priced_sales = F.sum(F.when(exact(F.col("price")).isNotNull(), F.col("review_count")))
+    priced_sales = F.sum(F.when(is_finite(F.col("price")), F.col("review_count")))
     totals = (
         sales.where(has_brand())
         .groupBy("brand")
@@ -50,8 +50,8 @@ def top_brands(sales: DataFrame, count: int = 50) -> DataFrame:
     brands = totals.select(
         "brand",
         F.col("review_count").alias("sales_volume"),
-        rounded_ratio(F.col("revenue"), F.col("priced_sales"), 2).alias("avg_price"),
-        rounded(F.col("revenue"), 2).alias("estimated_revenue"),
+        mean(F.col("revenue"), F.col("priced_sales"), 2).alias("avg_price"),
+        amount(F.col("revenue"), 2).alias("estimated_revenue"),
         stars.mean_rating(2).alias("avg_rating"),
     )
     return top(brands, count, [F.desc_nulls_last("estimated_revenue"), "brand"])
@@ -143,9 +143,9 @@ def brand_revenue_deduplicated(reviews: DataFrame, products: DataFrame) -> DataF
     deduplicated = F.when(~F.col("is_raw"), F.col("review_count"))
     return sales.groupBy("brand").agg(
         F.coalesce(F.sum(deduplicated), F.lit(0)).alias("sales_volume"),
-        rounded(_revenue(deduplicated), 2).alias("estimated_revenue"),
+        amount(_revenue(deduplicated), 2).alias("estimated_revenue"),
         F.sum(raw).alias("raw_volume"),
-        rounded(_revenue(raw), 2).alias("raw_revenue"),
+        amount(_revenue(raw), 2).alias("raw_revenue"),
     )
 
 
@@ -154,18 +154,18 @@ def category_top_brands(sales: DataFrame, count: int = 5) -> DataFrame:
     brands = (
         sales.where(has_brand())
         .groupBy("main_cat", "brand")
-        .agg(F.sum("review_count").alias("sales_volume"), F.round(_revenue(), 2).alias("revenue"))
+        .agg(F.sum("review_count").alias("sales_volume"), amount(_revenue(), 2).alias("revenue"))
     )
     leaders = top_per_group(brands, ["main_cat"], count, [F.desc_nulls_last("revenue"), "brand"])
     totals = brands.groupBy(F.col("main_cat").alias("category")).agg(
-        F.sum("revenue").alias("category_revenue")
+        amount(exact_sum(F.col("revenue"))).alias("category_revenue")
     )
     return leaders.join(totals, F.col("main_cat").eqNullSafe(F.col("category"))).select(
         "main_cat",
         "place",
         "brand",
         "sales_volume",
-        F.col("revenue").cast("double").alias("estimated_revenue"),
+        F.col("revenue").alias("estimated_revenue"),
         ratio(F.col("revenue"), F.col("category_revenue")).alias("revenue_share"),
     )
 
@@ -245,7 +245,7 @@ def sampled_category_ratings(
 
 
 def _revenue(sales: Column | None = None) -> Column:
-    return F.sum(exact_times(F.col("price"), F.col("review_count") if sales is None else sales))
+    return exact_sum(F.col("price"), F.col("review_count") if sales is None else sales)
 
 
 def _user_activity() -> list[Column]:

@@ -98,3 +98,15 @@ def test_sampled_categories_lie_within_their_error_bounds(spark, shop):
         assert abs(total - count) <= 5 * math.sqrt(19 * count)
         assert abs(sample_mean - mean) <= 5 * deviation / math.sqrt(size)
         assert abs(sample_negative - negative) <= 2.5 / math.sqrt(size)
+
+
+def test_every_finite_number_counts_and_is_rounded_once(spark, tmp_path):
+    values = {"a": 8e307, "b": 1e30, "c": 1e17, "d": 1e15, "e": 1.005, "f": 1.0049999999}
+    tables = write_tables(
+        tmp_path,
+        reviews=[{"product_id": id_, "overall": value} for id_, value in values.items()],
+        products=[{"product_id": id_, "brand": id_, "price": value} for id_, value in values.items()],
+    )
+    shown = values | {"e": 1.01, "f": 1.0}
+    expected = [(place, id_, 1, *[shown[id_]] * 3) for place, id_ in enumerate(values, 1)]
+    assert rows(dashboard.top_brands(spark, tables)) == expected

@@ -80,10 +80,11 @@ def test_sums_and_means_agree_with_decimal_arithmetic(spark):
     total = numbers.exact_sum(F.col("value"))
     found = frame(spark, [*given, (0, math.nan), (1, math.inf)], "group int, value double")
     count = F.count(numbers.finite(F.col("value")))
-    for group, exact, mean in rows(
-        found.groupBy("group").agg(total, numbers.rounded_ratio(total, count, 2))
+    for group, amount, mean in rows(
+        found.groupBy("group").agg(numbers.amount(total), numbers.mean(total, count, 2))
     ):
-        assert exact == sum(groups[group])
+        exact = sum(groups[group])
+        assert amount == float(exact)
         assert mean == float((exact / len(groups[group])).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
