@@ -3,18 +3,17 @@
 Ratings are rows of ``review_id``, ``user_id``, ``product_id`` and ``overall``.
 """
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import stars
-from starsift.functions.vectors import dot, weighted_mean
+from starsift.functions.vectors import dot
 from starsift.operators import neighbours
 from starsift.operators.balance import balanced_join
+from starsift.operators.factorisation import COLUMN, MIN_ENTRIES_PER_SHARE, ROW, Factorisation
 from starsift.operators.ranking import numbered
 from starsift.sessions import side_by_side
 from starsift.sources.scratch import materialize
@@ -28,14 +27,6 @@ ITERATIONS = 10
 REGULARISATION = 0.1
 SEED = 1234
 
-# The number of blocks follows from the ratings alone, so any cluster learns the same model.
-RATINGS_PER_BLOCK = 2_000_000
-FEW_BLOCKS = 8
-MAX_BLOCKS = 10_000
-
-# Ample for ten factors. An id with fewer ratings than this is never trained in shares.
-MIN_RATINGS_PER_SHARE = 20_000
-
 
 def index_ids(ratings: DataFrame) -> DataFrame:
     """Number users and products from 0, most rated first. The mapping is a table, of any size."""
@@ -68,53 +59,27 @@ class RatingModel:
         iterations: int = ITERATIONS,
         regularisation: float = REGULARISATION,
         seed: int = SEED,
-        min_ratings_per_share: int = MIN_RATINGS_PER_SHARE,
+        min_ratings_per_share: int = MIN_ENTRIES_PER_SHARE,
     ) -> "RatingModel":
-        """Factorise the ratings by alternating least squares.
-
-        Spark ML keeps all ratings of an id in one task. A bestseller or a prolific user is
-        therefore trained as several stand-ins, each with a random share of the ratings, whose
-        factors are then averaged. Every rating takes part.
-        """
+        """Factorise the ratings by alternating least squares. Every rating takes part."""
         ids = index_ids(ratings)
-        total = ids.where(F.col("id_kind") == USER).agg(F.sum("rating_count")).first()[0]
-        if not total:
-            return cls(ids.drop("id_index").withColumn("factors", F.lit(None).cast("array<float>")))
-        blocks = _block_count(total)
-        most_shares = 4 * blocks
-        share_size = max(min_ratings_per_share, math.ceil(total / most_shares))
-        ids = ids.withColumn("shares", F.ceil(F.col("rating_count") / share_size))
-
-        encoded = ratings.withColumn("ticket", F.xxhash64("review_id", "user_id", "product_id"))
-        for kind in (USER, PRODUCT):
-            index = _of_kind(ids, kind, "id_index", "shares")
-            share = F.pmod(F.xxhash64("ticket", F.lit(kind)), "shares")
-            encoded = (
-                balanced_join(encoded, index, f"{kind}_id", like=ratings)
-                .withColumn(kind, _stand_in(share, most_shares))
-                .drop(*index.columns)
-            )
-        model = ALS(
-            userCol=USER,
-            itemCol=PRODUCT,
-            ratingCol="overall",
-            rank=rank,
-            maxIter=iterations,
-            regParam=regularisation,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=5,
-            seed=seed,
-        ).fit(encoded)
-
-        learned = model.userFactors.withColumn("id_kind", F.lit(USER)).union(
-            model.itemFactors.withColumn("id_kind", F.lit(PRODUCT))
-        )
-        averaged = learned.groupBy("id_kind", _index_of(F.col("id"), most_shares)).agg(
-            weighted_mean(F.col("features"), F.lit(1), rank).alias("factors")
-        )
-        factors = ids.join(averaged, ["id_kind", "id_index"]).drop("id_index", "shares")
-        return cls(materialize(factors, "factors"))
+        entries = ratings
+        for kind, side in ((USER, ROW), (PRODUCT, COLUMN)):
+            index = _of_kind(ids, kind, "id_index").withColumnRenamed("id_index", side)
+            entries = balanced_join(entries, index, f"{kind}_id", like=ratings)
+        value, weight = F.col("overall").alias("value"), F.lit(1.0).alias("weight")
+        users, products = Factorisation(
+            rank,
+            iterations,
+            seed,
+            ridge_per_weight=regularisation,
+            lean=1.0,
+            min_entries_per_share=min_ratings_per_share,
+        ).fit(materialize(entries.select("review_id", ROW, COLUMN, value, weight), "ratings"))
+
+        learned = users.select(F.lit(USER), "*").union(products.select(F.lit(PRODUCT), "*"))
+        factors = ids.join(learned.toDF("id_kind", "id_index", "factors"), ["id_kind", "id_index"])
+        return cls(materialize(factors.drop("id_index"), "factors"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RatingModel":
@@ -197,22 +162,3 @@ def best_products(
 def _of_kind(table: DataFrame, kind: str, *columns: str) -> DataFrame:
     rows = table.where(F.col("id_kind") == kind)
     return rows.select(F.col("entity_id").alias(f"{kind}_id"), *columns)
-
-
-def _block_count(ratings: int) -> int:
-    for_small_input = min(math.ceil(ratings / MIN_RATINGS_PER_SHARE), FEW_BLOCKS)
-    return min(max(math.ceil(ratings / RATINGS_PER_BLOCK), for_small_input), MAX_BLOCKS)
-
-
-def _stand_in(share: Column, most_shares: int) -> Column:
-    """The number that a share of an id is trained under: its index, or for further shares below 0.
-
-    Indexes run from the most rated, so an id with several shares has one below ``most_shares``.
-    """
-    index = F.col("id_index")
-    return F.when(share == 0, index).otherwise(-(index * (most_shares + 1) + share))
-
-
-def _index_of(stand_in: Column, most_shares: int) -> Column:
-    index = F.when(stand_in >= 0, stand_in).otherwise(F.floor(-stand_in / (most_shares + 1)))
-    return index.alias("id_index")

@@ -23,16 +23,18 @@ from starsift.sources.tables import Tables, read_table, write_table
 log = logging.getLogger(__name__)
 
 
-def recommend_products(spark: SparkSession, tables: Tables) -> DataFrame:
+def recommend_products(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Train the rating model, log its error, and give each hold-out user five listed products.
 
     Products that the user has rated may appear. One listed twice gives two rows, one unlisted none.
+    The model's hold-out figures are written as the table quality.
     """
+    output = output_folder(spark, output, "recommend_products")
     training, held_out = split(_ratings(spark, tables))
     model = RatingModel.train(training)
     quality, picks = side_by_side(
         spark,
-        lambda: _quality(model, training, held_out).first(),
+        lambda: write_table(_quality(model, training, held_out), output, "quality").first(),
         lambda: materialize(model.recommend(users=held_out), "picks"),
     )
     log.info(

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from starsift.operators.companions import bought_together
-from starsift.operators.recommender import RatingModel
+from starsift.operators.recommender import RatingModel, best_products
 from starsift.plans import recommendations
 from tests.support import assert_same_rows, frame, is_held_out, rows, sql
 
@@ -156,7 +156,7 @@ def test_similar_products_have_the_closest_factors(results, ratings):
         assert np.allclose(similarities, [others[other] for other in similar_ids])
 
 
-def test_planted_tastes_are_recovered_when_a_bestseller_is_trained_in_shares(spark):
+def test_planted_tastes_are_recovered_when_a_bestseller_is_split(spark):
     chance = np.random.default_rng(0)
     truth = chance.uniform(0.7, 1.6, (400, 2)) @ chance.uniform(0.7, 1.6, (2, 60))
     users = chance.integers(400, size=12_000)
@@ -172,6 +172,29 @@ def test_planted_tastes_are_recovered_when_a_bestseller_is_trained_in_shares(spa
     assert rmse([row[3] - row[4] for row in predicted if row[2] == "p0"]) < 0.4 * truth.std()
 
 
+def test_split_sums_give_the_exact_least_squares_solution(spark):
+    chance = np.random.default_rng(1)
+    regulars = [(f"u{chance.integers(300)}", f"p{chance.integers(40)}", 3.0) for _ in range(3000)]
+    one_timers = [(f"once{n}", "bestseller", 4.0 + n % 2) for n in range(50_000)]
+    given = [(n, *rating) for n, rating in enumerate(regulars + one_timers)]
+    factors = factors_of(rows(RatingModel.train(frame(spark, given, RATINGS)).table))
+
+    users = np.array([factors["user"][user] for user, *_ in one_timers])
+    stars, bestseller = np.array([row[2] for row in one_timers]), factors["product"]["bestseller"]
+    system = users.T @ users + 0.1 * len(users) * np.eye(10)
+    assert np.allclose(bestseller, np.linalg.solve(system, users.T @ stars), atol=1e-5)
+    assert abs(np.mean(users @ bestseller) - 4.5) < 0.3
+    assert rmse(users @ bestseller - stars) < 0.7
+
+
+def test_given_factors_are_scaled_and_shifted_and_only_then_clamped(spark):
+    columns = "id string, vector array<double>"
+    users = frame(spark, [("ann", [1.0, 0.0]), ("bob", [-1.0, 0.5])], columns)
+    products = frame(spark, [("a", [0.5, 0.0]), ("b", [1.0, 0.0]), ("c", [0.125, 0.5])], columns)
+    expected = [("ann", 1, "b", 5.0), ("ann", 2, "a", 5.0), ("bob", 1, "c", 3.75), ("bob", 2, "a", 1.0)]
+    assert_same_rows(best_products(users, products, 2, intercept=3.0, scale=6.0), expected)
+
+
 @pytest.mark.parametrize("long_list", [3, 1000])
 def test_companions_are_exact_whether_or_not_lists_count_as_long(spark, long_list):
     chance = random.Random(5)
