@@ -31,10 +31,3 @@ def length(vector: Column) -> Column:
 def vector_sum(vector: Column, weight: Column, dimensions: int) -> Column:
     """An aggregate: the element-wise weighted sum. Tasks combine their rows first."""
     return F.array(*[F.sum(vector[index] * weight.cast("double")) for index in range(dimensions)])
-
-
-def weighted_mean(vector: Column, weight: Column, dimensions: int) -> Column:
-    """An aggregate: the element-wise weighted mean, as floats."""
-    weights = F.array_repeat(F.sum(weight), dimensions)
-    sums = vector_sum(vector, weight, dimensions)
-    return F.zip_with(sums, weights, lambda a, b: (a / b).cast("float"))

@@ -1,10 +1,14 @@
 """Skip-gram word vectors, and what is derived from them: synonyms and vectors of whole texts.
 
+The loss of skip-gram with negative sampling depends on a text only through how often each word
+stands near each other one (Levy and Goldberg, 2014). So the text is read once, to count those pairs.
+Each pair's loss is then taken to second order around its minimum, which makes training a weighted
+least-squares factorisation. Counts and vectors are tables throughout, so any vocabulary fits.
+
 Sentences are rows with a key and a column ``words``, a list of strings.
 """
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,15 +16,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.vectors import vector_sum, weighted_mean
+from starsift.functions.vectors import is_usable, vector_sum
 from starsift.operators import neighbours
 from starsift.operators.balance import balanced_join
-from starsift.sessions import parallelism
+from starsift.operators.factorisation import COLUMN, ROW, Factorisation
+from starsift.operators.ranking import numbered
 from starsift.sources import files
 from starsift.sources.scratch import materialize
 
@@ -31,18 +34,15 @@ MIN_OCCURRENCES = 50
 WINDOW = 5
 SEED = 42
 
-# Spark ML sends every task the whole model, which at 100 dimensions takes 800 bytes per word.
-MAX_MODEL_WORDS = 1_000_000
+NEGATIVE_SAMPLES = 5
+# Negative contexts are drawn by their frequency to this power.
+CONTEXT_SMOOTHING = 0.75
+ITERATIONS = 3
+RIDGE = 10.0
 
 # Tasks that embed texts hold the vectors of this many of the most frequent words: 40 MB.
 MAX_BROADCAST_WORDS = 100_000
 
-# Partitions are trained apart and then averaged, so each needs enough text to learn from alone.
-MIN_WORDS_PER_PARTITION = 200_000
-
-# Spark ML would otherwise cut texts into pieces of 1,000 words.
-LONGEST_SENTENCE = 2**31 - 1
-
 VECTOR_TABLE = "word string, occurrences bigint, embedding array<float>"
 
 
@@ -61,42 +61,28 @@ class WordVectors:
         min_occurrences: int = MIN_OCCURRENCES,
         window: int = WINDOW,
         seed: int = SEED,
-        max_model_words: int = MAX_MODEL_WORDS,
     ) -> "WordVectors":
-        """Learn a vector for every word that occurs often enough.
+        """Learn a vector for every word that occurs often enough, the same on any cluster.
 
-        Should there be more such words than fit a task, the skip-gram model takes the most
-        frequent, and each rarer word gets the mean vector of the words around it.
+        As in any skip-gram trainer, a word whose contexts teach nothing, because it has none in the
+        vocabulary, is left with a small random vector that is close to no other.
         """
-        spark = sentences.sparkSession
         counts = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
         frequent = counts.where(F.col("count") >= min_occurrences).toDF("word", "occurrences")
-        vocabulary = materialize(frequent, "vocabulary")
-        size, occurrences = vocabulary.agg(F.count("*"), F.sum("occurrences")).first()
-        if size == 0:
-            nothing = F.lit(None).cast("array<float>")
-            return cls(vocabulary.withColumn("embedding", nothing), dimensions)
-
-        model_occurrences = min_occurrences
-        if size > max_model_words:
-            left_out = vocabulary.orderBy(F.desc("occurrences")).offset(max_model_words).first()
-            model_occurrences = left_out.occurrences + 1
-        model = Word2Vec(
-            inputCol="words",
-            vectorSize=dimensions,
-            minCount=model_occurrences,
-            windowSize=window,
-            maxSentenceLength=LONGEST_SENTENCE,
-            numPartitions=min(math.ceil(occurrences / MIN_WORDS_PER_PARTITION), parallelism(spark)),
-            seed=seed,
-        ).fit(sentences)
-        embedding = vector_to_array(F.col("vector"), "float32").alias("embedding")
-        vectors = model.getVectors().select("word", embedding)
-        if size > max_model_words:
-            vectors = materialize(vectors, "model-vectors")
-            rare = vocabulary.where(F.col("occurrences") < model_occurrences).select("word")
-            vectors = vectors.union(_from_context(rare, sentences, vectors, window, dimensions))
-        return cls(materialize(vocabulary.join(vectors, "word"), "word-vectors"), dimensions)
+        vocabulary = numbered(frequent, [F.desc("occurrences"), "word"], "index", start=0)
+        entries = _pair_losses(_pair_counts(sentences, vocabulary, window))
+        _, learned = Factorisation(dimensions, ITERATIONS, seed, RIDGE).fit(entries)
+
+        def noise(axis: Column) -> Column:
+            return (F.xxhash64(F.lit(seed), "word", axis) / 2.0**64 / dimensions).cast("float")
+
+        untrained = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), noise)
+        factors = F.col("factors")
+        embedding = F.when(is_usable(factors, dimensions), factors).otherwise(untrained)
+        vectors = vocabulary.join(learned, "index", "left").select(
+            "word", "occurrences", embedding.alias("embedding")
+        )
+        return cls(materialize(vectors, "word-vectors"), dimensions)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "WordVectors":
@@ -186,34 +172,44 @@ def _mean_vector(words: Column, vectors: Broadcast, dimensions: int) -> Column:
     return F.arrow_udf(mean_vector, columns)(words)
 
 
-def _from_context(
-    rare: DataFrame, sentences: DataFrame, vectors: DataFrame, window: int, dimensions: int
-) -> DataFrame:
-    """For each rare word, the mean vector of the modelled words within ``window`` of it.
+def _pair_counts(sentences: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
+    """How often each vocabulary word (``column``) has each other as its context (``row``).
 
-    A word that never stands near a modelled one gets the mean of all modelled words.
+    Skip-gram draws its window's width at random, so a neighbour counts by the chance to be in it.
     """
-    words = F.col("words")
-
-    def in_context(word, index):
-        first = F.greatest(index - window, F.lit(0))
-        around = F.slice(words, first + 1, index + window - first + 1)
-        return F.struct(word.alias("word"), around.alias("around"))
-
-    uses = sentences.select(F.inline(F.transform(words, in_context)))
-    together = (
-        balanced_join(uses, rare, "word", "left_semi")
-        .select("word", F.explode("around").alias("neighbour"))
-        .groupBy("word", "neighbour")
-        .count()
-    )
-    together = materialize(together, "rare-word-contexts")
-    embedding = F.col("embedding")
-    derived = (
-        balanced_join(together, vectors.toDF("neighbour", "embedding"), "neighbour")
-        .groupBy("word")
-        .agg(weighted_mean(embedding, F.col("count"), dimensions).alias("embedding"))
+    hashes = F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")
+    following = F.slice("hashes", F.col("place") + 2, window)
+    ends = ("one", "other")
+    near = (
+        sentences.select(hashes)
+        .select("hashes", F.posexplode_outer("hashes").alias("place", "one"))
+        .select("one", F.posexplode(following).alias("gap", "other"))
+        .groupBy(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
+        .agg(F.sum(window - F.col("gap")).alias("closeness"))
     )
-    overall = vectors.agg(weighted_mean(embedding, F.lit(1), dimensions)).first()[0]
-    fallback = F.lit(overall).cast("array<float>")
-    return rare.join(derived, "word", "left").select("word", F.coalesce(embedding, fallback))
+    known = near = materialize(near, "word-pairs")
+    for end in ends:
+        indexes = vocabulary.select(F.xxhash64("word"), "index").toDF(end, f"{end}_index")
+        known = balanced_join(known, indexes, end, like=near)
+    one, other = F.col("one_index"), F.col("other_index")
+    both_ways = [F.struct(a.alias(ROW), b.alias(COLUMN)) for a, b in ((one, other), (other, one))]
+    return known.select(F.inline(F.array(*both_ways)), "closeness", F.lit(window).alias("window"))
+
+
+def _pair_losses(pairs: DataFrame) -> DataFrame:
+    """For each pair, the dot product at which its loss is least, and the loss's curvature there.
+
+    The first is the pair's pointwise mutual information, against smoothed context frequencies.
+    """
+    uses = (F.sum("closeness") / F.max("window")).alias("uses")
+    totals = materialize(pairs.groupBy(ROW).agg(uses), "word-totals")
+    smoothed = F.ceil(F.pow("uses", CONTEXT_SMOOTHING))
+    all_smoothed = totals.agg(F.sum(smoothed)).first()[0] or 1
+    contexts = totals.select(ROW, (smoothed / all_smoothed).alias("share"))
+    pairs = materialize(pairs, "known-word-pairs")
+    weighed = balanced_join(pairs, contexts, ROW)
+    weighed = balanced_join(weighed, totals.toDF(COLUMN, "uses"), COLUMN, like=pairs)
+    seen, by_chance = F.col("closeness") / F.col("window"), F.col("uses") * F.col("share")
+    curvature = 1 / (1 / seen + 1 / (NEGATIVE_SAMPLES * by_chance))
+    losses = [F.log(seen / by_chance).alias("value"), curvature.alias("weight")]
+    return materialize(weighed.select(ROW, COLUMN, *losses), "pair-losses")

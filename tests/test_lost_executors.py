@@ -3,7 +3,6 @@
 import threading
 from contextlib import contextmanager
 
-import numpy as np
 import pytest
 
 from starsift.jobs import JOBS
@@ -18,6 +17,7 @@ STAGES_BETWEEN_LOSSES = {
     "exact_auc": 2,
     "sentiment_drivers": 5,
     "rating_model_quality": 11,
+    "word_vectors": 9,
     "product_pagerank": 7,
     "connected_components": 3,
 }
@@ -50,7 +50,7 @@ def losing_data(spark, every):
 
 @pytest.fixture(scope="module")
 def undisturbed(sample_results):
-    return sample_results(*STAGES_BETWEEN_LOSSES, "word_vectors")
+    return sample_results(*STAGES_BETWEEN_LOSSES)
 
 
 @pytest.mark.parametrize("job", STAGES_BETWEEN_LOSSES)
@@ -59,14 +59,3 @@ def test_the_same_result(spark, shop, undisturbed, job):
         found = rows(JOBS[job](spark, shop))
     assert struck
     assert_same_rows(found, undisturbed[job], 1e-4)
-
-
-def test_word_vectors_stay_sound(spark, shop, undisturbed):
-    """A repeated training task goes on from the weights it left, so the numbers may differ."""
-    expected = undisturbed["word_vectors"].drop_columns("embedding")
-    with losing_data(spark, 4) as struck:
-        found = rows(JOBS["word_vectors"](spark, shop))
-    assert struck
-    assert_same_rows([row[:2] for row in found], expected)
-    unit = {word: vector / np.linalg.norm(vector) for word, _, vector in found}
-    assert "display" in sorted(unit, key=lambda word: -unit[word] @ unit["screen"])[:4]
