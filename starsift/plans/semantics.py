@@ -5,9 +5,11 @@ Given a ``model`` folder, a job uses the word vectors saved there, or saves thos
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions import stars
 from starsift.functions.vectors import is_usable
 from starsift.functions.words import spaced_words, without_words
 from starsift.operators import neighbours
@@ -15,7 +17,7 @@ from starsift.operators.balance import spread
 from starsift.operators.embeddings import WordVectors
 from starsift.operators.reviews import passages
 from starsift.sources.models import load_or_train, save_model
-from starsift.sources.scratch import materialize, output_folder, shared_folder
+from starsift.sources.scratch import materialize, output_folder, shared_root
 from starsift.sources.stop_words import read_stop_words
 from starsift.sources.tables import Tables, read_table, state_of, write_table
 
@@ -42,12 +44,57 @@ def synonym_search(
 ) -> DataFrame:
     """List the ten closest words to each search term, training only if no model is saved yet.
 
-    Without a ``model`` folder, the model is kept for this application and these input files.
+    Without a ``model`` folder, the model is kept in the shared folder, where later applications
+    find it for as long as the reviews and stop words stay the same.
     """
     vectors = _saved_or_learned(spark, tables, model or _default_model_folder(spark, tables))
     return vectors.synonyms(terms, NEIGHBOURS)
 
 
+def expanded_review_search(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    model: str | None = None,
+    terms: Sequence[str] = SEARCH_TERMS,
+) -> DataFrame:
+    """Search all reviews for each term and its synonyms; report how many match, and their stars.
+
+    The synonyms are those of ``synonym_search``. The matching ids are written as search_matches.
+    """
+    output = output_folder(spark, output, "expanded_review_search")
+    synonyms = {term: [] for term in terms}
+    for term, _, word, _ in sorted(synonym_search(spark, tables, model, terms).dropna().collect()):
+        synonyms[term].append(word)
+
+    def match(term: str) -> Column:
+        found = F.struct(F.lit(term).alias("term"), F.array_contains("words", term).alias("literal"))
+        return F.when(F.arrays_overlap("words", F.lit([term, *synonyms[term]])), found)
+
+    reviews = read_table(spark, tables, "reviews").select("review_id", "overall", "review_text")
+    searched = (
+        spread(reviews)
+        .withColumn("words", spaced_words(F.col("review_text")))
+        .select(F.inline(F.array(*map(match, synonyms))), "review_id", "overall")
+    )
+    matches = write_table(searched.dropna(subset="term"), output, "search_matches")
+    tallies = matches.groupBy("term").agg(F.count_if("literal").alias("literal"), *stars.tally())
+    asked = pa.table(
+        {"term": list(synonyms), "synonyms": pa.array(synonyms.values(), pa.list_(pa.string()))}
+    )
+    return (
+        spark.createDataFrame(asked)
+        .join(tallies, "term", "left")
+        .select(
+            "term",
+            "synonyms",
+            F.zeroifnull("literal").alias("literal_count"),
+            F.zeroifnull("review_count").alias("match_count"),
+            stars.mean_rating().alias("avg_rating"),
+        )
+    )
+
+
 def vocabulary_thesaurus(
     spark: SparkSession, tables: Tables, model: str | None = None
 ) -> DataFrame:
@@ -102,4 +149,4 @@ def _saved_or_learned(spark: SparkSession, tables: Tables, model: str | None) ->
 
 
 def _default_model_folder(spark: SparkSession, tables: Tables) -> str:
-    return f"{shared_folder(spark)}/words-{state_of(spark, tables, 'reviews', 'stop_words')}"
+    return f"{shared_root(spark)}/word-models/{state_of(spark, tables, 'reviews', 'stop_words')}"

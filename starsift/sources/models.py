@@ -1,6 +1,8 @@
 """Saved models, and reusing one instead of training it again."""
 
 import logging
+import threading
+from collections import defaultdict
 from collections.abc import Callable
 from typing import Protocol, TypeVar
 
@@ -13,6 +15,9 @@ log = logging.getLogger(__name__)
 SAVING = "saving"
 SAVED = "saved"
 
+# Jobs of one application that need the same model wait for the first to train it.
+_training = defaultdict(threading.Lock)
+
 
 class Saveable(Protocol):
     def save(self, spark: SparkSession, folder: str) -> None: ...
@@ -49,9 +54,10 @@ def load_or_train(
     """
     if folder is None:
         return train()
-    if is_saved(spark, folder):
-        log.info("Using the model saved in %s", folder)
-    else:
-        log.info("Training a model for %s", folder)
-        save_model(spark, train(), folder)
+    with _training[folder]:
+        if is_saved(spark, folder):
+            log.info("Using the model saved in %s", folder)
+        else:
+            log.info("Training a model for %s", folder)
+            save_model(spark, train(), folder)
     return load_model(spark, folder, load)

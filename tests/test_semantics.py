@@ -7,7 +7,7 @@ import pytest
 from starsift.operators.embeddings import VECTOR_TABLE, WordVectors
 from starsift.plans import semantics
 from starsift.sources.models import load_model, load_or_train
-from tests.support import assert_same_rows, frame, rows, sql, stop_words
+from tests.support import assert_same_rows, frame, is_finite, rows, sql, stop_words
 
 
 @pytest.fixture(scope="module")
@@ -91,13 +91,40 @@ def test_words_beyond_the_broadcast_count_all_the_same(spark, max_broadcast_word
     assert_same_rows(embedded, expected)
 
 
-def test_words_beyond_the_model_take_after_their_neighbours(spark):
-    given = [(["red", "green", "blue"],)] * 30 + [(["red", "pink", "green"],), (["alone"],)] * 3
-    corpus = frame(spark, given, "words array<string>")
-    trained = WordVectors.train(corpus, dimensions=4, min_occurrences=3, max_model_words=3)
-    vector = {word: np.array(embedding) for word, _, embedding in rows(trained.table)}
-    assert np.allclose(vector["pink"], (vector["red"] + vector["green"]) / 2)
-    assert np.allclose(vector["alone"], (vector["red"] + vector["green"] + vector["blue"]) / 3)
+def test_the_rarest_words_are_trained_too_and_alike_on_any_cluster(spark, unbroadcast):
+    contexts = {"red": "dark paint", "pink": "dark paint", "tea": "hot cup", "mate": "hot cup"}
+    counts = {"red": 900, "pink": 30, "tea": 900, "mate": 30}
+    given = [([word, *contexts[word].split()],) for word in counts for _ in range(counts[word])]
+    given += [(["alone"],)] * 30
+    one, other = (
+        WordVectors.train(frame(session, given, "words array<string>").repartition(parts), 4, 30)
+        for session, parts in ((spark, 1), (unbroadcast, 7))
+    )
+    assert_same_rows(one.table, other.table, tolerance=0)
+    unit = {word: vector / np.linalg.norm(vector) for word, _, vector in rows(one.table)}
+    assert len(unit) == 9 and np.isfinite(unit["alone"]).all()
+    for rare, alike, unlike in (("pink", "red", "tea"), ("mate", "tea", "red")):
+        assert unit[rare] @ unit[alike] > 0.9 > unit[rare] @ unit[unlike]
+
+
+def test_the_expanded_search_finds_the_model_of_an_earlier_run(spark, shop, tmp_path, monkeypatch):
+    listed = sorted(rows(semantics.synonym_search(spark, shop)))
+    monkeypatch.setattr(WordVectors, "train", lambda *_: pytest.fail("trained again"))
+    found = semantics.expanded_review_search(spark.newSession(), shop, str(tmp_path))
+    assert spark.sparkContext.applicationId not in semantics._default_model_folder(spark, shop)
+
+    texts = rows(sql(shop, "SELECT review_id, overall, coalesce(review_text, '') FROM reviews"))
+    reviews = [(id_, stars, set(re.findall("[a-z]+", text.lower()))) for id_, stars, text in texts]
+    expected, ids = [], []
+    for term in semantics.SEARCH_TERMS:
+        synonyms = [word for own, place, word, _ in listed if own == term and place]
+        matches = [review for review in reviews if review[2] & {term, *synonyms}]
+        mean = np.mean([stars for _, stars, _ in matches if is_finite(stars)])
+        literal = sum(term in words for *_, words in matches)
+        expected.append((term, synonyms, literal, len(matches), float(mean)))
+        ids += [(term, review[0]) for review in matches]
+    assert_same_rows(found, expected)
+    assert_same_rows(sql(tmp_path, "SELECT term, review_id FROM search_matches"), ids)
 
 
 def test_a_half_saved_model_is_trained_again_but_a_damaged_one_is_reported(spark, tmp_path):
