@@ -1,14 +1,20 @@
-"""Named tables in a folder or behind a Spark connector."""
+"""Named tables in a folder or behind a Spark connector.
+
+In a folder, ``read_table`` also finds what merges and streams leave there: the newest version of a
+table, the newest generation of tables that changed together, and tables that take upserts.
+"""
 
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starsift.sessions import side_by_side
 from starsift.sources import files, schemas
-from starsift.sources.versions import Snapshots
+from starsift.sources.versions import KeyedTable, Snapshots
 
 
 @dataclass(frozen=True)
@@ -31,6 +37,16 @@ class Store:
     def versions_path(self, table: str) -> str:
         return f"{self.location.rstrip('/')}/{table}.versions"
 
+    def keyed_path(self, table: str) -> str:
+        return f"{self.location.rstrip('/')}/{table}.keyed"
+
+    def generations_path(self) -> str:
+        return f"{self.location.rstrip('/')}/generations"
+
+    def paths(self, table: str) -> list[str]:
+        """Every place where the table can lie."""
+        return [self.path(table), self.versions_path(table), self.keyed_path(table)]
+
     def options_for(self, table: str) -> dict[str, str]:
         address = {self.table_option: table} if self.table_option else {"path": self.path(table)}
         return {**self.options, **address}
@@ -46,10 +62,11 @@ def as_store(tables: Tables) -> Store:
 
 def has_table(spark: SparkSession, tables: Tables, name: str) -> bool:
     """Whether the table is there. Behind a connector, one without rows counts as missing."""
-    store = as_store(tables)
+    store = _home(spark, tables, name)
     if store.table_option:
         return not read_table(spark, store, name).isEmpty()
-    return files.exists(spark, store.path(name)) or _is_versioned(spark, store, name)
+    places = (store.path(name), store.keyed_path(name))
+    return any(files.exists(spark, place) for place in places) or _is_versioned(spark, store, name)
 
 
 def state_of(spark: SparkSession, tables: Tables, *names: str) -> str:
@@ -57,16 +74,20 @@ def state_of(spark: SparkSession, tables: Tables, *names: str) -> str:
     store = as_store(tables)
     if store.table_option:
         return uuid.uuid4().hex
-    return files.fingerprint(spark, *map(store.path, names), *map(store.versions_path, names))
+    paths = [path for name in names for path in _home(spark, store, name).paths(name)]
+    return files.fingerprint(spark, *paths)
 
 
 def read_table(
-    spark: SparkSession, tables: Tables, name: str, schema: StructType | None = None
+    spark: SparkSession, tables: Tables, name: str, schema: StructType | str | None = None
 ) -> DataFrame:
     """A table with the given columns, or else its declared ones, or else its stored ones."""
-    store, schema = as_store(tables), schema or schemas.BY_TABLE.get(name)
+    store, schema = _home(spark, tables, name), schema or schemas.BY_TABLE.get(name)
     if _is_versioned(spark, store, name):
         return Snapshots(spark, store.versions_path(name), schema).read()
+    if not store.table_option and (keyed := KeyedTable.find(spark, store.keyed_path(name))):
+        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return keyed.read().to(columns) if columns else keyed.read()
     return spark.read.load(format=store.format, schema=schema, **store.options_for(name))
 
 
@@ -85,7 +106,7 @@ def separate_store(spark: SparkSession, folder: str, inputs: Tables) -> Store:
 
 def write_table(rows: DataFrame, tables: Tables, name: str) -> DataFrame:
     """Replace a table and return it as stored."""
-    spark, store = rows.sparkSession, as_store(tables)
+    spark, store = rows.sparkSession, _home(rows.sparkSession, tables, name)
     if _is_versioned(spark, store, name):
         return publish_table(rows, store.location, name)
     rows.write.save(format=store.format, mode="overwrite", **store.options_for(name))
@@ -97,7 +118,28 @@ def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
     The rows may be computed from the table itself. Its earlier files stay, but are no longer read.
     """
-    return Snapshots(rows.sparkSession, Store(folder).versions_path(name)).publish(rows)
+    spark = rows.sparkSession
+    return Snapshots(spark, _home(spark, folder, name).versions_path(name)).publish(rows)
+
+
+def publish_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
+    """Replace several tables at one stroke: a stop leaves all of the old ones or all of the new."""
+    generations = Snapshots(spark, Store(folder).generations_path())
+    begun = files.matching(spark, generations.path("*"))
+    location = generations.path(max((int(path.rpartition("=")[2]) for path in begun), default=0) + 1)
+    writes = [partial(write_table, rows, location, name) for name, rows in tables.items()]
+    side_by_side(spark, *writes)
+    files.write_text(spark, f"{location}/_SUCCESS", "")
+
+
+def _home(spark: SparkSession, tables: Tables, name: str) -> Store:
+    """The newest finished generation that holds the table, or else the store itself."""
+    store = as_store(tables)
+    if store.table_option:
+        return store
+    generations = Snapshots(spark, store.generations_path())
+    homes = (Store(generations.path(number)) for number in sorted(generations.versions)[::-1])
+    return next((home for home in homes if files.exists(spark, home.path(name))), store)
 
 
 def _is_versioned(spark: SparkSession, store: Store, name: str) -> bool:

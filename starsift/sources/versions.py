@@ -5,6 +5,7 @@ there. Nothing is deleted here: folders numbered below the newest snapshot are n
 can be left to a retention rule.
 """
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ class Snapshots:
         markers = files.matching(spark, f"{folder}/version=*/_SUCCESS")
         self.versions = {int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers}
 
-    def path(self, version: int) -> str:
+    def path(self, version: int | str) -> str:
         return f"{self.folder}/version={version}"
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -77,11 +78,33 @@ class KeyedTable:
         self._snapshots = Snapshots(spark, f"{folder}/snapshots", schema)
         self._changes = Snapshots(spark, f"{folder}/changes", schema)
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace rows, at most one per key. Repeating a version changes nothing."""
-        self._changes.publish(rows, version)
+    @classmethod
+    def create(
+        cls, spark: SparkSession, folder: str, schema: StructType, keys: list[str]
+    ) -> "KeyedTable":
+        """Begin or resume a table, and describe it so that other jobs can ``find`` it."""
+        layout = json.dumps({"schema": schema.jsonValue(), "keys": keys})
+        if files.read_marker(spark, f"{folder}/_LAYOUT") != layout:
+            files.write_text(spark, f"{folder}/_LAYOUT", layout)
+        return cls(spark, folder, schema, keys)
+
+    @classmethod
+    def find(cls, spark: SparkSession, folder: str) -> "KeyedTable | None":
+        """The table that was created in this folder, if any."""
+        if not (text := files.read_marker(spark, f"{folder}/_LAYOUT")):
+            return None
+        layout = json.loads(text)
+        return cls(spark, folder, StructType.fromJson(layout["schema"]), layout["keys"])
+
+    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
+        """Insert or replace rows, at most one per key, and return them as stored.
+
+        Repeating a version changes nothing.
+        """
+        stored = self._changes.publish(rows, version)
         if len(self._pending()) >= self.compact_every:
             self._snapshots.publish(self.read(), version)
+        return stored
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
