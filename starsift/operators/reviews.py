@@ -42,7 +42,7 @@ def passages(reviews: DataFrame) -> DataFrame:
 def split(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training set and the hold-out, 80 to 20, by ``review_id`` alone.
 
-    A review that a merge has inserted has no id yet, and is trained on.
+    A review without an id is trained on.
     """
-    held_out = is_held_out(F.col("review_id")).eqNullSafe(True)
+    held_out = is_held_out(F.col("review_id"))
     return reviews.where(~held_out), reviews.where(held_out)

@@ -45,14 +45,15 @@ def stream_clean_reviews(
 ) -> DataFrame:
     """Append arriving reviews, cleaned, to the table reviews, and new names to the table users."""
     store = separate_store(spark, output_folder(spark, output, "stream_clean_reviews"), tables)
-    facts = cleaning.review_facts(arriving(spark, tables, "raw_reviews", pace, share_out=True))
+    delivery = arriving(spark, tables, "raw_reviews", pace, share_out=True, id_column="review_id")
+    facts = cleaning.review_facts(delivery)
     names = cleaning.user_names(arriving(spark, tables, "raw_reviews", pace))
     run(
         spark,
         store.location,
         pace,
         reviews=appending(facts, store.path("reviews")),
-        users=appending(first_arrivals(names, names.columns), store.path("users")),
+        users=appending(names.dropDuplicates(), store.path("users")),
     )
     return read_table(spark, store, "reviews", facts.schema).select(
         "user_id", "product_id", "overall", "review_text", "helpful_votes", "review_date"
@@ -65,7 +66,7 @@ def stream_dedupe_reviews(
     """Append each review to the table raw_reviews once, however much later it comes again."""
     store = separate_store(spark, output_folder(spark, output, "stream_dedupe_reviews"), tables)
     identified = arriving(spark, tables, "raw_reviews", pace).where(merging.has_review_key())
-    new = first_arrivals(identified, merging.RAW_REVIEW_KEY)
+    new = identified.dropDuplicates(merging.RAW_REVIEW_KEY)
     run(spark, store.location, pace, raw_reviews=appending(new, store.path("raw_reviews")))
     written = read_table(spark, store, "raw_reviews")
     return written.select(*merging.RAW_REVIEW_KEY, "overall", "review_text")
@@ -74,23 +75,9 @@ def stream_dedupe_reviews(
 def stream_product_upsert(
     spark: SparkSession, tables: Tables, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep a catalogue current from arriving records; the highest line_no wins in any order."""
+    """Keep the table products current from arriving records; the highest line_no always wins."""
     output = output_folder(spark, output, "stream_product_upsert")
     latest = merging.latest_records(arriving(spark, tables, "raw_products", pace))
-    catalogue = keep_current(latest, ["product_id"], output, "products", pace)
+    listings = latest.withColumn("listing_id", F.col("line_no"))
+    catalogue = keep_current(listings, ["product_id"], output, "products", pace)
     return catalogue.select("product_id", "line_no", "brand", "main_cat", "price", "version_count")
-
-
-def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """The first row of every key, ever. The state holds the keys only, and never forgets one.
-
-    Unlike an aggregation, Spark's streaming deduplication does nothing before its shuffle. Each
-    task therefore first drops the copies among its own rows, so that they cannot flood one task.
-    """
-
-    def without_copies(batches):
-        for batch in batches:
-            seen_before = batch.select(keys).to_pandas(integer_object_nulls=True).duplicated()
-            yield batch.filter(~seen_before.to_numpy())
-
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(keys)

@@ -12,7 +12,7 @@ from starsift.plans.sentiment import score_delivery, train_classifier
 from starsift.sources.models import load_or_train
 from starsift.sources.scratch import output_folder
 from starsift.sources.tables import Store, Tables, read_table
-from starsift.sources.versions import Snapshots
+from starsift.sources.versions import KeyedTable, Snapshots
 from starsift.streaming.runner import Pace, arriving, keep_current, run
 
 
@@ -46,18 +46,28 @@ def stream_top_users(
 ) -> DataFrame:
     """Publish the 100 users with most helpful votes anew after every batch.
 
-    Votes can be negative, so a user may rise without a new review. The board is therefore drawn
-    from all totals, each partition of the state giving up only its own best.
+    A batch merges the users that it changes into the board before. Votes can be negative, though:
+    only if a member of the board loses some is the board drawn anew from the table user_totals.
     """
     output = output_folder(spark, output, "stream_top_users")
     totals = kpis.user_totals(_arriving_reviews(spark, tables, pace))
+    folder = Store(output).keyed_path("user_totals")
+    everyone = KeyedTable.create(spark, folder, totals.schema, ["user_id"])
     boards = _table(spark, output, "top_users", kpis.top_users(totals).schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        boards.publish(kpis.top_users(batch), batch_id)
-
-    every_total = totals.writeStream.outputMode("complete")
-    run(spark, output, pace, top_users=every_total.foreachBatch(publish))
+        changed, board = everyone.upsert(batch, batch_id), boards.read(before=batch_id)
+        members = board.select("user_id", "place", "total_helpful_votes").toDF("id", "place", "had")
+        moved = changed.join(F.broadcast(members), F.col("user_id").eqNullSafe(F.col("id"))).collect()
+        if any(member.total_helpful_votes < member.had for member in moved):
+            contenders = everyone.read()
+        else:
+            unmoved = board.where(~F.col("place").isin([member.place for member in moved]))
+            contenders = changed.unionByName(unmoved.drop("place"))
+        boards.publish(kpis.top_users(contenders), batch_id)
+
+    changes = totals.writeStream.outputMode("update")
+    run(spark, output, pace, top_users=changes.foreachBatch(publish))
     return boards.read()
 
 

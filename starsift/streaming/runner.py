@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.operators.balance import spread
 from starsift.sessions import parallelism, unless_set
 from starsift.sources import files, schemas
-from starsift.sources.tables import Tables, as_store, read_table
+from starsift.sources.tables import Store, Tables, as_store, read_table
 from starsift.sources.versions import KeyedTable
 
 STATE_STORE = "spark.sql.streaming.stateStore"
@@ -22,6 +22,9 @@ STATE_ON_DISK = {
     f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark would otherwise skip, without a word, any file dated a week before the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500000d"}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -35,19 +38,24 @@ class Pace:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def reader_options(self) -> dict[str, int]:
+    def reader_options(self) -> dict[str, int | str]:
         if self.files_per_batch:
-            return {"maxFilesPerTrigger": self.files_per_batch}
-        return {"maxBytesPerTrigger": self.bytes_per_batch}
+            return FILES_OF_ANY_AGE | {"maxFilesPerTrigger": self.files_per_batch}
+        return FILES_OF_ANY_AGE | {"maxBytesPerTrigger": self.bytes_per_batch}
 
 
 def arriving(
-    spark: SparkSession, tables: Tables, name: str, pace: Pace, share_out: bool = False
+    spark: SparkSession,
+    tables: Tables,
+    name: str,
+    pace: Pace,
+    share_out: bool = False,
+    id_column: str | None = None,
 ) -> DataFrame:
     """The rows of a table's files, present and future, with the table's declared columns.
 
     Ahead of costly per-row work, ``share_out`` spreads the batches of a table that is small at the
-    start over all cores.
+    start over all cores. An ``id_column`` is added with an id that is the same in any batch.
     """
     store = as_store(tables)
     location = store.path(name)
@@ -57,6 +65,8 @@ def arriving(
         location = f"{folder}/{{{file}}}"
     reader = spark.readStream.options(**store.options, **pace.reader_options())
     rows = reader.load(location, store.format, schemas.BY_TABLE[name])
+    if id_column:
+        rows = rows.select(_row_id(rows, store.format).alias(id_column), *rows.columns)
     return spread(rows, like=read_table(spark, store, name)) if share_out else rows
 
 
@@ -97,7 +107,15 @@ def keep_current(
 ) -> DataFrame:
     """Upsert the rows of a streaming aggregation that each batch changes; return the table."""
     spark = totals.sparkSession
-    table = KeyedTable(spark, f"{output}/{name}", totals.schema, keys)
+    table = KeyedTable.create(spark, Store(output).keyed_path(name), totals.schema, keys)
     upserts = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
     run(spark, output, pace, **{name: upserts})
     return table.read()
+
+
+def _row_id(rows: DataFrame, file_format: str) -> Column:
+    """A 64-bit hash of a row and its place. Only Parquet tells copies within one file apart."""
+    place = ["_metadata.file_name", "_metadata.file_size"]
+    if file_format == "parquet":
+        place.append("_metadata.row_index")
+    return F.xxhash64(*place, *rows.columns)

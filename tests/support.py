@@ -60,7 +60,9 @@ def add_file(folder, table, records):
     location = Path(folder, f"{table}.parquet")
     location.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(records), pa.schema(COLUMNS[table]))
-    pq.write_table(content, location / f"{uuid.uuid4().hex}.parquet")
+    file = location / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(content, file)
+    return file
 
 
 def write_tables(folder, **tables):

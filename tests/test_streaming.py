@@ -1,6 +1,7 @@
 """Streaming jobs end in the same tables whatever the batches, the order of arrival or the stops."""
 
 import gzip
+import os
 from collections import defaultdict
 from pathlib import Path
 
@@ -11,10 +12,11 @@ from pyspark.errors import StreamingQueryException
 from starsift import streaming
 from starsift.jobs import JOBS
 from starsift.operators.classifier import SentimentClassifier
-from starsift.plans import ingest, sentiment
+from starsift.operators.reviews import split
+from starsift.plans import ingest, load, maintenance, sentiment
 from starsift.sources.models import load_model
 from starsift.sources.tables import read_table
-from starsift.sources.versions import Snapshots
+from starsift.sources.versions import KeyedTable, Snapshots
 from starsift.streaming import deliveries, reports
 from starsift.streaming.runner import STATE_ON_DISK, Pace
 from tests.support import (
@@ -25,6 +27,7 @@ from tests.support import (
     rows,
     sql,
     stored,
+    write_tables,
 )
 
 SOURCES = {
@@ -40,7 +43,7 @@ def sql_of(job):
 
 
 class Arrivals:
-    """A table that arrives backwards in three files: two at first, and one on ``complete``."""
+    """A table that arrives backwards: two files at first, and on ``complete`` one dated long ago."""
 
     def __init__(self, spark, folder, shop, table, *fixed_tables):
         self.spark, self.table = spark, table
@@ -55,7 +58,7 @@ class Arrivals:
         return job(self.spark, self.tables, self.output, Pace(files_per_batch=1))
 
     def complete(self, job):
-        add_file(self.tables, self.table, self.late)
+        os.utime(add_file(self.tables, self.table, self.late), (0, 0))
         return self.run(job)
 
     def in_two_runs(self, job):
@@ -92,6 +95,45 @@ def test_cleaned_reviews_and_their_users(unbroadcast, odd_shop, tmp_path):
     )
 
 
+def test_streamed_reviews_have_stable_ids_and_a_hold_out(spark, odd_shop, tmp_path):
+    arrivals = Arrivals(spark, tmp_path, odd_shop, "raw_reviews")
+    arrivals.in_two_runs(deliveries.stream_clean_reviews)
+    deliveries.stream_clean_reviews(spark, arrivals.tables, str(tmp_path / "at-once"))
+    reviews = read_table(spark, arrivals.output, "reviews")
+    assert_same_rows(reviews, read_table(spark, str(tmp_path / "at-once"), "reviews"))
+    sides = dict(rows(load.split_reviews(spark, arrivals.output).drop("bucket")))
+    held_out = {row[0] for row in rows(split(reviews)[1])}
+    assert held_out == {review_id for review_id, side in sides.items() if side == "test"}
+    assert len(sides) == reviews.count() and 0.12 < len(held_out) / len(sides) < 0.28
+
+
+def test_ids_that_differ_after_a_nul_stay_apart(spark, tmp_path):
+    given = [{"reviewer_id": id_, "asin": "A", "unix_review_time": 1} for id_ in ("a\0b", "a\0c", "a")]
+    assert deliveries.stream_dedupe_reviews(spark, write_tables(tmp_path, raw_reviews=given)).count() == 3
+
+
+def test_batch_jobs_read_the_streamed_catalogue(spark, odd_shop, tmp_path):
+    streamed = deliveries.stream_product_upsert(spark, odd_shop, str(tmp_path))
+    listed = maintenance.dedupe_products(spark, str(tmp_path))
+    assert_same_rows(listed.select("product_id", "price"), streamed.select("product_id", "price"))
+
+
+def test_all_totals_are_read_only_when_a_board_member_falls(spark, tmp_path, monkeypatch):
+    reads, read = [], KeyedTable.read
+    monkeypatch.setattr(KeyedTable, "read", lambda table: reads.append(table) or read(table))
+
+    def board_after(votes):
+        batch = [{"reviewer_id": user, "vote": str(vote)} for user, vote in votes.items()]
+        add_file(tmp_path / "in", "raw_reviews", batch)
+        board = reports.stream_top_users(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        users = [row[1] for row in sorted(rows(board))]
+        return users[0], users[-1], len(reads)
+
+    assert board_after({f"u{n}": n for n in range(102)}) == ("u101", "u2", 0)
+    assert board_after({"u0": 500, "u50": 1}) == ("u0", "u3", 0)
+    assert board_after({"u0": -500}) == ("u101", "u2", 1)
+
+
 def test_each_review_passes_once(unbroadcast, odd_shop, tmp_path):
     arrivals = Arrivals(unbroadcast, tmp_path, odd_shop, "raw_reviews")
     passed = rows(arrivals.in_two_runs(deliveries.stream_dedupe_reviews))
@@ -119,6 +161,8 @@ def test_gzip_dumps_are_picked_up_as_they_arrive(spark, tmp_path):
     # The second line is cut off for the test.
     for name, text in {"monday": '{"asin": "A"}\n{"asi', "tuesday": "{'asin': 'B'}"}.items():
         (dump / f"{name}.gz").write_bytes(gzip.compress(text.encode()))
+        if name == "tuesday":
+            os.utime(dump / f"{name}.gz", (0, 0))
         found = deliveries.stream_dump_ingest(spark, "", str(tmp_path / "out"), dump=str(dump))
     assert_same_rows(found.select("is_good", "asin"), [(True, "A"), (False, None), (True, "B")])
 
