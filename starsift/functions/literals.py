@@ -60,7 +60,7 @@ def _read_python(text: str) -> object:
     lines = text.encode().splitlines()
     if (node.end_lineno, node.end_col_offset) != (len(lines), len(lines[-1])):
         raise ValueError("Text follows the literal")
-    if isinstance(node, ast.Tuple) and not text.startswith("("):
+    if isinstance(node, ast.Tuple) and not _is_enclosed(text):
         raise ValueError("Several literals on one line")
     if isinstance(node, ast.Call | ast.BinOp):
         raise ValueError("An expression, although Python would take set() or 1+2j for a literal")
@@ -70,6 +70,11 @@ def _read_python(text: str) -> object:
         return ast.literal_eval(_BareWords().visit(node))
 
 
+def _is_enclosed(text: str) -> bool:
+    """Whether a tuple has parentheses of its own, unlike ``(a), (b)``."""
+    return not text.endswith(",") and len(ast.parse(f"[{text}]", mode="eval").body.elts) == 1
+
+
 def respell(line: str) -> tuple[str | None, str | None]:
     """``(record as JSON, None)`` for a line that is one object literal, else ``(None, reason)``."""
     text = line.strip(string.whitespace)

@@ -40,6 +40,12 @@ def as_strings(value: Column) -> Column:
     return F.when(is_strings, value.try_cast("array<string>"))
 
 
+def as_json(value: Column) -> Column:
+    """Any value as JSON text. Spark itself would turn a NaN or an infinity into a string."""
+    text = F.coalesce(F.to_json(value), F.lit("null"))
+    return F.when(F.schema_of_variant(value) == "DOUBLE", F.btrim(text, F.lit('"'))).otherwise(text)
+
+
 def value_kind(value: Column, spelling: Column) -> Column:
     """One of string, integer, float, boolean, null, list and object.
 

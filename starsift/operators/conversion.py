@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.literals import is_json_object, respelled
+from starsift.functions.literals import MALFORMED, is_json_object, respelled
 from starsift.functions.numbers import finite, plain_number
 from starsift.functions.records import (
     as_boolean,
+    as_json,
     as_number,
     as_string,
     as_strings,
@@ -26,13 +27,20 @@ PRODUCT_KEYS = """
 
 
 def convert(lines: DataFrame) -> DataFrame:
-    """Add to each ``line_text`` its ``record`` as JSON, or the ``reason`` it has none."""
+    """Add to each ``line_text`` its ``record`` as JSON, or the ``reason`` it has none.
+
+    A record beyond the limits of Spark's JSON reader, in depth or in the length of a text, key or
+    number, could not be read back. It counts as malformed, and so is kept whole in the quarantine.
+    """
     line = F.col("line_text")
     judged = lines.withColumn("other", respelled(F.when(~is_json_object(line), line)))
     # In valid JSON a line break can only stand between tokens, where a space does as well.
     as_it_is = F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
-    record = F.when(F.col("other.reason").isNull(), F.coalesce("other.record", as_it_is))
-    return judged.select(*lines.columns, record.alias("record"), "other.reason")
+    as_stored = F.concat(F.lit('{"record":'), "other.record", F.lit("}"))
+    is_lost = as_stored.isNotNull() & F.from_json(as_stored, "record variant")["record"].isNull()
+    judged = judged.withColumn("reason", F.coalesce("other.reason", F.when(is_lost, MALFORMED)))
+    record = F.when(F.col("reason").isNull(), F.coalesce("other.record", as_it_is))
+    return judged.select(*lines.columns, record.alias("record"), "reason")
 
 
 def field_profile(converted: DataFrame, *groups: str) -> DataFrame:
@@ -64,7 +72,7 @@ def raw_reviews(records: DataFrame) -> DataFrame:
         _numeral("vote").alias("vote"),
         _number("unixReviewTime").try_cast("bigint").alias("unix_review_time"),
         _string("reviewTime").alias("review_time"),
-        _other_fields(REVIEW_KEYS),
+        other_fields(F.col("record"), REVIEW_KEYS),
     )
 
 
@@ -84,7 +92,30 @@ def raw_products(records: DataFrame) -> DataFrame:
         description.otherwise(as_strings(_value("description"))).alias("description"),
         _string("similar_item").alias("similar_item"),
         *[as_strings(_value(key)).alias(key) for key in ("also_buy", "also_view")],
-        _other_fields(PRODUCT_KEYS),
+        other_fields(F.col("record"), PRODUCT_KEYS),
+    )
+
+
+def other_fields(record: Column, known_keys: list[str]) -> Column:
+    """The keys without a column of their own, as a JSON object; null if there are none."""
+
+    def member(entry: Column) -> Column:
+        return F.concat_ws(":", as_json(entry["key"].cast("variant")), as_json(entry["value"]))
+
+    others = F.map_filter(fields(record), lambda key, _: ~key.isin(*known_keys))
+    members = F.array_join(F.transform(F.map_entries(others), member), ",")
+    return F.concat(F.lit("{"), F.nullif(members, F.lit("")), F.lit("}")).alias("other_fields")
+
+
+def listed_other_fields(table: DataFrame, *keys: Column) -> DataFrame:
+    """One row per field in ``other_fields`` that is not null: as text if it is one, and as JSON."""
+    entries = F.explode(fields(F.from_json("other_fields", "variant"))).alias("field_name", "value")
+    value = F.col("value")
+    return (
+        table.select(*keys, entries)
+        .where(value.isNotNull() & ~F.is_variant_null(value))
+        .withColumns({"text_value": as_string(value), "value_json": as_json(value)})
+        .drop("value")
     )
 
 
@@ -104,9 +135,3 @@ def _numeral(key: str) -> Column:
     """A string as it is, or a number spelled without an exponent."""
     number = as_number(_value(key))
     return F.coalesce(_string(key), F.when(number.isNotNull(), F.format_string("%.20f", number)))
-
-
-def _other_fields(known_keys: list[str]) -> Column:
-    """The keys without a column of their own, as a JSON object; null if there are none."""
-    others = F.map_filter(fields(F.col("record")), lambda key, _: ~key.isin(*known_keys))
-    return F.nullif(F.to_json(others), F.lit("{}")).alias("other_fields")

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import sampling
-from starsift.functions.numbers import exact_sum
+from starsift.functions.numbers import amount, exact_sum
 from starsift.operators import cleaning
 from starsift.operators.balance import spread
 from starsift.sessions import side_by_side
-from starsift.sources import schemas
+from starsift.sources.deliveries import read_delivery
 from starsift.sources.scratch import materialize, output_folder
 from starsift.sources.tables import (
     Tables,
@@ -27,9 +27,16 @@ log = logging.getLogger(__name__)
 def load_star_schema(
     spark: SparkSession, tables: Tables, reviews: str, products: str, fraction: float = 1.0
 ) -> DataFrame:
-    """Clean two deliveries in JSON lines into the tables reviews, products and users."""
-    raw_reviews = spark.read.json(reviews, schemas.RAW_REVIEWS)
-    raw_products = spark.read.json(products, schemas.RAW_PRODUCTS)
+    """Clean two deliveries in JSON lines into the tables reviews, products and users.
+
+    Either may have the raw tables' columns or a dump's keys, or be what a conversion has written.
+    Both are read and checked before any table is replaced.
+    """
+    raw_reviews, raw_products = side_by_side(
+        spark,
+        lambda: read_delivery(spark, reviews, "reviews"),
+        lambda: read_delivery(spark, products, "products"),
+    )
     store_star_schema(raw_reviews, raw_products, tables, fraction)
     return star_schema_summary(spark, tables)
 
@@ -40,10 +47,10 @@ def store_star_schema(
     """Replace the three tables. Only products with a review are kept.
 
     With a ``fraction`` below 1, reviews are sampled first, and users and products follow.
-    A record's ``line_no`` becomes its ``review_id`` or ``listing_id``; otherwise it gets a new id.
+    A record's ``line_no`` becomes its ``review_id`` or ``listing_id``.
     """
-    raw_reviews = _with_record_id(raw_reviews, "review_id")
-    raw_products = _with_record_id(raw_products, "listing_id")
+    raw_reviews = raw_reviews.withColumnRenamed("line_no", "review_id")
+    raw_products = raw_products.withColumnRenamed("line_no", "listing_id")
     if fraction != 1:
         drawn = raw_reviews.where(sampling.is_drawn(F.col("review_id"), fraction))
         raw_reviews = materialize(drawn, "sample")
@@ -76,7 +83,7 @@ def star_schema_summary(spark: SparkSession, tables: Tables) -> DataFrame:
 
     users, products = F.count_distinct("user_id"), F.count_distinct("product_id")
     votes = F.coalesce(F.sum("helpful_votes"), F.lit(0))
-    prices = F.coalesce(exact_sum(F.col("price")), F.lit(0))
+    prices = F.coalesce(amount(exact_sum(F.col("price"))), F.lit(0))
     absent = F.lit(None)
     return (
         totals("reviews", users, products, votes)
@@ -146,13 +153,6 @@ def sample_reviews(
 def split_reviews(spark: SparkSession, tables: Tables) -> DataFrame:
     """Show which reviews the models train on and which they are tested on."""
     bucket = sampling.split_bucket(F.col("review_id")).alias("bucket")
-    side = F.when(F.col("bucket") < sampling.TRAINING_BUCKETS, "train").otherwise("test")
+    side = F.when(sampling.is_held_out(F.col("review_id")), "test").otherwise("train")
     buckets = read_table(spark, tables, "reviews").select("review_id", bucket)
     return buckets.withColumn("split_name", side)
-
-
-def _with_record_id(raw: DataFrame, name: str) -> DataFrame:
-    """New ids rise in reading order from the lowest bigint, clear of all line numbers."""
-    line_no = F.col("line_no") if "line_no" in raw.columns else F.lit(None)
-    new_id = F.monotonically_increasing_id() + F.lit(-(2**63))
-    return raw.select(F.coalesce(line_no, new_id).alias(name), *raw.drop("line_no").columns)

@@ -9,7 +9,7 @@ A converted dump has two parts, written in one pass over the lines and committed
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.balance import balanced_join
@@ -39,20 +39,28 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     A gzip file can only be read from its start, by one task. It is therefore unpacked once, into a
     table that all later work can split.
     """
-    unpacked = spark.read.text(location).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
-    lines = materialize(unpacked, "dump-lines")
-    block = ["file", "block"]
-    blocks = lines.groupBy(*block).agg(
-        F.count("*").alias("lines"), F.min("position").alias("first_position")
+    lines = spark.read.text(location)
+    return with_line_numbers(lines, "line_no", F.col("value").alias("line_text"))
+
+
+def with_line_numbers(lines: DataFrame, name: str, *columns: Column | str) -> DataFrame:
+    """Store columns computed from a scan of text files, and number its rows from 1.
+
+    Rows count through the files in name order, however Spark splits those among its tasks.
+    """
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_position": F.monotonically_increasing_id(),
+    }
+    stored = materialize(lines.withColumns(place).select(*place, *columns), "lines")
+    block = ["_file", "_block"]
+    blocks = stored.groupBy(*block).agg(
+        F.count("*").alias("_lines"), F.min("_position").alias("_first")
     )
-    placed = balanced_join(lines, with_total_before(blocks, block, "lines", "earlier"), block)
-    line_no = F.col("earlier") + F.col("position") - F.col("first_position") + 1
-    return placed.select(line_no.alias("line_no"), "line_text")
+    placed = balanced_join(stored, with_total_before(blocks, block, "_lines", "_earlier"), block)
+    number = F.col("_earlier") + F.col("_position") - F.col("_first") + 1
+    return placed.select(number.alias(name), *stored.drop(*place).columns)
 
 
 def output_lines(converted: DataFrame) -> DataFrame:

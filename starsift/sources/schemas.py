@@ -16,16 +16,17 @@ RAW_PRODUCTS = """
     also_buy array<string>, also_view array<string>
 """
 
+# other_fields is a JSON object of the keys that a record had beyond the declared ones.
 REVIEWS = f"""
     review_id bigint, user_id string, product_id string, overall double, review_text string,
     summary string, verified boolean, style {STYLE}, helpful_votes int, unix_review_time bigint,
-    review_date date
+    review_date date, other_fields string
 """
 
 PRODUCTS = """
     listing_id bigint, product_id string, title string, brand string, main_cat string, price double,
     sales_rank string, tech1 string, tech2 string, description array<string>,
-    similar_item array<string>, also_buy array<string>, also_view array<string>
+    similar_item array<string>, also_buy array<string>, also_view array<string>, other_fields string
 """
 
 USERS = "user_id string, reviewer_name string"

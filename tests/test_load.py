@@ -13,9 +13,10 @@ from pyspark.sql.datasource import (
 )
 
 from starsift.jobs import JOBS
-from starsift.plans import dashboard, load
+from starsift.plans import dashboard, ingest, load, refresh
+from starsift.sources.deliveries import read_delivery
 from starsift.sources.tables import Store, read_table
-from tests.support import assert_same_rows, rows, sql, stored, write_tables
+from tests.support import assert_same_rows, lines, rows, sql, stored, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +91,52 @@ def test_a_second_load_leaves_the_same_tables(spark, deliveries, tmp_path):
     assert rows(sql(tmp_path, "SELECT count(*) - count(DISTINCT review_id) FROM reviews")) == [(0,)]
 
 
+def test_ids_and_samples_do_not_depend_on_how_files_are_split(spark, deliveries, tmp_path):
+    def sample(split_bytes):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        load.load_star_schema(session, str(tmp_path), *deliveries, fraction=0.3)
+        return sql(tmp_path, "FROM reviews")
+
+    assert_same_rows(sample("20k"), sample("128m"))
+
+
+def test_the_load_reads_what_the_conversion_writes(spark, shop, tmp_path):
+    loaded = rows(refresh.load_dumps(spark, shop, str(tmp_path)))
+    inputs = (str(tmp_path), f"{tmp_path}/converted/products")
+    assert_same_rows(load.load_star_schema(spark, f"{tmp_path}/again", *inputs), loaded)
+    assert_same_rows(*(sql(tmp_path / store, "FROM reviews") for store in ("tables", "again")))
+
+
+@pytest.mark.parametrize("user_key", ["reviewerID", "reviewer_id"])
+def test_either_spelling_of_keys_is_read_and_unknown_ones_are_kept(spark, tmp_path, user_key):
+    (tmp_path / "reviews").write_text(json.dumps({user_key: "u", "asin": "A", "image": ["x"]}))
+    found = read_delivery(spark, str(tmp_path), "reviews").select("reviewer_id", "other_fields")
+    assert rows(found) == [("u", '{"image":["x"]}')]
+
+
+@pytest.mark.parametrize("text", ['{"name": "something else"}', '{"asin": "A"}\nno JSON'])
+def test_unknown_input_replaces_no_table(spark, deliveries, tmp_path, text):
+    tables = write_tables(tmp_path / "shop", reviews=[{"review_id": 1}])
+    (tmp_path / "unknown").write_text(text)
+    with pytest.raises(ValueError, match="unknown"):
+        load.load_star_schema(spark, tables, deliveries[0], str(tmp_path / "unknown"))
+    assert len(stored(tables, "reviews")) == 1
+
+
+def test_every_line_reads_back_or_is_in_quarantine(spark, tmp_path):
+    # Made-up lines at the limits of JSON readers, and two records on one line.
+    extremes = [f'"{"x" * 21_000_000}"', "[" * 1200 + "]" * 1200, "9" * 1200, f'{{"{"k" * 60_000}": 1}}']
+    texts = [f'{{"asin": "A", "more": {value}}}' for value in [*extremes, "1"]]
+    tables = write_tables(tmp_path, review_lines=lines([*texts, "({'a': 1}), ({'b': 2})"]))
+    good = dict(rows(ingest.convert_review_dump(spark, tables).select("line_no", "asin")))
+    bad = dict(rows(ingest.dump_quarantine(spark, tables).select("line_no", "reason")))
+    assert set(good.values()) == {"A"} and set(bad.values()) == {"malformed"}
+    assert sorted([*good, *bad]) == [1, 2, 3, 4, 5, 6]
+    streamed = JOBS["stream_dump_ingest"](spark, tables).select("line_no", "is_good")
+    assert_same_rows(streamed, [(line_no, line_no in good) for line_no in range(1, 7)])
+
+
 def test_users_and_products_follow_a_sampled_load(spark, deliveries, tmp_path):
     load.load_star_schema(spark, str(tmp_path), *deliveries, fraction=0.05)
     reviews = stored(tmp_path, "reviews")
