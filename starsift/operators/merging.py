@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from starsift.operators import cleaning
 from starsift.operators.balance import balanced_join
 from starsift.operators.catalogue import first_listings
+from starsift.operators.ranking import numbered
+from starsift.sources.scratch import materialize
 
 REVIEW_KEY = ["user_id", "product_id", "unix_review_time"]
 RAW_REVIEW_KEY = ["reviewer_id", "asin", "unix_review_time"]
@@ -34,15 +36,19 @@ def latest_records(raw_products: DataFrame) -> DataFrame:
 def merge_products(products: DataFrame, raw_products: DataFrame) -> DataFrame:
     """One row per product: its latest delivered record, whole, or else its first stored listing.
 
-    An updated product keeps its ``listing_id``; an inserted one has none.
+    An updated product keeps only its ``listing_id``. Inserted ones are numbered on from the highest.
     """
     values = products.drop("listing_id", "product_id", "origin").columns
-    stored = first_listings(products, "listing_id", *values).withColumn("is_stored", F.lit(True))
-    changes = latest_records(raw_products).select("product_id", F.struct(*values).alias("change"))
-    origin = F.when(F.col("is_stored").isNull(), "inserted").otherwise(_stored_or_updated())
-    return stored.join(changes, "product_id", "full").select(
-        "listing_id", "product_id", *map(_changed, values), origin.alias("origin")
+    latest = latest_records(raw_products).to(products.select("product_id", *values).schema)
+    records = materialize(latest, "latest-records")
+    changes = records.select("product_id", F.struct(*values).alias("change"))
+    kept = (
+        first_listings(products, "listing_id", *values)
+        .join(changes, "product_id", "left")
+        .select("listing_id", "product_id", *map(_changed, values), _stored_or_updated())
     )
+    added = records.join(products.select("product_id").distinct(), "product_id", "left_anti")
+    return kept.unionByName(_inserted(added, ["product_id"], products, "listing_id"))
 
 
 def winning_reviews(raw_reviews: DataFrame) -> DataFrame:
@@ -60,19 +66,21 @@ def winning_reviews(raw_reviews: DataFrame) -> DataFrame:
 def merge_reviews(reviews: DataFrame, winners: DataFrame) -> DataFrame:
     """Apply ``winning_reviews`` to all stored rows of their keys, and add those that match none.
 
-    An inserted review has no ``review_id``. A small delivery does not shuffle the store.
+    Inserted reviews are numbered on from the highest ``review_id``, by time, user and product.
+    Stored rows keep the columns that the delivery lacks. A small delivery does not shuffle the store.
     """
     values = winners.drop(*REVIEW_KEY).columns
     changes = winners.select(*REVIEW_KEY, F.struct(*values).alias("change"))
     stored = reviews.drop("origin")
     kept = balanced_join(stored, changes, REVIEW_KEY, "left").select(
         *[_changed(name) if name in values else name for name in stored.columns],
-        _stored_or_updated().alias("origin"),
+        _stored_or_updated(),
     )
     stored_keys = stored.select("review_id", *REVIEW_KEY)
     matched = balanced_join(stored_keys, winners.select(*REVIEW_KEY), REVIEW_KEY, "left_semi")
     added = winners.join(matched.select(*REVIEW_KEY).distinct(), REVIEW_KEY, "left_anti")
-    return kept.unionByName(added.withColumn("origin", F.lit("inserted")), allowMissingColumns=True)
+    inserted = _inserted(added, ["unix_review_time", "user_id", "product_id"], stored, "review_id")
+    return kept.unionByName(inserted, allowMissingColumns=True)
 
 
 def merge_users(users: DataFrame, raw_reviews: DataFrame) -> DataFrame:
@@ -96,10 +104,15 @@ def merge_users(users: DataFrame, raw_reviews: DataFrame) -> DataFrame:
     return marked.select("user_id", "reviewer_name", origin.alias("origin"))
 
 
+def _inserted(rows: DataFrame, order: list[str], stored: DataFrame, id_column: str) -> DataFrame:
+    highest = stored.agg(F.max(id_column)).first()[0] or 0
+    return numbered(rows, order, id_column, highest + 1).withColumn("origin", F.lit("inserted"))
+
+
 def _changed(name: str) -> Column:
     change = F.col("change")
     return F.when(change.isNull(), F.col(name)).otherwise(change[name]).alias(name)
 
 
 def _stored_or_updated() -> Column:
-    return F.when(F.col("change").isNull(), "stored").otherwise("updated")
+    return F.when(F.col("change").isNull(), "stored").otherwise("updated").alias("origin")

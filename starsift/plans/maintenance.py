@@ -10,35 +10,68 @@ from pyspark.sql import functions as F
 
 from starsift.operators import catalogue, merging, quality
 from starsift.operators.balance import spread
+from starsift.plans.dashboard import dashboard_export
 from starsift.sessions import side_by_side
 from starsift.sources.scratch import materialize, output_folder
-from starsift.sources.tables import Tables, publish_table, read_table, users_table, write_table
+from starsift.sources.tables import (
+    Tables,
+    has_table,
+    publish_table,
+    publish_tables,
+    read_table,
+    users_table,
+    write_table,
+)
+
+
+def apply_delivery(
+    spark: SparkSession, tables: Tables, delivery: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Merge a delivery into reviews, products and users as one change, and renew the dashboard.
+
+    The raw tables lie in the folder ``delivery``, or else among the stored ones. ``output`` becomes
+    a store that every analysis can read, with the feeds in <output>/dashboard. Returns the feeds'
+    rows, and for each merged table its size and the number of rows that the delivery added.
+    """
+    output, delivery = output_folder(spark, output, "apply_delivery"), delivery or tables
+    users = users_table(spark, tables)
+    reviews, products = side_by_side(
+        spark,
+        lambda: merged_reviews(spark, tables, delivery, output),
+        lambda: merged_products(spark, tables, delivery, output),
+    )
+    names = merging.merge_users(
+        read_table(spark, tables, users), read_table(spark, delivery, "raw_reviews")
+    )
+    if has_table(spark, tables, "stop_words") and not has_table(spark, output, "stop_words"):
+        publish_table(read_table(spark, tables, "stop_words"), output, "stop_words")
+    publish_tables(spark, output, {"reviews": reviews, "products": products, users: names})
+
+    report = dashboard_export(spark, output, f"{output}/dashboard")
+    subjects = {"reviews": "reviews", "products": "products", "reviewers": users}
+    for place, (subject, name) in enumerate(subjects.items(), 1):
+        counts = read_table(spark, output, name, "origin string").agg(
+            F.lit("store").alias("report"),
+            F.lit(place).alias("place"),
+            F.lit(subject).alias("subject"),
+            F.count("*").alias("volume"),
+            F.count_if(~F.col("origin").isin("stored", "updated")).cast("double").alias("measure"),
+        )
+        report = report.unionByName(counts, allowMissingColumns=True)
+    return report
 
 
 def upsert_products(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Merge a catalogue delivery into the stored catalogue; set aside records without an id."""
     output = output_folder(spark, output, "upsert_products")
-    delivery = read_table(spark, tables, "raw_products")
-    merged = merging.merge_products(read_table(spark, tables, "products"), delivery)
-    published, _ = side_by_side(
-        spark,
-        lambda: publish_table(merged, output, "products"),
-        lambda: write_table(delivery.where(F.col("asin").isNull()), output, "rejected_products"),
-    )
+    published = publish_table(merged_products(spark, tables, tables, output), output, "products")
     return published.select("product_id", "brand", "main_cat", "price", "also_buy", "origin")
 
 
 def upsert_reviews(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Merge edited and new reviews into the stored ones; set aside those with an incomplete key."""
     output = output_folder(spark, output, "upsert_reviews")
-    delivery = read_table(spark, tables, "raw_reviews")
-    winners, _ = side_by_side(
-        spark,
-        lambda: materialize(merging.winning_reviews(spread(delivery)), "winning-reviews"),
-        lambda: write_table(delivery.where(~merging.has_review_key()), output, "rejected_reviews"),
-    )
-    merged = merging.merge_reviews(read_table(spark, tables, "reviews"), winners)
-    published = publish_table(merged, output, "reviews")
+    published = publish_table(merged_reviews(spark, tables, tables, output), output, "reviews")
     return published.select("review_id", *merging.REVIEW_KEY, "overall", "helpful_votes", "origin")
 
 
@@ -65,3 +98,25 @@ def store_integrity_check(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count missing keys, bad ratings, orphans, repeats and join inflation in the stored tables."""
     names = ("reviews", "products", users_table(spark, tables))
     return quality.integrity_violations(*[read_table(spark, tables, name) for name in names])
+
+
+def merged_products(spark: SparkSession, store: Tables, delivery: Tables, output: str) -> DataFrame:
+    """The catalogue with the delivery merged in. Writes the table rejected_products."""
+    records = read_table(spark, delivery, "raw_products")
+    merged, _ = side_by_side(
+        spark,
+        lambda: merging.merge_products(read_table(spark, store, "products"), records),
+        lambda: write_table(records.where(F.col("asin").isNull()), output, "rejected_products"),
+    )
+    return merged
+
+
+def merged_reviews(spark: SparkSession, store: Tables, delivery: Tables, output: str) -> DataFrame:
+    """The reviews with the delivery merged in. Writes the table rejected_reviews."""
+    records = read_table(spark, delivery, "raw_reviews")
+    winners, _ = side_by_side(
+        spark,
+        lambda: materialize(merging.winning_reviews(spread(records)), "winning-reviews"),
+        lambda: write_table(records.where(~merging.has_review_key()), output, "rejected_reviews"),
+    )
+    return merging.merge_reviews(read_table(spark, store, "reviews"), winners)

@@ -13,10 +13,14 @@ WITH voted AS (
     QUALIFY row_number() OVER (PARTITION BY reviewer_id, asin, unix_review_time
                                ORDER BY votes DESC, stars DESC NULLS LAST) = 1
 )
-SELECT review_id, user_id, product_id, unix_review_time,
+SELECT coalesce(reviews.review_id,
+                (SELECT coalesce(max(review_id), 0) FROM reviews)
+                + row_number() OVER (PARTITION BY reviews.review_id IS NULL
+                                     ORDER BY unix_review_time, user_id, product_id)) AS review_id,
+       user_id, product_id, unix_review_time,
        CASE WHEN votes IS NULL THEN overall ELSE stars END AS overall,
        coalesce(votes, helpful_votes) AS helpful_votes,
-       CASE WHEN review_id IS NULL THEN 'inserted'
+       CASE WHEN reviews.review_id IS NULL THEN 'inserted'
             WHEN votes IS NULL THEN 'stored'
             ELSE 'updated' END AS origin
 FROM reviews FULL JOIN winners USING (user_id, product_id, unix_review_time)

@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators import merging
-from starsift.plans import maintenance
+from starsift.plans import dashboard, maintenance
+from starsift.sources import files
 from starsift.sources.tables import read_table, write_table
 from starsift.sources.versions import KeyedTable, Snapshots
 from tests.support import assert_same_rows, frame, rows, sql, write_tables
@@ -73,6 +74,29 @@ def test_merges_in_place_build_on_each_other_until_a_table_is_replaced(spark, tm
     assert brands() == {}
 
 
+def test_a_delivery_changes_all_three_tables_or_none(spark, odd_shop, tmp_path, monkeypatch):
+    store, names = str(tmp_path / "store"), ("reviews", "products", "reviewers")
+    first = rows(maintenance.apply_delivery(spark, odd_shop, output=store))
+    feeds, sizes = ([row for row in first if (row[0] == "store") == side] for side in (False, True))
+    assert_same_rows(feeds, dashboard.dashboard_export(spark, store))
+    merges = (maintenance.upsert_reviews, maintenance.upsert_products, maintenance.merge_reviewers)
+    for (_, _, subject, volume, added, _), merge in zip(sorted(sizes), merges):
+        origins = [origin for (origin,) in rows(merge(spark, odd_shop).select("origin"))]
+        assert volume == len(origins) == read_table(spark, store, subject).count()
+        assert added == len(origins) - origins.count("stored") - origins.count("updated")
+    for name in names[:2]:
+        ids = [row[0] for row in rows(read_table(spark, store, name))]
+        assert len(set(ids) - {None}) == len(ids)
+
+    new = {"reviewer_id": "new", "asin": "new", "unix_review_time": 1, "line_no": 1}
+    later = write_tables(tmp_path / "later", raw_reviews=[new], raw_products=[new])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "write_text", lambda *_: 1 / 0)
+        maintenance.apply_delivery(spark, store, later, store)
+    again = maintenance.apply_delivery(spark, store, odd_shop, store)
+    assert_same_rows(again, feeds + [(*row[:4], 0.0, None) for row in sizes])
+
+
 def test_a_failed_write_leaves_the_version_before_in_force(spark, tmp_path):
     table = Snapshots(spark, str(tmp_path))
     table.publish(spark.range(3))
