@@ -20,6 +20,7 @@ from starsift.plans import ingest
 from starsift.plans.dashboard import dashboard_export
 from starsift.plans.graph import graph_report
 from starsift.plans.load import star_schema_summary, store_star_schema
+from starsift.plans.maintenance import merged_products, merged_reviews
 from starsift.plans.recommendations import recommend_products
 from starsift.plans.semantics import synonym_search, word_vectors
 from starsift.plans.sentiment import sentiment_analysis
@@ -29,7 +30,7 @@ from starsift.sources import dumps, files
 from starsift.sources.feeds import read_feed
 from starsift.sources.scratch import output_folder
 from starsift.sources.stop_words import word_lists
-from starsift.sources.tables import Tables, read_table, state_of, write_table
+from starsift.sources.tables import Tables, publish_tables, read_table, state_of, write_table
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,9 @@ TOP_BRANDS_FEED = """
     avg_rating double
 """
 
+# The stages that train a model: the figure that judges it, and what mere guessing would score.
+QUALITY = {"sentiment": ("auc", "0.5D"), "recommendations": ("rmse", "baseline_rmse")}
+
 
 class Progress:
     """Which stages of a run have finished, kept as one marker file each beside their outputs.
@@ -78,6 +82,35 @@ def load_dumps(
     return star_schema_summary(spark, f"{output}/tables")
 
 
+def carry_extra_fields(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    review_dump: str | None = None,
+    product_dump: str | None = None,
+) -> DataFrame:
+    """Load both dumps, merge the raw tables into them, and list the undeclared fields that remain.
+
+    The loaded tables lie in <output>/tables and the merged ones in <output>/merged. An updated
+    review keeps its undeclared fields, while a replaced product loses them.
+    """
+    output = output_folder(spark, output, "carry_extra_fields")
+    loaded, merged = f"{output}/tables", f"{output}/merged"
+    _convert_and_load(Progress(spark, output), tables, review_dump, product_dump, 1.0)
+    reviews, products = side_by_side(
+        spark,
+        lambda: merged_reviews(spark, loaded, tables, merged),
+        lambda: merged_products(spark, loaded, tables, merged),
+    )
+    publish_tables(spark, merged, {"reviews": reviews, "products": products})
+
+    def fields_of(name: str, id_column: str) -> DataFrame:
+        keys = F.lit(name).alias("table_name"), F.col(id_column).alias("record_id")
+        return conversion.listed_other_fields(read_table(spark, merged, name), *keys)
+
+    return fields_of("reviews", "review_id").union(fields_of("products", "listing_id"))
+
+
 def dumps_to_dashboard(
     spark: SparkSession,
     tables: Tables,
@@ -103,7 +136,10 @@ def full_analytics_refresh(
     product_dump: str | None = None,
     fraction: float = 1.0,
 ) -> DataFrame:
-    """Convert and load both dumps, then run every analysis on them; return each one's row count.
+    """Convert and load both dumps, then run every analysis on them, and report on each.
+
+    A row gives an analysis' number of result rows. For the two predictive models it also gives the
+    hold-out ``quality`` by the named ``measure``, and the ``baseline`` that guessing would reach.
 
     The analyses do not depend on each other and run side by side. Each has a folder of its own
     under ``output``, and its main result is the table of its name in ``<output>/results``.
@@ -128,7 +164,7 @@ def full_analytics_refresh(
         "keywords": (texts, lambda _: product_pros_cons(spark, store)),
         "sentiment": (texts, lambda folder: sentiment_analysis(spark, store, folder)),
         "synonyms": (texts, synonyms),
-        "recommendations": (loaded, lambda _: recommend_products(spark, store)),
+        "recommendations": (loaded, lambda folder: recommend_products(spark, store, folder)),
         "graph": (loaded, lambda folder: graph_report(spark, store, folder)),
     }
 
@@ -136,8 +172,18 @@ def full_analytics_refresh(
         built_from, job = analyses[name]
         folder = f"{output}/{name}"
         progress.ensure(name, built_from, lambda: write_table(job(folder), results, name))
-        result = read_table(spark, results, name)
-        return result.agg(F.lit(name).alias("stage"), F.count("*").alias("row_count"))
+        measure = quality = baseline = None
+        if name in QUALITY:
+            measure = QUALITY[name][0]
+            figures = read_table(spark, folder, "quality").selectExpr(*QUALITY[name])
+            quality, baseline = figures.first()
+        return read_table(spark, results, name).agg(
+            F.lit(name).alias("stage"),
+            F.count("*").alias("row_count"),
+            F.lit(measure).cast("string").alias("measure"),
+            F.lit(quality).cast("double").alias("quality"),
+            F.lit(baseline).cast("double").alias("baseline"),
+        )
 
     summaries = side_by_side(spark, *[partial(run, name) for name in analyses])
     return reduce(DataFrame.unionByName, summaries)

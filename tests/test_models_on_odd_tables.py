@@ -17,6 +17,9 @@ ON_EMPTY_TABLES = {
     "approx_category_auc": [],
     "review_vectors": [],
     "synonym_search": [(term, 0, None, None) for term in SEARCH_TERMS],
+    "expanded_review_search": [(term, [], 0, 0, None) for term in SEARCH_TERMS],
+    "sentiment_sql_view": [],
+    "carry_extra_fields": [],
     "approx_nearest_vectors": [],
     "rating_model_quality": [(0, 0, 0, 0, 0, None, None)],
     "recommend_unseen_products": [],
@@ -25,12 +28,12 @@ ON_EMPTY_TABLES = {
     "stream_dump_ingest": [],
     "stream_product_sentiment": [],
     "full_analytics_refresh": [
-        ("dashboard", 0),
-        ("keywords", 0),
-        ("sentiment", 0),
-        ("synonyms", len(SEARCH_TERMS)),
-        ("recommendations", 0),
-        ("graph", 1),
+        ("dashboard", 0, None, None, None),
+        ("keywords", 0, None, None, None),
+        ("sentiment", 0, "auc", None, 0.5),
+        ("synonyms", len(SEARCH_TERMS), None, None, None),
+        ("recommendations", 0, "rmse", None, None),
+        ("graph", 1, None, None, None),
     ],
 }
 

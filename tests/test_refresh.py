@@ -1,10 +1,14 @@
 import gzip
+import json
+import math
 
 import pytest
 
 from starsift.plans import ingest, refresh
+from starsift.plans.dashboard import dashboard_export
+from starsift.plans.text import product_pros_cons
 from tests.odd_rows import PRODUCT_LINES, REVIEW_LINES
-from tests.support import add_file, assert_same_rows, rows, sql
+from tests.support import add_file, assert_same_rows, lines, rows, sql, write_tables
 
 ODD_TOP_BRANDS = [(1, "Acme", 8, 12.02, 4.0), (2, "Bolt", 1, None, 4.5)]
 
@@ -67,6 +71,30 @@ def test_the_full_refresh_redoes_only_the_analysis_that_failed(spark, shop, tmp_
     for done in ("store_star_schema", "sentiment_analysis", "recommend_products", "graph_report"):
         monkeypatch.setattr(refresh, done, stop)
 
-    row_counts = dict(rows(refresh.full_analytics_refresh(spark, shop, str(tmp_path))))
-    assert row_counts.keys() == {file.stem for file in (tmp_path / "results").iterdir()}
-    assert len(row_counts) == 6 and all(row_counts.values())
+    stages = {row[0]: row[1:] for row in rows(refresh.full_analytics_refresh(spark, shop, str(tmp_path)))}
+    assert stages.keys() == {file.stem for file in (tmp_path / "results").iterdir()}
+    assert len(stages) == 6 and all(row_count for row_count, *_ in stages.values())
+    assert stages["sentiment"][1] == "auc" and stages["sentiment"][2] > 0.7
+    assert stages["recommendations"][1] == "rmse"
+    assert stages["recommendations"][2] < 1.5 * stages["recommendations"][3]
+    for stage, job in {"dashboard": dashboard_export, "keywords": product_pros_cons}.items():
+        assert_same_rows(sql(tmp_path / "results", f"FROM {stage}"), job(spark, f"{tmp_path}/tables"))
+
+
+def test_undeclared_fields_survive_the_load_and_both_merges(spark, tmp_path):
+    review = {"reviewerID": "u", "asin": "A", "unixReviewTime": 5, "image": ["x"], "gone": None}
+    tables = write_tables(
+        tmp_path,
+        review_lines=lines([repr(review), "{'asin': 'B', 'ASIN': '<b>', 'odd': nan}"]),
+        product_lines=lines(['{"asin": "A", "fit": "old"}', '{"asin": "B", "details": {"k": 1}}']),
+        raw_reviews=[{"reviewer_id": "u", "asin": "A", "unix_review_time": 5, "overall": 1.0}],
+        raw_products=[{"line_no": 1, "asin": "A"}],
+    )
+    found = [(*row[:4], json.loads(row[4])) for row in rows(refresh.carry_extra_fields(spark, tables))]
+    expected = [
+        ("reviews", 1, "image", None, ["x"]),
+        ("reviews", 2, "ASIN", "<b>", "<b>"),
+        ("reviews", 2, "odd", None, math.nan),
+        ("products", 2, "details", None, {"k": 1}),
+    ]
+    assert_same_rows(found, expected)
