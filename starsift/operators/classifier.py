@@ -105,17 +105,28 @@ def strongest_words(word_weights: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def sentiment_tallies(scored: DataFrame, subject: str) -> DataFrame:
+    """Each subject's tally of stars, with the number of positive texts as ``prediction``."""
+    return scored.groupBy(subject).agg(*stars.tally(), F.sum("prediction").alias("prediction"))
+
+
 def brand_sentiment(
     scored: DataFrame, products: DataFrame, count: int = 5, few_reviews: int = FEW_BRAND_REVIEWS
 ) -> DataFrame:
-    """The brands with the best stars among scored reviews, and their share predicted positive."""
-    praise = F.sum("prediction").alias("prediction")
-    tallies = scored.groupBy("product_id").agg(*stars.tally(), praise)
+    """``best_brands`` of scored reviews, each counting once for every listing of its product."""
     listings = products.where(has_brand()).select("listing_id", "product_id", "brand")
+    tallies = balanced_join(listings, sentiment_tallies(scored, "product_id"), "product_id")
+    return best_brands(tallies, count, few_reviews)
+
+
+def best_brands(
+    tallies: DataFrame, count: int = 5, few_reviews: int = FEW_BRAND_REVIEWS
+) -> DataFrame:
+    """The brands with the best stars in ``sentiment_tallies``, and their share of positive texts."""
     brands = (
-        balanced_join(listings, tallies, "product_id")
+        tallies.where(has_brand())
         .groupBy("brand")
-        .agg(*stars.merged_tally(), praise)
+        .agg(*stars.merged_tally(), F.sum("prediction").alias("prediction"))
         .where(F.col("review_count") > few_reviews)
     )
     percentage = rounded_ratio(F.col("prediction") * 100, F.col("review_count"), 1)

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from starsift.functions import stars
 from starsift.functions.markup import plain_review
 from starsift.operators import baselines, metrics
-from starsift.operators.balance import spread
+from starsift.operators.balance import balanced_join, spread
 from starsift.operators.catalogue import first_listings
-from starsift.operators.classifier import SentimentClassifier, brand_sentiment, strongest_words
+from starsift.operators.classifier import (
+    SentimentClassifier,
+    best_brands,
+    brand_sentiment,
+    sentiment_tallies,
+    strongest_words,
+)
 from starsift.operators.reviews import opinions, rated, split
 from starsift.plans.text import product_deep_dive
 from starsift.sessions import side_by_side
@@ -21,6 +27,8 @@ from starsift.sources.tables import Tables, read_table, write_table
 
 log = logging.getLogger(__name__)
 
+SENTIMENT_VIEW = "sentiment_data"
+
 
 def sentiment_analysis(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Train the classifier once, score the hold-out, and write every report that follows from it.
@@ -69,6 +77,27 @@ def brand_intelligence(spark: SparkSession, tables: Tables) -> DataFrame:
     return brand_sentiment(scored, read_table(spark, tables, "products"))
 
 
+def sentiment_sql_view(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Offer the hold-out's predictions, with brand and title, to SQL as the view sentiment_data.
+
+    The view has one row per review and listing. It reads a written table, so no query on it trains
+    again. The table brand_intelligence is computed from it.
+    """
+    output = output_folder(spark, output, "sentiment_sql_view")
+    training, held_out = _split_opinions(spark, tables)
+    classifier = train_classifier(spark, tables, training)
+    scored = materialize(_predictions(classifier, held_out), "predictions")
+    listing = ["listing_id", "product_id", "brand", "title"]
+    listings = read_table(spark, tables, "products").select(*listing)
+    joined = balanced_join(scored, listings, "product_id").select(
+        "review_id", *listing, "overall", "label", "probability", "prediction"
+    )
+    write_table(joined, output, SENTIMENT_VIEW).createOrReplaceTempView(SENTIMENT_VIEW)
+    view = spark.table(SENTIMENT_VIEW)
+    write_table(best_brands(sentiment_tallies(view, "brand")), output, "brand_intelligence")
+    return view
+
+
 def score_new_reviews(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Train on all stored reviews, save the model, and score a new delivery with the saved copy."""
     output = output_folder(spark, output, "score_new_reviews")

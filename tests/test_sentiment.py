@@ -218,3 +218,21 @@ def test_category_auc(spark, request, tables):
         positives = sum(label for _, label in found)
         expected.append((category, positives, len(found) - positives, auc_of_all_pairs(found)))
     assert_same_rows(sentiment.approx_category_auc(spark, tables), expected, 0.005)
+
+
+def test_the_sql_view_has_a_row_per_listing_and_answers_the_brand_report(
+    spark, shop, tmp_path, sample_results
+):
+    results = sample_results("sentiment_analysis", "brand_intelligence")
+    sentiment.sentiment_sql_view(spark, shop, str(tmp_path))
+    listings = defaultdict(list)
+    for row in stored(shop, "products"):
+        listings[row["product_id"]].append((row["listing_id"], row["title"]))
+    expected = [
+        (row["review_id"], *listing, row["probability"])
+        for row in records(results["sentiment_analysis"])
+        for listing in listings[row["product_id"]]
+    ]
+    found = spark.sql("SELECT review_id, listing_id, title, probability FROM sentiment_data")
+    assert_same_rows(found, expected, 1e-6)
+    assert_same_rows(sql(tmp_path, "FROM brand_intelligence"), results["brand_intelligence"])
