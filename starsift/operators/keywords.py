@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.stars import is_positive
-from starsift.operators.balance import HotKeys, spread
+from starsift.operators.balance import balanced_join, spread
 from starsift.operators.catalogue import has_brand
 from starsift.operators.ranking import top_per_group
+from starsift.sources.scratch import materialize
 
 POOL_SIZE = 50
 
@@ -38,22 +39,34 @@ def product_word_uses(reviews: DataFrame, rules: WordRules) -> DataFrame:
     return _word_uses(spread(reviews), "product_id", rules)
 
 
-def brand_word_uses(reviews: DataFrame, products: DataFrame, rules: WordRules) -> DataFrame:
-    """The meaningful words of the reviews, once for each ``brand`` their product is listed under.
+def brand_pros_and_cons(
+    uses: DataFrame, products: DataFrame, keep: int, pool_size: int = POOL_SIZE
+) -> DataFrame:
+    """``pros_and_cons`` of each ``brand``, from the word uses of the products listed under it.
 
-    Where there are several, the product's words are counted first and only the counts are copied.
+    Words are counted once per product, and pooled once for all brands with the same products. A
+    brand's most reviewed product is not copied to it in full: a word outside that product's own
+    pool can reach the brand's only if another of its products has it, and is then looked up.
     """
-    texts = spread(reviews)
-    brands = products.where(has_brand()).select("product_id", "brand").distinct()
-    spans = brands.groupBy("product_id").agg(
-        F.min("brand").alias("brand"), (F.count("*") > 1).alias("is_shared")
+    counts = materialize(_added_up(uses, ["product_id"]), "product-words")
+    ranges, links = _product_ranges(counts, products)
+    mains = ranges.where(F.col("brand") == F.col("range")).select("range", "main")
+
+    minor = balanced_join(links.toDF("range", "product_id"), mains, "range")
+    minor = materialize(minor.where(F.col("product_id") != F.col("main")), "minor-products")
+    from_minor = balanced_join(counts, minor, "product_id").drop("product_id")
+    own_pools = _marked_pools(counts, ["product_id"], pool_size).select(
+        F.col("product_id").alias("main"), "positive", "word", F.lit(0).alias("occurrences")
     )
-    by_product = HotKeys(reviews, "product_id")
-    sole = by_product.join(texts, spans.where(~F.col("is_shared")))
-    shared = by_product.join(texts, spans.where("is_shared"), "left_semi")
-    counts = _added_up(_word_uses(shared, "product_id", rules), ["product_id"])
-    copies = by_product.join(counts, brands).drop("product_id")
-    return _word_uses(sole, "brand", rules).unionByName(copies)
+    contenders = from_minor.unionByName(balanced_join(mains, own_pools, "main"))
+    in_main = counts.withColumnsRenamed({"product_id": "main", "occurrences": "in_main"})
+    totals = (
+        _added_up(contenders, ["range", "main"])
+        .join(in_main, ["main", "positive", "word"], "left")
+        .withColumn("occurrences", F.col("occurrences") + F.zeroifnull("in_main"))
+    )
+    found = pros_and_cons(totals, "range", keep, pool_size)
+    return balanced_join(ranges.select("brand", "range"), found, "range").drop("range")
 
 
 def word_pools(uses: DataFrame, subject: Sequence[str], size: int = POOL_SIZE) -> DataFrame:
@@ -111,6 +124,23 @@ def most_reviewed(reviews: DataFrame, count: int) -> list[str]:
     return [row.product_id for row in counts.orderBy(F.desc("count"), "product_id").take(count)]
 
 
+def _product_ranges(counts: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Brands with their ``main`` product and ``range``, and the brands' reviewed products.
+
+    A range is a set of products. It is told by a 128-bit hash, and named after its first brand.
+    """
+    marks = counts.where(F.col("word") == REVIEW_MARK)
+    reviewed = marks.groupBy("product_id").agg(F.sum("occurrences").alias("reviews"))
+    brands = products.where(has_brand()).select("product_id", "brand").distinct()
+    links = materialize(balanced_join(brands, reviewed, "product_id", like=products), "brand-links")
+    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "product_id")) for half in (0, 1)))
+    main = F.max(F.struct("reviews", "product_id"))["product_id"]
+    signed = links.groupBy("brand").agg(signature.alias("signature"), main.alias("main"))
+    names = signed.groupBy("signature").agg(F.min("brand").alias("range"))
+    ranges = materialize(balanced_join(signed, names, "signature").drop("signature"), "ranges")
+    return ranges, links.select("brand", "product_id")
+
+
 def _word_uses(reviews: DataFrame, subject: str, rules: WordRules) -> DataFrame:
     words = rules.split(F.col("review_text"), rules.min_letters)
     ignored = [word for word in rules.stop_words if len(word) >= rules.min_letters]

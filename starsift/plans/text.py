@@ -94,9 +94,9 @@ def brand_pros_cons(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mine what buyers praise and criticise about each brand with more than 20 reviews."""
     reviews = opinions(read_table(spark, tables, "reviews"))
     products = read_table(spark, tables, "products")
-    uses = keywords.brand_word_uses(reviews, products, _deep_dive_rules(spark, tables))
+    uses = keywords.product_word_uses(reviews, _deep_dive_rules(spark, tables))
     return (
-        keywords.pros_and_cons(uses, "brand", PRINTED_KEYWORDS)
+        keywords.brand_pros_and_cons(uses, products, PRINTED_KEYWORDS)
         .select("brand", _review_count(), "pros", "cons")
         .where(F.col("review_count") > FEW_BRAND_REVIEWS)
     )
