@@ -6,7 +6,7 @@ each query's best matches, so pairs never exist as rows.
 
 The exact searches first look in each query's most promising cell. What they find there is a floor,
 and the query then visits only those other cells whose geometry lets them reach it. The approximate
-search puts each vector into its few closest cells and looks no further.
+search visits only the cells closest to a query.
 
 Results have the columns ``id``, ``place``, ``match_id`` and ``score``; ties go to the lower id.
 """
@@ -23,7 +23,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.vectors import length
 from starsift.operators import tiles
 from starsift.operators.balance import balanced_join
 from starsift.operators.ranking import top_per_group
@@ -42,11 +41,10 @@ CELLS_PER_TILE = 8
 # To occupy more cores, tiles are made smaller, but not below this many pairs.
 MIN_PAIRS_PER_TASK = 5_000_000
 
-# Candidates for dot products are halved by length at most this often.
-MAX_SHELLS = 13
-
-# The centres of cells are sampled vectors. Only they, and each cell's size, are broadcast.
+# The centres of cells are learned from a sample. Only they, and each cell's extent, are broadcast.
 MAX_CELLS = 32_768
+SAMPLE_PER_CELL = 256
+MAX_SAMPLE = 4 * MAX_CELLS
 
 # The approximate search is tuned on the true neighbours of this many vectors.
 TUNING_QUERIES = 256
@@ -63,9 +61,9 @@ def best_dot_products(
 
     ``barred`` lists pairs of ``id`` and ``match_id`` to leave out, any number of them per query.
 
-    The cells are shells of ever shorter candidates. No dot product exceeds the product of the two
-    lengths, so most queries never reach the crowded inner shells (Teflioudi, Gemulla and Mykytiuk,
-    "LEMP: fast retrieval of large entries in a matrix product", 2015).
+    The cells are balls of candidates that are alike in direction and length. A query skips a ball
+    if either bounds all its dot products there below the floor (Ram and Gray, "Maximum
+    inner-product search using cone trees", 2012).
     """
     search = _Search(count, tile_size, barred=barred)
     queries, candidates = _in_one_cell(queries), _in_one_cell(candidates)
@@ -73,20 +71,24 @@ def best_dot_products(
     if not search.gains_by_pruning(sizes):
         return search.ranked(search.matches(queries, candidates, sizes))
 
-    own_length = {"length": length(F.col("vector"))}
-    queries, candidates = queries.withColumns(own_length), candidates.withColumns(own_length)
-    halvings = min(math.ceil(math.log2(search.cell_count(sizes))), MAX_SHELLS)
-    shares = [1 - 0.5**halving for halving in range(halvings, 0, -1)]
-    radii = F.lit(candidates.approxQuantile("length", shares, 0.5 ** (halvings + 2)))
-
-    def shells_beyond(test: Callable[[Column], Column]) -> Column:
-        return F.size(F.filter(radii, test))
-
-    own = shells_beyond(lambda radius: radius > F.col("length"))
-    reach = F.col("length") * (1 + tiles.SLACK)
-    innermost = shells_beyond(lambda radius: radius * reach >= F.col("floor"))
-    placed = materialize(candidates.withColumn("cells", F.array(own)), "placed-candidates")
-    return search.with_pruning(queries, placed, F.sequence(F.lit(0), innermost))
+    cell_count = search.cell_count(sizes)
+    sample = tiles.with_lengths(_sample(candidates, cell_count))
+    broadcast = queries.sparkSession.sparkContext.broadcast
+    centres = broadcast(tiles.trained_centres(sample, cell_count, on_sphere=False))
+    place = F.arrow_udf(
+        lambda vectors: tiles.ball_places(centres.value, vectors),
+        "cell int, distance double, length double",
+    )
+    placed = materialize(candidates.withColumn("ball", place("vector")), "placed-candidates")
+    extents = placed.groupBy("ball.cell").agg(F.max("ball.distance"), F.max("ball.length"))
+    cells, *bounds = (column.to_numpy() for column in extents.toArrow().sort_by("cell").columns)
+    balls = broadcast((cells, centres.value[cells, :-1], *bounds))
+    first_cell = _cells(tiles.likeliest_ball, balls, "vector")
+    return search.with_pruning(
+        materialize(queries.withColumn("cells", first_cell), "placed-queries"),
+        placed.withColumn("cells", F.array("ball.cell")),
+        _cells(tiles.promising_balls, balls, "vector", "floor"),
+    )
 
 
 def nearest(
@@ -118,14 +120,14 @@ def approximate_nearest(
 ) -> DataFrame:
     """About the share ``recall`` of what ``nearest`` finds, with true similarities.
 
-    Vectors are compared only if they share a cell. How many cells each has to join is measured on
-    the data at hand, so the recall holds for clustered and for evenly spread vectors alike.
+    Every vector lies in one cell, and as a query it probes the cells closest to it. How many it has
+    to probe is measured on the data at hand: few if the vectors cluster, many if they do not.
     """
     total = vectors.count()
     if total <= TUNING_QUERIES:
         return nearest(vectors, count, tile_size=tile_size)
     search = _Search(count, tile_size, by_cosine=True)
-    centres = _broadcast_centres(vectors, min(4 * math.isqrt(total), MAX_CELLS))
+    centres = _broadcast_centres(vectors, min(math.isqrt(total) // 8, MAX_CELLS))
 
     # The other end of the order from which the centres were drawn.
     probes = vectors.orderBy(F.xxhash64("id").desc(), "id").limit(TUNING_QUERIES)
@@ -134,12 +136,13 @@ def approximate_nearest(
     wanted = F.broadcast(true_pairs.join(probes, "id"))
     pairs = vectors.toDF("match_id", "match_vector").join(wanted, "match_id").toArrow()
     ends = tiles.matrix(pairs["vector"]), tiles.matrix(pairs["match_vector"])
-    needed = list(map(partial(tiles.overlap_needed, centres.value), *ends))
-    overlap = int(np.quantile(needed, recall, method="higher"))
+    needed = list(map(partial(tiles.probes_needed, centres.value), *ends))
+    probed = partial(tiles.closest_cells, count=int(np.quantile(needed, recall, method="higher")))
 
-    closest = _cells(partial(tiles.closest_cells, count=overlap), centres, "vector")
-    placed = materialize(vectors.withColumn("cells", closest), "placed-vectors")
-    return search.ranked(search.matches(placed, _without_surplus_copies(placed, count))).distinct()
+    own_cell = _cells(tiles.closest_cells, centres, "vector")
+    placed = materialize(vectors.withColumn("cells", own_cell), "placed-vectors")
+    contenders = materialize(_without_surplus_copies(placed, count), "placed-candidates")
+    return search.with_pruning(placed, contenders, _cells(probed, centres, "vector"))
 
 
 @dataclass(frozen=True)
@@ -270,10 +273,15 @@ def _without_surplus_copies(vectors: DataFrame, count: int) -> DataFrame:
     return top_per_group(hashed, ["hash", "vector"], count + 1, ["id"]).drop("hash", "place")
 
 
-def _broadcast_centres(vectors: DataFrame, size: int) -> Broadcast:
-    """The directions of vectors chosen by a hash of their ids, and so the same in every run."""
-    chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(size).select("vector").toArrow()
-    centres = tiles.centres_of(tiles.directions(chosen["vector"]))
+def _sample(vectors: DataFrame, cell_count: int) -> pa.ChunkedArray:
+    """Vectors chosen by a hash of their ids, and so the same in every run."""
+    size = min(SAMPLE_PER_CELL * cell_count, MAX_SAMPLE)
+    return vectors.orderBy(F.xxhash64("id"), "id").limit(size).select("vector").toArrow()["vector"]
+
+
+def _broadcast_centres(vectors: DataFrame, count: int) -> Broadcast:
+    """The directions that the vectors gather around."""
+    centres = tiles.trained_centres(tiles.directions(_sample(vectors, count)), count, on_sphere=True)
     return vectors.sparkSession.sparkContext.broadcast(centres)
 
 

@@ -20,6 +20,11 @@ RUN_LENGTH = 256
 # Allowance for rounding wherever a bound decides that a cell need not be searched.
 SLACK = 1e-6
 
+CENTRE_ITERATIONS = 8
+
+# Cells, their centres, and how far from those and from the origin their candidates lie at most.
+Balls = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)
@@ -37,6 +42,55 @@ def centres_of(sample: np.ndarray) -> np.ndarray:
     return np.unique(sample[sample.any(axis=1)] if sample.any() else sample, axis=0)
 
 
+def trained_centres(sample: np.ndarray, count: int, on_sphere: bool) -> np.ndarray:
+    """At most ``count`` centres by k-means, started from the sample's first rows."""
+    centres = centres_of(sample[:count])
+    for _ in range(CENTRE_ITERATIONS):
+        homes = _homes(centres, sample)
+        sizes = np.bincount(homes)
+        sums = np.array([np.bincount(homes, axis) for axis in sample.T]).T[sizes > 0]
+        scales = np.linalg.norm(sums, axis=1) if on_sphere else sizes[sizes > 0]
+        centres = centres_of(sums / np.where(scales > 0, scales, 1)[:, None])
+    return centres
+
+
+def with_lengths(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The vectors with their length as one more element, so that cells also divide by length."""
+    values = matrix(vectors)
+    return np.hstack([values, np.linalg.norm(values, axis=1, keepdims=True)])
+
+
+def ball_places(centres: np.ndarray, vectors: pa.Array) -> pa.Array:
+    """Each vector's ``cell``, its ``distance`` from that cell's centre, and its ``length``."""
+    values = with_lengths(vectors)
+    homes = _homes(centres, values)
+    distances = np.linalg.norm((values - centres[homes])[:, :-1], axis=1)
+    columns = [homes.astype(np.int32), distances, values[:, -1].copy()]
+    return pa.StructArray.from_arrays(columns, ["cell", "distance", "length"])
+
+
+def likeliest_ball(balls: Balls, queries: pa.Array) -> pa.Array:
+    (cells, centres, *_), values = balls, matrix(queries)
+    return _lists(
+        cells[[best]]
+        for rows in _strips(len(values), len(cells))
+        for best in (values[rows] @ centres.T).argmax(axis=1)
+    )
+
+
+def promising_balls(balls: Balls, queries: pa.Array, floors: pa.Array) -> pa.Array:
+    """The cells in which neither direction nor length rules out a query's floor."""
+    cells, centres, radii, lengths = balls
+    values, least = matrix(queries), floors.to_numpy()[:, None]
+    chosen = []
+    for rows in _strips(len(values), len(cells)):
+        reach = np.linalg.norm(values[rows], axis=1, keepdims=True)
+        by_length = reach * lengths
+        ceilings = np.minimum(values[rows] @ centres.T + reach * radii, by_length)
+        chosen += (cells[is_open] for is_open in ceilings + SLACK * by_length >= least[rows])
+    return _lists(chosen)
+
+
 def closest_cells(centres: np.ndarray, vectors: pa.Array, count: int = 1) -> pa.Array:
     values = directions(vectors)
     return _lists(
@@ -63,10 +117,10 @@ def promising_cells(centres: np.ndarray, queries: pa.Array, floors: pa.Array) ->
     return _lists(chosen)
 
 
-def overlap_needed(centres: np.ndarray, left: np.ndarray, right: np.ndarray) -> int:
-    """How many of their closest cells two vectors must each join in order to share one."""
-    places = np.argsort(np.argsort(-np.stack([left, right]) @ centres.T))
-    return int(places.max(axis=0).min()) + 1
+def probes_needed(centres: np.ndarray, query: np.ndarray, match: np.ndarray) -> int:
+    """How many of its closest cells a query must search in order to find this match."""
+    affinity = centres @ query
+    return int(np.count_nonzero(affinity >= affinity[(centres @ match).argmax()]))
 
 
 def best_in_tile(requests: pa.Table, candidates: pa.Table, count: int, by_cosine: bool) -> pa.Table:
@@ -89,17 +143,25 @@ def best_in_tile(requests: pa.Table, candidates: pa.Table, count: int, by_cosine
         barred_row = pc.index_in(barred["id"], queries["id"]).cast(pa.int64())
         barred_column = pc.index_in(barred["barred"], candidates["id"])
         barred_at = pc.add(pc.multiply(barred_row, len(right)), barred_column).drop_null()
-        rows, columns, scores = _best_entries(left, right, np.sort(barred_at.to_numpy()), count)
+        floors, barred_at = queries["floor"].to_numpy(), np.sort(barred_at.to_numpy())
+        rows, columns, scores = _best_entries(left, right, floors, barred_at, count)
         scores = scores.clip(-1, 1) if by_cosine else scores
-        wanted = scores >= queries["floor"].to_numpy()[rows]
+        wanted = scores >= floors[rows]
         rows, columns, scores = rows[wanted], columns[wanted], scores[wanted]
     matches = [queries["id"].take(rows), candidates["id"].take(columns), scores]
     return pa.table(matches, names=["id", "match_id", "score"])
 
 
-def _best_entries(left: np.ndarray, right: np.ndarray, barred_at: np.ndarray, count: int):
-    """Rows, columns and values of each row's largest entries in ``left @ right.T``."""
+def _best_entries(
+    left: np.ndarray, right: np.ndarray, floors: np.ndarray, barred_at: np.ndarray, count: int
+):
+    """Rows, columns and values of each row's largest entries in ``left @ right.T``.
+
+    Where few entries come near their row's floor, those are returned and no search is needed.
+    """
     width = len(right)
+    longest = np.linalg.norm(right, axis=1).max()
+    least = (floors - SLACK * longest * np.linalg.norm(left, axis=1))[:, None]
     # A matrix product's last digit varies from place to place, yet equal vectors must tie.
     as_bytes = np.ascontiguousarray(right).view(f"V{right[0].nbytes}").ravel()
     _, first, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
@@ -113,7 +175,11 @@ def _best_entries(left: np.ndarray, right: np.ndarray, barred_at: np.ndarray, co
         scores[:, width:] = -np.inf
         low, high = np.searchsorted(barred_at, [strip.start * width, strip.stop * width])
         scores[np.divmod(barred_at[low:high] - strip.start * width, width)] = -np.inf
-        rows, columns = _largest(scores, count)
+        reaches = scores >= np.maximum(least[strip], np.finfo(float).min)
+        if np.count_nonzero(reaches) <= count * len(scores):
+            rows, columns = np.divmod(np.flatnonzero(reaches), scores.shape[1])
+        else:
+            rows, columns = _largest(scores, count)
         rows += strip.start
         # Unlike the matrix product, this sum gives a pair the same score in any tile.
         found.append((rows, columns, (left[rows] * right[columns]).sum(axis=1)))
@@ -135,6 +201,13 @@ def _largest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(columns >= 0)[0], columns[columns >= 0]
 
 
+def _homes(centres: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The nearest centre of each row."""
+    halves = (centres**2).sum(axis=1) / 2
+    strips = _strips(len(values), len(centres))
+    return np.concatenate([(values[rows] @ centres.T - halves).argmax(axis=1) for rows in strips])
+
+
 def _strips(row_count: int, width: int) -> list[slice]:
     height = max(SCORES_PER_STRIP // width, 64)
     return [slice(start, start + height) for start in range(0, row_count, height)]

@@ -68,7 +68,7 @@ def test_dot_product_search_is_exact_despite_barred_pairs(unbroadcast, pruning,
     assert pruning.called == prunes
 
 
-def test_a_query_without_a_positive_product_reaches_the_innermost_shell(spark, pruning):
+def test_a_query_without_a_positive_product_finds_the_least_bad(spark, pruning):
     chance = np.random.default_rng(4)
     queries, candidates = -chance.random((160, 3)), chance.random((300, 3))
     found = neighbours.best_dot_products(
@@ -111,3 +111,22 @@ def test_approximate_search_with_many_copies_is_the_same_on_any_partitioning(spa
     assert len(exact & {(row[0], row[2]) for row in found}) >= 0.85 * len(exact)
     elsewhere = table(unbroadcast, vectors).repartition(5)
     assert_same_rows(neighbours.approximate_nearest(elsewhere, 10, tile_size=100), found)
+
+
+@pytest.mark.parametrize("search", ["approximate", "dot products"])
+def test_few_pairs_of_clustered_unit_vectors_are_scored(spark, monkeypatch, search):
+    chance = np.random.default_rng(7)
+    vectors = chance.normal(size=(8, 16))[np.arange(6400) % 8] + 0.1 * chance.normal(size=(6400, 16))
+    given = table(spark, vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    scored, grid = [], neighbours._Search._grid
+
+    def counting(self, session, sizes):
+        scored.append((sizes.queries * sizes.candidates).sum())
+        return grid(self, session, sizes)
+
+    monkeypatch.setattr(neighbours._Search, "_grid", counting)
+    if search == "approximate":
+        neighbours.approximate_nearest(given, 10)
+    else:
+        neighbours.best_dot_products(given, given, 5, tile_size=1000)
+    assert sum(scored) < 0.3 * len(vectors) ** 2
