@@ -113,7 +113,7 @@ def format_conversations(
 
 
 def trace(template: Template, turns: Sequence[Turn], lead_in: Sequence[Turn] = ()) -> Trace:
-    """What the template adds for ``turns`` after the ``lead_in``, and where each turn lies in it."""
+    """What the template adds for ``turns`` after the ``lead_in``, and where each turn lies."""
     everything, own = [*lead_in, *turns], range(len(lead_in), len(lead_in) + len(turns))
     output = opening = template(list(lead_in)) if lead_in else ""
     ends, texts, rewrites_history = [], [], False

@@ -82,7 +82,9 @@ def imatch_fingerprints(
         return F.concat_ws(".", *(_subset_hash(F.col(name)[family]) for name in levels))
 
     main = F.when(F.size("_band") >= MIN_BAND_TERMS, F.xxhash64("_band")).otherwise(F.col("_all"))
-    listed = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(families - 1)), family_hashes), ",")
+    listed = F.array_join(
+        F.transform(F.sequence(F.lit(0), F.lit(families - 1)), family_hashes), ","
+    )
     fingerprint = F.concat(F.lpad(F.hex(main), 16, "0"), F.lit(":"), listed)
     return texts.select(*keys, *carry, F.lower(fingerprint).alias("fingerprint"))
 

@@ -19,7 +19,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 DOCUMENT = frozenset("body head html".split())
 NEVER_CONTENT = frozenset(
-    "aside audio button canvas dialog footer header menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer header menu nav object select svg template "
+    "video".split()
 )
 LINK_LISTS = frozenset("div dl ol section table ul".split())
 # Start tags that end an open sibling, unless one of the named parents lies in between.
@@ -128,8 +129,8 @@ class Page:
         for element in self._elements:
             if element.parent in kept and not element.is_furniture:
                 kept.add(element)
-        runs = (run for run in self._runs if run[1] in kept)
-        texts = ("".join(_decoded(run[2]) for run in own) for _, own in groupby(runs, itemgetter(0)))
+        blocks = groupby((run for run in self._runs if run[1] in kept), itemgetter(0))
+        texts = ("".join(_decoded(text) for *_, text in runs) for _, runs in blocks)
         return [" ".join(words) for words in map(str.split, texts) if words]
 
     def _parse(self, source: str) -> None:

@@ -27,9 +27,10 @@ BISECTIONS = 60
 class MixTarget:
     """What a mix should be like.
 
-    The exponent is the largest that gives the weights ``entropy_bits``. It is raised again as far as
-    it takes to pass over no source more than ``max_epochs`` times, so an infinite entropy asks for
-    the flattest mix within that limit. ``budget`` is in tokens; by default, those of the corpus.
+    The exponent is the largest that gives the weights ``entropy_bits``. It is raised again as far
+    as it takes to pass over no source more than ``max_epochs`` times, so an infinite entropy asks
+    for the flattest mix within that limit. ``budget`` is in tokens; by default, those of the
+    corpus.
     """
 
     entropy_bits: float | None = None
@@ -38,7 +39,7 @@ class MixTarget:
 
 
 def source_weights(sizes: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
-    """Each ``source`` with its ``source_tokens``, ``weight``, ``quota`` and the common ``exponent``.
+    """Each ``source`` with its ``source_tokens``, ``weight``, ``quota`` and ``exponent``.
 
     Null is a source like any other. Sources without tokens are left out. Only the distinct totals
     reach the application, and T tokens allow no more than the square root of 2T of those.
@@ -69,7 +70,9 @@ def choose_exponent(
         return (budget * weights(exponent) / tokens).max()
 
     if budget > target.max_epochs * (repeats @ tokens):
-        raise ValueError(f"{budget} tokens take more than {target.max_epochs} passes over the corpus")
+        raise ValueError(
+            f"{budget} tokens take more than {target.max_epochs} passes over the corpus"
+        )
     bits = target.entropy_bits
     if bits is None:
         bits = entropy(1) + DEFAULT_FLATTENING * (entropy(0) - entropy(1))
@@ -122,7 +125,7 @@ def drawn_rows(documents: DataFrame, draws: DataFrame) -> DataFrame:
 
 
 def _scheduled_blocks(blocked: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
-    """The blocks of each pass that start within their source's quota, and the tokens before them."""
+    """Each pass's blocks that start within their source's quota, and the tokens before them."""
     blocks = blocked.groupBy("key", "block").agg(F.sum("n_tokens").alias("block_tokens"))
     last_epoch = F.call_function("div", F.col("quota") - 1, F.col("source_tokens")).cast("int")
     funded = weights.where(F.col("quota") > 0)

@@ -1,9 +1,9 @@
 """Adaptive range coding of one block of symbols, driven by a mixture of three context orders.
 
-Order 0 is the frequency of every symbol so far. Orders 1 and 2 each guess the symbol that has mostly
-followed the last one or two symbols. The coded distribution is a weighted sum of the three, with
-weights learned for every combination of the two guesses' confidence and agreement. The decoder
-learns the same from what it has decoded, in integers alone, so no model is stored.
+Order 0 is the frequency of every symbol so far. Orders 1 and 2 each guess the symbol that has
+mostly followed the last one or two symbols. The coded distribution is a weighted sum of the three,
+with weights learned for every combination of the two guesses' confidence and agreement. The decoder
+learns the same from what it has decoded, by exact arithmetic, so no model is stored.
 
 A block is cut into lanes that advance in lockstep. Each has its own range coder and they share one
 model, which turns every step into a few array operations.
@@ -112,7 +112,8 @@ class _Mixture:
         scale, first_weight, second_weight = self._weights
         first, second = self._first.symbols, self._second.symbols
         into_first = positions - scale * _at(self._starts, first) - second_weight * (second < first)
-        into_second = positions - scale * _at(self._starts, second) - first_weight * (first <= second)
+        into_second = positions - scale * _at(self._starts, second)
+        into_second -= first_weight * (first <= second)
         positions = positions - np.minimum(np.maximum(into_first, 0), first_weight)
         positions -= np.minimum(np.maximum(into_second, 0), second_weight)
         return _at(self._by_position, (positions / scale).astype(np.intp))
@@ -212,6 +213,7 @@ class _Decoder:
         self._range = unit * sizes
         lanes = np.flatnonzero(self._range < 1 << WORD_BITS)
         cursors = _at(self._cursors, lanes)
-        self._above_low[lanes] = _at(self._above_low, lanes) << WORD_BITS | _at(self._words, cursors)
+        shifted = _at(self._above_low, lanes) << WORD_BITS
+        self._above_low[lanes] = shifted | _at(self._words, cursors)
         self._cursors[lanes] = cursors + 1
         self._range[lanes] <<= WORD_BITS

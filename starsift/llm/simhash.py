@@ -68,7 +68,9 @@ def group_fingerprints(
     Equal fingerprints are merged first, so any number of copies is one point of the search.
     """
     points = materialize(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")),
+        prints.groupBy("fingerprint").agg(
+            F.min("doc_id").alias("id"), F.count("*").alias("copies")
+        ),
         "distinct-simhashes",
     )
     links = materialize(hamming_links(points, max_distance, shard_size), "simhash-links")

@@ -83,7 +83,7 @@ def _window_means(flags: np.ndarray, width: int) -> np.ndarray:
 
 @cache
 def _kinds() -> np.ndarray:
-    """The kind of every code point. Beyond the basic plane, only the ideographs count as letters."""
+    """The kind of every code point. Beyond the basic plane, only ideographs count as letters."""
     kinds = np.full(sys.maxunicode + 1, SYMBOL, np.uint8)
     kinds[:0x10000] = [_kind(chr(point)) for point in range(0x10000)]
     kinds[0x20000:0x40000] = LOWER

@@ -1,15 +1,15 @@
 """All 64-bit fingerprints within a Hamming distance of each other, by vantage-point trees.
 
 A node of a tree sorts fingerprints by their distance from its vantage point into an inner and an
-outer branch (Yianilos, 1993). By the triangle inequality, two fingerprints r bits apart differ by at
-most r in that distance. The upper levels run in Spark: their branches overlap by r at the boundary,
-so every close pair meets in some shard. Each task then searches a tree of its own shard, and skips
-the branches that the same bound rules out.
+outer branch (Yianilos, 1993). By the triangle inequality, two fingerprints r bits apart differ by
+at most r in that distance. The upper levels run in Spark: their branches overlap by r at the
+boundary, so every close pair meets in some shard. Each task then searches a tree of its own shard,
+and skips the branches that the same bound rules out.
 
 Distances between random fingerprints crowd around their mean, so an overlap of four bits would copy
-38% of the rows at every level. There are therefore several trees, each measuring distance on its own
-slice of the bits. A close pair differs by at most one bit in one of the slices, and that tree finds
-it with an overlap of one, which copies 17%.
+38% of the rows at every level. There are therefore several trees, each measuring distance on its
+own slice of the bits. A close pair differs by at most one bit in one of the slices, and that tree
+finds it with an overlap of one, which copies 17%.
 """
 
 import math
@@ -111,7 +111,7 @@ def _branches(
     metrics: tuple[tuple[np.uint64, int], ...],
     random: np.random.Generator,
 ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The queries and members that can be close: in one branch, or on facing rims. None if in vain."""
+    """The queries and members in each branch, and on facing rims; empty if no split pays."""
     for mask, reach in metrics:
         for _ in range(VANTAGE_TRIES):
             vantage = prints[members[random.integers(len(members))]]
@@ -154,8 +154,8 @@ def _routed(points: DataFrame, masks: list[int], depth: int) -> DataFrame:
         differing = F.col("fingerprint").bitwiseXOR(F.xxhash64(node)).bitwiseAND(F.col("ruler"))
         outwards = 2 * F.bit_count(differing) - F.bit_count("ruler")
         inner, outer = 2 * node, 2 * node + 1
-        both = F.array(inner, outer)
-        return F.when(outwards < 0, F.array(inner)).when(outwards > 0, F.array(outer)).otherwise(both)
+        off_boundary = F.when(outwards < 0, F.array(inner)).when(outwards > 0, F.array(outer))
+        return off_boundary.otherwise(F.array(inner, outer))
 
     shards = F.aggregate(
         F.array_repeat(F.lit(0), depth),
@@ -163,7 +163,9 @@ def _routed(points: DataFrame, masks: list[int], depth: int) -> DataFrame:
         lambda nodes, _: F.flatten(F.transform(nodes, children)),
     )
     # An even number of bits has a middle distance, at which the two branches are of one size.
-    rulers = [mask ^ (mask & -mask) if (mask % (1 << BITS)).bit_count() % 2 else mask for mask in masks]
+    rulers = [
+        mask ^ (mask & -mask) if (mask % (1 << BITS)).bit_count() % 2 else mask for mask in masks
+    ]
     trees = [
         F.struct(F.lit(mask).cast("long").alias("mask"), F.lit(ruler).cast("long").alias("ruler"))
         for mask, ruler in zip(masks, rulers)

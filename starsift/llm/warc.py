@@ -98,8 +98,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     ``payload`` is the HTTP body, or the whole block of other records; ``payload_digest`` is its
     SHA-1 in base 32, or for a revisit the digest that it states. A record whose segments, framing
-    or digest are wrong has a ``problem`` and no payload. So has one extra row for a file that cannot
-    be read to its end. If the folder has a manifest, only the files that it names are read.
+    or digest are wrong has a ``problem`` and no payload. So has one extra row for a file that
+    cannot be read to its end. If the folder has a manifest, only the files that it names are read.
     """
     archives = _archives(spark, folder)
     archives = archives.repartition(max(1, min(archives.count(), parallelism(spark))))

@@ -32,7 +32,9 @@ COLUMNS = {
 def write_corpus(folder, **tables):
     """A folder with all tables, from tuples of their leading columns. The others are empty."""
     for name, columns in COLUMNS.items():
-        rows = [dict.fromkeys(CLASHING, "x") | dict(zip(columns, row)) for row in tables.get(name, [])]
+        rows = [
+            dict.fromkeys(CLASHING, "x") | dict(zip(columns, row)) for row in tables.get(name, [])
+        ]
         table = pa.Table.from_pylist(rows, pa.schema(columns | CLASHING))
         pq.write_table(table, Path(folder, f"{name}.parquet"))
     return str(folder)
@@ -67,7 +69,9 @@ def odd_documents():
     ]
     ids = [-(1 << 62), -7, *range(0, 3 * len(texts) - 9, 3), (1 << 62) + 1]
     sources = ["big", "big", None, "big", "", "small"]
-    return [(doc_id, text, None, sources[at % 6]) for at, (doc_id, text) in enumerate(zip(ids, texts))]
+    return [
+        (doc_id, text, None, sources[at % 6]) for at, (doc_id, text) in enumerate(zip(ids, texts))
+    ]
 
 
 def tokenizer_file(name=WORD_TOKENIZER):

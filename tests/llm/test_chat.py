@@ -13,7 +13,9 @@ from tests.llm.corpus import prose, write_corpus
 from tests.support import frame, records, stored
 
 TRICKY = st.lists(
-    st.sampled_from(["<s>", "</s>", "[INST]", " [/INST]", " [/ROLE] ", "\\", "<", "0", "1", " ", "\n"])
+    st.sampled_from(
+        ["<s>", "</s>", "[INST]", " [/INST]", " [/ROLE] ", "\\", "<", "0", "1", " ", "\n"]
+    )
 ).map("".join)
 TURNS = st.builds(Turn, st.sampled_from(["system", "user", "assistant"]) | TRICKY, TRICKY)
 DIALOGUE = [
@@ -30,13 +32,17 @@ def texts_of(found):
 
 def assert_round_trip(result, turns):
     expected, formatted, learned = defaultdict(list), defaultdict(str), defaultdict(list)
-    plain = [(row["conv_id"], row["turn"], Turn(row["role"] or "", row["text"] or "")) for row in turns]
+    plain = [
+        (row["conv_id"], row["turn"], Turn(row["role"] or "", row["text"] or "")) for row in turns
+    ]
     for conv_id, _, turn in sorted(plain, key=lambda row: (row[1] is None, row[1] or 0, row[2])):
         expected[conv_id].append(turn)
     for row in sorted(result, key=lambda row: (row["part"], row["section"])):
         text = row["formatted"]
         formatted[row["conv_id"]] += text
-        learned[row["conv_id"]] += [unescape(text[at["start"] : at["end"]]) for at in row["loss_mask"]]
+        learned[row["conv_id"]] += [
+            unescape(text[at["start"] : at["end"]]) for at in row["loss_mask"]
+        ]
         assert not row["rewrites_history"]
         assert row["is_whole"] == (len(row["turns"]) == len(expected[row["conv_id"]]))
     assert formatted == {conv_id: render(own) for conv_id, own in expected.items()}
@@ -51,7 +57,11 @@ def test_sample_conversations(spark, any_corpus):
 
 def test_nulls_ties_and_long_texts(spark, tmp_path):
     turns = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, None, None)]
-    turns += [(None, 1, "assistant", prose(0, 50_000)), (None, 500, "assistant", None), (2, -70, "tool", "")]
+    turns += [
+        (None, 1, "assistant", prose(0, 50_000)),
+        (None, 500, "assistant", None),
+        (2, -70, "tool", ""),
+    ]
     tables = write_corpus(tmp_path, conversations=turns)
     result = records(queries.formatted_conversations(spark, tables))
     assert_round_trip(result, stored(tables, "conversations"))
@@ -72,7 +82,9 @@ def test_no_text_can_forge_a_turn(turns):
     assert list(parse(found.formatted)) == turns
     assert [unescape(text) for text in texts_of(found)] == [turn.text for turn in turns]
     assert not any(re.search(CONTROL, text) for text in texts_of(found))
-    assert "".join(found.formatted[span.start : span.end] for span in found.spans) == found.formatted
+    assert "".join(
+        found.formatted[span.start : span.end] for span in found.spans
+    ) == found.formatted
 
 
 def test_a_template_that_drops_earlier_reasoning_is_detected():
@@ -92,6 +104,8 @@ def test_a_template_that_moves_the_first_turn_is_detected():
 
 
 def test_a_turn_that_the_template_leaves_out_has_an_empty_span():
-    found = trace(lambda turns: "".join(f"{text};" for role, text in turns if role == "user"), DIALOGUE)
+    found = trace(
+        lambda turns: "".join(f"{text};" for role, text in turns if role == "user"), DIALOGUE
+    )
     assert not found.rewrites_history
     assert texts_of(found) == ["a", "", "", ""]

@@ -38,7 +38,9 @@ def test_every_stage_takes_effect(spark, shop):
 
 def test_odd_and_repeated_rows(unbroadcast, tmp_path):
     documents = [*odd_documents(), *odd_documents()[-3:], (None, "no id")]
-    good, distinct, mixed, packed = stage_results(unbroadcast, write_corpus(tmp_path, documents=documents))
+    good, distinct, mixed, packed = stage_results(
+        unbroadcast, write_corpus(tmp_path, documents=documents)
+    )
     assert good.count() == len(documents)
     assert set(ids(distinct).values()) == {1}
     assert_all_is_packed(mixed, packed)

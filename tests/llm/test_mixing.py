@@ -10,7 +10,9 @@ from tests.llm.corpus import token_ids
 from tests.support import assert_same_rows, frame, records, rows, stored
 
 COLUMNS = "doc_id long, source string, n_tokens long"
-SIZES = [(at, "hot" if at < 3000 else "warm" if at < 3600 else None, 1 + at % 19) for at in range(3700)]
+SIZES = [
+    (at, "hot" if at < 3000 else "warm" if at < 3600 else None, 1 + at % 19) for at in range(3700)
+]
 TOKENS, ONCE = np.array([9000.0, 900.0, 100.0]), np.ones(3)
 
 
@@ -56,7 +58,9 @@ def test_every_source_fills_its_quota_within_half_a_document(draws):
 
 def test_no_document_is_repeated_before_the_others_of_its_source(draws):
     uses = Counter(row["doc_id"] for row in draws)
-    by_source = {source: {uses[at] for at, own, _ in SIZES if own == source} for _, source, _ in SIZES[::100]}
+    by_source = {
+        source: {uses[at] for at, own, _ in SIZES if own == source} for _, source, _ in SIZES[::100]
+    }
     assert by_source == {"hot": {0, 1}, "warm": {1, 2}, None: {4}}
 
 
@@ -77,7 +81,9 @@ def test_the_mix_does_not_depend_on_the_plan(unbroadcast, draws):
 
 
 def test_the_job_counts_real_tokens(spark, any_corpus):
-    sizes = {row["doc_id"]: len(token_ids(row["text"], 1)) for row in stored(any_corpus, "documents")}
+    sizes = {
+        row["doc_id"]: len(token_ids(row["text"], 1)) for row in stored(any_corpus, "documents")
+    }
     found = records(queries.source_mix(spark, any_corpus))
     assert all(row["n_tokens"] == sizes[row["doc_id"]] for row in found)
     assert len({row["doc_id"] for row in found}) >= 0.6 * len(sizes)

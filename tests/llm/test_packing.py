@@ -26,7 +26,9 @@ def test_the_job_places_every_piece_in_hardly_more_sequences_than_needed(spark,
     for row in stored(any_corpus, "documents"):
         ids = token_ids(row["text"], 1)
         pieces = [ids[start : start + 4096] for start in range(0, len(ids), 4096)]
-        expected += [(row["doc_id"], at, 4096 * at, len(own), crc(own)) for at, own in enumerate(pieces)]
+        expected += [
+            (row["doc_id"], at, 4096 * at, len(own), crc(own)) for at, own in enumerate(pieces)
+        ]
     placed = queries.packed_pieces(spark, any_corpus).toArrow()
     assert_same_rows(placed.select(range(5)), expected)
     assert sequence_count(placed, 4096) <= math.ceil(sum(row[3] for row in expected) / 4096) + 1
@@ -63,11 +65,15 @@ def test_pools_waste_little_and_do_not_depend_on_the_plan(spark, unbroadcast):
 
 def test_sequences_hold_the_ids_of_null_and_repeated_rows(spark, tmp_path):
     documents = [(1, prose(0, 200)), (2, "twice"), (2, "twice"), (2, "other"), (None, None)]
-    found = records(queries.packed_sequences(spark, write_corpus(tmp_path, documents=documents), length=64))
+    found = records(
+        queries.packed_sequences(spark, write_corpus(tmp_path, documents=documents), length=64)
+    )
     pieces = Counter(
         (doc_id, *piece)
         for row in found
         for doc_id, piece in zip(row["doc_ids"], np.split(row["ids"], row["offsets"][1:]))
     )
     whole = [(doc_id, token_ids(text, 1)) for doc_id, text in documents]
-    assert pieces == Counter((id, *ids[at : at + 64]) for id, ids in whole for at in range(0, len(ids), 64))
+    assert pieces == Counter(
+        (id, *ids[at : at + 64]) for id, ids in whole for at in range(0, len(ids), 64)
+    )

@@ -28,7 +28,10 @@ def test_held_out_documents_are_told_apart(spark, shop):
 
 def test_scores_ignore_held_out_labels_and_other_columns(spark, shop, tmp_path):
     documents = [(row["doc_id"], row["text"]) for row in stored(shop, "documents")]
-    labels = [(row["doc_id"], row["quality"] ^ is_held_out(row["doc_id"])) for row in stored(shop, "labels")]
+    labels = [
+        (row["doc_id"], row["quality"] ^ is_held_out(row["doc_id"]))
+        for row in stored(shop, "labels")
+    ]
     changed = write_corpus(tmp_path, documents=documents[::-1], labels=labels)
     assert_same_rows(queries.quality_scores(spark, changed), queries.quality_scores(spark, shop))
 
@@ -49,19 +52,25 @@ def test_pair_tables_learn_what_no_single_feature_shows():
 def test_junk_at_the_very_end_of_a_long_text_is_measured():
     worst = text_features.NAMES.index("worst_window_noise_share")
     clean = prose(0, 50_000)
-    assert text_features.measure(clean)[worst] < 0.1 < text_features.measure(clean + " $$$" * 90)[worst]
+    assert text_features.measure(clean)[worst] < 0.1 < text_features.measure(
+        clean + " $$$" * 90
+    )[worst]
 
 
 def test_odd_rows_and_labels(unbroadcast, tmp_path):
     documents = [*odd_documents(), (None, "no id"), (0, "same id"), (0, "same id")]
     labels = [(0, 0), (0, 1), (3, None), (None, 1), (5, 1), (6, 7), (9, 0), (30, 1), (33, 1)]
-    found = queries.quality_scores(unbroadcast, write_corpus(tmp_path, documents=documents, labels=labels))
+    found = queries.quality_scores(
+        unbroadcast, write_corpus(tmp_path, documents=documents, labels=labels)
+    )
     assert [0 < row["score"] < 1 for row in records(found)] == [True] * len(documents)
 
 
 def test_without_labels_everything_is_kept_unchanged(spark, odd_corpus):
     documents = read_table(spark, odd_corpus, "documents")
-    assert_same_rows(queries.quality_classifier(documents, odd_corpus).keep_good(documents), documents)
+    assert_same_rows(
+        queries.quality_classifier(documents, odd_corpus).keep_good(documents), documents
+    )
 
 
 def test_the_training_sample_is_bounded(spark, shop):

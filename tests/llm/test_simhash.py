@@ -27,12 +27,16 @@ def brute_force(ids, prints, max_distance):
 
 
 def flipped(random, fingerprint, count, among=range(64)):
-    return int(fingerprint) ^ sum(1 << int(bit) for bit in random.choice(among, count, replace=False))
+    return int(fingerprint) ^ sum(
+        1 << int(bit) for bit in random.choice(among, count, replace=False)
+    )
 
 
 def test_the_job_equals_a_brute_force(spark, any_corpus):
     documents = stored(any_corpus, "documents")
-    ids, prints = [row["doc_id"] for row in documents], [plain_simhash(row["text"] or "") for row in documents]
+    ids, prints = [row["doc_id"] for row in documents], [
+        plain_simhash(row["text"] or "") for row in documents
+    ]
     expected = zip(ids, (f"{each:016x}" for each in prints), brute_force(ids, prints, 4))
     assert_same_rows(queries.near_duplicates(spark, any_corpus), list(expected))
 
@@ -52,7 +56,9 @@ def test_no_link_is_lost_at_shard_borders_or_in_dense_clusters(unbroadcast, max_
         prints.append(flipped(random, prints[-1], max_distance))
     ids = random.permutation(len(prints)).tolist()
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
-    table = materialize(frame(unbroadcast, zip(ids, signed), "doc_id long, fingerprint long"), "prints")
+    table = materialize(
+        frame(unbroadcast, zip(ids, signed), "doc_id long, fingerprint long"), "prints"
+    )
     found = group_fingerprints(table, max_distance, shard_size=300)
     assert_same_rows(found, list(zip(ids, signed, brute_force(ids, prints, max_distance))))
 
@@ -62,7 +68,9 @@ def test_the_trees_find_every_pair_and_compare_few(monkeypatch):
     seeds = random.integers(0, 1 << 64, 2 * vantage.SHARD_SIZE, np.uint64)
     prints = np.array([*seeds, *(flipped(random, seed, 4) for seed in seeds[:1000])], np.uint64)
     compared, count_bits, everything = [], np.bitwise_count, np.arange(len(prints))
-    monkeypatch.setattr(np, "bitwise_count", lambda bits: compared.append(bits.size) or count_bits(bits))
+    monkeypatch.setattr(
+        np, "bitwise_count", lambda bits: compared.append(bits.size) or count_bits(bits)
+    )
     found = {
         pair
         for mask in vantage.slice_masks(4)
@@ -76,7 +84,9 @@ def test_the_trees_find_every_pair_and_compare_few(monkeypatch):
 
 def test_one_row_of_each_group_stays(spark):
     long, other = prose(0, 5000), prose(1, 50)
-    given = [(5, long), (2, long + " end"), (9, long.upper()), (3, other), (3, other), (None, "no id")]
+    given = [
+        (5, long), (2, long + " end"), (9, long.upper()), (3, other), (3, other), (None, "no id")
+    ]
     given += [(7, None), (8, " ")]
     table = frame(spark, [(*row, "x") for row in given], "doc_id long, text string, row string")
     expected = [(2, long + " end", "x"), (3, other, "x"), (7, None, "x")]

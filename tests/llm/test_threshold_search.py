@@ -40,7 +40,9 @@ def test_many_tiles_with_copies_ragged_and_huge_vectors(unbroadcast):
     vectors = np.random.default_rng(0).integers(-3, 4, (90, 4)).tolist() + [[1, 1, 0, 2]] * 45
     vectors += [[], [None, 2], [1, 2, 3, 4, 5], [1 << 62, -(1 << 63)], [(1 << 40) + 1, 3]]
     given = list(enumerate(vectors))
-    table = frame(unbroadcast, [*given, given[0], (None, [9]), (999, None)], "id long, vector array<long>")
+    table = frame(
+        unbroadcast, [*given, given[0], (None, [9]), (999, None)], "id long, vector array<long>"
+    )
     found = top_inner_products(table, table, 7, shard_size=40, block_size=50)
     assert_same_rows(found, brute_force(given, given, 7))
 
@@ -49,7 +51,9 @@ def test_many_tiles_with_copies_ragged_and_huge_vectors(unbroadcast):
 @given(st.lists(st.tuples(*[st.integers(-4, 4)] * 3), min_size=1, max_size=60), st.integers(1, 5))
 def test_early_stops_lose_no_match_and_no_tie(vectors, count):
     ids, numbered = np.arange(len(vectors)), list(enumerate(vectors))
-    _, found, scores = SortedLists(ids, np.array(vectors), 48).search(ids[:1], np.array(vectors[:1]), count)
+    _, found, scores = SortedLists(ids, np.array(vectors), 48).search(
+        ids[:1], np.array(vectors[:1]), count
+    )
     expected = brute_force(numbered[:1], numbered, count)
     assert set(zip(found, scores)) == {(id, score) for _, _, id, score in expected}
 

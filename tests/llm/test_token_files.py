@@ -33,7 +33,9 @@ def test_files_of_many_blocks_with_null_and_repeated_ids(unbroadcast, tmp_path):
     documents = [(None, "no id"), (0, None), (1, "a"), (1, "a"), (1, "b")]
     documents += [(doc_id, prose(doc_id, 20)) for doc_id in range(2, 40)]
     table, folder = frame(unbroadcast, documents[::-1], "doc_id long, text string"), str(tmp_path)
-    index = records(write_token_files(table, folder, Encoding(tokenizer_file(), 2), 150).orderBy("start"))
+    index = records(
+        write_token_files(table, folder, Encoding(tokenizer_file(), 2), 150).orderBy("start")
+    )
     assert len(index) > len({entry["file"] for entry in index}) > 1
     found = records(read_token_files(unbroadcast, folder).orderBy("start").select("doc_id", "ids"))
     assert found == [{"doc_id": doc_id, "ids": token_ids(text, 2)} for doc_id, text in documents]
@@ -66,7 +68,9 @@ def test_order_1_learns_successors():
 
 
 def test_order_2_learns_what_one_symbol_does_not_tell():
-    every_pair_once = [x for a in range(16) for x in [a, *(x for b in range(a + 1, 16) for x in (a, b))]]
+    every_pair_once = [
+        x for a in range(16) for x in [a, *(x for b in range(a + 1, 16) for x in (a, b))]
+    ]
     assert bits_per_symbol(np.tile(every_pair_once, 801), 16) < 0.5
 
 

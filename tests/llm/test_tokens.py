@@ -34,6 +34,8 @@ def test_a_full_memory_changes_nothing(monkeypatch):
 
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
     name, texts = "byte_bpe_50k.json", ["two  spaces\n", None]
-    assert encoded(Encoding(tokenizer_file(name), 0), texts) == [token_ids(text, 0, name) for text in texts]
+    assert encoded(Encoding(tokenizer_file(name), 0), texts) == [
+        token_ids(text, 0, name) for text in texts
+    ]
     with pytest.raises(ValueError, match="word by word"):
         encoded(Encoding(tokenizer_file(name), 0, by_word=True), texts)

@@ -30,7 +30,8 @@ def expected_rows(pages):
 
 def record(block, **fields):
     lines = "".join(f"WARC-{name.replace('_', '-')}: {value}\r\n" for name, value in fields.items())
-    head = f"WARC/1.0\r\n{lines}Content-Type:\r\n application/http\r\nContent-Length: {len(block)}\r\n\r\n"
+    folded = "Content-Type:\r\n application/http\r\n"
+    head = f"WARC/1.0\r\n{lines}{folded}Content-Length: {len(block)}\r\n\r\n"
     return head.encode() + block + b"\r\n\r\n"
 
 
@@ -41,16 +42,27 @@ def test_pages_read_back(spark, any_corpus):
 
 def test_copies_revisit_the_smallest_id(unbroadcast, tmp_path):
     texts = [None, "", FORGED, FORGED, *[prose(0, 20_000)] * 5, "single"]
-    tables = write_corpus(tmp_path, pages=[(5 - at, "//a b\r\n\r\n", text) for at, text in enumerate(texts)])
+    tables = write_corpus(
+        tmp_path, pages=[(5 - at, "//a b\r\n\r\n", text) for at, text in enumerate(texts)]
+    )
     found = queries.archive_pages(unbroadcast, tables).drop("segments")
     assert_same_rows(found, list(expected_rows(stored(tables, "pages"))))
 
 
 def test_segments_are_gathered_from_many_files(spark, tmp_path):
     long, folder = prose(1, 400) + FORGED, f"{tmp_path}/two words"
-    pages = [(1, None, long), (1, None, long), (2, "u", long), (None, "u", long), (3, "u", "s"), (4, "u", "s")]
+    pages = [
+        (1, None, long),
+        (1, None, long),
+        (2, "u", long),
+        (None, "u", long),
+        (3, "u", "s"),
+        (4, "u", "s"),
+    ]
     table = frame(spark, pages, COLUMNS)
-    assert write_warc(table, folder, min_revisit_bytes=2, segment_bytes=97, file_bytes=999).count() > 20
+    assert write_warc(
+        table, folder, min_revisit_bytes=2, segment_bytes=97, file_bytes=999
+    ).count() > 20
     found = resolve_revisits(materialize(read_warc(spark, folder), "records"), "payload")
     expected = [(page_id, html.encode(), 1 if page_id == 2 else None) for page_id, _, html in pages]
     assert_same_rows(found.select("page_id", "payload", "refers_to"), expected)
@@ -59,7 +71,8 @@ def test_segments_are_gathered_from_many_files(spark, tmp_path):
 
 
 def test_foreign_archives_and_their_faults(spark, tmp_path):
-    message = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n3;x=y\r\nabc\r\nA\r\n0123456789\r\n0\r\nT: v\r\n\r\n"
+    message = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+    message += b"3;x=y\r\nabc\r\nA\r\n0123456789\r\n0\r\nT: v\r\n\r\n"
 
     def cut(name, total=len(message)):
         rest = {"Type": "continuation", "Segment_Origin_ID": name}
@@ -75,7 +88,9 @@ def test_foreign_archives_and_their_faults(spark, tmp_path):
         record(b"HTTP/1.0 200 OK\r\n\r\nplain", Record_ID="plain"),
     ]
     faulty = [*cut("gap")[::2], *cut("endless")[:2], *cut("headless")[1:], *cut("short", 999)]
-    (tmp_path / "a.warc").write_bytes(b"".join([*cut("good")[:0:-1], *faulty, *whole, whole[0][:-9]]))
+    (tmp_path / "a.warc").write_bytes(
+        b"".join([*cut("good")[:0:-1], *faulty, *whole, whole[0][:-9]])
+    )
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(cut("good")[0]))
     (tmp_path / "c.warc.gz").write_bytes(gzip.compress(whole[2]) + gzip.compress(whole[1])[:30])
     found = rows(read_warc(spark, str(tmp_path)).select("record_id", "payload", "problem"))
