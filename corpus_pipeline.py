@@ -22,7 +22,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near duplicates. Rows without an id go."""
+    """Keep the row with the smallest id of each group of near duplicates. Rows without ids go."""
     return drop_near_duplicates(on_all_cores(docs))
 
 
