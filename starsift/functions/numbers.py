@@ -63,9 +63,9 @@ def utc_date(epoch_seconds: Column) -> Column:
 def exact_sum(number: Column, count: Column | None = None) -> Column:
     """An aggregate: the total of all finite values, each taken once or ``count`` times.
 
-    A total is a struct. Whole parts are added as doubles, which is exact while the sum is below 2^53
-    and loses only last digits beyond. Fractions are added as decimals, as they are written, to 18
-    places. Whole numbers such as stars need no decimal at all.
+    A total is a struct. Whole parts are added as doubles, which is exact while the sum is below
+    2^53 and loses only last digits beyond. Fractions are added as decimals, as they are written, to
+    18 places. Whole numbers such as stars need no decimal at all.
     """
     units = F.rint(finite(number))
     fraction = number.cast("decimal(34,18)") - units.cast("bigint").cast("decimal(16,0)")

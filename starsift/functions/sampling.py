@@ -31,5 +31,5 @@ def split_bucket(key: Column, seed: int = SPLIT_SEED) -> Column:
 
 
 def is_held_out(key: Column, seed: int = SPLIT_SEED) -> Column:
-    """True for the fifth of all keys that models are tested on rather than trained on. Never null."""
+    """True for the fifth of all keys that models are tested on. A null key is trained on."""
     return (split_bucket(key, seed) >= TRAINING_BUCKETS).eqNullSafe(True)

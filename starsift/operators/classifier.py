@@ -122,7 +122,7 @@ def brand_sentiment(
 def best_brands(
     tallies: DataFrame, count: int = 5, few_reviews: int = FEW_BRAND_REVIEWS
 ) -> DataFrame:
-    """The brands with the best stars in ``sentiment_tallies``, and their share of positive texts."""
+    """The brands with the best stars in ``sentiment_tallies``, and their share of praise."""
     brands = (
         tallies.where(has_brand())
         .groupBy("brand")

@@ -1,9 +1,10 @@
 """Skip-gram word vectors, and what is derived from them: synonyms and vectors of whole texts.
 
 The loss of skip-gram with negative sampling depends on a text only through how often each word
-stands near each other one (Levy and Goldberg, 2014). So the text is read once, to count those pairs.
-Each pair's loss is then taken to second order around its minimum, which makes training a weighted
-least-squares factorisation. Counts and vectors are tables throughout, so any vocabulary fits.
+stands near each other one (Levy and Goldberg, 2014). So the text is read once, to count those
+pairs. Each pair's loss is then taken to second order around its minimum, which makes training a
+weighted least-squares factorisation. Counts and vectors are tables throughout, so any vocabulary
+fits.
 
 Sentences are rows with a key and a column ``words``, a list of strings.
 """

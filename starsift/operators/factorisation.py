@@ -50,9 +50,9 @@ ENTRIES, REQUEST, SHARES, FACTORS = "entries", "request", "shares", "factors"
 class Factorisation:
     """Minimises the weighted squared errors, plus a penalty on each id's squared factors.
 
-    That penalty is ``ridge``, plus ``ridge_per_weight`` times the weight of the id's entries. If all
-    values are positive, let the random start ``lean`` one way, so that loosely joined parts of the
-    matrix agree in sign.
+    That penalty is ``ridge``, plus ``ridge_per_weight`` times the weight of the id's entries. If
+    all values are positive, let the random start ``lean`` one way, so that loosely joined parts of
+    the matrix agree in sign.
     """
 
     rank: int

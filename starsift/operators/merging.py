@@ -36,7 +36,8 @@ def latest_records(raw_products: DataFrame) -> DataFrame:
 def merge_products(products: DataFrame, raw_products: DataFrame) -> DataFrame:
     """One row per product: its latest delivered record, whole, or else its first stored listing.
 
-    An updated product keeps only its ``listing_id``. Inserted ones are numbered on from the highest.
+    An updated product keeps only its ``listing_id``. Inserted ones are numbered on from the
+    highest.
     """
     values = products.drop("listing_id", "product_id", "origin").columns
     latest = latest_records(raw_products).to(products.select("product_id", *values).schema)
@@ -67,7 +68,8 @@ def merge_reviews(reviews: DataFrame, winners: DataFrame) -> DataFrame:
     """Apply ``winning_reviews`` to all stored rows of their keys, and add those that match none.
 
     Inserted reviews are numbered on from the highest ``review_id``, by time, user and product.
-    Stored rows keep the columns that the delivery lacks. A small delivery does not shuffle the store.
+    Stored rows keep the columns that the delivery lacks. A small delivery does not shuffle the
+    store.
     """
     values = winners.drop(*REVIEW_KEY).columns
     changes = winners.select(*REVIEW_KEY, F.struct(*values).alias("change"))

@@ -281,7 +281,9 @@ def _sample(vectors: DataFrame, cell_count: int) -> pa.ChunkedArray:
 
 def _broadcast_centres(vectors: DataFrame, count: int) -> Broadcast:
     """The directions that the vectors gather around."""
-    centres = tiles.trained_centres(tiles.directions(_sample(vectors, count)), count, on_sphere=True)
+    centres = tiles.trained_centres(
+        tiles.directions(_sample(vectors, count)), count, on_sphere=True
+    )
     return vectors.sparkSession.sparkContext.broadcast(centres)
 
 

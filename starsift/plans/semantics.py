@@ -68,7 +68,9 @@ def expanded_review_search(
         synonyms[term].append(word)
 
     def match(term: str) -> Column:
-        found = F.struct(F.lit(term).alias("term"), F.array_contains("words", term).alias("literal"))
+        found = F.struct(
+            F.lit(term).alias("term"), F.array_contains("words", term).alias("literal")
+        )
         return F.when(F.arrays_overlap("words", F.lit([term, *synonyms[term]])), found)
 
     reviews = read_table(spark, tables, "reviews").select("review_id", "overall", "review_text")

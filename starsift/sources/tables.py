@@ -126,7 +126,8 @@ def publish_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFr
     """Replace several tables at one stroke: a stop leaves all of the old ones or all of the new."""
     generations = Snapshots(spark, Store(folder).generations_path())
     begun = files.matching(spark, generations.path("*"))
-    location = generations.path(max((int(path.rpartition("=")[2]) for path in begun), default=0) + 1)
+    newest = max((int(path.rpartition("=")[2]) for path in begun), default=0)
+    location = generations.path(newest + 1)
     writes = [partial(write_table, rows, location, name) for name, rows in tables.items()]
     side_by_side(spark, *writes)
     files.write_text(spark, f"{location}/_SUCCESS", "")

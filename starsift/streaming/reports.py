@@ -58,7 +58,8 @@ def stream_top_users(
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed, board = everyone.upsert(batch, batch_id), boards.read(before=batch_id)
         members = board.select("user_id", "place", "total_helpful_votes").toDF("id", "place", "had")
-        moved = changed.join(F.broadcast(members), F.col("user_id").eqNullSafe(F.col("id"))).collect()
+        is_member = F.col("user_id").eqNullSafe(F.col("id"))
+        moved = changed.join(F.broadcast(members), is_member).collect()
         if any(member.total_helpful_votes < member.had for member in moved):
             contenders = everyone.read()
         else:

@@ -105,7 +105,9 @@ def test_every_finite_number_counts_and_is_rounded_once(spark, tmp_path):
     tables = write_tables(
         tmp_path,
         reviews=[{"product_id": id_, "overall": value} for id_, value in values.items()],
-        products=[{"product_id": id_, "brand": id_, "price": value} for id_, value in values.items()],
+        products=[
+            {"product_id": id_, "brand": id_, "price": value} for id_, value in values.items()
+        ],
     )
     shown = values | {"e": 1.01, "f": 1.0}
     expected = [(place, id_, 1, *[shown[id_]] * 3) for place, id_ in enumerate(values, 1)]

@@ -126,7 +126,9 @@ def test_unknown_input_replaces_no_table(spark, deliveries, tmp_path, text):
 
 def test_every_line_reads_back_or_is_in_quarantine(spark, tmp_path):
     # Made-up lines at the limits of JSON readers, and two records on one line.
-    extremes = [f'"{"x" * 21_000_000}"', "[" * 1200 + "]" * 1200, "9" * 1200, f'{{"{"k" * 60_000}": 1}}']
+    extremes = [
+        f'"{"x" * 21_000_000}"', "[" * 1200 + "]" * 1200, "9" * 1200, f'{{"{"k" * 60_000}": 1}}'
+    ]
     texts = [f'{{"asin": "A", "more": {value}}}' for value in [*extremes, "1"]]
     tables = write_tables(tmp_path, review_lines=lines([*texts, "({'a': 1}), ({'b': 2})"]))
     good = dict(rows(ingest.convert_review_dump(spark, tables).select("line_no", "asin")))

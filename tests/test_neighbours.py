@@ -116,7 +116,9 @@ def test_approximate_search_with_many_copies_is_the_same_on_any_partitioning(spa
 @pytest.mark.parametrize("search", ["approximate", "dot products"])
 def test_few_pairs_of_clustered_unit_vectors_are_scored(spark, monkeypatch, search):
     chance = np.random.default_rng(7)
-    vectors = chance.normal(size=(8, 16))[np.arange(6400) % 8] + 0.1 * chance.normal(size=(6400, 16))
+    vectors = chance.normal(size=(8, 16))[
+        np.arange(6400) % 8
+    ] + 0.1 * chance.normal(size=(6400, 16))
     given = table(spark, vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
     scored, grid = [], neighbours._Search._grid
 

@@ -191,7 +191,9 @@ def test_given_factors_are_scaled_and_shifted_and_only_then_clamped(spark):
     columns = "id string, vector array<double>"
     users = frame(spark, [("ann", [1.0, 0.0]), ("bob", [-1.0, 0.5])], columns)
     products = frame(spark, [("a", [0.5, 0.0]), ("b", [1.0, 0.0]), ("c", [0.125, 0.5])], columns)
-    expected = [("ann", 1, "b", 5.0), ("ann", 2, "a", 5.0), ("bob", 1, "c", 3.75), ("bob", 2, "a", 1.0)]
+    expected = [
+        ("ann", 1, "b", 5.0), ("ann", 2, "a", 5.0), ("bob", 1, "c", 3.75), ("bob", 2, "a", 1.0)
+    ]
     assert_same_rows(best_products(users, products, 2, intercept=3.0, scale=6.0), expected)
 
 

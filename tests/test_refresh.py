@@ -71,14 +71,18 @@ def test_the_full_refresh_redoes_only_the_analysis_that_failed(spark, shop, tmp_
     for done in ("store_star_schema", "sentiment_analysis", "recommend_products", "graph_report"):
         monkeypatch.setattr(refresh, done, stop)
 
-    stages = {row[0]: row[1:] for row in rows(refresh.full_analytics_refresh(spark, shop, str(tmp_path)))}
+    stages = {
+        row[0]: row[1:] for row in rows(refresh.full_analytics_refresh(spark, shop, str(tmp_path)))
+    }
     assert stages.keys() == {file.stem for file in (tmp_path / "results").iterdir()}
     assert len(stages) == 6 and all(row_count for row_count, *_ in stages.values())
     assert stages["sentiment"][1] == "auc" and stages["sentiment"][2] > 0.7
     assert stages["recommendations"][1] == "rmse"
     assert stages["recommendations"][2] < 1.5 * stages["recommendations"][3]
     for stage, job in {"dashboard": dashboard_export, "keywords": product_pros_cons}.items():
-        assert_same_rows(sql(tmp_path / "results", f"FROM {stage}"), job(spark, f"{tmp_path}/tables"))
+        assert_same_rows(
+            sql(tmp_path / "results", f"FROM {stage}"), job(spark, f"{tmp_path}/tables")
+        )
 
 
 def test_undeclared_fields_survive_the_load_and_both_merges(spark, tmp_path):
@@ -90,7 +94,9 @@ def test_undeclared_fields_survive_the_load_and_both_merges(spark, tmp_path):
         raw_reviews=[{"reviewer_id": "u", "asin": "A", "unix_review_time": 5, "overall": 1.0}],
         raw_products=[{"line_no": 1, "asin": "A"}],
     )
-    found = [(*row[:4], json.loads(row[4])) for row in rows(refresh.carry_extra_fields(spark, tables))]
+    found = [
+        (*row[:4], json.loads(row[4])) for row in rows(refresh.carry_extra_fields(spark, tables))
+    ]
     expected = [
         ("reviews", 1, "image", None, ["x"]),
         ("reviews", 2, "ASIN", "<b>", "<b>"),

@@ -43,7 +43,7 @@ def sql_of(job):
 
 
 class Arrivals:
-    """A table that arrives backwards: two files at first, and on ``complete`` one dated long ago."""
+    """A table that arrives backwards: two files at first, and a backdated one on ``complete``."""
 
     def __init__(self, spark, folder, shop, table, *fixed_tables):
         self.spark, self.table = spark, table
@@ -108,8 +108,12 @@ def test_streamed_reviews_have_stable_ids_and_a_hold_out(spark, odd_shop, tmp_pa
 
 
 def test_ids_that_differ_after_a_nul_stay_apart(spark, tmp_path):
-    given = [{"reviewer_id": id_, "asin": "A", "unix_review_time": 1} for id_ in ("a\0b", "a\0c", "a")]
-    assert deliveries.stream_dedupe_reviews(spark, write_tables(tmp_path, raw_reviews=given)).count() == 3
+    given = [
+        {"reviewer_id": id_, "asin": "A", "unix_review_time": 1} for id_ in ("a\0b", "a\0c", "a")
+    ]
+    assert deliveries.stream_dedupe_reviews(
+        spark, write_tables(tmp_path, raw_reviews=given)
+    ).count() == 3
 
 
 def test_batch_jobs_read_the_streamed_catalogue(spark, odd_shop, tmp_path):
