@@ -7,10 +7,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from starsift.jobs import JOBS
+from starsift.jobs import JOBS, Jobs
 from starsift.sources.tables import Store, write_table
 from starsift.streaming.runner import Pace
 
+PURPOSE = "Review and product catalogue analytics on Apache Spark."
+
 # Jobs build many expressions and plans. Noting the call site of each, or compiling one twice, is
 # most of their time on small tables.
 SESSION_SETTINGS = {
@@ -20,12 +22,12 @@ SESSION_SETTINGS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    chosen = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, purpose: str = PURPOSE) -> None:
+    chosen = _parser(jobs, purpose).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starsift").setLevel(logging.INFO)
 
-    job = JOBS[chosen.job]
+    job = jobs[chosen.job]
     if "interval" in chosen:
         chosen.pace = Pace(files_per_batch=chosen.files_per_batch, interval=chosen.interval)
     tables = Store(chosen.tables, chosen.format, dict(chosen.option), chosen.table_option)
@@ -41,12 +43,10 @@ def _session(job: str, settings: Sequence[tuple[str, str]]) -> SparkSession:
     return builder.config(map=SESSION_SETTINGS | dict(settings)).getOrCreate()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="starsift", description="Review and product catalogue analytics on Apache Spark."
-    )
+def _parser(jobs: Jobs, description: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="starsift", description=description)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         headline = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=headline, description=purpose)

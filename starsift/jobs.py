@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,8 @@ from starsift.plans import (
 )
 from starsift.streaming import deliveries, reports
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 MODULES = (
     ingest,
     load,
@@ -45,9 +48,16 @@ def _is_job(function: Callable) -> bool:
     )
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and inspect.getmodule(function) is module and _is_job(function)
-}
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The jobs that these modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and inspect.getmodule(function) is module
+        and _is_job(function)
+    }
+
+
+JOBS = jobs_in(*MODULES)
