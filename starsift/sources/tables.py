@@ -107,7 +107,8 @@ def separate_store(spark: SparkSession, folder: str, inputs: Tables) -> Store:
 def write_table(rows: DataFrame, tables: Tables, name: str) -> DataFrame:
     """Replace a table and return it as stored."""
     spark, store = rows.sparkSession, _home(rows.sparkSession, tables, name)
-    if _is_versioned(spark, store, name):
+    is_keyed = not store.table_option and files.exists(spark, store.keyed_path(name))
+    if is_keyed or _is_versioned(spark, store, name):
         return publish_table(rows, store.location, name)
     rows.write.save(format=store.format, mode="overwrite", **store.options_for(name))
     return spark.read.load(format=store.format, schema=rows.schema, **store.options_for(name))

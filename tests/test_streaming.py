@@ -15,7 +15,7 @@ from starsift.operators.classifier import SentimentClassifier
 from starsift.operators.reviews import split
 from starsift.plans import ingest, load, maintenance, sentiment
 from starsift.sources.models import load_model
-from starsift.sources.tables import read_table
+from starsift.sources.tables import read_table, write_table
 from starsift.sources.versions import KeyedTable, Snapshots
 from starsift.streaming import deliveries, reports
 from starsift.streaming.runner import STATE_ON_DISK, Pace
@@ -120,6 +120,8 @@ def test_batch_jobs_read_the_streamed_catalogue(spark, odd_shop, tmp_path):
     streamed = deliveries.stream_product_upsert(spark, odd_shop, str(tmp_path))
     listed = maintenance.dedupe_products(spark, str(tmp_path))
     assert_same_rows(listed.select("product_id", "price"), streamed.select("product_id", "price"))
+    write_table(read_table(spark, odd_shop, "products").limit(1), str(tmp_path), "products")
+    assert read_table(spark, str(tmp_path), "products").count() == 1
 
 
 def test_all_totals_are_read_only_when_a_board_member_falls(spark, tmp_path, monkeypatch):
