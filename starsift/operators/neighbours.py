@@ -49,6 +49,11 @@ MAX_SAMPLE = 4 * MAX_CELLS
 # The approximate search is tuned on the true neighbours of this many vectors.
 TUNING_QUERIES = 256
 
+# Vectors hardly cluster if a query must probe more than this share of the cells. Sending it to one
+# and merging what it finds there costs about as much as scoring this many pairs.
+UNCLUSTERED_SHARE = 0.25
+PAIRS_PER_VISIT = 5_000
+
 
 def best_dot_products(
     queries: DataFrame,
@@ -121,7 +126,8 @@ def approximate_nearest(
     """About the share ``recall`` of what ``nearest`` finds, with true similarities.
 
     Every vector lies in one cell, and as a query it probes the cells closest to it. How many it has
-    to probe is measured on the data at hand: few if the vectors cluster, many if they do not.
+    to probe is measured on the data at hand: few if the vectors cluster, many if they do not. If
+    that many would cost more than the exact search, the exact neighbours are returned.
     """
     total = vectors.count()
     if total <= TUNING_QUERIES:
@@ -137,8 +143,11 @@ def approximate_nearest(
     pairs = vectors.toDF("match_id", "match_vector").join(wanted, "match_id").toArrow()
     ends = tiles.matrix(pairs["vector"]), tiles.matrix(pairs["match_vector"])
     needed = list(map(partial(tiles.probes_needed, centres.value), *ends))
-    probed = partial(tiles.closest_cells, count=int(np.quantile(needed, recall, method="higher")))
+    probes, cells = int(np.quantile(needed, recall, method="higher")), len(centres.value)
+    if probes > cells * UNCLUSTERED_SHARE and probes * (total / cells + PAIRS_PER_VISIT) > total:
+        return nearest(vectors, count, tile_size=tile_size)
 
+    probed = partial(tiles.closest_cells, count=probes)
     own_cell = _cells(tiles.closest_cells, centres, "vector")
     placed = materialize(vectors.withColumn("cells", own_cell), "placed-vectors")
     contenders = materialize(_without_surplus_copies(placed, count), "placed-candidates")

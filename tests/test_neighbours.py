@@ -104,6 +104,15 @@ def test_approximate_search_finds_most_true_neighbours(spark, request, tables):
     assert all(similarity == exact[id_, other] for id_, _, other, similarity in hits)
 
 
+def test_probing_finds_most_neighbours_of_evenly_spread_vectors(spark, pruning, monkeypatch):
+    monkeypatch.setattr(neighbours, "PAIRS_PER_VISIT", 0)
+    vectors = np.random.default_rng(8).normal(size=(1600, 16))
+    exact = {(row[0], row[2]) for row in nearest_by_brute_force(vectors, 10)}
+    found = rows(neighbours.approximate_nearest(table(spark, vectors), 10))
+    assert len(exact & {(row[0], row[2]) for row in found}) >= 0.85 * len(exact)
+    assert pruning.called
+
+
 def test_approximate_search_with_many_copies_is_the_same_on_any_partitioning(spark, unbroadcast):
     vectors = odd_vectors(900, 16, seed=6)
     found = rows(neighbours.approximate_nearest(table(spark, vectors), 10))
