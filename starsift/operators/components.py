@@ -1,18 +1,25 @@
 """Connected components by repeated contraction.
 
-In each pass every vertex merges into the member of its neighbourhood that comes first in a fresh
-random order, and from there into that member's own choice. That shrinks any component, even a long
-chain, by a constant factor in expectation, so passes are logarithmic in number and ever cheaper.
+In each pass every vertex merges into the one that comes first, in a fresh random order, among those
+a few links away. That shrinks any component, even a long chain, by about the number of those hops,
+so passes are logarithmic in number and ever cheaper.
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020), and Łącki,
 Mirrokni and Włodarczyk, "Connected components at scale via local contractions" (2018).
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.balance import balanced_join
+from starsift.operators.messages import Send, sending_along
 from starsift.sources.scratch import LoopState, materialize
 
+# The first pass meets the whole graph. Later ones meet what is left, mostly chains, and go further.
+FIRST_HOPS = 3
+LATER_HOPS = 8
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``id`` at either end of a link, the smallest id and the size of its component.
@@ -20,48 +27,48 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` is a stored table of ``source`` and ``target``; their direction is ignored.
     """
     spark = links.sparkSession
-    links = links.select("source", "target")
     remaining = LoopState(spark, "contracted-links")
     merges = []
     while not merges or not links.isEmpty():
-        merges.append(materialize(_choose_leaders(links, seed=len(merges)), "leaders"))
-        links = remaining.advance(_contract(links, merges[-1]))
-
-    leaders = merges.pop()
-    unfolded = LoopState(spark, "components")
-    for earlier in reversed(merges):
-        leaders = unfolded.advance(_follow(earlier, leaders))
+        both_ways = links.select("source", "target").union(links.select("target", "source"))
+        to_itself = both_ways.select("source").distinct().select("source", "source")
+        with sending_along(both_ways.union(to_itself), like=both_ways) as send:
+            hops = LATER_HOPS if merges else FIRST_HOPS
+            leaders = _choose_leaders(both_ways, send, hops, seed=len(merges))
+            merges.append(LoopState(spark, "leaders").advance(leaders))
+            links = remaining.advance(_contract(send, merges[-1]))
 
+    leaders = materialize(reduce(_unfold, reversed(merges)), "components")
     components = leaders.groupBy("leader").agg(
         F.min("id").alias("component_id"), F.count("*").alias("component_size")
     )
     return balanced_join(leaders, components, "leader").drop("leader")
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    ends = ("source", "target")
+def _choose_leaders(both_ways: DataFrame, send: Send, hops: int, seed: int) -> DataFrame:
     in_order = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("id"))
-        for end in ends
+        for end in ("source", "target")
     ]
-    offers = links.select(F.explode(F.array(*ends)).alias("id"), F.least(*in_order).alias("first"))
-    chosen = offers.groupBy("id").agg(F.min("first")["id"].alias("leader"))
-    return _follow(chosen, chosen, like=links.select(F.least(*in_order)["id"].alias("leader")))
+    first = F.min("first").alias("first")
+    offers = both_ways.select(F.col("target").alias("id"), F.least(*in_order).alias("first"))
+    for _ in range(hops - 1):
+        offers = send(offers.groupBy("id").agg(first))
+    return offers.groupBy("id").agg(F.min("first")["id"].alias("leader"))
 
 
-def _follow(leaders: DataFrame, successors: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Replace each leader by its own leader in ``successors``, where it has one."""
-    followed = balanced_join(leaders, successors.toDF("leader", "next"), "leader", "left", like)
-    return followed.select("id", F.coalesce("next", "leader").alias("leader"))
+def _contract(send: Send, leaders: DataFrame) -> DataFrame:
+    """The links between different leaders, once each.
+
+    A hub's neighbours are two hops from each other and so share few leaders, which keeps the hub
+    from being a hot key here.
+    """
+    heard = send(leaders).select("id", F.col("leader").alias("other")).distinct()
+    between = heard.join(leaders, "id").where(F.col("leader") < F.col("other"))
+    return between.select("leader", "other").toDF("source", "target").distinct()
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The links between different leaders, once each."""
-    is_between = F.col("source") != F.col("target")
-    contracted = links.where(is_between)
-    for end in ("source", "target"):
-        led = balanced_join(contracted, leaders.toDF(end, "leader"), end, like=links)
-        contracted = led.withColumnRenamed("leader", f"{end}_leader")
-    ends = ("source_leader", "target_leader")
-    ordered = contracted.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-    return ordered.where(is_between).distinct()
+def _unfold(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Replace each leader of the earlier pass by its own leader, where it got one later."""
+    followed = balanced_join(earlier, later.toDF("leader", "next"), "leader", "left")
+    return followed.select("id", F.coalesce("next", "leader").alias("leader"))

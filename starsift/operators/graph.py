@@ -4,6 +4,7 @@ Vertices keep their product ids, so two products can never be merged by a hash c
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -80,8 +81,9 @@ def degrees(products: DataFrame) -> DataFrame:
 def pagerank(graph: Graph, tolerance: float = TOLERANCE, reset: float = RESET) -> DataFrame:
     """The ``pagerank`` of each ``id``, scaled to mean 1. A vertex without edges passes nothing on.
 
-    Iteration stops once no unscaled rank changes by more than ``tolerance``. By then each is within
-    the fraction ``tolerance / reset`` of its limit, whatever the size of the graph.
+    A vertex passes on only what it has gained, and saves up small gains, so settled parts of the
+    graph fall silent. Iteration stops once no vertex holds back more than ``tolerance``. By then
+    each rank is within the fraction ``tolerance / reset`` of its limit, in a graph of any size.
     """
     if tolerance <= 0 or not 0 < reset <= 1:
         raise ValueError("PageRank needs a positive tolerance and a reset probability in (0, 1]")
@@ -89,26 +91,36 @@ def pagerank(graph: Graph, tolerance: float = TOLERANCE, reset: float = RESET) -
     share = (1 - reset) * F.col("edges") / F.greatest("out_degree", F.lit(1))
     shares = balanced_join(graph.links, out_degrees, "source").withColumn("share", share)
 
-    rank = F.col("rank")
-    new_rank = (reset + F.sum(rank * F.col("share"))).alias("rank")
-    old_rank = F.max(F.when(F.col("source") == F.col("id"), rank)).alias("old_rank")
-    change = F.max(F.abs(rank - F.col("old_rank"))).alias("change")
+    rank = F.col("sent") + F.col("unsent")
+    figures = (F.max("unsent").alias("unsent"), F.avg(rank).alias("mean"))
+    iterate = passing_on_gains(least=tolerance / 2)
 
-    ranks = graph.vertices().withColumn("rank", F.lit(reset))
+    ranks = graph.vertices().withColumns({"sent": F.lit(0.0), "unsent": F.lit(float(reset))})
     state = LoopState(ranks.sparkSession, "pagerank")
     with sending_along(shares.drop("edges", "out_degree"), like=graph.links) as send:
         while True:
-            for _ in range(ITERATIONS_PER_QUERY - 1):
-                ranks = send(ranks).groupBy("id").agg(new_rank)
+            for _ in range(ITERATIONS_PER_QUERY):
+                ranks = iterate(send(ranks))
             progress = Observation()
-            ranks = send(ranks).groupBy("id").agg(new_rank, old_rank)
-            ranks = ranks.observe(progress, change, F.avg(rank).alias("mean")).drop("old_rank")
-            ranks = state.advance(ranks)
-            log.info("Largest change of a rank: %s", progress.get["change"])
-            if (progress.get["change"] or 0) <= tolerance:
+            ranks = state.advance(ranks.observe(progress, *figures))
+            log.info("Largest gain not yet passed on: %s", progress.get["unsent"])
+            if (progress.get["unsent"] or 0) <= tolerance:
                 return ranks.select("id", (rank / (progress.get["mean"] or 1)).alias("pagerank"))
 
 
+def passing_on_gains(least: float) -> Callable[[DataFrame], DataFrame]:
+    """One PageRank iteration on links that carry their source's ``sent`` and ``unsent`` rank.
+
+    A source with less than ``least`` unsent keeps it, and adds only its own row to the shuffle.
+    """
+    is_own, is_sending = F.col("source") == F.col("id"), F.col("unsent") >= least
+    passed = F.when(is_sending, F.col("unsent")).otherwise(0.0)
+    arriving = F.col("unsent") * F.when(is_sending, F.col("share")).otherwise(1.0)
+    sent = F.sum(F.when(is_own, F.col("sent") + passed)).alias("sent")
+    unsent, is_needed = F.sum(arriving).alias("unsent"), is_own | is_sending
+    return lambda linked: linked.where(is_needed).groupBy("id").agg(sent, unsent)
+
+
 def propagate_labels(graph: Graph, iterations: int = LABEL_ITERATIONS) -> DataFrame:
     """The ``label`` of each ``id`` after all have repeatedly taken their neighbours' commonest.
 

@@ -13,11 +13,11 @@ from starsift.sessions import Settings, estimated_bytes, with_settings
 MIN_BYTES_PER_TASK = 256 << 10
 MAX_BYTES_PER_TASK = 64 << 20
 
+Send = Callable[[DataFrame], DataFrame]
+
 
 @contextmanager
-def sending_along(
-    links: DataFrame, like: DataFrame | None = None
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def sending_along(links: DataFrame, like: DataFrame | None = None) -> Iterator[Send]:
     """A function that sends each vertex's row along its links, to arrive under the target's ``id``.
 
     The links, rows of ``source`` and ``target``, are sorted by source once and then stay where they

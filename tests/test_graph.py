@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators.components import connected_components
-from starsift.operators.graph import Graph, pagerank, propagate_labels
+from starsift.operators.graph import Graph, pagerank, passing_on_gains, propagate_labels
 from starsift.plans import graph as jobs
 from tests.support import assert_same_rows, frame, is_finite, rows, sql, stored
 
@@ -49,6 +49,18 @@ def test_a_small_graph_with_a_repeated_edge_and_a_sink(spark):
     assert_same_rows(connected_components(graph.links), components)
 
 
+def test_a_settled_vertex_keeps_its_gain_and_sends_nothing(spark):
+    links = [
+        ("busy", "busy", 0.0, 1.0, 0.5),
+        ("busy", "reached", 0.5, 1.0, 0.5),
+        ("settled", "settled", 0.25, 2.0, 0.0625),
+        ("settled", "unreached", 0.25, 2.0, 0.0625),
+    ]
+    columns = "source string, id string, share double, sent double, unsent double"
+    after = [("busy", 1.5, 0.0), ("reached", None, 0.25), ("settled", 2.0, 0.0625)]
+    assert_same_rows(frame(spark, links, columns).transform(passing_on_gains(least=0.1)), after)
+
+
 def test_pagerank_of_odd_rows(unbroadcast, odd_shop):
     ranks = dict(rows(jobs.product_pagerank(unbroadcast, odd_shop)))
     assert ranks == pytest.approx(solved_ranks(odd_shop), rel=0.007)
@@ -123,3 +135,5 @@ def test_a_hub_with_a_third_of_all_links(unbroadcast):
     assert len(ranks) == spokes
     assert np.allclose(list(ranks.values()), 0.5 + 0.5 * hub_rank / spokes, rtol=0.002)
     assert Counter(label for _, label in rows(propagate_labels(graph))) == {"hub": spokes, "0": 1}
+    clusters = connected_components(graph.links).groupBy("component_id", "component_size").count()
+    assert rows(clusters) == [("0", spokes + 1, spokes + 1)]
