@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starsift.sessions import estimated_bytes, is_broadcastable, parallelism
 
 SALT = "_salt"
+PARTNER_SALT = "_partner_salt"
 
 # Between these sizes an input is worth sharing out, yet may lie in too few row groups to be.
 MIN_SPREAD_BYTES = 128 << 10
@@ -44,8 +45,9 @@ class HotKeys:
     They are looked for once, and only when a join first needs them.
     """
 
-    def __init__(self, rows: DataFrame, keys: str | Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: str | Sequence[str], salt: str = SALT):
         self._rows = rows
+        self._salt = salt
         self._keys = [keys] if isinstance(keys, str) else list(keys)
 
     def join(self, rows: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
@@ -54,25 +56,27 @@ class HotKeys:
             raise ValueError(f"A {how} join would return replicated rows more than once")
         if is_broadcastable(partners) or is_broadcastable(rows):
             return rows.join(partners, self._keys, how)
-        return self.scatter(rows).join(self.replicate(partners), self.join_keys, how).drop(SALT)
+        salted = self.scatter(rows).join(self.replicate(partners), self.join_keys, how)
+        return salted.drop(self._salt)
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which scattered rows meet their replicated partners."""
-        return [*self._keys, SALT] if self._row_counts else self._keys
+        return [*self._keys, self._salt] if self._row_counts else self._keys
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one salt, by its content, so that a retried task agrees."""
         if not self._row_counts:
             return rows
-        return rows.withColumn(SALT, self._if_hot(F.pmod(F.hash(*rows.columns), self._salts())))
+        by_content = F.pmod(F.hash(*rows.columns), self._salts())
+        return rows.withColumn(self._salt, self._if_hot(by_content))
 
     def replicate(self, partners: DataFrame) -> DataFrame:
         """Repeat each row of a hot key under every salt."""
         if not self._row_counts:
             return partners
         salts = F.sequence(F.lit(0), self._if_hot(self._salts() - 1))
-        return partners.withColumn(SALT, F.explode(salts))
+        return partners.withColumn(self._salt, F.explode(salts))
 
     @cached_property
     def _row_counts(self) -> dict[int, float]:
@@ -110,3 +114,16 @@ def balanced_join(
     the same keys as ``rows``.
     """
     return HotKeys(rows if like is None else like, keys).join(rows, partners, how)
+
+
+def many_to_many_join(rows: DataFrame, partners: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """An inner equi-join in which either side, or both, may be crowded under a single key.
+
+    Each side has a salt of its own, so a key that is hot on both is joined in a grid of tasks.
+    """
+    if is_broadcastable(partners) or is_broadcastable(rows):
+        return balanced_join(rows, partners, keys)
+    left, right = HotKeys(rows, keys), HotKeys(partners, keys, PARTNER_SALT)
+    on = list(dict.fromkeys(left.join_keys + right.join_keys))
+    salted = right.replicate(left.scatter(rows)).join(left.replicate(right.scatter(partners)), on)
+    return salted.drop(SALT, PARTNER_SALT)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions import stars
 from starsift.functions.numbers import amount, exact_sum, is_finite, mean, ratio
 from starsift.functions.sampling import SAMPLE_FRACTION, SAMPLE_SEED, is_drawn
-from starsift.operators.balance import balanced_join
+from starsift.operators.balance import balanced_join, many_to_many_join
 from starsift.operators.catalogue import first_listings, has_brand, title_or_unknown
 from starsift.operators.ranking import numbered, top, top_per_group, with_places
 from starsift.operators.reviews import rated
@@ -34,7 +34,7 @@ def enrich(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """One row per review and listing of its product."""
     facts = reviews.select("review_id", "product_id", "user_id", "overall", "helpful_votes")
     listings = products.select("listing_id", "product_id", "brand", "main_cat", "price")
-    return balanced_join(facts, listings, "product_id").select(
+    return many_to_many_join(facts, listings, "product_id").select(
         "review_id", "listing_id", *facts.columns[1:], *listings.columns[2:]
     )
 

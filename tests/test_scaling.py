@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.jobs import JOBS
 from starsift.operators import kpis, ranking
-from starsift.operators.balance import balanced_join
+from starsift.operators.balance import balanced_join, many_to_many_join
 from starsift.sources import scratch
 from starsift.sources.tables import read_table
 from tests.support import assert_same_rows, frame, plan_of, rows
@@ -44,6 +44,25 @@ def test_a_hot_key_is_shared_among_tasks(skewed):
     assert max(loads) < 60_000
 
 
+def test_a_hot_key_among_the_partners_is_shared_too(skewed):
+    crowded, few = skewed
+    joined = many_to_many_join(few, crowded, "key")
+    placed = joined.withColumn("task", F.spark_partition_id())
+    loads = [load for _, load in rows(placed.groupBy("task").agg(F.count_if(F.col("key") == 0)))]
+    assert max(loads) < 0.6 * sum(loads)
+    assert digest(joined) == digest(few.join(crowded, "key"))
+
+
+def test_each_side_may_have_its_own_hot_key(skewed):
+    given, _ = skewed
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") - 1)
+    partners = given.select(key.alias("key"), F.col("id").alias("partner"))
+    given = given.withColumn("key", F.when(F.col("id") == 1, -1).otherwise(F.col("key")))
+    joined = many_to_many_join(given, partners, "key")
+    assert re.search(r"SortMergeJoin \[key\S+, _salt\S+, _partner_salt", plan_of(joined))
+    assert digest(joined) == digest(given.join(partners, "key"))
+
+
 def test_joins_that_would_repeat_partners_are_refused(skewed):
     with pytest.raises(ValueError):
         balanced_join(*skewed, "key", "full")
