@@ -11,6 +11,7 @@ Blocks exchange parcels: rows of the ``block`` they go to, and two arrays, ``ids
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -78,17 +79,27 @@ class Factorisation:
         entries = with_settings(entries, {"spark.sql.adaptive.enabled": False})
         by_row, by_column = side_by_side(
             entries.sparkSession,
-            lambda: materialize(blocks.dealt(entries, ROW, COLUMN, share), "row-blocks"),
-            lambda: materialize(blocks.dealt(entries, COLUMN, ROW, share), "column-blocks"),
+            lambda: blocks.dealt(entries, ROW, COLUMN, share),
+            lambda: blocks.dealt(entries, COLUMN, ROW, share),
         )
 
-        state, columns = LoopState(entries.sparkSession, "row-factors"), None
+        state, for_rows = LoopState(entries.sparkSession, "row-factors"), blocks.started(by_row)
         for remaining in reversed(range(self.iterations)):
-            rows = blocks.solved(by_row, columns)
-            if remaining % ITERATIONS_PER_CHECKPOINT == 0:
-                rows = state.advance(rows)
-            columns = blocks.solved(by_column, rows)
-        return blocks.unpacked(rows), blocks.unpacked(columns)
+            if remaining % ITERATIONS_PER_CHECKPOINT:
+                for_columns = blocks.passed_on(by_row, for_rows, by_column)
+            else:
+                rows = state.advance(blocks.solved(by_row, for_rows))
+                for_columns = blocks.answered(by_column, rows)
+            for_rows = blocks.passed_on(by_column, for_columns, by_row)
+        return blocks.unpacked(rows), blocks.unpacked(blocks.solved(by_column, for_columns))
+
+
+class _Side(NamedTuple):
+    """The stored blocks of the rows or of the columns, and whether any id lies in several."""
+
+    entries: DataFrame
+    requests: DataFrame
+    has_shares: bool
 
 
 @dataclass(frozen=True)
@@ -98,7 +109,7 @@ class _Blocks:
     settings: Factorisation
     count: int
 
-    def dealt(self, entries: DataFrame, own: str, other: str, share: int) -> DataFrame:
+    def dealt(self, entries: DataFrame, own: str, other: str, share: int) -> _Side:
         """Each block's entries, and its requests to the homes of the ids at their other ends.
 
         An id that is spread over several blocks is stored there as its complement, below 0.
@@ -111,20 +122,35 @@ class _Blocks:
         placed = entries.join(F.broadcast(crowded), own, "left").select(
             block.cast("int").alias("block"), marked, other, "value", "weight"
         )
-        return self._apply(self._packed, placed)
-
-    def solved(self, side: DataFrame, other_side: DataFrame | None) -> DataFrame:
-        """One side's factors and shares, given those of the other side or else a random start."""
-        requests, entries = (side.where(F.col("kind") == kind) for kind in (REQUEST, ENTRIES))
-        if other_side is None:
-            answers = self._apply(lambda asked: self._answers(asked, *self._start(asked)), requests)
-        else:
-            answers = self._apply(
-                lambda asked, known: self._answers(asked, *self._factors(known)),
-                requests,
-                other_side,
-            )
-        return self._apply(self._solve_block, entries, answers)
+        stored = materialize(self._apply(self._packed, placed), f"{own}-blocks")
+        parcels = (stored.where(F.col("kind") == kind) for kind in (ENTRIES, REQUEST))
+        return _Side(*parcels, has_shares=not crowded.isEmpty())
+
+    def started(self, side: _Side) -> DataFrame:
+        """Answers to one side's requests, with random factors."""
+        return self._apply(lambda asked: self._answers(asked, *self._start(asked)), side.requests)
+
+    def solved(self, side: _Side, answers: DataFrame) -> DataFrame:
+        """One side's factors and shares, given the answers to its requests."""
+        return self._apply(self._solve_block, side.entries, answers)
+
+    def answered(self, side: _Side, solved: DataFrame) -> DataFrame:
+        """Answers to one side's requests, given the factors and shares of the other."""
+        return self._apply(
+            lambda asked, known: self._answers(asked, *self._factors(known)), side.requests, solved
+        )
+
+    def passed_on(self, side: _Side, answers: DataFrame, other_side: _Side) -> DataFrame:
+        """Solve one side and answer the other. Only shares call for a shuffle between the two."""
+        if side.has_shares:
+            return self.answered(other_side, self.solved(side, answers))
+
+        def solve_and_answer(own: pa.Table, fixed: pa.Table) -> Iterator[dict]:
+            is_request = own["kind"].to_numpy() == REQUEST
+            solved = _table(self._solve_block(own.filter(~is_request), fixed))
+            return self._answers(own.filter(is_request), *self._factors(solved))
+
+        return self._apply(solve_and_answer, side.entries.union(other_side.requests), answers)
 
     def unpacked(self, solved: DataFrame) -> DataFrame:
         def unpack(parcels: pa.Table) -> pa.Table:
@@ -137,7 +163,7 @@ class _Blocks:
 
     def _apply(self, step: Callable[..., Iterable[dict]], *inputs: DataFrame) -> DataFrame:
         def parcels(*tables: pa.Table) -> pa.Table:
-            return pa.Table.from_pylist(list(step(*tables)), PARCELS)
+            return _table(step(*tables))
 
         first, *others = map(self._grouped, inputs)
         schema = from_arrow_schema(PARCELS)
@@ -234,6 +260,10 @@ def _parcel(block: int, kind: str, sender: int, ids: np.ndarray, numbers: np.nda
     return dict(zip(PARCELS.names, (int(block), kind, sender, *content)))
 
 
+def _table(parcels: Iterable[dict]) -> pa.Table:
+    return pa.Table.from_pylist(list(parcels), PARCELS)
+
+
 def _ids(parcel: dict) -> np.ndarray:
     return np.frombuffer(parcel["ids"], np.int64)
 
