@@ -26,6 +26,8 @@ Template = Callable[[Sequence[Turn]], str]
 
 # Rendering every prefix is quadratic in the number of turns, so long conversations go in parts.
 TURNS_PER_PART = 64
+# The most parts of one conversation that a task lines up.
+PARTS_PER_STRETCH = 4096
 # Two stand-ins for a turn's text. The outputs for them differ exactly where that text goes.
 PROBES = ("0", "1")
 
@@ -87,9 +89,7 @@ def format_conversations(
         number.alias("turn"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    in_order = Window.partitionBy("conv_id").orderBy("part")
-    parts = rows.select("conv_id", "part").distinct()
-    followed = parts.withColumn("next", F.lead("part").over(in_order)).dropna(subset="next")
+    followed = _with_next(rows.select("conv_id", "part").distinct())
     sequels = materialize(followed.toDF("_conv_id", "_part", "next"), "sequels")
     is_same = F.col("conv_id").eqNullSafe(F.col("_conv_id")) & (F.col("part") == F.col("_part"))
 
@@ -138,6 +138,25 @@ def trace(template: Template, turns: Sequence[Turn], lead_in: Sequence[Turn] = (
     return Trace(output[origin:], spans, rewrites_history)
 
 
+def _with_next(parts: DataFrame) -> DataFrame:
+    """Each ``conv_id`` and ``part`` that is followed by another, with that ``next`` one.
+
+    Parts are lined up in bounded stretches. Only the two ends of each meet those of the others.
+    """
+    stretch = F.call_function("div", F.col("part"), F.lit(PARTS_PER_STRETCH))
+    in_stretch = Window.partitionBy("conv_id", stretch).orderBy("part")
+    across = Window.partitionBy("conv_id").orderBy("part")
+    lined_up = parts.withColumns(
+        {"next": F.lead("part").over(in_stretch), "previous": F.lag("part").over(in_stretch)}
+    )
+    is_last = F.col("next").isNull()
+    bridges = (
+        lined_up.where(is_last | F.col("previous").isNull())
+        .withColumn("next", F.when(is_last, F.lead("part").over(across)))
+    )
+    return lined_up.unionByName(bridges).dropna(subset="next").drop("previous")
+
+
 def _text_span(template: Template, turns: list[Turn], index: int, output: str) -> tuple[int, int]:
     """Where one turn's text lies in the output; (0, 0) if the template leaves it out."""
     one, other = (

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starsift.llm import queries
-from starsift.llm.chat import format_conversations, trace
+from starsift.llm.chat import PARTS_PER_STRETCH, format_conversations, trace
 from starsift.llm.chat_template import CONTROL, Turn, parse, render, unescape
 from tests.llm.corpus import prose, write_corpus
 from tests.support import frame, records, stored
@@ -75,6 +75,18 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts(unbroadcast):
     assert_round_trip(result, records(table))
 
 
+def test_parts_continue_each_other_across_stretches_and_gaps(unbroadcast):
+    edge = 2 * PARTS_PER_STRETCH
+    numbers = [-3 * edge, -1, 0, edge - 3, edge - 1, edge, edge + 2, 5 * edge, 9 * edge, None]
+    turns = [(conv_id, at, "assistant", f"t{at}") for conv_id in (None, 7) for at in numbers]
+    table = frame(unbroadcast, turns, "conv_id long, turn long, role string, text string")
+    result = records(format_conversations(table, turns_per_part=2).orderBy("part"))
+    whole = render([Turn("assistant", f"t{at}") for at in numbers])
+    for conv_id in (None, 7):
+        assert "".join(row["formatted"] for row in result if row["conv_id"] == conv_id) == whole
+    assert not any(row["is_whole"] for row in result)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(TURNS, min_size=1, max_size=5))
 def test_no_text_can_forge_a_turn(turns):
