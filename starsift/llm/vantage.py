@@ -36,6 +36,8 @@ LEAF_PAIRS = 1 << 16
 # A vantage point must spare this share of a branch's pairs to be used.
 MIN_SAVING = 0.1
 VANTAGE_TRIES = 2
+# A cluster is returned as a tree with so many children to a member, so that none becomes a hub.
+FAN_OUT = 8
 
 LINKS = pa.schema({"source": pa.int64(), "target": pa.int64()})
 
@@ -180,8 +182,17 @@ def _link_tile(tile: pa.Table, max_distance: int) -> dict:
     prints = tile["fingerprint"].to_numpy().view(np.uint64)
     sides = (np.flatnonzero(parts == parts.min()), np.flatnonzero(parts == parts.max()))
     leaders = _leaders(len(ids), close_pairs(prints, *sides, tile["mask"][0].as_py(), max_distance))
-    is_led = leaders != np.arange(len(ids))
-    return {"source": ids[leaders[is_led]], "target": ids[is_led]}
+    parents, children = _cluster_trees(leaders)
+    return {"source": ids[parents], "target": ids[children]}
+
+
+def _cluster_trees(leaders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parents and children of one balanced tree over the positions of each leader."""
+    members = np.argsort(leaders, kind="stable")
+    roots = np.searchsorted(leaders[members], leaders[members])
+    ranks = np.arange(len(members)) - roots
+    is_child = ranks > 0
+    return members[(roots + (ranks - 1) // FAN_OUT)[is_child]], members[is_child]
 
 
 def _leaders(count: int, pairs: Pairs) -> np.ndarray:

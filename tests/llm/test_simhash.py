@@ -8,7 +8,7 @@ from starsift.llm import queries, vantage
 from starsift.llm.simhash import drop_near_duplicates, group_fingerprints, simhash
 from starsift.sources.scratch import materialize
 from tests.llm.corpus import prose
-from tests.support import assert_same_rows, frame, stored
+from tests.support import assert_same_rows, frame, rows, stored
 
 
 def plain_simhash(text):
@@ -91,3 +91,11 @@ def test_one_row_of_each_group_stays(spark):
     table = frame(spark, [(*row, "x") for row in given], "doc_id long, text string, row string")
     expected = [(2, long + " end", "x"), (3, other, "x"), (7, None, "x")]
     assert_same_rows(drop_near_duplicates(table), expected)
+
+
+def test_a_large_cluster_is_linked_without_a_hub(spark):
+    near_zero = [(1 << one) | (1 << other) for one in range(63) for other in range(one)]
+    points = frame(spark, list(enumerate(near_zero)), "id long, fingerprint long")
+    ends = np.array(rows(vantage.hamming_links(points, max_distance=4)))
+    degrees = np.bincount(ends.ravel(), minlength=len(near_zero))
+    assert 0 < degrees.min() and degrees.max() < len(near_zero) / 10
