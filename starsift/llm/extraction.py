@@ -67,8 +67,9 @@ def main_text(pages: DataFrame, paths: DataFrame | None = None, separator: str =
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by ``separator``. A page that has none of its host's winning ``paths`` is read at its own
-    best one. Every row gives one row, repeated ones too. A page that is null or holds nothing but
-    furniture gives an empty text and a null path.
+    best one. Every row gives one row, repeated ones too. A page gives an empty text and a null path
+    if it is null, holds nothing but furniture, or leaves its host's place for the article empty and
+    shows no sign of one elsewhere.
     """
     paths = host_paths(pages) if paths is None else paths
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host"))
@@ -88,9 +89,9 @@ def _ballots(pages: Iterator[dict]) -> Iterator[dict]:
 def _extracts(pages: Iterator[dict], separator: str) -> Iterator[dict]:
     for row in pages:
         page = Page(row["html"] or "")
-        own = page.paths()
-        agreed = [path for path in row["paths"] or () if path in own]
-        path = next(iter(agreed or own), None)
+        own, winners = page.paths(), row["paths"] or ()
+        agreed = [path for path in winners if path in own]
+        path = agreed[0] if agreed else page.path_instead_of(winners)
         yield {
             "page_id": row["page_id"],
             "url": row["url"],

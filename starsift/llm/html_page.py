@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby
@@ -98,11 +99,16 @@ class Element:
     links: int = 0
     weight: float = 0.0
 
+    @property
+    def bonus(self) -> float:
+        """A factor above 1 if the element's tag, name or headline suggests an article."""
+        named = 2.0 if self.tag == "article" else 1.25 if self.traits.sounds_like_content else 1.0
+        return named * (2.0 if self.has_own_headline else 1.0)
+
     @property
     def score(self) -> float:
         """The amount of running text close below the element, raised by signs of an article."""
-        named = 2.0 if self.tag == "article" else 1.25 if self.traits.sounds_like_content else 1.0
-        return self.weight * named * (2.0 if self.has_own_headline else 1.0)
+        return self.weight * self.bonus
 
 
 class Page:
@@ -122,6 +128,15 @@ class Page:
         """The generalised paths of the containers that hold running text, the likeliest first."""
         return list(dict.fromkeys(container.path for container in self._containers))
 
+    def path_instead_of(self, usual: Collection[str]) -> str | None:
+        """Where to read a page that has no running text at its host's usual paths, if anywhere.
+
+        If such a place is there but empty, only a container that suggests an article can stand in.
+        """
+        has_place = any(element.path in usual for element in self._elements)
+        fitting = (found for found in self._containers if found.bonus > 1 or not has_place)
+        return next((container.path for container in fitting), None)
+
     def blocks(self, path: str) -> list[str]:
         """The blocks of text at one of the page's paths, in page order, without furniture."""
         matches = [container for container in self._containers if container.path == path]
