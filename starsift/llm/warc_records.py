@@ -18,6 +18,7 @@ HEAD_END = re.compile(rb"\r?\n\r?\n")
 IS_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\b", re.IGNORECASE | re.MULTILINE)
 CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 MAX_LINE_BYTES = 1 << 26
+BYTES_PER_READ = 1 << 24
 
 Fields = Mapping[str, object]
 
@@ -73,7 +74,7 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
                 name, _, value = text.partition(":")
                 fields[name := name.lower()] = value.strip(" \t")
         length = int(fields.get("content-length", -1))
-        if length < 0 or len(block := stream.read(length)) < length:
+        if length < 0 or len(block := _read_up_to(stream, length)) < length:
             raise ValueError("a record is cut off")
         yield fields, block
 
@@ -100,3 +101,12 @@ def http_payload(message: bytes) -> bytes:
             break
         chunks.append(message[size_line.end() : position - len(CRLF)])
     raise ValueError("the chunked framing is broken")
+
+
+def _read_up_to(stream: BinaryIO, length: int) -> bytes:
+    """Read in pieces, so that a damaged length claims no more memory than the stream fills."""
+    pieces = []
+    while length and (piece := stream.read(min(length, BYTES_PER_READ))):
+        pieces.append(piece)
+        length -= len(piece)
+    return b"".join(pieces)
