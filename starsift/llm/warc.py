@@ -2,7 +2,8 @@
 
 The segments of a record can lie in different files. Spark brings them together by the id of the
 record that they continue and sorts them by number. Their total length is then verified, and the
-HTTP message is freed of its chunked framing. Records in one piece are never shuffled.
+HTTP message is freed of its chunked framing. Records in one piece are never shuffled. The writer
+keeps them in other files than the segments, so that each of its files has to be read only once.
 """
 
 import gzip
@@ -10,9 +11,10 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import ExitStack
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -32,10 +34,14 @@ FILE_BYTES = 1 << 30
 SEGMENT_BYTES = 16 << 10
 CHUNK_BYTES = 4 << 10
 MANIFEST = "manifest.parquet"
+# What a file holds. One that another program wrote may hold both kinds of record.
+WHOLE, SEGMENTED, MIXED = "whole", "segmented", "mixed"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNFIT_FOR_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
-ARCHIVES = pa.schema({"file": pa.string(), "records": pa.int64(), "bytes": pa.int64()})
+ARCHIVES = pa.schema(
+    {"file": pa.string(), "holds": pa.string(), "records": pa.int64(), "bytes": pa.int64()}
+)
 RECORDS = pa.schema(
     {
         "record_id": pa.string(),
@@ -56,6 +62,7 @@ SEGMENTS = pa.schema(
         "number": pa.int64(),
         "fields": pa.map_(pa.string(), pa.string()),
         "block": pa.binary(),
+        "problem": pa.string(),
     }
 )
 
@@ -102,13 +109,12 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     cannot be read to its end. If the folder has a manifest, only the files that it names are read.
     """
     archives = _archives(spark, folder)
-    archives = archives.repartition(max(1, min(archives.count(), parallelism(spark))))
     in_order = (
-        map_rows(archives, _segments, SEGMENTS)
+        map_rows(_holding(archives, SEGMENTED), _segments, SEGMENTS)
         .repartition("origin")
         .sortWithinPartitions("origin", "number")
     )
-    whole = map_rows(archives, _whole_records, RECORDS)
+    whole = map_rows(_holding(archives, WHOLE), _whole_records, RECORDS)
     return whole.unionByName(map_rows(in_order, _reassembled, RECORDS))
 
 
@@ -142,23 +148,37 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     return materialize(later.distinct(), "revisits")
 
 
+class _FileSeries(ExitStack):
+    """A task's files for one kind of record. A new one begins when the last is full."""
+
+    def __init__(self, folder: str, holds: str, file_bytes: int):
+        super().__init__()
+        self._folder, self._holds, self._file_bytes = folder, holds, file_bytes
+        self.files: list[dict] = []
+
+    def write(self, member: bytes) -> None:
+        if not self.files or self.files[-1]["bytes"] >= self._file_bytes:
+            self.close()
+            task = TaskContext.get().partitionId()
+            name = f"{self._holds}-{task:06d}-{len(self.files):05d}.warc.gz"
+            self._stream = self.enter_context(new_file(f"{self._folder}/{name}"))
+            self.files.append({"file": name, "holds": self._holds, "records": 0, "bytes": 0})
+        self.files[-1]["records"] += 1
+        self.files[-1]["bytes"] += self._stream.write(member)
+
+
 def _write_files(
     pages: Iterator[dict], folder: str, date: str, segment_bytes: int, file_bytes: int
-) -> Iterator[dict]:
-    members = (
-        warc_records.gzip_record(*segment)
-        for page in pages
-        for segment in warc_records.segments(*_page_record(page, date), segment_bytes)
-    )
-    for number, first in enumerate(members):
-        name = f"pages-{TaskContext.get().partitionId():06d}-{number:05d}.warc.gz"
-        records = size = 0
-        with new_file(f"{folder}/{name}") as stream:
-            for member in chain([first], members):
-                records, size = records + 1, size + stream.write(member)
-                if size >= file_bytes:
-                    break
-        yield {"file": name, "records": records, "bytes": size}
+) -> list[dict]:
+    with (
+        _FileSeries(folder, WHOLE, file_bytes) as whole,
+        _FileSeries(folder, SEGMENTED, file_bytes) as segmented,
+    ):
+        for page in pages:
+            for fields, block in warc_records.segments(*_page_record(page, date), segment_bytes):
+                series = segmented if "WARC-Segment-Number" in fields else whole
+                series.write(warc_records.gzip_record(fields, block))
+    return whole.files + segmented.files
 
 
 def _page_record(page: dict, date: str) -> tuple[dict, bytes]:
@@ -187,13 +207,19 @@ def _archives(spark: SparkSession, folder: str) -> DataFrame:
     if files.exists(spark, f"{folder}/{MANIFEST}"):
         file_system, path = files.resolve(spark, folder)
         prefix = F.lit(f"{file_system.makeQualified(path).toString()}/")
-        manifest = spark.read.schema("file string").parquet(f"{folder}/{MANIFEST}")
-        return manifest.select(F.concat(prefix, "file").alias("path"))
+        manifest = spark.read.schema("file string, holds string").parquet(f"{folder}/{MANIFEST}")
+        return manifest.select(F.concat(prefix, "file").alias("path"), "holds").fillna(MIXED)
     listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-    return listing.select("path")
+    return listing.select("path", F.lit(MIXED).alias("holds"))
+
+
+def _holding(archives: DataFrame, kind: str) -> DataFrame:
+    """The files that can hold this kind of record, shared out among tasks."""
+    chosen = archives.where(F.col("holds").isin(kind, MIXED))
+    return chosen.repartition(max(1, min(chosen.count(), parallelism(archives.sparkSession))))
 
 
-def _records(archive: dict) -> Iterator[tuple[dict[str, str], bytes] | Exception]:
+def _records(archive: dict) -> Iterator[tuple[dict[str, str], bytes] | str]:
     """The records of one file, followed by the fault that ended it, if its content has one."""
     file_system, path = file_system_of(archive["path"])
     with file_system.open_input_stream(path, compression=None) as stored:
@@ -201,44 +227,53 @@ def _records(archive: dict) -> Iterator[tuple[dict[str, str], bytes] | Exception
         try:
             yield from warc_records.read_records(stream)
         except (ValueError, OverflowError, EOFError, gzip.BadGzipFile, zlib.error) as fault:
-            yield fault
+            yield f"{archive['path']}: {fault}"
 
 
 def _whole_records(archives: Iterator[dict]) -> Iterator[dict]:
     for archive in archives:
         for record in _records(archive):
-            if isinstance(record, Exception):
-                yield {"problem": f"{archive['path']}: {record}"}
+            if isinstance(record, str):
+                yield {"problem": record}
             elif "warc-segment-number" not in record[0]:
                 yield _decoded(*record) | {"segments": 1}
 
 
 def _segments(archives: Iterator[dict]) -> Iterator[dict]:
-    for record in chain.from_iterable(map(_records, archives)):
-        if not isinstance(record, Exception) and "warc-segment-number" in record[0]:
-            fields, block = record
-            origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
-            number = _integer(fields["warc-segment-number"])
-            yield {"origin": origin, "number": number, "fields": fields, "block": block}
+    """The segments in these files, and the faults of those that are not read for whole records."""
+    for archive in archives:
+        for record in _records(archive):
+            if isinstance(record, str):
+                if archive["holds"] == SEGMENTED:
+                    yield {"origin": archive["path"], "problem": record}
+            elif "warc-segment-number" in record[0]:
+                fields, block = record
+                origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
+                number = _integer(fields["warc-segment-number"])
+                yield {"origin": origin, "number": number, "fields": fields, "block": block}
 
 
 def _reassembled(segments: Iterator[dict]) -> Iterator[dict]:
-    """Join each record's sorted segments. One that is stored several times is returned as often."""
-    for origin, own in groupby(segments, itemgetter("origin")):
-        fields, blocks, copies, total = {"warc-record-id": origin}, {}, 0, None
-        for segment in own:
-            blocks.setdefault(segment["number"], segment["block"])
-            total = _integer(dict(segment["fields"]).get("warc-segment-total-length"))
-            if segment["number"] == 1:
-                fields, copies = dict(segment["fields"]), copies + 1
-        block = b"".join(blocks.values())
-        if total is None or list(blocks) != list(range(1, len(blocks) + 1)):
-            record = _described(fields) | {"problem": "a segment is missing"}
-        elif total != len(block):
-            record = _described(fields) | {"problem": "the segments have the wrong total length"}
-        else:
-            record = _decoded(fields, block)
-        yield from [record | {"segments": len(blocks)}] * max(1, copies)
+    for (origin, problem), own in groupby(segments, itemgetter("origin", "problem")):
+        yield from [{"problem": problem}] if problem else _joined(origin, own)
+
+
+def _joined(origin: str, segments: Iterator[dict]) -> list[dict]:
+    """The record that these sorted segments make, as often as it is stored."""
+    fields, blocks, copies, total = {"warc-record-id": origin}, {}, 0, None
+    for segment in segments:
+        blocks.setdefault(segment["number"], segment["block"])
+        total = _integer(dict(segment["fields"]).get("warc-segment-total-length"))
+        if segment["number"] == 1:
+            fields, copies = dict(segment["fields"]), copies + 1
+    block = b"".join(blocks.values())
+    if total is None or list(blocks) != list(range(1, len(blocks) + 1)):
+        record = _described(fields) | {"problem": "a segment is missing"}
+    elif total != len(block):
+        record = _described(fields) | {"problem": "the segments have the wrong total length"}
+    else:
+        record = _decoded(fields, block)
+    return [record | {"segments": len(blocks)}] * max(1, copies)
 
 
 def _described(fields: dict[str, str]) -> dict:

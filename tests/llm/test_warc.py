@@ -70,6 +70,21 @@ def test_segments_are_gathered_from_many_files(spark, tmp_path):
         write_warc(table, folder)
 
 
+def test_each_file_holds_one_kind_of_record_and_reports_its_own_damage(spark, tmp_path):
+    pages = frame(spark, [(1, "u", prose(1, 400)), (2, "u", "short")], COLUMNS).coalesce(1)
+    written = write_warc(pages, str(tmp_path), segment_bytes=500)
+    names = dict(rows(written.select("holds", "file")))
+    assert set(names) == {"whole", "segmented"}
+    for holds, name in names.items():
+        content = (tmp_path / name).read_bytes()
+        assert (b"WARC-Segment-Number" in gzip.decompress(content)) == (holds == "segmented")
+        (tmp_path / name).write_bytes(content + b"junk")
+    found = rows(read_warc(spark, str(tmp_path)).select("page_id", "problem"))
+    assert sorted(page_id for page_id, problem in found if not problem) == [1, 2]
+    blamed = [name for name in names.values() for _, problem in found if name in (problem or "")]
+    assert blamed == list(names.values())
+
+
 def test_foreign_archives_and_their_faults(spark, tmp_path):
     message = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
     message += b"3;x=y\r\nabc\r\nA\r\n0123456789\r\n0\r\nT: v\r\n\r\n"
