@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 from starsift.llm.html_page import Page
 from starsift.llm.tasks import map_rows
 from starsift.operators.balance import balanced_join
-from starsift.operators.ranking import top_per_group
 from starsift.sources.scratch import materialize
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 PATHS_PER_BALLOT = 5
-PATHS_PER_HOST = 8
 MIN_VOTES = 2
 # Ballots that every path is taken to have lost, so that a few lucky pages prove little.
 DOUBT = 5
 
-BALLOTS = pa.schema({"host": pa.string(), "paths": pa.list_(pa.string())})
+# One row per path of a page. The choice is its rank there, from 0, or null if it holds no text.
+PLACES = pa.schema(
+    {"host": pa.string(), "digest": pa.binary(), "path": pa.string(), "choice": pa.int32()}
+)
 EXTRACTS = pa.schema(
     {
         "page_id": pa.int64(),
@@ -38,28 +39,13 @@ EXTRACTS = pa.schema(
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """Each ``host`` with its winning ``paths``, the most reliable first.
+    """Every winning ``path`` of each ``host``, and its ``support``: the higher, the more reliable.
 
     A path wins if it comes first on at least two pages, and on at least half of the pages that list
     it among their best, so each of a host's templates can have a winner. The table can be kept and
     applied to later pages. Pages whose URL names no host do not vote.
     """
-    voters = pages.select(_host().alias("host"), "html").dropna()
-    listed = map_rows(voters, _ballots, BALLOTS).select(
-        "host", F.posexplode("paths").alias("choice", "path")
-    )
-    tally = listed.groupBy("host", "path").agg(
-        F.count_if(F.col("choice") == 0).alias("votes"), F.count("*").alias("ballots")
-    )
-    votes, ballots = F.col("votes"), F.col("ballots")
-    winners = top_per_group(
-        tally.where((votes >= MIN_VOTES) & (2 * votes >= ballots)),
-        ["host"],
-        PATHS_PER_HOST,
-        [votes.desc(), "path"],
-    )
-    by_support = F.sort_array(F.collect_list(F.struct(-votes / (ballots + DOUBT), "path")))
-    return materialize(winners.groupBy("host").agg(by_support["path"].alias("paths")), "host-paths")
+    return _winners(_places(pages))
 
 
 def main_text(pages: DataFrame, paths: DataFrame | None = None, separator: str = "\n") -> DataFrame:
@@ -69,33 +55,81 @@ def main_text(pages: DataFrame, paths: DataFrame | None = None, separator: str =
     joined by ``separator``. A page that has none of its host's winning ``paths`` is read at its own
     best one. Every row gives one row, repeated ones too. A page gives an empty text and a null path
     if it is null, holds nothing but furniture, or leaves its host's place for the article empty and
-    shows no sign of one elsewhere.
+    shows no sign of one elsewhere. ``pages`` is read twice, and must hold the same rows both times.
     """
-    paths = host_paths(pages) if paths is None else paths
-    hosted = pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host"))
-    advised = balanced_join(hosted, paths.select("host", "paths"), "host", "left").drop("host")
-    return map_rows(advised, partial(_extracts, separator=separator), EXTRACTS)
+    places = materialize(_places(pages), "places")
+    outliers = _outliers(places, _winners(places) if paths is None else paths)
+    keyed = pages.select(F.col("page_id").cast("long"), "url", "html", _digest().alias("digest"))
+    is_confirmed = F.col("digest").isNotNull() & F.col("has_place").isNull()
+    advised = balanced_join(keyed, outliers, "digest", "left").withColumn(
+        "choice", F.when(is_confirmed, 0).otherwise(F.col("choice"))
+    )
+    return map_rows(advised.drop("digest"), partial(_extracts, separator=separator), EXTRACTS)
 
 
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
 
 
-def _ballots(pages: Iterator[dict]) -> Iterator[dict]:
+def _digest() -> Column:
+    """A key for all that decides how a page is read, as ids may repeat. Null if it has no vote."""
+    return F.unhex(F.sha2(F.concat(_host(), F.lit(" "), "html"), 256))
+
+
+def _places(pages: DataFrame) -> DataFrame:
+    voters = pages.withColumn("host", _host()).dropna(subset=["host", "html"])
+    return map_rows(voters.select("host", _digest().alias("digest"), "html"), _listed, PLACES)
+
+
+def _winners(places: DataFrame) -> DataFrame:
+    tally = (
+        places.where(F.col("choice") < PATHS_PER_BALLOT)
+        .groupBy("host", "path")
+        .agg(F.count_if(F.col("choice") == 0).alias("votes"), F.count("*").alias("ballots"))
+    )
+    votes, ballots = F.col("votes"), F.col("ballots")
+    winners = tally.where((votes >= MIN_VOTES) & (2 * votes >= ballots))
+    support = (votes / (ballots + DOUBT)).alias("support")
+    return materialize(winners.select("host", "path", support), "host-paths")
+
+
+def _outliers(places: DataFrame, winners: DataFrame) -> DataFrame:
+    """The pages whose first choice the vote does not confirm, by ``digest``.
+
+    ``choice`` is the rank of the best supported winner at which the page has text, if any, and
+    ``has_place`` tells whether it has a winner's path at all. Leaving out the confirmed pages keeps
+    the table small, and while it can be broadcast no HTML is shuffled.
+    """
+    supported = winners.select("host", "path", "support")
+    has_won = F.col("support").isNotNull()
+    ranked = F.struct(-F.col("support"), "path", "choice")
+    best = F.min(F.when(has_won & F.col("choice").isNotNull(), ranked))
+    chosen = (
+        balanced_join(places, supported, ["host", "path"], "left")
+        .groupBy("digest")
+        .agg(best["choice"].alias("choice"), F.bool_or(has_won).alias("has_place"))
+    )
+    return materialize(chosen.where(~F.col("choice").eqNullSafe(0)), "outliers")
+
+
+def _listed(pages: Iterator[dict]) -> Iterator[dict]:
     for row in pages:
-        yield {"host": row["host"], "paths": Page(row["html"]).paths()[:PATHS_PER_BALLOT]}
+        page = Page(row["html"])
+        choices = {path: choice for choice, path in enumerate(page.paths())}
+        host, digest = row["host"], row["digest"]
+        for path in page.places():
+            yield {"host": host, "digest": digest, "path": path, "choice": choices.get(path)}
 
 
 def _extracts(pages: Iterator[dict], separator: str) -> Iterator[dict]:
     for row in pages:
         page = Page(row["html"] or "")
-        own, winners = page.paths(), row["paths"] or ()
-        agreed = [path for path in winners if path in own]
-        path = agreed[0] if agreed else page.path_instead_of(winners)
+        is_agreed = row["choice"] is not None
+        path = page.paths()[row["choice"]] if is_agreed else page.stand_in(bool(row["has_place"]))
         yield {
             "page_id": row["page_id"],
             "url": row["url"],
             "text": separator.join(page.blocks(path)) if path else "",
             "path": path,
-            "by_consensus": bool(agreed),
+            "by_consensus": is_agreed,
         }

@@ -3,7 +3,6 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Collection
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby
@@ -128,12 +127,15 @@ class Page:
         """The generalised paths of the containers that hold running text, the likeliest first."""
         return list(dict.fromkeys(container.path for container in self._containers))
 
-    def path_instead_of(self, usual: Collection[str]) -> str | None:
+    def places(self) -> list[str]:
+        """The generalised paths of all containers, empty ones too, in page order."""
+        return list(dict.fromkeys(element.path for element in self._elements))
+
+    def stand_in(self, has_place: bool) -> str | None:
         """Where to read a page that has no running text at its host's usual paths, if anywhere.
 
         If such a place is there but empty, only a container that suggests an article can stand in.
         """
-        has_place = any(element.path in usual for element in self._elements)
         fitting = (found for found in self._containers if found.bonus > 1 or not has_place)
         return next((container.path for container in fitting), None)
 
