@@ -18,7 +18,6 @@ from starsift.operators.balance import balanced_join
 from starsift.sources.scratch import materialize
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-PATHS_PER_BALLOT = 5
 MIN_VOTES = 2
 # Ballots that every path is taken to have lost, so that a few lucky pages prove little.
 DOUBT = 5
@@ -41,8 +40,8 @@ EXTRACTS = pa.schema(
 def host_paths(pages: DataFrame) -> DataFrame:
     """Every winning ``path`` of each ``host``, and its ``support``: the higher, the more reliable.
 
-    A path wins if it comes first on at least two pages, and on at least half of the pages that list
-    it among their best, so each of a host's templates can have a winner. The table can be kept and
+    A path wins if it comes first on at least two pages, and on at least half of the pages that have
+    running text there, so each of a host's templates can have a winner. The table can be kept and
     applied to later pages. Pages whose URL names no host do not vote.
     """
     return _winners(_places(pages))
@@ -83,7 +82,7 @@ def _places(pages: DataFrame) -> DataFrame:
 
 def _winners(places: DataFrame) -> DataFrame:
     tally = (
-        places.where(F.col("choice") < PATHS_PER_BALLOT)
+        places.dropna(subset="choice")
         .groupBy("host", "path")
         .agg(F.count_if(F.col("choice") == 0).alias("votes"), F.count("*").alias("ballots"))
     )
