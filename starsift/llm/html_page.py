@@ -47,8 +47,6 @@ MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
 # The share of a container's text that counts for the container around it.
 DECAY = 0.7
-# Further containers on the winning path join the best one if they score this share of it.
-SIBLING_SHARE = 0.2
 MIN_MENU_LINKS = 3
 MIN_MENU_LINK_SHARE = 0.8
 MAX_PATH_CHARS = 512
@@ -140,11 +138,10 @@ class Page:
         return next((container.path for container in fitting), None)
 
     def blocks(self, path: str) -> list[str]:
-        """The blocks of text at one of the page's paths, in page order, without furniture."""
-        matches = [container for container in self._containers if container.path == path]
-        kept = {match for match in matches if match.score >= SIBLING_SHARE * matches[0].score}
+        """The blocks of text in all containers at a path, in page order, without furniture."""
+        kept = set()
         for element in self._elements:
-            if element.parent in kept and not element.is_furniture:
+            if (element.path == path or element.parent in kept) and not element.is_furniture:
                 kept.add(element)
         blocks = groupby((run for run in self._runs if run[1] in kept), itemgetter(0))
         texts = ("".join(_decoded(text) for *_, text in runs) for _, runs in blocks)
