@@ -6,6 +6,7 @@ begin with the one before, the template rewrites history, as those do that drop
 move the system prompt. That is reported, and the spans are then located in the final output.
 """
 
+import sys
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import partial
@@ -24,7 +25,8 @@ from starsift.sources.scratch import materialize
 
 Template = Callable[[Sequence[Turn]], str]
 
-# Rendering every prefix is quadratic in the number of turns, so long conversations go in parts.
+# Rendering every prefix is quadratic in the number of turns, so long conversations go in parts
+# where the template allows it.
 TURNS_PER_PART = 64
 # The most parts of one conversation that a task lines up.
 PARTS_PER_STRETCH = 4096
@@ -70,6 +72,7 @@ def format_conversations(
     template: Template = chat_template.render,
     trained_roles: Collection[str] = ("assistant",),
     turns_per_part: int = TURNS_PER_PART,
+    is_divisible: bool | None = None,
 ) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``formatted`` conversations.
 
@@ -77,11 +80,18 @@ def format_conversations(
     go by number, those without one last, and ties by role and text; repeated rows are all kept.
     Null roles and texts count as empty, and rows without a ``conv_id`` form one conversation.
 
-    A conversation is one row, marked ``is_whole``, if its turn numbers lie in one run of
-    ``turns_per_part``. A longer one is shared among tasks. Each of its rows is rendered as the
-    continuation of the turns before it, so in order of ``part`` and ``section`` they add up to the
-    whole, unless the template rewrites history or counts turns.
+    A template ``is_divisible`` if it only appends, and what it adds for a turn depends on no more
+    than that turn and the one before. Unless declared, only the built-in one is taken to be. With
+    any other, each conversation is rendered from its true prefixes in one task, in time quadratic
+    in its turns, and is one row, marked ``is_whole``.
+
+    With a divisible template that holds if the turn numbers lie in one run of ``turns_per_part``.
+    A longer conversation is shared among tasks. Each of its rows is rendered as the continuation of
+    the turns before it, so in order of ``part`` and ``section`` they add up to the whole. It is an
+    error if the template is then seen to rewrite history.
     """
+    if is_divisible is None:
+        is_divisible = template is chat_template.render
     number = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
     rows = turns.select(
         F.col("conv_id").cast("long"),
@@ -89,25 +99,16 @@ def format_conversations(
         number.alias("turn"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    followed = _with_next(rows.select("conv_id", "part").distinct())
-    sequels = materialize(followed.toDF("_conv_id", "_part", "next"), "sequels")
-    is_same = F.col("conv_id").eqNullSafe(F.col("_conv_id")) & (F.col("part") == F.col("_part"))
-
-    # The turns of a part also go to the next part, as its lead-in.
-    targets = F.when(F.col("next").isNull(), F.array("part")).otherwise(F.array("part", "next"))
-    sent = rows.join(sequels, is_same, "left").select(
-        "conv_id",
-        "turn",
-        "role",
-        "text",
-        F.col("next").isNull().alias("is_last"),
-        F.posexplode(targets).alias("is_lead_in", "part"),
-    )
+    if is_divisible:
+        sent, limit = _with_lead_ins(rows), 2 * turns_per_part
+    else:
+        one_part = {"part": F.lit(0), "is_lead_in": F.lit(0), "is_last": F.lit(True)}
+        sent, limit = rows.withColumns(one_part), sys.maxsize
     ordered = sent.repartition("conv_id", "part").sortWithinPartitions(
         "conv_id", "part", F.desc("is_lead_in"), "turn", "role", "text"
     )
     format_parts = partial(
-        _format_parts, template=template, trained_roles=trained_roles, limit=2 * turns_per_part
+        _format_parts, template=template, trained_roles=trained_roles, limit=limit
     )
     return map_rows(ordered, format_parts, FORMATTED)
 
@@ -138,6 +139,22 @@ def trace(template: Template, turns: Sequence[Turn], lead_in: Sequence[Turn] = (
     return Trace(output[origin:], spans, rewrites_history)
 
 
+def _with_lead_ins(rows: DataFrame) -> DataFrame:
+    """The turns of each part, which also go to the next part as its lead-in."""
+    followed = _with_next(rows.select("conv_id", "part").distinct())
+    sequels = materialize(followed.toDF("_conv_id", "_part", "next"), "sequels")
+    is_same = F.col("conv_id").eqNullSafe(F.col("_conv_id")) & (F.col("part") == F.col("_part"))
+    targets = F.when(F.col("next").isNull(), F.array("part")).otherwise(F.array("part", "next"))
+    return rows.join(sequels, is_same, "left").select(
+        "conv_id",
+        "turn",
+        "role",
+        "text",
+        F.col("next").isNull().alias("is_last"),
+        F.posexplode(targets).alias("is_lead_in", "part"),
+    )
+
+
 def _with_next(parts: DataFrame) -> DataFrame:
     """Each ``conv_id`` and ``part`` that is followed by another, with that ``next`` one.
 
@@ -185,13 +202,17 @@ def _format_parts(
 ) -> Iterator[dict]:
     for (conv_id, part), own in groupby(rows, itemgetter("conv_id", "part")):
         for section, (lead_in, turns, is_last) in enumerate(_sections(own, limit)):
-            found = trace(template, turns, lead_in)
+            found, is_whole = trace(template, turns, lead_in), is_last and not lead_in
+            if found.rewrites_history and not is_whole:
+                raise ValueError(
+                    f"The template is not divisible: it rewrites history in conversation {conv_id}"
+                )
             trained = [span for span in found.spans if span.role in trained_roles]
             yield {
                 "conv_id": conv_id,
                 "part": part,
                 "section": section,
-                "is_whole": is_last and not lead_in,
+                "is_whole": is_whole,
                 "formatted": found.formatted,
                 "turns": found.spans,
                 "loss_mask": [(span.text_start, span.text_end) for span in trained],

@@ -3,8 +3,10 @@
 import re
 from collections import defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from starsift.llm import queries
 from starsift.llm.chat import PARTS_PER_STRETCH, format_conversations, trace
@@ -26,6 +28,24 @@ DIALOGUE = [
 ]
 
 
+def forgetful(turns):
+    earlier = [Turn(role, re.sub("<think>.*</think>", "", text)) for role, text in turns[:-1]]
+    return "".join(f"<{role}>{text}<end>" for role, text in [*earlier, turns[-1]])
+
+
+def numbering(turns):
+    return "".join(f"<{at}>{text}<end>" for at, (_, text) in enumerate(turns))
+
+
+def headed_when_long(turns):
+    return "<long>" * (len(turns) > 130) + render(turns)
+
+
+def monologue(spark, texts):
+    turns = [(7, at, "assistant", text) for at, text in enumerate(texts)]
+    return frame(spark, turns, "conv_id long, turn long, role string, text string")
+
+
 def texts_of(found):
     return [found.formatted[span.text_start : span.text_end] for span in found.spans]
 
@@ -87,6 +107,27 @@ def test_parts_continue_each_other_across_stretches_and_gaps(unbroadcast):
     assert not any(row["is_whole"] for row in result)
 
 
+@pytest.mark.parametrize("template", [forgetful, numbering, headed_when_long])
+def test_other_templates_see_the_whole_of_a_long_conversation(unbroadcast, template):
+    texts = [f"<think>hm</think>t{at}" for at in range(140)]
+    found, *more = records(format_conversations(monologue(unbroadcast, texts), template))
+    assert found["formatted"] == template([Turn("assistant", text) for text in texts])
+    assert found["is_whole"] and not more
+    assert found["rewrites_history"] == (template is not numbering)
+    shown = [*(f"t{at}" for at in range(139)), texts[-1]] if template is forgetful else texts
+    assert [found["formatted"][at["start"] : at["end"]] for at in found["loss_mask"]] == shown
+
+
+def test_a_template_declared_divisible_goes_in_parts_unless_it_rewrites_history(spark):
+    table = monologue(spark, ["<think>hm</think>a"] * 6)
+    in_parts = {"turns_per_part": 2, "is_divisible": True}
+    result = records(format_conversations(table, lambda turns: render(turns), **in_parts))
+    assert len(result) == 3
+    assert_round_trip(result, records(table))
+    with pytest.raises(PythonException, match="not divisible"):
+        format_conversations(table, forgetful, **in_parts).collect()
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(TURNS, min_size=1, max_size=5))
 def test_no_text_can_forge_a_turn(turns):
@@ -100,10 +141,6 @@ def test_no_text_can_forge_a_turn(turns):
 
 
 def test_a_template_that_drops_earlier_reasoning_is_detected():
-    def forgetful(turns):
-        earlier = [Turn(role, re.sub("<think>.*</think>", "", text)) for role, text in turns[:-1]]
-        return "".join(f"<{role}>{text}<end>" for role, text in [*earlier, turns[-1]])
-
     found = trace(forgetful, DIALOGUE)
     assert found.rewrites_history
     assert texts_of(found) == ["a", "a", "", "<think>so</think>b"]
