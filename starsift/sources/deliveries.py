@@ -4,6 +4,8 @@ Lines may have the declared columns of a raw table, or the keys of a dump, or be
 dump conversion. Keys beyond the known ones are kept in ``other_fields``.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,8 +13,11 @@ from pyspark.sql.types import StructType
 from starsift.operators import conversion
 from starsift.sources import dumps, files, schemas
 
-# The layout is told from the keys of this many lines. Every line is then read and checked.
-LINES_TO_INSPECT = 1000
+DECLARED, DUMP, CONVERTED = "declared", "dump", "converted"
+# A line may also fit both of the first two layouts, fit none, or be no JSON object.
+PLAIN, UNKNOWN, BROKEN = "declared or dump", "unknown", "broken"
+# Keys that records of other layouts have too, so that they do not vouch for a line.
+COMMON_KEYS = frozenset("asin line_no overall style summary verified vote".split())
 
 KINDS = {
     "reviews": (schemas.RAW_REVIEWS, conversion.REVIEW_KEYS, conversion.raw_reviews),
@@ -24,23 +29,25 @@ def read_delivery(spark: SparkSession, location: str, kind: str) -> DataFrame:
     """The raw ``reviews`` or ``products`` at a location, parsed once into a stored table.
 
     A record keeps the ``line_no`` that it states. Any other gets one from its place in the files,
-    counted from the lowest bigint so as to stay clear of those. Raises an error if the layout is
-    unknown or a line is not a JSON object, since either would load as empty records.
+    counted from the lowest bigint so as to stay clear of those. The first line that shows a layout
+    decides it. Raises an error if any line has another or an unknown layout, or is not a JSON
+    object, since it would load as an empty record.
     """
-    declared, dump_keys, from_records = KINDS[kind]
+    declared, _, from_records = KINDS[kind]
     schema, lines = StructType.fromDDL(declared), _lines(spark, location, kind)
-    inspected = lines.limit(LINES_TO_INSPECT).select(_keys()).collect()
-    keys = {key for (own,) in inspected for key in own or ()}
+    # As the argument of a lambda, the keys are parsed only once even within a filter.
+    shown = F.transform(F.array(_keys()), partial(_layout, kind))[0].alias("layout")
+    first = lines.select(shown).where(F.col("layout").isin(DECLARED, DUMP, CONVERTED)).first()
+    layout = first.layout if first else DECLARED
+    stored = partial(_stored, lines, location, kind, layout)
 
-    if keys == {"line_no", "record"}:
+    if layout == CONVERTED:
         parsed = F.from_json("value", "line_no bigint, record variant")
-    elif keys and "asin" not in keys:
-        raise ValueError(f"{location} holds no {kind}: its records have the keys {sorted(keys)}")
-    elif keys & (set(dump_keys) - set(schema.names)):
+    elif layout == DUMP:
         parsed = F.struct(F.from_json("value", "variant").alias("record"))
     else:
-        return _stored(lines, location, F.from_json("value", schema), _undeclared(schema))
-    return from_records(_stored(lines, location, parsed))
+        return stored(F.from_json("value", schema), _undeclared(schema))
+    return from_records(stored(parsed))
 
 
 def _lines(spark: SparkSession, location: str, kind: str) -> DataFrame:
@@ -56,19 +63,62 @@ def _keys() -> Column:
     return F.map_keys(F.from_json("value", "map<string, string>"))
 
 
+def _layout(kind: str, keys: Column) -> Column:
+    """The layout that one line's keys show.
+
+    Records may leave out null fields and add their own. So added keys make a layout unknown only if
+    no key vouches for the line, or if it has no ``asin`` and they outnumber the known ones.
+    """
+    declared, dump_keys, _ = KINDS[kind]
+    columns, dumped = set(StructType.fromDDL(declared).names), set(dump_keys)
+
+    def among(names: set[str]) -> Column:
+        return F.size(F.array_intersect(keys, F.lit(sorted(names))))
+
+    def beyond(names: set[str]) -> Column:
+        return F.size(F.array_except(keys, F.lit(sorted(names))))
+
+    known = columns | dumped
+    return (
+        F.when(keys.isNull(), BROKEN)
+        .when(F.array_contains(keys, "record") & (beyond({"line_no", "record"}) == 0), CONVERTED)
+        .when((among(known - COMMON_KEYS) == 0) & (beyond(known) > 0), UNKNOWN)
+        .when(~F.array_contains(keys, "asin") & (beyond(known) > among(known)), UNKNOWN)
+        .when(among(columns - dumped) > among(dumped - columns), DECLARED)
+        .when(among(dumped - columns) > 0, DUMP)
+        .otherwise(PLAIN)
+    )
+
+
 def _undeclared(schema: StructType) -> Column:
     has_others = F.size(F.array_except("keys", F.lit(schema.names))) > 0
     others = conversion.other_fields(F.from_json("value", "variant"), schema.names)
     return F.when(has_others, others).alias("other_fields")
 
 
-def _stored(lines: DataFrame, location: str, parsed: Column, *more: Column) -> DataFrame:
-    keyed = lines.withColumn("keys", _keys())
-    is_broken = F.col("keys").isNull().alias("is_broken")
-    stored = dumps.with_line_numbers(keyed, "place", parsed.alias("parsed"), is_broken, *more)
-    if broken := stored.where("is_broken").select("place").first():
-        raise ValueError(f"Record {broken.place} of {location} is no JSON object; convert it first")
-    records = stored.select("parsed.*", *stored.drop("parsed", "is_broken").columns)
+def _stored(
+    lines: DataFrame, location: str, kind: str, layout: str, parsed: Column, *more: Column
+) -> DataFrame:
+    has_asin = F.when(F.size("keys") > 0, F.array_contains("keys", "asin"))
+    checks = {"layout": _layout(kind, F.col("keys")), "has_asin": has_asin}
+    keyed = lines.withColumn("keys", _keys()).withColumns(checks)
+    stored = dumps.with_line_numbers(keyed, "place", parsed.alias("parsed"), *checks, *more)
+    _require_layout(stored, location, kind, layout)
+    records = stored.select("parsed.*", *stored.drop("parsed", *checks).columns)
     stated = F.col("line_no") if "line_no" in records.columns else F.lit(None)
     line_no = F.coalesce(stated, F.col("place") + F.lit(-(2**63)))
     return records.select(line_no.alias("line_no"), *records.drop("place", "line_no").columns)
+
+
+def _require_layout(stored: DataFrame, location: str, kind: str, layout: str) -> None:
+    fits = F.col("layout").isin([layout] if layout == CONVERTED else [layout, PLAIN])
+    misfit, has_asin = stored.agg(
+        F.min(F.when(~fits, F.struct("place", "layout"))), F.bool_or("has_asin")
+    ).first()
+    if misfit:
+        record = f"Record {misfit.place} of {location}"
+        if misfit.layout == BROKEN:
+            raise ValueError(f"{record} is no JSON object; convert it first")
+        raise ValueError(f"{record} has the layout '{misfit.layout}', not that of {layout} {kind}")
+    if has_asin is False and layout != CONVERTED:
+        raise ValueError(f"{location} holds no {kind}: none of its records has the key asin")

@@ -18,6 +18,20 @@ from starsift.sources.deliveries import read_delivery
 from starsift.sources.tables import Store, read_table
 from tests.support import assert_same_rows, lines, rows, sql, stored, write_tables
 
+# Records made up for the tests, in each layout.
+DECLARED = {"reviewer_id": "u", "asin": "A", "review_text": "fine"}
+DUMPED = {"reviewerID": "u", "asin": "A", "reviewText": "fine"}
+CONVERTED = {"line_no": 1, "record": DUMPED}
+FOREIGN = {"author": "u", "asin": "A", "overall": 5.0, "body": "fine"}
+LISTING = {"asin": "A", "title": "Lamp", "rank": "7 in Home"}
+
+
+def two_files(folder, early, late):
+    folder.mkdir()
+    (folder / "a").write_text("\n".join([json.dumps(early)] * 1500))
+    (folder / "b").write_text(json.dumps(late))
+    return str(folder)
+
 
 @pytest.fixture(scope="module")
 def deliveries(odd_shop, tmp_path_factory):
@@ -124,6 +138,34 @@ def test_unknown_input_replaces_no_table(spark, deliveries, tmp_path, text):
     assert len(stored(tables, "reviews")) == 1
 
 
+@pytest.mark.parametrize(
+    ("kind", "early", "late"),
+    [
+        ("reviews", DECLARED, DUMPED),
+        ("reviews", DUMPED, DECLARED),
+        ("reviews", DUMPED, CONVERTED),
+        ("reviews", CONVERTED, {"asin": "A"}),
+        ("reviews", DECLARED, FOREIGN),
+        ("products", LISTING, {"asin": "B", "sales_rank": "8 in Home"}),
+        ("products", LISTING, DUMPED),
+        ("products", LISTING, {"sku": "B", "title": "Desk", "cost": 3}),
+    ],
+)
+def test_a_late_change_of_layout_replaces_no_table(spark, deliveries, tmp_path, kind, early, late):
+    tables = write_tables(tmp_path / "shop", reviews=[{"review_id": 1}])
+    inputs = dict(zip(["reviews", "products"], deliveries))
+    inputs[kind] = two_files(tmp_path / "mixed", early, late)
+    with pytest.raises(ValueError, match="Record 1501 of .* layout"):
+        load.load_star_schema(spark, tables, **inputs)
+    assert len(stored(tables, "reviews")) == 1
+
+
+def test_sparse_records_do_not_decide_the_layout(spark, tmp_path):
+    delivery = two_files(tmp_path / "sparse", {"asin": "A", "overall": 5.0}, DUMPED)
+    found = read_delivery(spark, delivery, "reviews").groupBy("reviewer_id", "review_text").count()
+    assert_same_rows(found, [(None, None, 1500), ("u", "fine", 1)])
+
+
 def test_every_line_reads_back_or_is_in_quarantine(spark, tmp_path):
     # Made-up lines at the limits of JSON readers, and two records on one line.
     extremes = [
