@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starsift.operators import tiles
 from starsift.operators.balance import balanced_join
 from starsift.operators.ranking import top_per_group
-from starsift.sessions import parallelism
+from starsift.sessions import is_broadcastable, parallelism
 from starsift.sources.scratch import materialize
 
 # About how many queries, and how many candidates, one task holds at a time.
@@ -38,6 +38,13 @@ FEW_TILES = 16
 # Smaller cells prune more, but sending a query to one costs as much as scoring thousands of pairs.
 CELLS_PER_TILE = 8
 
+# The longest candidates lie in shells, each of which nearly fills a tile. Together they are at most
+# a share of all, and they are longer than the median by a factor.
+MAX_SHELLS = 4
+SHELL_FILL = 0.9
+MAX_SHELL_SHARE = 0.25
+MIN_SHELL_LEAD = 1.02
+
 # To occupy more cores, tiles are made smaller, but not below this many pairs.
 MIN_PAIRS_PER_TASK = 5_000_000
 
@@ -68,7 +75,8 @@ def best_dot_products(
 
     The cells are balls of candidates that are alike in direction and length. A query skips a ball
     if either bounds all its dot products there below the floor (Ram and Gray, "Maximum
-    inner-product search using cone trees", 2012).
+    inner-product search using cone trees", 2012). A few long candidates would keep every ball open,
+    so the longest have cells of their own, shells by length, where most queries start and finish.
     """
     search = _Search(count, tile_size, barred=barred)
     queries, candidates = _in_one_cell(queries), _in_one_cell(candidates)
@@ -79,16 +87,23 @@ def best_dot_products(
     cell_count = search.cell_count(sizes)
     sample = tiles.with_lengths(_sample(candidates, cell_count))
     broadcast = queries.sparkSession.sparkContext.broadcast
-    centres = broadcast(tiles.trained_centres(sample, cell_count, on_sphere=False))
+    edges = _shell_edges(sample[:, -1], sizes.candidates.sum(), tile_size)
+    shell = tiles.shells(edges, sample[:, -1])
+    inner = tiles.trained_centres(sample[shell == len(edges)], cell_count, on_sphere=False)
+    layout = broadcast((edges, inner))
     place = F.arrow_udf(
-        lambda vectors: tiles.ball_places(centres.value, vectors),
+        lambda vectors: tiles.ball_places(*layout.value, vectors),
         "cell int, distance double, length double",
     )
     placed = materialize(candidates.withColumn("ball", place("vector")), "placed-candidates")
     extents = placed.groupBy("ball.cell").agg(F.max("ball.distance"), F.max("ball.length"))
     cells, *bounds = (column.to_numpy() for column in extents.toArrow().sort_by("cell").columns)
-    balls = broadcast((cells, centres.value[cells, :-1], *bounds))
-    first_cell = _cells(tiles.likeliest_ball, balls, "vector")
+    centres = tiles.ball_centres(edges, inner)[cells]
+    balls = broadcast((cells, centres, *bounds))
+    # A shell's centre says nothing of what it holds, so sampled members speak for the outermost.
+    longest = sample[shell < min(len(edges), 1), :-1]
+    signposts = broadcast((np.pad(cells, (0, len(longest))), np.vstack([centres, longest])))
+    first_cell = _cells(tiles.likeliest_ball, signposts, "vector")
     return search.with_pruning(
         materialize(queries.withColumn("cells", first_cell), "placed-queries"),
         placed.withColumn("cells", F.array("ball.cell")),
@@ -182,6 +197,7 @@ class _Search:
             queries.join(last_wanted, "id", "left")
             .withColumn("floor", F.coalesce("score", F.lit(-math.inf)))
             .select("id", "vector", "floor", F.array_except(reached, "cells").alias("cells"))
+            .where(F.size("cells") > 0)
         )
         more = self.matches(materialize(rerouted, "rerouted-queries"), candidates)
         return self.ranked(found.drop("place").unionByName(more))
@@ -231,6 +247,8 @@ class _Search:
     def _bars(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """The barred pairs that could come up, each addressed to the one tile where it could."""
         pairs = self.barred.select("id", F.col("match_id").alias("barred")).dropna()
+        if is_broadcastable(queries.select("id")):
+            pairs = pairs.join(queries.select("id"), "id", "left_semi")
         cells = candidates.drop("vector").withColumnRenamed("id", "barred")
         located = balanced_join(pairs.distinct(), cells, "barred", like=pairs)
         return (
@@ -288,6 +306,14 @@ def _sample(vectors: DataFrame, cell_count: int) -> pa.ChunkedArray:
     return vectors.orderBy(F.xxhash64("id"), "id").limit(size).select("vector").toArrow()["vector"]
 
 
+def _shell_edges(lengths: np.ndarray, total: int, tile_size: int) -> np.ndarray:
+    """The falling lengths above which each shell lies, from a sample. Even lengths give none."""
+    share = min(SHELL_FILL * tile_size / total, MAX_SHELL_SHARE)
+    count = min(int(MAX_SHELL_SHARE / share), MAX_SHELLS)
+    edges = np.quantile(lengths, 1 - share * np.arange(1, count + 1))
+    return edges[edges > MIN_SHELL_LEAD * np.median(lengths)]
+
+
 def _broadcast_centres(vectors: DataFrame, count: int) -> Broadcast:
     """The directions that the vectors gather around."""
     centres = tiles.trained_centres(
@@ -298,4 +324,6 @@ def _broadcast_centres(vectors: DataFrame, count: int) -> Broadcast:
 
 def _cells(choose: Callable, centres: Broadcast, *columns: str) -> Column:
     """The list of cells that a function of ``tiles`` chooses for each row."""
-    return F.arrow_udf(lambda *values: choose(centres.value, *values), "array<int>")(*columns)
+    chosen = F.arrow_udf(lambda *values: choose(centres.value, *values), "array<int>")
+    # Otherwise a filter on the list would have it computed twice.
+    return chosen.asNondeterministic()(*columns)

@@ -60,21 +60,33 @@ def with_lengths(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.hstack([values, np.linalg.norm(values, axis=1, keepdims=True)])
 
 
-def ball_places(centres: np.ndarray, vectors: pa.Array) -> pa.Array:
+def shells(edges: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first of the falling edges that each length exceeds, or else the number of edges."""
+    return (lengths[:, None] <= edges).sum(axis=1)
+
+
+def ball_centres(edges: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The centre of every cell. The shells come first, and lie around the origin."""
+    return np.pad(centres[:, :-1], [(len(edges), 0), (0, 0)])
+
+
+def ball_places(edges: np.ndarray, centres: np.ndarray, vectors: pa.Array) -> pa.Array:
     """Each vector's ``cell``, its ``distance`` from that cell's centre, and its ``length``."""
     values = with_lengths(vectors)
-    homes = _homes(centres, values)
-    distances = np.linalg.norm((values - centres[homes])[:, :-1], axis=1)
+    shell = shells(edges, values[:, -1])
+    homes = np.where(shell < len(edges), shell, len(edges) + _homes(centres, values))
+    distances = np.linalg.norm(values[:, :-1] - ball_centres(edges, centres)[homes], axis=1)
     columns = [homes.astype(np.int32), distances, values[:, -1].copy()]
     return pa.StructArray.from_arrays(columns, ["cell", "distance", "length"])
 
 
-def likeliest_ball(balls: Balls, queries: pa.Array) -> pa.Array:
-    (cells, centres, *_), values = balls, matrix(queries)
+def likeliest_ball(signposts: tuple[np.ndarray, np.ndarray], queries: pa.Array) -> pa.Array:
+    """Given cells and points that stand for them, the cell of each query's best point."""
+    (cells, points), values = signposts, matrix(queries)
     return _lists(
         cells[[best]]
         for rows in _strips(len(values), len(cells))
-        for best in (values[rows] @ centres.T).argmax(axis=1)
+        for best in (values[rows] @ points.T).argmax(axis=1)
     )
 
 

@@ -141,3 +141,33 @@ def test_few_pairs_of_clustered_unit_vectors_are_scored(spark, monkeypatch, sear
     else:
         neighbours.best_dot_products(given, given, 5, tile_size=1000)
     assert sum(scored) < 0.3 * len(vectors) ** 2
+
+
+@pytest.fixture
+def grids(monkeypatch):
+    """For each pass of a search, its cells with their sizes and numbers of blocks."""
+    found, original = [], neighbours._Search._grid
+
+    def recording(self, session, sizes):
+        grid, tasks = original(self, session, sizes)
+        found.append(sizes.merge(grid.toArrow().to_pandas(), on="cell"))
+        return grid, tasks
+
+    monkeypatch.setattr(neighbours._Search, "_grid", recording)
+    return found
+
+
+@pytest.mark.parametrize("size", [3000, 9000])
+def test_queries_visit_few_cells_however_large_the_catalogue(spark, grids, pruning, size):
+    chance = np.random.default_rng(9)
+    queries, candidates = (
+        chance.normal([2] + [0] * 9, [0.25] + [0.15] * 9, (count, 10)) for count in (1500, size)
+    )
+    found = neighbours.best_dot_products(
+        table(spark, queries), table(spark, candidates), 5, tile_size=500
+    )
+    best = np.argsort(-queries @ candidates.T)[:, :5].tolist()
+    expected = [(id_, *match) for id_, own in enumerate(best) for match in enumerate(own, 1)]
+    assert_same_rows(found.drop("score"), expected)
+    assert pruning.called
+    assert sum(grid.queries.sum() for grid in grids) < 2 * len(queries)
