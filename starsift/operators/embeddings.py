@@ -12,6 +12,7 @@ Sentences are rows with a key and a column ``words``, a list of strings.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from starsift.functions.vectors import is_usable, vector_sum
 from starsift.operators import neighbours
 from starsift.operators.balance import balanced_join
-from starsift.operators.factorisation import COLUMN, ROW, Factorisation
+from starsift.operators.factorisation import COLUMN, ROW, Factorisation, Loss
 from starsift.operators.ranking import numbered
 from starsift.sources import files
 from starsift.sources.scratch import materialize
@@ -46,6 +47,9 @@ MAX_BROADCAST_WORDS = 100_000
 
 VECTOR_TABLE = "word string, occurrences bigint, embedding array<float>"
 
+# The counts that a pair's loss follows from: its own, its word's and its context's.
+PAIR_MEASURES = ("closeness", "word_closeness", "smoothed_uses")
+
 
 @dataclass(frozen=True)
 class WordVectors:
@@ -71,8 +75,9 @@ class WordVectors:
         counts = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
         frequent = counts.where(F.col("count") >= min_occurrences).toDF("word", "occurrences")
         vocabulary = numbered(frequent, [F.desc("occurrences"), "word"], "index", start=0)
-        entries = _pair_losses(_pair_counts(sentences, vocabulary, window))
-        _, learned = Factorisation(dimensions, ITERATIONS, seed, RIDGE).fit(entries)
+        entries, loss = _pair_losses(_pair_counts(sentences, vocabulary, window), window)
+        factorisation = Factorisation(dimensions, ITERATIONS, seed, RIDGE)
+        _, learned = factorisation.fit(entries, PAIR_MEASURES, loss)
 
         def noise(axis: Column) -> Column:
             return (F.xxhash64(F.lit(seed), "word", axis) / 2.0**64 / dimensions).cast("float")
@@ -194,23 +199,32 @@ def _pair_counts(sentences: DataFrame, vocabulary: DataFrame, window: int) -> Da
         known = balanced_join(known, indexes, end, like=near)
     one, other = F.col("one_index"), F.col("other_index")
     both_ways = [F.struct(a.alias(ROW), b.alias(COLUMN)) for a, b in ((one, other), (other, one))]
-    return known.select(F.inline(F.array(*both_ways)), "closeness", F.lit(window).alias("window"))
+    pairs = known.select(F.inline(F.array(*both_ways)), "closeness")
+    return materialize(pairs, "known-word-pairs")
 
 
-def _pair_losses(pairs: DataFrame) -> DataFrame:
+def _pair_losses(pairs: DataFrame, window: int) -> tuple[DataFrame, Loss]:
+    """The pairs with their ``PAIR_MEASURES``, and how their losses follow from those."""
+    total = F.sum("closeness").alias("word_closeness")
+    totals = materialize(pairs.groupBy(ROW).agg(total), "word-totals")
+    smoothed = F.ceil(F.pow(F.col("word_closeness") / window, CONTEXT_SMOOTHING))
+    all_smoothed = totals.agg(F.sum(smoothed)).first()[0] or 1
+    weighed = balanced_join(pairs, totals.select(ROW, smoothed.alias("smoothed_uses")), ROW)
+    weighed = balanced_join(weighed, totals.withColumnRenamed(ROW, COLUMN), COLUMN, like=pairs)
+    entries = materialize(weighed.select(ROW, COLUMN, *PAIR_MEASURES), "pair-measures")
+    return entries, partial(_pair_loss, window=window, all_smoothed=all_smoothed)
+
+
+def _pair_loss(
+    closeness: np.ndarray,
+    word_closeness: np.ndarray,
+    smoothed_uses: np.ndarray,
+    window: int,
+    all_smoothed: int,
+) -> tuple[np.ndarray, np.ndarray]:
     """For each pair, the dot product at which its loss is least, and the loss's curvature there.
 
     The first is the pair's pointwise mutual information, against smoothed context frequencies.
     """
-    uses = (F.sum("closeness") / F.max("window")).alias("uses")
-    totals = materialize(pairs.groupBy(ROW).agg(uses), "word-totals")
-    smoothed = F.ceil(F.pow("uses", CONTEXT_SMOOTHING))
-    all_smoothed = totals.agg(F.sum(smoothed)).first()[0] or 1
-    contexts = totals.select(ROW, (smoothed / all_smoothed).alias("share"))
-    pairs = materialize(pairs, "known-word-pairs")
-    weighed = balanced_join(pairs, contexts, ROW)
-    weighed = balanced_join(weighed, totals.toDF(COLUMN, "uses"), COLUMN, like=pairs)
-    seen, by_chance = F.col("closeness") / F.col("window"), F.col("uses") * F.col("share")
-    curvature = 1 / (1 / seen + 1 / (NEGATIVE_SAMPLES * by_chance))
-    losses = [F.log(seen / by_chance).alias("value"), curvature.alias("weight")]
-    return materialize(weighed.select(ROW, COLUMN, *losses), "pair-losses")
+    seen, by_chance = closeness / window, word_closeness / window * (smoothed_uses / all_smoothed)
+    return np.log(seen / by_chance), 1 / (1 / seen + 1 / (NEGATIVE_SAMPLES * by_chance))

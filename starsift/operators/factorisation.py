@@ -5,17 +5,21 @@ side held fixed, an id's factors solve a small linear system that is a sum over
 with too many entries for one block is spread over several. Each adds up its share of the system,
 and the id's home block adds the shares and solves once, so the split does not change the result.
 
-Blocks exchange parcels: rows of the ``block`` they go to, and two arrays, ``ids`` and ``numbers``.
+A task works through several blocks, a compressed sheet of entries at a time, and fetches each factor
+once for all of them. So factors are copied once per task, however many blocks there are.
+
+Tasks exchange parcels: rows of the ``task`` they go to, and two arrays, ``ids`` and ``numbers``.
 """
 
+import itertools
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -35,9 +39,14 @@ NUMBERS_PER_PRODUCT = 1 << 20
 ITERATIONS_PER_CHECKPOINT = 5
 START_NOISE = 0.5
 
+# There is a task to a core, or as many more as keep their entries and fetched factors within these.
+ENTRIES_PER_TASK = 16_000_000
+NUMBERS_PER_TASK = 32_000_000
+ENTRIES_PER_SHEET = 1 << 17
+
 PARCELS = pa.schema(
     {
-        "block": pa.int32(),
+        "task": pa.int32(),
         "kind": pa.string(),
         "sender": pa.int32(),
         "ids": pa.binary(),
@@ -45,6 +54,9 @@ PARCELS = pa.schema(
     }
 )
 ENTRIES, REQUEST, SHARES, FACTORS = "entries", "request", "shares", "factors"
+WANTED, ANSWER = "wanted", "answer"
+
+Loss = Callable[..., tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -64,23 +76,36 @@ class Factorisation:
     lean: float = 0.0
     min_entries_per_share: int = MIN_ENTRIES_PER_SHARE
 
-    def fit(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def fit(
+        self,
+        entries: DataFrame,
+        measures: Sequence[str] = ("value", "weight"),
+        loss: Loss = lambda values, weights: (values, weights),
+    ) -> tuple[DataFrame, DataFrame]:
         """The ``index`` and ``factors`` of the rows, and of the columns, that have an entry.
 
-        ``entries`` is a stored table of ``row`` and ``column``, both numbered densely from 0,
-        ``value`` and ``weight``.
+        ``entries`` is a stored table of ``row`` and ``column``, both numbered densely from 0, and
+        the columns ``measures``. ``loss`` turns arrays of those into values and weights, so entries
+        can travel as counts, which take far less space than the fractions that follow from them.
         """
-        ship_library(entries.sparkSession)
-        total = entries.count()
+        spark = entries.sparkSession
+        ship_library(spark)
+        of_rows, of_columns = side_by_side(
+            spark, lambda: _Census.of(entries, ROW), lambda: _Census.of(entries, COLUMN)
+        )
+        total = int(of_rows.entries.sum())
         few = min(math.ceil(total / self.min_entries_per_share), FEW_BLOCKS)
-        blocks = _Blocks(self, max(math.ceil(total * self.rank / NUMBERS_PER_BLOCK), few, 1))
-        share = max(self.min_entries_per_share, total // (SHARES_PER_BLOCK * blocks.count))
+        count = max(math.ceil(total * self.rank / NUMBERS_PER_BLOCK), few, 1)
+        tasks = self._task_count(count, spark.sparkContext.defaultParallelism, of_rows, of_columns)
+        sheets = math.ceil(total / count / ENTRIES_PER_SHEET) or 1
+        share = max(self.min_entries_per_share, total // (SHARES_PER_BLOCK * count))
+        blocks = _Blocks(self, measures, loss, count, tasks, sheets, share)
         # The plan is a long chain with fixed partitions, which is not worth planning anew.
         entries = with_settings(entries, {"spark.sql.adaptive.enabled": False})
         by_row, by_column = side_by_side(
             entries.sparkSession,
-            lambda: blocks.dealt(entries, ROW, COLUMN, share),
-            lambda: blocks.dealt(entries, COLUMN, ROW, share),
+            lambda: blocks.dealt(entries, ROW, COLUMN, of_rows),
+            lambda: blocks.dealt(entries, COLUMN, ROW, of_columns),
         )
 
         state, for_rows = LoopState(entries.sparkSession, "row-factors"), blocks.started(by_row)
@@ -93,6 +118,33 @@ class Factorisation:
             for_rows = blocks.passed_on(by_column, for_columns, by_row)
         return blocks.unpacked(rows), blocks.unpacked(blocks.solved(by_column, for_columns))
 
+    def _task_count(self, blocks: int, cores: int, *sides: "_Census") -> int:
+        """The fewest tasks that keep the cores busy and can hold what they need."""
+        for blocks_per_task in range(math.ceil(blocks / max(cores, FEW_BLOCKS)), 1, -1):
+            tasks = math.ceil(blocks / blocks_per_task)
+            if all(side.fits(tasks, self.rank) for side in sides):
+                return tasks
+        return blocks
+
+
+class _Census(NamedTuple):
+    """Ids with about equally many entries: their number, their entries, and the most of any one."""
+
+    ids: np.ndarray
+    entries: np.ndarray
+    most: np.ndarray
+
+    @classmethod
+    def of(cls, entries: DataFrame, side: str) -> "_Census":
+        alike = entries.groupBy(side).count().groupBy(F.ceil(F.log2("count")))
+        figures = alike.agg(F.count("*"), F.sum("count"), F.max("count")).collect()
+        return cls(*np.array(figures, np.int64).reshape(-1, 4).T[1:])
+
+    def fits(self, tasks: int, rank: int) -> bool:
+        """An id's factors are fetched at most once per task, and at most once per entry."""
+        numbers = np.minimum(self.ids * tasks, self.entries).sum() * rank
+        return tasks >= max(numbers / NUMBERS_PER_TASK, self.entries.sum() / ENTRIES_PER_TASK)
+
 
 class _Side(NamedTuple):
     """The stored blocks of the rows or of the columns, and whether any id lies in several."""
@@ -104,27 +156,44 @@ class _Side(NamedTuple):
 
 @dataclass(frozen=True)
 class _Blocks:
-    """The steps of a factorisation in ``count`` blocks. An id's home is its index modulo that."""
+    """The steps of a factorisation in ``count`` blocks. An id's home is its index modulo that.
+
+    Each block has so many ``sheets``, and blocks are dealt out in turn to so many ``tasks``.
+    """
 
     settings: Factorisation
+    measures: Sequence[str]
+    loss: Loss
     count: int
+    tasks: int
+    sheets: int
+    share: int
 
-    def dealt(self, entries: DataFrame, own: str, other: str, share: int) -> _Side:
-        """Each block's entries, and its requests to the homes of the ids at their other ends.
+    def dealt(self, entries: DataFrame, own: str, other: str, census: _Census) -> _Side:
+        """Each task's entries, and its requests to the homes of the ids at their other ends.
 
         An id that is spread over several blocks is stored there as its complement, below 0.
         """
-        # No more than SHARES_PER_BLOCK ids per block can exceed a share.
-        crowded = entries.groupBy(own).count().where(F.col("count") > share)
-        shares = F.coalesce(F.ceil(F.col("count") / share), F.lit(1))
-        block = (F.col(own) + F.pmod(F.xxhash64(*entries.columns), shares)) % self.count
+        content, shares = F.xxhash64(*entries.columns), F.lit(1)
+        has_shares = bool((census.most > self.share).any())
+        if has_shares:
+            # No more than SHARES_PER_BLOCK ids per block can exceed a share.
+            crowded = entries.groupBy(own).count().where(F.col("count") > self.share)
+            entries = entries.join(F.broadcast(crowded), own, "left")
+            shares = F.coalesce(F.ceil(F.col("count") / self.share), F.lit(1))
         marked = F.when(shares > 1, F.bitwise_not(own)).otherwise(F.col(own)).alias(own)
-        placed = entries.join(F.broadcast(crowded), own, "left").select(
-            block.cast("int").alias("block"), marked, other, "value", "weight"
+        index = F.greatest(own, F.bitwise_not(own))
+        block = (index + F.col("shift")) % self.count
+        sheet = F.floor(index / self.count) % self.sheets * self.count + block
+        packed = (
+            entries.select(F.pmod(content, shares).alias("shift"), marked, other, *self.measures)
+            .repartitionById(self.tasks, self._task(block).cast("int"))
+            .select(sheet.alias("sheet"), own, other, *self.measures)
+            .sortWithinPartitions("sheet")
+            .mapInArrow(lambda rows: map(_batch, self._packed(rows)), from_arrow_schema(PARCELS))
         )
-        stored = materialize(self._apply(self._packed, placed), f"{own}-blocks")
-        parcels = (stored.where(F.col("kind") == kind) for kind in (ENTRIES, REQUEST))
-        return _Side(*parcels, has_shares=not crowded.isEmpty())
+        stored, is_request = materialize(packed, f"{own}-blocks"), F.col("kind") == REQUEST
+        return _Side(stored.where(~is_request), stored.where(is_request), has_shares)
 
     def started(self, side: _Side) -> DataFrame:
         """Answers to one side's requests, with random factors."""
@@ -132,7 +201,7 @@ class _Blocks:
 
     def solved(self, side: _Side, answers: DataFrame) -> DataFrame:
         """One side's factors and shares, given the answers to its requests."""
-        return self._apply(self._solve_block, side.entries, answers)
+        return self._apply(self._solve_blocks, side.entries, answers)
 
     def answered(self, side: _Side, solved: DataFrame) -> DataFrame:
         """Answers to one side's requests, given the factors and shares of the other."""
@@ -146,9 +215,7 @@ class _Blocks:
             return self.answered(other_side, self.solved(side, answers))
 
         def solve_and_answer(own: pa.Table, fixed: pa.Table) -> Iterator[dict]:
-            is_request = own["kind"].to_numpy() == REQUEST
-            solved = _table(self._solve_block(own.filter(~is_request), fixed))
-            return self._answers(own.filter(is_request), *self._factors(solved))
+            return self._answers(own, *self._factors(_table(self._solve_blocks(own, fixed))))
 
         return self._apply(solve_and_answer, side.entries.union(other_side.requests), answers)
 
@@ -172,34 +239,45 @@ class _Blocks:
         return first.applyInArrow(lambda one: parcels(one), schema)
 
     def _grouped(self, rows: DataFrame) -> GroupedData:
-        return rows.toDF(*rows.columns).repartitionById(self.count, "block").groupBy("block")
-
-    def _packed(self, entries: pa.Table) -> Iterator[dict]:
-        in_order = entries.sort_by([(name, "ascending") for name in entries.column_names[1:]])
-        blocks, own, other, values, weights = (column.to_numpy() for column in in_order.columns)
-        block, (wanted, slots) = int(blocks[0]), np.unique(other, return_inverse=True)
-        yield _parcel(block, ENTRIES, block, np.stack([own, slots]), np.stack([values, weights]))
-        for home, places in _groups(wanted % self.count):
-            yield _parcel(home, REQUEST, block, wanted[places], np.empty(0))
+        return rows.toDF(*rows.columns).repartitionById(self.tasks, "task").groupBy("task")
+
+    def _task(self, number: int | np.ndarray | Column) -> int | np.ndarray | Column:
+        """The task that has this block or sheet, or the home of this id."""
+        return number % self.count % self.tasks
+
+    def _packed(self, entries: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        wanted = nothing = np.empty(0, np.int64)
+        for number, sheet in _sheets(entries):
+            task = self._task(number)
+            wanted = _distinct([wanted, sheet.column(1).to_numpy()])
+            in_order = sheet.sort_by([(name, "ascending") for name in sheet.column_names])
+            yield _parcel(task, ENTRIES, number % self.count, nothing, _compressed(in_order))
+        if len(wanted):
+            yield _parcel(task, WANTED, task, wanted, nothing)
+            for home, places in _groups(self._task(wanted)):
+                yield _parcel(home, REQUEST, task, wanted[places], nothing)
 
     def _start(self, requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        block, rank = requests["block"][0].as_py(), self.settings.rank
-        ids = np.unique(np.concatenate([_ids(request) for request in requests.to_pylist()]))
-        random = np.random.default_rng([self.settings.seed, block])
-        factors = random.normal(0, START_NOISE / math.sqrt(rank), (len(ids), rank))
-        factors[:, 0] += self.settings.lean
-        return ids, factors.astype(np.float32)
+        ids, rank = _distinct(map(_ids, _opened(requests, REQUEST))), self.settings.rank
+        factors = np.empty((len(ids), rank), np.float32)
+        for block, places in _groups(ids % self.count):
+            random = np.random.default_rng([self.settings.seed, int(block)])
+            drawn = random.normal(0, START_NOISE / math.sqrt(rank), (len(places), rank))
+            drawn[:, 0] += self.settings.lean
+            factors[places] = drawn
+        return ids, factors
 
     def _answers(self, requests: pa.Table, ids: np.ndarray, factors: np.ndarray) -> Iterator[dict]:
-        for request in requests.to_pylist():
+        """The factors asked for, in the order of each request and so without their ids."""
+        for request in _opened(requests, REQUEST):
             wanted = factors[np.searchsorted(ids, _ids(request))]
-            yield _parcel(request["sender"], FACTORS, request["block"], _ids(request), wanted)
+            yield _parcel(request["sender"], ANSWER, request["task"], np.empty(0), wanted)
 
     def _factors(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The sorted ids and their factors, from parcels of factors and of shares of systems."""
         rank, systems = self.settings.rank, {}
         ids, factors = [], []
-        for parcel in parcels.sort_by("sender").to_pylist():
+        for parcel in _opened(parcels, FACTORS, SHARES):
             if parcel["kind"] == FACTORS:
                 ids.append(_ids(parcel))
                 factors.append(np.frombuffer(parcel["numbers"], np.float32).reshape(-1, rank))
@@ -213,37 +291,51 @@ class _Blocks:
         order = np.argsort(np.concatenate(ids))
         return np.concatenate(ids)[order], np.concatenate(factors)[order]
 
-    def _solve_block(self, packed: pa.Table, answers: pa.Table) -> Iterator[dict]:
-        (entries,) = packed.to_pylist()
-        block, whole = entries["block"], []
-        for ids, systems in self._systems(entries, self._factors(answers)[1]):
-            is_share = ids < 0
-            whole.append((ids[~is_share], self._solutions(systems[~is_share])))
-            for index, system in zip(~ids[is_share], systems[is_share]):
-                yield _parcel(index % self.count, SHARES, block, index, system)
-        yield _parcel(block, FACTORS, block, *map(np.concatenate, zip(*whole)))
-
-    def _systems(self, entries: dict, fixed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _solve_blocks(self, packed: pa.Table, answers: pa.Table) -> Iterator[dict]:
+        (wanted,) = map(_ids, _opened(packed, WANTED))
+        asked_of = dict(_groups(self._task(wanted)))
+        fixed = np.empty((len(wanted), self.settings.rank), np.float32)
+        for answer in _opened(answers, ANSWER):
+            factors = np.frombuffer(answer["numbers"], np.float32)
+            fixed[asked_of.pop(answer["sender"])] = factors.reshape(-1, self.settings.rank)
+
+        for sheet in _opened(packed, ENTRIES):
+            block, whole = sheet["sender"], []
+            for ids, systems in self._systems(sheet, wanted, fixed):
+                is_share = ids < 0
+                whole.append((ids[~is_share], self._solutions(systems[~is_share])))
+                for index, system in zip(~ids[is_share], systems[is_share]):
+                    yield _parcel(self._task(index), SHARES, block, index, system)
+            yield _parcel(sheet["task"], FACTORS, block, *map(np.concatenate, zip(*whole)))
+
+    def _systems(
+        self, sheet: dict, wanted: np.ndarray, fixed: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids with their normal equations, each a matrix with the right-hand side as last column.
 
         Ids with about equally many entries are padded to the same number and multiplied together.
+        An id with very many is added up in stretches.
         """
-        own, slots = _ids(entries).reshape(2, -1)
-        values, weights = np.frombuffer(entries["numbers"]).reshape(2, -1)
+        own, other, *measures = _columns(sheet)
+        values, weights = (np.asarray(numbers, float) for numbers in self.loss(*measures))
+        others, slots = np.unique(other, return_inverse=True)
+        slots = np.searchsorted(wanted, others)[slots]
         ids, starts, counts = np.unique(own, return_index=True, return_counts=True)
         rank = self.settings.rank
         diagonal = np.arange(rank)
         for _, alike in _groups(np.ceil(2 * np.log2(counts))):
-            steps = np.arange(counts[alike].max())
-            batch = max(1, NUMBERS_PER_PRODUCT // (rank * max(rank, len(steps))))
-            for chosen in np.split(alike, range(batch, len(alike), batch)):
-                is_entry = steps < counts[chosen, None]
-                places = starts[chosen, None] + steps * is_entry
-                terms = np.concatenate([fixed[slots[places]], values[places, None]], axis=2)
-                weight = weights[places] * is_entry
-                systems = (terms[:, :, :rank] * weight[:, :, None]).transpose(0, 2, 1) @ terms
-                penalty = self.settings.ridge_per_weight * weight.sum(axis=1, keepdims=True)
-                systems[:, diagonal, diagonal] += penalty
+            longest = counts[alike].max()
+            for chosen in _stretches(alike, NUMBERS_PER_PRODUCT // (rank * max(rank, longest))):
+                systems = None
+                for steps in _stretches(np.arange(longest), NUMBERS_PER_PRODUCT // rank):
+                    is_entry = steps < counts[chosen, None]
+                    places = starts[chosen, None] + steps * is_entry
+                    terms = np.concatenate([fixed[slots[places]], values[places, None]], axis=2)
+                    weight = weights[places] * is_entry
+                    sums = (terms[:, :, :rank] * weight[:, :, None]).transpose(0, 2, 1) @ terms
+                    penalty = self.settings.ridge_per_weight * weight.sum(axis=1, keepdims=True)
+                    sums[:, diagonal, diagonal] += penalty
+                    systems = sums if systems is None else systems + sums
                 yield ids[chosen], systems
 
     def _solutions(self, systems: np.ndarray) -> np.ndarray:
@@ -255,17 +347,64 @@ class _Blocks:
         return solutions.clip(-largest, largest).astype(np.float32)
 
 
-def _parcel(block: int, kind: str, sender: int, ids: np.ndarray, numbers: np.ndarray) -> dict:
-    content = (ids.astype(np.int64).tobytes(), numbers.tobytes())
-    return dict(zip(PARCELS.names, (int(block), kind, sender, *content)))
+def _parcel(task: int, kind: str, sender: int, ids: np.ndarray, numbers: np.ndarray) -> dict:
+    """Ids travel as the steps from one to the next, which compress well."""
+    content = (np.diff(np.ravel(ids), prepend=0).astype(np.int64).tobytes(), numbers.tobytes())
+    return dict(zip(PARCELS.names, (int(task), kind, sender, *content)))
+
+
+def _batch(parcel: dict) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([parcel], PARCELS)
 
 
 def _table(parcels: Iterable[dict]) -> pa.Table:
-    return pa.Table.from_pylist(list(parcels), PARCELS)
+    return pa.Table.from_batches(map(_batch, parcels), PARCELS)
+
+
+def _opened(parcels: pa.Table, *kinds: str) -> Iterator[dict]:
+    """The parcels of these kinds by sender, copied out one at a time."""
+    labels = zip(parcels["sender"].to_pylist(), parcels["kind"].to_pylist(), itertools.count())
+    for _, kind, place in sorted(labels):
+        if kind in kinds:
+            yield from parcels.slice(place, 1).to_pylist()
 
 
 def _ids(parcel: dict) -> np.ndarray:
-    return np.frombuffer(parcel["ids"], np.int64)
+    return np.frombuffer(parcel["ids"], np.int64).cumsum()
+
+
+def _sheets(entries: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The number and the entries of each sheet, from batches that are sorted by ``sheet``."""
+    pieces = (
+        (int(number), batch.drop_columns("sheet").take(places))
+        for batch in entries
+        for number, places in _groups(batch["sheet"].to_numpy())
+    )
+    for number, own in itertools.groupby(pieces, lambda piece: piece[0]):
+        yield number, pa.Table.from_batches([batch for _, batch in own]).combine_chunks()
+
+
+def _compressed(sheet: pa.Table) -> np.ndarray:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, sheet.schema, options=options) as writer:
+        writer.write_table(sheet)
+    return np.frombuffer(sink.getvalue(), np.uint8)
+
+
+def _columns(sheet: dict) -> list[np.ndarray]:
+    reader = pa.ipc.open_stream(sheet["numbers"], options=pa.ipc.IpcReadOptions(use_threads=False))
+    return [column.to_numpy() for column in reader.read_all().columns]
+
+
+def _stretches(values: np.ndarray, length: int) -> list[np.ndarray]:
+    length = max(length, 1)
+    return np.split(values, range(length, len(values), length))
+
+
+def _distinct(indexes: Iterable[np.ndarray]) -> np.ndarray:
+    in_order = np.sort(np.concatenate(list(indexes)))
+    return in_order[np.diff(in_order, prepend=-1) > 0]
 
 
 def _groups(keys: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:

@@ -232,9 +232,13 @@ class _Search:
         """Into how many blocks each side of a cell is cut, and how many tasks share the tiles."""
         pairs = _pair_counts(sizes)
         tasks = min(math.ceil(pairs.sum() / MIN_PAIRS_PER_TASK) or 1, parallelism(spark))
-        candidate_blocks = np.ceil(sizes.candidates / self.tile_size)
-        fair_share = tasks * pairs / pairs.sum() / candidate_blocks
-        query_blocks = np.ceil(np.maximum(sizes.queries / self.tile_size, fair_share))
+        fair_share = tasks * pairs / pairs.sum()
+        # Each side is copied to every block of the other, and a query's matches travel back too.
+        fewest_copies = np.floor(np.sqrt(fair_share * sizes.candidates / (2 * sizes.queries)))
+        cuts = np.minimum(fewest_copies, fair_share)
+        candidate_blocks = np.ceil(np.maximum(sizes.candidates / self.tile_size, cuts))
+        cuts = fair_share / candidate_blocks
+        query_blocks = np.ceil(np.maximum(sizes.queries / self.tile_size, cuts))
         tile_counts = query_blocks * candidate_blocks
         grid = sizes[["cell"]].assign(
             query_blocks=query_blocks,

@@ -171,3 +171,14 @@ def test_queries_visit_few_cells_however_large_the_catalogue(spark, grids, pruni
     assert_same_rows(found.drop("score"), expected)
     assert pruning.called
     assert sum(grid.queries.sum() for grid in grids) < 2 * len(queries)
+
+
+def test_many_tasks_do_not_each_get_a_copy_of_all_candidates(spark, grids, monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_PAIRS_PER_TASK", 1)
+    monkeypatch.setattr(neighbours, "parallelism", lambda _: 36)
+    vectors = odd_vectors(300, 6, seed=10)
+    found = neighbours.nearest(table(spark, vectors), 5)
+    assert_same_rows(found, nearest_by_brute_force(vectors, 5))
+    (grid,) = grids
+    assert (grid.query_blocks * grid.candidate_blocks).item() >= 36
+    assert (grid.query_blocks + grid.candidate_blocks).item() <= 14
