@@ -1,14 +1,21 @@
 """What a factorisation sends between tasks and holds in them."""
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.jobs import JOBS
 from starsift.operators import factorisation
 from starsift.operators.factorisation import COLUMN, ROW, Factorisation
 from starsift.sources.scratch import materialize
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, numbered, rows, write_tables
+
+WORD_JOBS = [
+    "review_vectors",
+]
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +63,15 @@ def test_full_tasks_are_divided_and_learn_the_same(
     assert_same_rows(settings.fit(dense)[1], in_few, tolerance=0)
     assert steps[0][0].tasks <= 8 and steps[1][0].tasks >= 10
     assert steps[0][1].has_shares == is_split
+
+
+@pytest.mark.parametrize("job", WORD_JOBS)
+def test_word_jobs_send_each_vector_once_per_task(spark, steps, monkeypatch, tmp_path, job):
+    # These words and reviews are made up for the test.
+    words = ["".join(letters) for letters in itertools.product("bcdfgh", "aeiou", "x")]
+    texts = np.random.default_rng(1).choice(words, (200, 20))
+    reviews = numbered("review_id", [{"review_text": " ".join(text)} for text in texts])
+    monkeypatch.setattr(factorisation, "NUMBERS_PER_BLOCK", 3000)
+    assert rows(JOBS[job](spark, write_tables(tmp_path, reviews=reviews)))
+    assert steps[0][0].count == 31
+    assert numbers_sent(steps[0]) == 8 * len(words) * 100
