@@ -16,6 +16,7 @@ from tests.support import assert_same_rows, numbered, rows, write_tables
 WORD_JOBS = [
     "review_vectors",
     "expanded_review_search",
+    "synonym_search",
 ]
 
 
