@@ -17,6 +17,7 @@ WORD_JOBS = [
     "review_vectors",
     "expanded_review_search",
     "synonym_search",
+    "word_vectors",
 ]
 
 
