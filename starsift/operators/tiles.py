@@ -1,7 +1,7 @@
 """The arithmetic that each task of a neighbour search does on its own bounded share of vectors."""
 
 import sys
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Scores are computed about this many at a time, few enough to stay in the processor's cache.
 SCORES_PER_STRIP = 1 << 17
 
+# Of each side of a tile, only this many vectors at a time are held in double precision.
+SLAB_SIZE = 4096
+
 # The best scores of a row are looked for only in its best runs of this length.
 RUN_LENGTH = 256
 
@@ -150,20 +153,66 @@ def best_in_tile(requests: pa.Table, candidates: pa.Table, count: int, by_cosine
     rows = columns = np.empty(0, dtype=int)
     scores = np.empty(0)
     if len(queries) and len(candidates):
-        as_numbers = directions if by_cosine else matrix
-        left, right = as_numbers(queries["vector"]), as_numbers(candidates["vector"])
         barred_row = pc.index_in(barred["id"], queries["id"]).cast(pa.int64())
         barred_column = pc.index_in(barred["barred"], candidates["id"])
-        barred_at = pc.add(pc.multiply(barred_row, len(right)), barred_column).drop_null()
-        floors, barred_at = queries["floor"].to_numpy(), np.sort(barred_at.to_numpy())
-        rows, columns, scores = _best_entries(left, right, floors, barred_at, count)
-        scores = scores.clip(-1, 1) if by_cosine else scores
-        wanted = scores >= floors[rows]
-        rows, columns, scores = rows[wanted], columns[wanted], scores[wanted]
+        barred_at = pc.add(pc.multiply(barred_row, len(candidates)), barred_column).drop_null()
+        barred_at = np.sort(barred_at.to_numpy())
+        found = _best_by_slabs(queries, candidates["vector"], barred_at, count, by_cosine)
+        rows, columns, scores = map(np.concatenate, zip(*found))
     matches = [queries["id"].take(rows), candidates["id"].take(columns), scores]
     return pa.table(matches, names=["id", "match_id", "score"])
 
 
+def _best_by_slabs(
+    queries: pa.Table, vectors: pa.ChunkedArray, barred_at: np.ndarray, count: int, by_cosine: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, columns and scores of the best matches, for one slab of queries after another.
+
+    The longest candidates come first. What a query finds raises its floor, and it stops once the
+    rest are too short to reach that.
+    """
+    as_numbers, width = directions if by_cosine else matrix, len(vectors)
+    slabs = _longest_first(vectors, as_numbers)
+    for start in range(0, len(queries), SLAB_SIZE):
+        some = queries.slice(start, SLAB_SIZE)
+        left, floors = as_numbers(some["vector"]), some["floor"].to_numpy().copy()
+        reach = np.linalg.norm(left, axis=1) * (1 + SLACK)
+        low, high = np.searchsorted(barred_at, [start * width, (start + SLAB_SIZE) * width])
+        barred = np.divmod(barred_at[low:high] - start * width, width)
+        best = np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
+        for slab, longest in slabs:
+            active = np.flatnonzero(reach * longest >= floors)
+            if not len(active):
+                break
+            right, bars = as_numbers(vectors.take(slab)), _places_within(barred, active, slab)
+            rows, columns, scores = _best_entries(left[active], right, floors[active], bars, count)
+            found = active[rows], slab[columns], scores.clip(-1, 1) if by_cosine else scores
+            rows, columns, scores = map(np.concatenate, zip(best, found))
+            order = np.lexsort((columns, -scores, rows))
+            order = order[scores[order] >= floors[rows[order]]]
+            place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+            kept, last = order[place < count], order[place == count - 1]
+            best = rows[kept], columns[kept], scores[kept]
+            floors[rows[last]] = scores[last]
+        yield best[0] + start, *best[1:]
+
+
+def _longest_first(vectors: pa.ChunkedArray, as_numbers: Callable) -> list[tuple]:
+    """Slabs of ever shorter vectors, each as their sorted places and their greatest length."""
+    starts = range(0, len(vectors), SLAB_SIZE)
+    pieces = (as_numbers(vectors.slice(start, SLAB_SIZE)) for start in starts)
+    lengths = np.concatenate([np.linalg.norm(piece, axis=1) for piece in pieces])
+    slabs = np.split(np.argsort(-lengths, kind="stable"), starts[1:])
+    return [(np.sort(slab), lengths[slab[0]]) for slab in slabs]
+
+
+def _places_within(pairs: tuple, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The flat places of pairs of row and column in the part of a matrix with just these ones."""
+    row, column = pairs
+    inside = np.isin(row, rows) & np.isin(column, columns)
+    return rows.searchsorted(row[inside]) * len(columns) + columns.searchsorted(column[inside])
+
+
 def _best_entries(
     left: np.ndarray, right: np.ndarray, floors: np.ndarray, barred_at: np.ndarray, count: int
 ):

@@ -1,3 +1,4 @@
+import tracemalloc
 from unittest import mock
 
 import numpy as np
@@ -182,3 +183,45 @@ def test_many_tasks_do_not_each_get_a_copy_of_all_candidates(spark, grids, monke
     (grid,) = grids
     assert (grid.query_blocks * grid.candidate_blocks).item() >= 36
     assert (grid.query_blocks + grid.candidate_blocks).item() <= 14
+
+
+def tile(queries, candidates, barred=()):
+    """The requests and the offers that a task is given for these vectors."""
+    asking = [{"id": n, "vector": vector, "floor": -np.inf} for n, vector in enumerate(queries)]
+    bars = [{"id": id_, "barred": match} for id_, match in barred]
+    offers = pa.table({"id": range(len(candidates)), "vector": list(candidates)})
+    schema = pa.schema([*offers.schema, ("floor", pa.float64()), ("barred", pa.int64())])
+    return pa.Table.from_pylist(asking + bars, schema), offers
+
+
+def peak_megabytes(queries, candidates):
+    given = tile(queries, candidates)
+    tracemalloc.start()
+    try:
+        assert len(tiles.best_in_tile(*given, 5, by_cosine=False)) == 5 * len(queries)
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_scores_of_a_full_tile_take_little_memory():
+    vectors = np.random.default_rng(11).normal(size=(neighbours.TILE_SIZE, 10))
+    assert peak_megabytes(vectors[:300], vectors) < 12
+
+
+@pytest.mark.parametrize("slab_size", [3, 64])
+def test_ties_and_barred_pairs_hold_across_slabs(monkeypatch, slab_size):
+    monkeypatch.setattr(tiles, "SLAB_SIZE", slab_size)
+    vectors = odd_vectors(150, 4, seed=12)
+    barred = {(row[0], row[2]) for row in by_brute_force(vectors[:100], vectors, 20)}
+    for found, expected in (
+        (
+            tiles.best_in_tile(*tile(vectors, vectors, barred), 5, by_cosine=False),
+            by_brute_force(vectors, vectors, 5, barred),
+        ),
+        (
+            tiles.best_in_tile(*tile(vectors, vectors), 5, by_cosine=True),
+            nearest_by_brute_force(vectors, 5),
+        ),
+    ):
+        assert_same_rows(found, [(id_, match, score) for id_, _, match, score in expected])
