@@ -42,7 +42,7 @@ START_NOISE = 0.5
 # There is a task to a core, or as many more as keep their entries and fetched factors within these.
 ENTRIES_PER_TASK = 16_000_000
 NUMBERS_PER_TASK = 32_000_000
-ENTRIES_PER_SHEET = 1 << 17
+ENTRIES_PER_SHEET = 1 << 16
 
 PARCELS = pa.schema(
     {
@@ -354,7 +354,16 @@ def _parcel(task: int, kind: str, sender: int, ids: np.ndarray, numbers: np.ndar
 
 
 def _batch(parcel: dict) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([parcel], PARCELS)
+    """The parcel as one row, which shares its bytes rather than copying them."""
+
+    def cell(field: pa.Field) -> pa.Array:
+        value = parcel[field.name]
+        if field.type != pa.binary():
+            return pa.array([value], field.type)
+        bounds = np.array([0, len(value)], np.int32)
+        return pa.Array.from_buffers(field.type, 1, [None, *map(pa.py_buffer, (bounds, value))])
+
+    return pa.RecordBatch.from_arrays(list(map(cell, PARCELS)), schema=PARCELS)
 
 
 def _table(parcels: Iterable[dict]) -> pa.Table:
@@ -403,12 +412,14 @@ def _stretches(values: np.ndarray, length: int) -> list[np.ndarray]:
 
 
 def _distinct(indexes: Iterable[np.ndarray]) -> np.ndarray:
-    in_order = np.sort(np.concatenate(list(indexes)))
-    return in_order[np.diff(in_order, prepend=-1) > 0]
+    together = np.concatenate(list(indexes))
+    together.sort()
+    return together[np.r_[True, together[1:] != together[:-1]]]
 
 
 def _groups(keys: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
     """Each distinct key with the places where it occurs."""
     order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return zip(distinct, np.split(order, starts[1:]))
+    in_order = keys[order]
+    runs = np.split(order, np.flatnonzero(in_order[1:] != in_order[:-1]) + 1)
+    return ((keys[places[0]], places) for places in runs if len(places))

@@ -78,3 +78,12 @@ def test_word_jobs_send_each_vector_once_per_task(spark, steps, monkeypatch, tmp
     assert rows(JOBS[job](spark, write_tables(tmp_path, reviews=reviews)))
     assert steps[0][0].count == 31
     assert numbers_sent(steps[0]) == 8 * len(words) * 100
+
+
+def test_a_large_block_is_solved_in_sheets_with_the_same_result(dense, steps, monkeypatch):
+    settings = Factorisation(4, 1, seed=0, ridge_per_weight=0.1)
+    whole = rows(settings.fit(dense)[1])
+    monkeypatch.setattr(factorisation, "ENTRIES_PER_SHEET", 2000)
+    assert_same_rows(settings.fit(dense)[1], whole, tolerance=0)
+    sheets = steps[1][1].entries.where(F.col("kind") == factorisation.ENTRIES).toArrow()
+    assert [len(factorisation._columns(sheet)[0]) for sheet in sheets.to_pylist()] == [2000] * 20
