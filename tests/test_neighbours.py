@@ -225,3 +225,8 @@ def test_ties_and_barred_pairs_hold_across_slabs(monkeypatch, slab_size):
         ),
     ):
         assert_same_rows(found, [(id_, match, score) for id_, _, match, score in expected])
+
+
+def test_a_full_tile_of_wide_vectors_is_never_copied_whole():
+    vectors = np.random.default_rng(13).normal(size=(neighbours.TILE_SIZE, 128))
+    assert peak_megabytes(vectors[:300], vectors.astype(np.float32)) < vectors.nbytes / 1e6
