@@ -1,6 +1,7 @@
 """What a factorisation sends between tasks and holds in them."""
 
 import itertools
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -87,3 +88,22 @@ def test_a_large_block_is_solved_in_sheets_with_the_same_result(dense, steps, mo
     assert_same_rows(settings.fit(dense)[1], whole, tolerance=0)
     sheets = steps[1][1].entries.where(F.col("kind") == factorisation.ENTRIES).toArrow()
     assert [len(factorisation._columns(sheet)[0]) for sheet in sheets.to_pylist()] == [2000] * 20
+
+
+def test_the_sums_of_a_bestseller_are_exact_and_take_little_memory():
+    size, rank, chance = 250_000, 20, np.random.default_rng(2)
+    users, stars = np.arange(size), chance.uniform(1, 5, size)
+    fixed = chance.normal(size=(size, rank)).astype(np.float32)
+    entries = pa.table({COLUMN: np.zeros(size, int), ROW: users, "value": stars})
+    sheet = {"numbers": factorisation._compressed(entries).tobytes()}
+    blocks = factorisation._Blocks(
+        Factorisation(rank, 1, seed=0), ["value"], lambda own: (own, np.ones(size)), 1, 1, 1, size
+    )
+    tracemalloc.start()
+    try:
+        ((_, systems),) = blocks._systems(sheet, users, fixed)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(systems[0], fixed.T @ np.column_stack([fixed, stars]))
+    assert peak < size * rank * 8
