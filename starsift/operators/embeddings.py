@@ -121,31 +121,40 @@ class WordVectors:
     ) -> DataFrame:
         """Each sentence's mean word vector; a word outside the vocabulary counts as zero.
 
-        The most frequent words are looked up where the sentence lies. Only the occurrences of
-        rarer ones, if the vocabulary has any, are shuffled to meet their vectors.
+        The most frequent words are looked up where the sentence lies. If the vocabulary has rarer
+        ones, only the sentences that may hold them are shuffled, and as words, not as vectors.
         """
         vectors = self.table.select("word", "embedding")
         commonest = vectors.orderBy(F.desc("occurrences"), "word").limit(max_broadcast_words)
         at_hand = sentences.sparkSession.sparkContext.broadcast(commonest.toArrow())
-        means = _mean_vector(F.col("words"), at_hand, self.dimensions).alias("mean")
-        embedded = sentences.select(key, means).select(key, "mean.*")
+
+        def with_mean(rows: DataFrame) -> DataFrame:
+            mean = _mean_vector(F.col("words"), at_hand, self.dimensions)
+            return rows.withColumn("mean", mean).select(*rows.columns, "mean.*")
+
+        columns = [key, "word_count", "known_count", "embedding"]
+        embedded = with_mean(sentences.select(key, "words"))
         if len(at_hand.value) < max_broadcast_words:
-            return embedded.drop("other_words")
+            return embedded.select(*columns)
 
-        others = embedded.select(key, "word_count", F.explode("other_words").alias("word"))
+        is_finished = F.size("other_words") == 0
+        unfinished = embedded.where(~is_finished).select(key, "words", "word_count", "other_words")
+        unfinished = materialize(unfinished, "rare-words")
+        others = unfinished.select(key, "word_count", F.explode("other_words").alias("word"))
         share = vector_sum(F.col("embedding"), 1 / F.col("word_count"), self.dimensions)
         rare = (
-            balanced_join(materialize(others, "rare-words"), vectors, "word")
+            balanced_join(others, vectors, "word")
             .groupBy(key)
             .agg(F.count("*").cast("int").alias("rare_count"), share.alias("rare_share"))
         )
         whole = F.zip_with("embedding", "rare_share", lambda a, b: (a + b).cast("float"))
-        return embedded.join(rare, key, "left").select(
+        completed = with_mean(unfinished.select(key, "words").join(rare, key, "left")).select(
             key,
             "word_count",
             (F.col("known_count") + F.coalesce("rare_count", F.lit(0))).alias("known_count"),
             F.coalesce(whole, "embedding").alias("embedding"),
         )
+        return embedded.where(is_finished).select(*columns).unionByName(completed)
 
 
 def _mean_vector(words: Column, vectors: Broadcast, dimensions: int) -> Column:
@@ -175,7 +184,8 @@ def _mean_vector(words: Column, vectors: Broadcast, dimensions: int) -> Column:
         )
 
     columns = "word_count int, known_count int, embedding array<float>, other_words array<string>"
-    return F.arrow_udf(mean_vector, columns)(words)
+    # Otherwise a filter on the result would have it computed twice.
+    return F.arrow_udf(mean_vector, columns).asNondeterministic()(words)
 
 
 def _pair_counts(sentences: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
