@@ -39,6 +39,12 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows
 
 
+def spread_few_files(rows: DataFrame) -> DataFrame:
+    """``spread``, unless the input already has a file for every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return spread(rows) if len(rows.inputFiles()) < cores else rows
+
+
 class HotKeys:
     """The values of a join key too frequent in these rows for one task, and how to split them.
 

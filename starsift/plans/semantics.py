@@ -13,7 +13,7 @@ from starsift.functions import stars
 from starsift.functions.vectors import is_usable
 from starsift.functions.words import spaced_words, without_words
 from starsift.operators import neighbours
-from starsift.operators.balance import spread
+from starsift.operators.balance import spread, spread_few_files
 from starsift.operators.embeddings import WordVectors
 from starsift.operators.reviews import passages
 from starsift.sources.models import load_or_train, save_model
@@ -75,7 +75,7 @@ def expanded_review_search(
 
     reviews = read_table(spark, tables, "reviews").select("review_id", "overall", "review_text")
     searched = (
-        spread(reviews)
+        spread_few_files(reviews)
         .withColumn("words", spaced_words(F.col("review_text")))
         .select(F.inline(F.array(*map(match, synonyms))), "review_id", "overall")
     )

@@ -1,7 +1,13 @@
 """What the word jobs shuffle and store."""
 
+from unittest import mock
+
+import pytest
+
+from starsift.operators import balance
 from starsift.operators.embeddings import VECTOR_TABLE, WordVectors
-from tests.support import assert_same_rows, frame, plan_of
+from starsift.plans import semantics
+from tests.support import add_file, assert_same_rows, frame, plan_of
 
 
 def shuffled_parts(plan):
@@ -23,3 +29,30 @@ def test_mean_vectors_are_not_shuffled_when_the_vocabulary_is_large(unbroadcast)
     assert plan_of(embedded).count("mean_vector") == 2
     expected = [(1, 2, 2, [2.0, 4.0]), (2, 1, 1, [4.0, 0.0]), (None, 2, 1, [2.0, 0.0])]
     assert_same_rows(embedded, expected)
+
+
+@pytest.fixture
+def reviews_in(spark, tmp_path, monkeypatch):
+    """Stores four reviews in so many files, as if they were a megabyte on four cores."""
+    model = WordVectors(frame(spark, [("screen", 4, [1.0]), ("panel", 4, [1.0])], VECTOR_TABLE), 1)
+    monkeypatch.setattr(WordVectors, "train", lambda _: model)
+    monkeypatch.setattr(balance, "estimated_bytes", lambda _: 1 << 20)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    # These reviews are made up for the test.
+    texts = ["A bright screen", "A bright panel", "A bright lamp", "A very dim screen"]
+    reviews = [{"review_id": n, "overall": 4, "review_text": text} for n, text in enumerate(texts)]
+
+    def store(files):
+        for first in range(files):
+            add_file(tmp_path, "reviews", reviews[first::files])
+        return str(tmp_path)
+
+    return store
+
+
+@pytest.mark.parametrize("files, is_shuffled", [(1, True), (4, False)])
+def test_searched_text_is_shuffled_only_for_idle_cores(spark, reviews_in, files, is_shuffled):
+    with mock.patch.object(semantics, "write_table", wraps=semantics.write_table) as written:
+        found = semantics.expanded_review_search(spark, reviews_in(files), terms=["screen"])
+    assert_same_rows(found, [("screen", ["panel"], 2, 3, 4.0)])
+    assert ("Exchange" in plan_of(written.call_args.args[0])) == is_shuffled
