@@ -13,7 +13,7 @@ from starsift.functions import stars
 from starsift.functions.vectors import is_usable
 from starsift.functions.words import spaced_words, without_words
 from starsift.operators import neighbours
-from starsift.operators.balance import spread, spread_few_files
+from starsift.operators.balance import spread_few_files
 from starsift.operators.embeddings import WordVectors
 from starsift.operators.reviews import passages
 from starsift.sources.models import load_or_train, save_model
@@ -140,7 +140,7 @@ def _named(matches: DataFrame) -> DataFrame:
 def _sentences(spark: SparkSession, tables: Tables) -> DataFrame:
     english = read_stop_words(spark, tables, "english")
     words = without_words(spaced_words(F.col("review_text")), english)
-    texts = spread(passages(read_table(spark, tables, "reviews")))
+    texts = spread_few_files(passages(read_table(spark, tables, "reviews")))
     return materialize(texts.select("review_id", words.alias("words")), "sentences")
 
 

@@ -56,3 +56,12 @@ def test_searched_text_is_shuffled_only_for_idle_cores(spark, reviews_in, files,
         found = semantics.expanded_review_search(spark, reviews_in(files), terms=["screen"])
     assert_same_rows(found, [("screen", ["panel"], 2, 3, 4.0)])
     assert ("Exchange" in plan_of(written.call_args.args[0])) == is_shuffled
+
+
+@pytest.mark.parametrize("files, is_shuffled", [(1, True), (4, False)])
+def test_training_text_is_shuffled_only_for_idle_cores(spark, reviews_in, files, is_shuffled):
+    with mock.patch.object(semantics, "materialize", wraps=semantics.materialize) as stored:
+        semantics.synonym_search(spark, reviews_in(files), terms=["screen"])
+    sentences = stored.call_args.args[0]
+    assert sentences.count() == 4
+    assert ("Exchange" in plan_of(sentences)) == is_shuffled
