@@ -49,6 +49,7 @@ VECTOR_TABLE = "word string, occurrences bigint, embedding array<float>"
 
 # The counts that a pair's loss follows from: its own, its word's and its context's.
 PAIR_MEASURES = ("closeness", "word_closeness", "smoothed_uses")
+PAIR_ENDS = ("one", "other")
 
 
 @dataclass(frozen=True)
@@ -189,39 +190,54 @@ def _mean_vector(words: Column, vectors: Broadcast, dimensions: int) -> Column:
 
 
 def _pair_counts(sentences: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
-    """How often each vocabulary word (``column``) has each other as its context (``row``).
+    """How often the vocabulary words of index ``one`` and ``other`` are near, each pair once.
 
     Skip-gram draws its window's width at random, so a neighbour counts by the chance to be in it.
     """
     hashes = F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")
     following = F.slice("hashes", F.col("place") + 2, window)
-    ends = ("one", "other")
     near = (
         sentences.select(hashes)
         .select("hashes", F.posexplode_outer("hashes").alias("place", "one"))
         .select("one", F.posexplode(following).alias("gap", "other"))
-        .groupBy(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
+        .groupBy(F.least(*PAIR_ENDS).alias("one"), F.greatest(*PAIR_ENDS).alias("other"))
         .agg(F.sum(window - F.col("gap")).alias("closeness"))
     )
     known = near = materialize(near, "word-pairs")
-    for end in ends:
+    for end in PAIR_ENDS:
         indexes = vocabulary.select(F.xxhash64("word"), "index").toDF(end, f"{end}_index")
         known = balanced_join(known, indexes, end, like=near)
-    one, other = F.col("one_index"), F.col("other_index")
-    both_ways = [F.struct(a.alias(ROW), b.alias(COLUMN)) for a, b in ((one, other), (other, one))]
-    pairs = known.select(F.inline(F.array(*both_ways)), "closeness")
+    pairs = known.select("one_index", "other_index", "closeness").toDF(*near.columns)
     return materialize(pairs, "known-word-pairs")
 
 
 def _pair_losses(pairs: DataFrame, window: int) -> tuple[DataFrame, Loss]:
-    """The pairs with their ``PAIR_MEASURES``, and how their losses follow from those."""
-    total = F.sum("closeness").alias("word_closeness")
-    totals = materialize(pairs.groupBy(ROW).agg(total), "word-totals")
-    smoothed = F.ceil(F.pow(F.col("word_closeness") / window, CONTEXT_SMOOTHING))
-    all_smoothed = totals.agg(F.sum(smoothed)).first()[0] or 1
-    weighed = balanced_join(pairs, totals.select(ROW, smoothed.alias("smoothed_uses")), ROW)
-    weighed = balanced_join(weighed, totals.withColumnRenamed(ROW, COLUMN), COLUMN, like=pairs)
-    entries = materialize(weighed.select(ROW, COLUMN, *PAIR_MEASURES), "pair-measures")
+    """Each word (``column``) and context (``row``) with their ``PAIR_MEASURES``, and the loss.
+
+    Nearness is mutual, so a pair is joined and stored once, and read both ways.
+    """
+
+    def smoothed(total: str) -> Column:
+        return F.ceil(F.pow(F.col(total) / window, CONTEXT_SMOOTHING))
+
+    def entry(context: str, word: str) -> Column:
+        return F.struct(
+            F.col(context).alias(ROW),
+            F.col(word).alias(COLUMN),
+            "closeness",
+            F.col(f"{word}_total").alias("word_closeness"),
+            smoothed(f"{context}_total").alias("smoothed_uses"),
+        )
+
+    uses = pairs.select(F.explode(F.array(*PAIR_ENDS)).alias("index"), "closeness")
+    total = F.sum("closeness").alias("total")
+    totals = materialize(uses.groupBy("index").agg(total), "word-totals")
+    all_smoothed = totals.agg(F.sum(smoothed("total"))).first()[0] or 1
+    weighed = pairs
+    for end in PAIR_ENDS:
+        weighed = balanced_join(weighed, totals.toDF(end, f"{end}_total"), end, like=pairs)
+    both_ways = F.array(entry("one", "other"), entry("other", "one"))
+    entries = materialize(weighed, "pair-measures").select(F.inline(both_ways))
     return entries, partial(_pair_loss, window=window, all_smoothed=all_smoothed)
 
 

@@ -4,7 +4,7 @@ from unittest import mock
 
 import pytest
 
-from starsift.operators import balance
+from starsift.operators import balance, embeddings
 from starsift.operators.embeddings import VECTOR_TABLE, WordVectors
 from starsift.plans import semantics
 from tests.support import add_file, assert_same_rows, frame, plan_of
@@ -65,3 +65,13 @@ def test_training_text_is_shuffled_only_for_idle_cores(spark, reviews_in, files,
     sentences = stored.call_args.args[0]
     assert sentences.count() == 4
     assert ("Exchange" in plan_of(sentences)) == is_shuffled
+
+
+def test_a_word_pair_is_stored_once_and_trained_both_ways(unbroadcast):
+    sentences = frame(unbroadcast, [(["hot", "tea", "tea", "cup"],)], "words array<string>")
+    vocabulary = frame(unbroadcast, [("tea", 0), ("hot", 1), ("cup", 2)], "word string, index long")
+    with mock.patch.object(embeddings, "materialize", wraps=embeddings.materialize) as stored:
+        entries, _ = embeddings._pair_losses(embeddings._pair_counts(sentences, vocabulary, 2), 2)
+    with_tea = [entry for word in (1, 2) for entry in ((0, word, 3, 3, 4), (word, 0, 3, 10, 2))]
+    assert_same_rows(entries, with_tea + [(0, 0, 2, 10, 4)] * 2)
+    assert max(call.args[0].count() for call in stored.call_args_list) == 3
