@@ -9,17 +9,19 @@ A task works through several blocks, a compressed sheet of entries at a time, an
 once for all of them. So factors are copied once per task, however many blocks there are.
 
 Tasks exchange parcels: rows of the ``task`` they go to, and two arrays, ``ids`` and ``numbers``.
+They read and send them one at a time, and so hold a single copy of the factors that they fetch.
 """
 
 import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -55,6 +57,10 @@ PARCELS = pa.schema(
 )
 ENTRIES, REQUEST, SHARES, FACTORS = "entries", "request", "shares", "factors"
 WANTED, ANSWER = "wanted", "answer"
+READING_ORDER = [WANTED, ANSWER, ENTRIES, FACTORS, SHARES, REQUEST]
+
+# Rows reach Python in batches of about this size, or singly if they are larger.
+BYTES_PER_BATCH = 1 << 20
 
 Loss = Callable[..., tuple[np.ndarray, np.ndarray]]
 
@@ -101,7 +107,9 @@ class Factorisation:
         share = max(self.min_entries_per_share, total // (SHARES_PER_BLOCK * count))
         blocks = _Blocks(self, measures, loss, count, tasks, sheets, share)
         # The plan is a long chain with fixed partitions, which is not worth planning anew.
-        entries = with_settings(entries, {"spark.sql.adaptive.enabled": False})
+        fixed_plan = {"spark.sql.adaptive.enabled": False}
+        small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": BYTES_PER_BATCH}
+        entries = with_settings(entries, fixed_plan | small_batches)
         by_row, by_column = side_by_side(
             entries.sparkSession,
             lambda: blocks.dealt(entries, ROW, COLUMN, of_rows),
@@ -116,7 +124,8 @@ class Factorisation:
                 rows = state.advance(blocks.solved(by_row, for_rows))
                 for_columns = blocks.answered(by_column, rows)
             for_rows = blocks.passed_on(by_column, for_columns, by_row)
-        return blocks.unpacked(rows), blocks.unpacked(blocks.solved(by_column, for_columns))
+        columns = materialize(blocks.solved(by_column, for_columns), "column-factors")
+        return blocks.unpacked(rows), blocks.unpacked(columns)
 
     def _task_count(self, blocks: int, cores: int, *sides: "_Census") -> int:
         """The fewest tasks that keep the cores busy and can hold what they need."""
@@ -197,49 +206,51 @@ class _Blocks:
 
     def started(self, side: _Side) -> DataFrame:
         """Answers to one side's requests, with random factors."""
-        return self._apply(lambda asked: self._answers(asked, *self._start(asked)), side.requests)
+
+        def start(parcels: Iterable[dict]) -> Iterator[dict]:
+            requests = list(parcels)
+            return self._answers(requests, *self._start(requests))
+
+        return self._apply(start, side.requests)
 
     def solved(self, side: _Side, answers: DataFrame) -> DataFrame:
         """One side's factors and shares, given the answers to its requests."""
-        return self._apply(self._solve_blocks, side.entries, answers)
+        return self._apply(self._solve_blocks, side.entries.union(answers))
 
     def answered(self, side: _Side, solved: DataFrame) -> DataFrame:
         """Answers to one side's requests, given the factors and shares of the other."""
-        return self._apply(
-            lambda asked, known: self._answers(asked, *self._factors(known)), side.requests, solved
-        )
+        return self._apply(self._answer_requests, side.requests.union(solved))
 
     def passed_on(self, side: _Side, answers: DataFrame, other_side: _Side) -> DataFrame:
         """Solve one side and answer the other. Only shares call for a shuffle between the two."""
         if side.has_shares:
             return self.answered(other_side, self.solved(side, answers))
-
-        def solve_and_answer(own: pa.Table, fixed: pa.Table) -> Iterator[dict]:
-            return self._answers(own, *self._factors(_table(self._solve_blocks(own, fixed))))
-
-        return self._apply(solve_and_answer, side.entries.union(other_side.requests), answers)
+        return self._apply(
+            lambda parcels: self._answer_requests(self._solve_blocks(parcels)),
+            side.entries.union(other_side.requests).union(answers),
+        )
 
     def unpacked(self, solved: DataFrame) -> DataFrame:
-        def unpack(parcels: pa.Table) -> pa.Table:
-            ids, factors = self._factors(parcels)
-            offsets = np.arange(len(ids) + 1) * self.settings.rank
-            lists = pa.ListArray.from_arrays(offsets, factors.ravel())
-            return pa.table({"index": ids, "factors": lists})
+        def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, factors in self._factor_pieces(_opened(batches)):
+                offsets = np.arange(len(ids) + 1) * self.settings.rank
+                lists = pa.ListArray.from_arrays(offsets, factors.ravel())
+                yield pa.record_batch({"index": ids, "factors": lists})
 
-        return self._grouped(solved).applyInArrow(unpack, "index bigint, factors array<float>")
+        return self._delivered(solved).mapInArrow(unpack, "index bigint, factors array<float>")
 
-    def _apply(self, step: Callable[..., Iterable[dict]], *inputs: DataFrame) -> DataFrame:
-        def parcels(*tables: pa.Table) -> pa.Table:
-            return _table(step(*tables))
+    def _apply(self, step: Callable[..., Iterable[dict]], parcels: DataFrame) -> DataFrame:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, own in itertools.groupby(_opened(batches), itemgetter("task")):
+                yield from map(_batch, step(own))
 
-        first, *others = map(self._grouped, inputs)
-        schema = from_arrow_schema(PARCELS)
-        if others:
-            return first.cogroup(*others).applyInArrow(lambda one, two: parcels(one, two), schema)
-        return first.applyInArrow(lambda one: parcels(one), schema)
+        return self._delivered(parcels).mapInArrow(run, from_arrow_schema(PARCELS))
 
-    def _grouped(self, rows: DataFrame) -> GroupedData:
-        return rows.toDF(*rows.columns).repartitionById(self.tasks, "task").groupBy("task")
+    def _delivered(self, parcels: DataFrame) -> DataFrame:
+        """Each task's parcels in the order that it needs them, and those of a kind by sender."""
+        turn = F.array_position(F.lit(READING_ORDER), F.col("kind"))
+        by_task = parcels.repartitionById(self.tasks, "task")
+        return by_task.sortWithinPartitions("task", turn, "sender")
 
     def _task(self, number: int | np.ndarray | Column) -> int | np.ndarray | Column:
         """The task that has this block or sheet, or the home of this id."""
@@ -257,8 +268,8 @@ class _Blocks:
             for home, places in _groups(self._task(wanted)):
                 yield _parcel(home, REQUEST, task, wanted[places], nothing)
 
-    def _start(self, requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        ids, rank = _distinct(map(_ids, _opened(requests, REQUEST))), self.settings.rank
+    def _start(self, requests: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
+        ids, rank = _distinct(map(_ids, requests)), self.settings.rank
         factors = np.empty((len(ids), rank), np.float32)
         for block, places in _groups(ids % self.count):
             random = np.random.default_rng([self.settings.seed, int(block)])
@@ -267,46 +278,71 @@ class _Blocks:
             factors[places] = drawn
         return ids, factors
 
-    def _answers(self, requests: pa.Table, ids: np.ndarray, factors: np.ndarray) -> Iterator[dict]:
+    def _answer_requests(self, parcels: Iterable[dict]) -> Iterator[dict]:
+        """Answers to the requests, from the factors and shares that come before them."""
+        for is_request, run in itertools.groupby(parcels, lambda one: one["kind"] == REQUEST):
+            if not is_request:
+                ids, factors = self._factors(run)
+            else:
+                yield from self._answers(run, ids, factors)
+
+    def _answers(
+        self, requests: Iterable[dict], ids: np.ndarray, factors: np.ndarray
+    ) -> Iterator[dict]:
         """The factors asked for, in the order of each request and so without their ids."""
-        for request in _opened(requests, REQUEST):
+        for request in requests:
             wanted = factors[np.searchsorted(ids, _ids(request))]
             yield _parcel(request["sender"], ANSWER, request["task"], np.empty(0), wanted)
 
-    def _factors(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted ids and their factors, from parcels of factors and of shares of systems."""
+    def _factors(self, parcels: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
+        """All ``_factor_pieces`` together, sorted by id."""
+        ids, factors = map(np.concatenate, zip(*self._factor_pieces(parcels)))
+        order = np.argsort(ids)
+        return ids[order], factors[order]
+
+    def _factor_pieces(self, parcels: Iterable[dict]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and their factors, from parcels of factors and of shares of systems."""
         rank, systems = self.settings.rank, {}
-        ids, factors = [], []
-        for parcel in _opened(parcels, FACTORS, SHARES):
+        for parcel in parcels:
             if parcel["kind"] == FACTORS:
-                ids.append(_ids(parcel))
-                factors.append(np.frombuffer(parcel["numbers"], np.float32).reshape(-1, rank))
+                yield _ids(parcel), np.frombuffer(parcel["numbers"], np.float32).reshape(-1, rank)
                 continue
             shares = np.frombuffer(parcel["numbers"]).reshape(-1, rank, rank + 1)
             for index, share in zip(_ids(parcel), shares):
                 systems[index] = systems.get(index, 0) + share
         if systems:
-            ids.append(np.array(list(systems)))
-            factors.append(self._solutions(np.array(list(systems.values()))))
-        order = np.argsort(np.concatenate(ids))
-        return np.concatenate(ids)[order], np.concatenate(factors)[order]
+            yield np.array(list(systems)), self._solutions(np.array(list(systems.values())))
+
+    def _solve_blocks(self, parcels: Iterable[dict]) -> Iterator[dict]:
+        """The factors and shares of a task's sheets, followed by any requests that came along."""
+        for kind, run in itertools.groupby(parcels, itemgetter("kind")):
+            if kind == WANTED:
+                (wanted,) = map(_ids, run)
+            elif kind == ANSWER:
+                fixed = self._fetched(wanted, run)
+            elif kind == ENTRIES:
+                for sheet in run:
+                    yield from self._solve_sheet(sheet, wanted, fixed)
+                wanted = fixed = None
+            else:
+                yield from run
 
-    def _solve_blocks(self, packed: pa.Table, answers: pa.Table) -> Iterator[dict]:
-        (wanted,) = map(_ids, _opened(packed, WANTED))
+    def _fetched(self, wanted: np.ndarray, answers: Iterable[dict]) -> np.ndarray:
         asked_of = dict(_groups(self._task(wanted)))
         fixed = np.empty((len(wanted), self.settings.rank), np.float32)
-        for answer in _opened(answers, ANSWER):
+        for answer in answers:
             factors = np.frombuffer(answer["numbers"], np.float32)
             fixed[asked_of.pop(answer["sender"])] = factors.reshape(-1, self.settings.rank)
+        return fixed
 
-        for sheet in _opened(packed, ENTRIES):
-            block, whole = sheet["sender"], []
-            for ids, systems in self._systems(sheet, wanted, fixed):
-                is_share = ids < 0
-                whole.append((ids[~is_share], self._solutions(systems[~is_share])))
-                for index, system in zip(~ids[is_share], systems[is_share]):
-                    yield _parcel(self._task(index), SHARES, block, index, system)
-            yield _parcel(sheet["task"], FACTORS, block, *map(np.concatenate, zip(*whole)))
+    def _solve_sheet(self, sheet: dict, wanted: np.ndarray, fixed: np.ndarray) -> Iterator[dict]:
+        block, whole = sheet["sender"], []
+        for ids, systems in self._systems(sheet, wanted, fixed):
+            is_share = ids < 0
+            whole.append((ids[~is_share], self._solutions(systems[~is_share])))
+            for index, system in zip(~ids[is_share], systems[is_share]):
+                yield _parcel(self._task(index), SHARES, block, index, system)
+        yield _parcel(sheet["task"], FACTORS, block, *map(np.concatenate, zip(*whole)))
 
     def _systems(
         self, sheet: dict, wanted: np.ndarray, fixed: np.ndarray
@@ -370,12 +406,11 @@ def _table(parcels: Iterable[dict]) -> pa.Table:
     return pa.Table.from_batches(map(_batch, parcels), PARCELS)
 
 
-def _opened(parcels: pa.Table, *kinds: str) -> Iterator[dict]:
-    """The parcels of these kinds by sender, copied out one at a time."""
-    labels = zip(parcels["sender"].to_pylist(), parcels["kind"].to_pylist(), itertools.count())
-    for _, kind, place in sorted(labels):
-        if kind in kinds:
-            yield from parcels.slice(place, 1).to_pylist()
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The parcels, copied out one at a time."""
+    for batch in batches:
+        for place in range(len(batch)):
+            yield from batch.slice(place, 1).to_pylist()
 
 
 def _ids(parcel: dict) -> np.ndarray:

@@ -1,5 +1,6 @@
 """What a factorisation sends between tasks and holds in them."""
 
+import inspect
 import itertools
 import tracemalloc
 
@@ -107,3 +108,23 @@ def test_the_sums_of_a_bestseller_are_exact_and_take_little_memory():
         tracemalloc.stop()
     assert np.allclose(systems[0], fixed.T @ np.column_stack([fixed, stars]))
     assert peak < size * rank * 8
+
+
+def test_a_task_does_not_keep_the_parcels_of_the_factors_that_it_fetched(spark):
+    size, rank = 160_000, 25
+    users, ones = np.arange(size), np.ones(size)
+    ratings = pa.table({ROW: users, COLUMN: users // 8 % 16, "value": ones, "weight": ones})
+    fetched_bytes = size // factorisation.FEW_BLOCKS * rank * 4
+    solved, crowded = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def watching(values, weights):
+        held = (value for call in inspect.stack(0) for value in call.frame.f_locals.values())
+        sizes = [one.nbytes for one in held if isinstance(one, pa.Table | pa.RecordBatch)]
+        solved.add(len(values))
+        crowded.add(sum(sizes) >= fetched_bytes)
+        return values, weights
+
+    entries = materialize(spark.createDataFrame(ratings), "ratings")
+    _, columns = Factorisation(rank, 1, seed=0, ridge=1.0).fit(entries, loss=watching)
+    assert len(rows(columns)) == 16
+    assert (solved.value, crowded.value) == (2 * size, 0)
