Count a brand's words in one place in brand_pros_cons

Symptom: Tasks of brand_pros_cons held large tables of word counts, which spill once memory is short.
Evidence: One million reviews made 6.1 million counts, one per product, side and word, and all were shuffled several times before they were added up per brand. The first count took 201 MB in a task.
Fix: Bring a brand's reviews together before counting: products that only it lists count as one, in tasks of about 4 MB of text whose number grows with the input. The largest brands stay spread over tasks, and finished counts are ranked without being added up again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1337 -> 508 s, shuffle 8.43 -> 0.70 GB, spill 1.70 -> 0.00 GB, read 3.06 -> 2.55 GB, longest task 44 -> 11 s, peak JVM execution memory of a task 885 -> 268 MB; at 6 GB of input CPU 6817 -> 1649 s, shuffle 52.41 -> 8.57 GB, spill 16.50 -> 0.00 GB, read 20.68 -> 17.02 GB, longest task 65 -> 25 s, peak JVM execution memory of a task 1778 -> 940 MB; with hot keys, at 1 GB of input CPU 1122 -> 564 s, shuffle 7.33 -> 0.65 GB, spill 1.39 -> 0.00 GB, read 2.75 -> 2.57 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 885 -> 235 MB.

@@ -7,16 +7,18 @@ any number of subjects, and no task holds more of a subject than its two pools.
 Pools are drawn from word uses: rows of a subject, ``positive``, ``word`` and ``occurrences``.
 """
 
+import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.stars import is_positive
-from starsift.operators.balance import balanced_join, spread
+from starsift.operators.balance import MAX_HOT_KEYS, balanced_join, spread
 from starsift.operators.catalogue import has_brand
 from starsift.operators.ranking import top_per_group
+from starsift.sessions import parallelism
 from starsift.sources.scratch import materialize
 
 POOL_SIZE = 50
@@ -24,6 +26,11 @@ POOL_SIZE = 50
 # Every review also yields this once, so that the scan that counts words counts reviews too.
 REVIEW_MARK = ""
 
+# Word counts take many times the memory of their text, so a task is given little text to count.
+TEXT_BYTES_PER_TASK = 4 << 20
+# True in the word uses of products whose reviews have all been brought to one task.
+GATHERED = "_gathered"
+
 
 @dataclass(frozen=True)
 class WordRules:
@@ -34,9 +41,38 @@ class WordRules:
     min_letters: int = 4
 
 
-def product_word_uses(reviews: DataFrame, rules: WordRules) -> DataFrame:
-    """The meaningful words of the reviews, with ``product_id`` as their subject."""
-    return _word_uses(spread(reviews), "product_id", rules)
+def product_word_uses(reviews: DataFrame, rules: WordRules, gather: bool = False) -> DataFrame:
+    """The meaningful words of the reviews, with ``product_id`` as their subject.
+
+    ``gather`` is for counting the words of many products. It reads the reviews now to measure their
+    text, and brings each product's to one of many small tasks, where its counts need no shuffle.
+    The products with most text stay spread, as their words add up well wherever they lie.
+    """
+    if not gather:
+        return _word_uses(spread(reviews), "product_id", rules)
+    is_large, tasks = _large_products(reviews)
+    large = _word_uses(spread(reviews.where(is_large)), "product_id", rules)
+    gathered = reviews.where(~is_large).repartition(tasks, "product_id")
+    small = _word_uses(gathered, "product_id", rules)
+    return small.withColumn(GATHERED, F.lit(True)).union(large.withColumn(GATHERED, F.lit(False)))
+
+
+def merged_within_brands(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """The reviews of branded products, as if all products that only one brand lists were one.
+
+    They take the lowest ``product_id`` among them. Every brand keeps its reviews, but has one
+    vocabulary to count in place of one per product. Products of several brands keep their ids.
+    """
+    only_brand = F.when(F.min("brand") == F.max("brand"), F.min("brand"))
+    branded = products.where(has_brand()).groupBy("product_id").agg(only_brand.alias("brand"))
+    lowest = branded.dropna().groupBy("brand").agg(F.min("product_id").alias("merged_id"))
+    ids = balanced_join(branded, lowest, "brand", "left").select(
+        "product_id", F.coalesce("merged_id", "product_id").alias("merged_id")
+    )
+    merged = balanced_join(reviews, materialize(ids, "merged-ids"), "product_id").select(
+        F.col("merged_id").alias("product_id"), "overall", "review_text"
+    )
+    return materialize(merged, "merged-reviews")
 
 
 def brand_pros_and_cons(
@@ -48,7 +84,8 @@ def brand_pros_and_cons(
     brand's most reviewed product is not copied to it in full: a word outside that product's own
     pool can reach the brand's only if another of its products has it, and is then looked up.
     """
-    counts = materialize(_added_up(uses, ["product_id"]), "product-words")
+    counts = _in_parts(uses, "product_id", lambda part: _added_up(part, ["product_id"]))
+    counts = materialize(counts, "product-words")
     ranges, links = _product_ranges(counts, products)
     mains = ranges.where(F.col("brand") == F.col("range")).select("range", "main")
 
@@ -71,7 +108,7 @@ def brand_pros_and_cons(
 
 def word_pools(uses: DataFrame, subject: Sequence[str], size: int = POOL_SIZE) -> DataFrame:
     """The most frequent words per subject and side (``positive``), ties in alphabetical order."""
-    return _marked_pools(uses, subject, size).where(F.col("place") > 0)
+    return _marked_pools(_added_up(uses, subject), subject, size).where(F.col("place") > 0)
 
 
 def pros_and_cons(
@@ -91,7 +128,7 @@ def pros_and_cons(
         return F.slice(F.array_except(pool(side), pool(~side)), 1, keep)
 
     return (
-        _marked_pools(uses, [subject], pool_size)
+        _marked_pools(_added_up(uses, [subject]), [subject], pool_size)
         .groupBy(subject)
         .agg(
             review_count(positive).alias("positive_reviews"),
@@ -141,6 +178,29 @@ def _product_ranges(counts: DataFrame, products: DataFrame) -> tuple[DataFrame,
     return ranges, links.select("brand", "product_id")
 
 
+def _large_products(reviews: DataFrame) -> tuple[Column, int]:
+    """A test for the products that may outgrow a task, and how many tasks the others need."""
+
+    def tasks(text_bytes: int) -> int:
+        return max(parallelism(reviews.sparkSession), math.ceil(text_bytes / TEXT_BYTES_PER_TASK))
+
+    size = F.zeroifnull(F.sum(F.octet_length("review_text"))).alias("size")
+    sizes = reviews.rollup("product_id").agg(size).orderBy(F.desc("size"), "product_id")
+    total, *largest = sizes.take(MAX_HOT_KEYS + 1) or [Row(size=0)]
+    # Of n tasks, no product outside the n largest can have more than one task's share.
+    largest = largest[: tasks(total.size)]
+    product = F.col("product_id")
+    is_large = F.coalesce(product.isin([row.product_id for row in largest]), product.isNull())
+    return is_large, tasks(total.size - sum(row.size for row in largest))
+
+
+def _in_parts(uses: DataFrame, subject: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A report per subject, made apart for gathered products so that their rows stay in place."""
+    if subject != "product_id" or GATHERED not in uses.columns:
+        return report(uses)
+    return report(uses.where(F.col(GATHERED))).union(report(uses.where(~F.col(GATHERED))))
+
+
 def _word_uses(reviews: DataFrame, subject: str, rules: WordRules) -> DataFrame:
     words = rules.split(F.col("review_text"), rules.min_letters)
     ignored = [word for word in rules.stop_words if len(word) >= rules.min_letters]
@@ -157,8 +217,8 @@ def _added_up(uses: DataFrame, subject: Sequence[str]) -> DataFrame:
     return uses.groupBy(*subject, "positive", "word").agg(F.sum("occurrences").alias("occurrences"))
 
 
-def _marked_pools(uses: DataFrame, subject: Sequence[str], size: int) -> DataFrame:
+def _marked_pools(counts: DataFrame, subject: Sequence[str], size: int) -> DataFrame:
     """The pools, each headed at place 0 by ``REVIEW_MARK`` with the number of its reviews."""
     order = [F.col("word") != REVIEW_MARK, F.desc("occurrences"), "word"]
-    pools = top_per_group(_added_up(uses, subject), [*subject, "positive"], size + 1, order)
+    pools = top_per_group(counts, [*subject, "positive"], size + 1, order)
     return pools.withColumn("place", F.col("place") - 1)

@@ -94,7 +94,8 @@ def brand_pros_cons(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mine what buyers praise and criticise about each brand with more than 20 reviews."""
     reviews = opinions(read_table(spark, tables, "reviews"))
     products = read_table(spark, tables, "products")
-    uses = keywords.product_word_uses(reviews, _deep_dive_rules(spark, tables))
+    merged = keywords.merged_within_brands(reviews, products)
+    uses = keywords.product_word_uses(merged, _deep_dive_rules(spark, tables), gather=True)
     return (
         keywords.brand_pros_and_cons(uses, products, PRINTED_KEYWORDS)
         .select("brand", _review_count(), "pros", "cons")
