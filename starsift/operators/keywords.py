Count and rank words in small tasks in product_context_words

Symptom: Tasks of product_context_words held large tables and sorts of word counts, which spill once memory is short.
Evidence: A product's reviews lay in many tasks, so the first count held 201 MB in a task and still sent 9.3 million rows for one million reviews. Ranking and pairing the sides shuffled 6.1 and 3.1 million more.
Fix: Shuffle the reviews once, by product, into tasks of about 4 MB of text whose number grows with the input, and count, rank and pair there. Bestsellers stay spread over tasks, and so do small inputs, for which gathering would take more memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 867 -> 566 s, shuffle 5.35 -> 1.02 GB, spill 1.73 -> 0.00 GB, read 0.45 -> 1.34 GB, longest task 41 -> 6 s, peak JVM execution memory of a task 885 -> 198 MB; at 6 GB of input CPU 3867 -> 2276 s, shuffle 26.22 -> 4.93 GB, spill 9.28 -> 0.00 GB, read 2.68 -> 8.04 GB, longest task 62 -> 7 s, peak JVM execution memory of a task 885 -> 336 MB; with hot keys, at 1 GB of input CPU 822 -> 471 s, shuffle 4.78 -> 1.02 GB, spill 1.42 -> 0.00 GB, read 0.44 -> 1.33 GB, longest task 37 -> 6 s, peak JVM execution memory of a task 885 -> 199 MB.

@@ -15,7 +15,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.stars import is_positive
-from starsift.operators.balance import MAX_HOT_KEYS, balanced_join, spread
+from starsift.operators.balance import (
+    MAX_HOT_KEYS,
+    MAX_SPREAD_BYTES_PER_CORE,
+    balanced_join,
+    spread,
+)
 from starsift.operators.catalogue import has_brand
 from starsift.operators.ranking import top_per_group
 from starsift.sessions import parallelism
@@ -50,11 +55,11 @@ def product_word_uses(reviews: DataFrame, rules: WordRules, gather: bool = False
     """
     if not gather:
         return _word_uses(spread(reviews), "product_id", rules)
-    is_large, tasks = _large_products(reviews)
-    large = _word_uses(spread(reviews.where(is_large)), "product_id", rules)
-    gathered = reviews.where(~is_large).repartition(tasks, "product_id")
-    small = _word_uses(gathered, "product_id", rules)
-    return small.withColumn(GATHERED, F.lit(True)).union(large.withColumn(GATHERED, F.lit(False)))
+    stays_spread, tasks = _placement(reviews)
+    by_product = reviews.where(~stays_spread).repartition(tasks, "product_id")
+    gathered = _word_uses(by_product, "product_id", rules).withColumn(GATHERED, F.lit(True))
+    others = _word_uses(spread(reviews.where(stays_spread)), "product_id", rules)
+    return gathered.union(others.withColumn(GATHERED, F.lit(False)))
 
 
 def merged_within_brands(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -142,17 +147,21 @@ def pros_and_cons(
 def context_words(uses: DataFrame, subject: str, pool_size: int = POOL_SIZE) -> DataFrame:
     """The words in both pools of a subject, with their count and place on each side."""
     positive = F.col("positive")
-    return (
-        word_pools(uses, [subject], pool_size)
-        .groupBy(subject, "word")
-        .agg(
-            F.max(F.when(positive, F.col("occurrences"))).alias("positive_count"),
-            F.max(F.when(~positive, F.col("occurrences"))).alias("negative_count"),
-            F.max(F.when(positive, F.col("place"))).alias("positive_place"),
-            F.max(F.when(~positive, F.col("place"))).alias("negative_place"),
+
+    def report(part: DataFrame) -> DataFrame:
+        return (
+            word_pools(part, [subject], pool_size)
+            .groupBy(subject, "word")
+            .agg(
+                F.max(F.when(positive, F.col("occurrences"))).alias("positive_count"),
+                F.max(F.when(~positive, F.col("occurrences"))).alias("negative_count"),
+                F.max(F.when(positive, F.col("place"))).alias("positive_place"),
+                F.max(F.when(~positive, F.col("place"))).alias("negative_place"),
+            )
+            .dropna(subset=["positive_place", "negative_place"])
         )
-        .dropna(subset=["positive_place", "negative_place"])
-    )
+
+    return _in_parts(uses, subject, report)
 
 
 def most_reviewed(reviews: DataFrame, count: int) -> list[str]:
@@ -178,15 +187,19 @@ def _product_ranges(counts: DataFrame, products: DataFrame) -> tuple[DataFrame,
     return ranges, links.select("brand", "product_id")
 
 
-def _large_products(reviews: DataFrame) -> tuple[Column, int]:
-    """A test for the products that may outgrow a task, and how many tasks the others need."""
+def _placement(reviews: DataFrame) -> tuple[Column, int]:
+    """A test for the reviews that stay spread, and how many tasks the others need."""
+    spark = reviews.sparkSession
 
     def tasks(text_bytes: int) -> int:
-        return max(parallelism(reviews.sparkSession), math.ceil(text_bytes / TEXT_BYTES_PER_TASK))
+        return max(parallelism(spark), math.ceil(text_bytes / TEXT_BYTES_PER_TASK))
 
     size = F.zeroifnull(F.sum(F.octet_length("review_text"))).alias("size")
     sizes = reviews.rollup("product_id").agg(size).orderBy(F.desc("size"), "product_id")
     total, *largest = sizes.take(MAX_HOT_KEYS + 1) or [Row(size=0)]
+    # Little text is counted in less memory than a task reserves for doing all steps at once.
+    if total.size <= spark.sparkContext.defaultParallelism * MAX_SPREAD_BYTES_PER_CORE:
+        return F.lit(True), 1
     # Of n tasks, no product outside the n largest can have more than one task's share.
     largest = largest[: tasks(total.size)]
     product = F.col("product_id")

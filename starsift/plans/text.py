@@ -65,7 +65,7 @@ def all_products_pros_cons(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def product_context_words(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find each product's topic words, which its happy and unhappy buyers both use most."""
-    return keywords.context_words(_keyword_uses(spark, tables), "product_id")
+    return keywords.context_words(_keyword_uses(spark, tables, gather=True), "product_id")
 
 
 def product_pros_cons(spark: SparkSession, tables: Tables, products: int = 3) -> DataFrame:
@@ -112,9 +112,9 @@ def _keyword_rules(spark: SparkSession, tables: Tables) -> WordRules:
     return WordRules(joined_words, read_stop_words(spark, tables, "english", "keywords"))
 
 
-def _keyword_uses(spark: SparkSession, tables: Tables) -> DataFrame:
+def _keyword_uses(spark: SparkSession, tables: Tables, gather: bool = False) -> DataFrame:
     reviews = rated_with_text(read_table(spark, tables, "reviews"))
-    return keywords.product_word_uses(reviews, _keyword_rules(spark, tables))
+    return keywords.product_word_uses(reviews, _keyword_rules(spark, tables), gather)
 
 
 def _deep_dive_rules(spark: SparkSession, tables: Tables) -> WordRules:

@@ -7,7 +7,8 @@ from starsift.functions.words import joined_words
 from starsift.operators import keywords
 from starsift.plans import text
 from starsift.sources.scratch import materialize
-from tests.support import assert_same_rows, frame, numbered, rows, write_tables
+from tests.support import assert_same_rows, frame, numbered, plan_of, rows, write_tables
+from tests.test_against_sql import check
 
 REVIEWS = "product_id string, overall double, review_text string"
 RULES = keywords.WordRules(joined_words, ["this"])
@@ -29,8 +30,36 @@ ODD_REVIEWS = [
 
 
 @pytest.fixture(autouse=True)
-def two_cores(spark, monkeypatch):
+def as_if_large(spark, monkeypatch):
+    """Plans for two cores that any text is too much for."""
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(keywords, "MAX_SPREAD_BYTES_PER_CORE", 0)
+
+
+def shuffled_rows(result):
+    """How many rows computing the result writes to shuffles."""
+
+    def below(plan):
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+@pytest.fixture(scope="module")
+def wordy_shop(tmp_path_factory):
+    """300 products, each with a good and a bad review of the same 20 words."""
+    words = " ".join(f"word{letter}" for letter in "abcdefghijklmnopqrst")
+    reviews = [
+        {"product_id": f"radio{n}", "overall": stars, "review_text": words}
+        for n in range(300)
+        for stars in (1.0, 5.0)
+    ]
+    return write_tables(tmp_path_factory.mktemp("wordy"), reviews=numbered("review_id", reviews))
 
 
 def test_a_brand_has_one_count_per_word_however_many_products_it_has(spark, tmp_path, monkeypatch):
@@ -91,3 +120,27 @@ def test_more_text_makes_more_tasks_and_a_bestseller_stays_spread(spark, monkeyp
     assert max(load for _, load in rows(placed.groupBy("task").count())) < 150
     assert placed.where(F.col("product_id") != "bestseller").count() == products
     assert placed.where(F.col("product_id") == "bestseller").count() > 1
+
+
+def test_little_text_stays_spread(spark, wordy_shop, monkeypatch):
+    monkeypatch.setattr(keywords, "MAX_SPREAD_BYTES_PER_CORE", 1 << 20)
+    assert "REPARTITION" not in plan_of(text.product_context_words(spark, wordy_shop))
+
+
+def test_context_words_shuffle_reviews_and_not_their_words(unbroadcast, wordy_shop):
+    assert 600 < shuffled_rows(text.product_context_words(unbroadcast, wordy_shop)) < 1200
+
+
+@pytest.mark.parametrize("tables", ["shop", "odd_shop", "empty_shop"])
+def test_gathered_context_words_match_their_sql(unbroadcast, request, tables):
+    check(unbroadcast, request.getfixturevalue(tables), "product_context_words")
+
+
+def test_gathering_changes_no_context_word(unbroadcast):
+    reviews = frame(unbroadcast, ODD_REVIEWS, REVIEWS)
+    found, expected = (
+        rows(keywords.context_words(keywords.product_word_uses(reviews, RULES, way), "product_id"))
+        for way in (True, False)
+    )
+    assert (None, "lost", 1, 1, 1, 1) in found
+    assert_same_rows(found, expected)
