Count and rank words in small tasks in all_products_pros_cons

Symptom: Tasks of all_products_pros_cons held large tables and sorts of word counts, which spill once memory is short.
Evidence: For one million reviews the first count held 201 MB in a task and sent 9.3 million rows. A product's words then lay in every task, so the cut to 50 words still let 6.1 million rows through to a second sort.
Fix: Bring each product's reviews to one task of about 4 MB of text, and build its pools, pros and cons there without another shuffle. Bestsellers and small inputs stay spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 942 -> 550 s, shuffle 4.96 -> 1.02 GB, spill 1.73 -> 0.00 GB, read 0.45 -> 1.34 GB, longest task 46 -> 4 s, peak JVM execution memory of a task 885 -> 185 MB; at 6 GB of input CPU 3817 -> 2309 s, shuffle 23.95 -> 4.92 GB, spill 9.04 -> 0.00 GB, read 2.68 -> 8.04 GB, longest task 66 -> 9 s, peak JVM execution memory of a task 1778 -> 336 MB; with hot keys, at 1 GB of input CPU 852 -> 515 s, shuffle 4.43 -> 1.02 GB, spill 1.42 -> 0.00 GB, read 0.44 -> 1.33 GB, longest task 39 -> 5 s, peak JVM execution memory of a task 885 -> 185 MB.

@@ -132,16 +132,19 @@ def pros_and_cons(
     def distinctive(side: Column) -> Column:
         return F.slice(F.array_except(pool(side), pool(~side)), 1, keep)
 
-    return (
-        _marked_pools(_added_up(uses, [subject]), [subject], pool_size)
-        .groupBy(subject)
-        .agg(
-            review_count(positive).alias("positive_reviews"),
-            review_count(~positive).alias("negative_reviews"),
-            distinctive(positive).alias("pros"),
-            distinctive(~positive).alias("cons"),
+    def report(part: DataFrame) -> DataFrame:
+        return (
+            _marked_pools(_added_up(part, [subject]), [subject], pool_size)
+            .groupBy(subject)
+            .agg(
+                review_count(positive).alias("positive_reviews"),
+                review_count(~positive).alias("negative_reviews"),
+                distinctive(positive).alias("pros"),
+                distinctive(~positive).alias("cons"),
+            )
         )
-    )
+
+    return _in_parts(uses, subject, report)
 
 
 def context_words(uses: DataFrame, subject: str, pool_size: int = POOL_SIZE) -> DataFrame:

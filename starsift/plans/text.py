@@ -60,7 +60,7 @@ def top_words_by_polarity(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def all_products_pros_cons(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mine the words of praise and of complaint that are distinctive for each reviewed product."""
-    return keywords.pros_and_cons(_keyword_uses(spark, tables), "product_id", KEYWORDS)
+    return keywords.pros_and_cons(_keyword_uses(spark, tables, gather=True), "product_id", KEYWORDS)
 
 
 def product_context_words(spark: SparkSession, tables: Tables) -> DataFrame:

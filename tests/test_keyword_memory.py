@@ -144,3 +144,24 @@ def test_gathering_changes_no_context_word(unbroadcast):
     )
     assert (None, "lost", 1, 1, 1, 1) in found
     assert_same_rows(found, expected)
+
+
+def test_pros_and_cons_shuffle_reviews_and_not_their_words(unbroadcast, wordy_shop):
+    assert 600 < shuffled_rows(text.all_products_pros_cons(unbroadcast, wordy_shop)) < 1200
+
+
+@pytest.mark.parametrize("tables", ["shop", "odd_shop", "empty_shop"])
+@pytest.mark.parametrize("job", ["all_products_pros_cons", "brand_pros_cons"])
+def test_gathered_pros_and_cons_match_their_sql(unbroadcast, request, tables, job):
+    check(unbroadcast, request.getfixturevalue(tables), job)
+
+
+def test_gathering_changes_no_pros_or_cons(unbroadcast):
+    reviews = frame(unbroadcast, ODD_REVIEWS, REVIEWS)
+    found, expected = (
+        rows(keywords.pros_and_cons(uses, "product_id", keep=2, pool_size=2))
+        for uses in (keywords.product_word_uses(reviews, RULES, way) for way in (True, False))
+    )
+    assert (None, 1, 1, ["parcel"], []) in found
+    assert ("mute", 1, 1, [], []) in found
+    assert_same_rows(found, expected)
